@@ -4,3 +4,24 @@ Every job takes a session and the folder that holds the tables, and returns a Da
 store something also take ``out_dir``; without it they write to a new folder under
 ``spark.checkpoint.dir``. A ``*_sql`` module states the exact jobs beside it in DuckDB SQL.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of this package's job modules."""
+    names = [info.name for info in pkgutil.iter_modules(__path__)]
+    modules = [importlib.import_module(f"{__name__}.{n}") for n in names if n != "catalog" and not n.endswith("_sql")]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
