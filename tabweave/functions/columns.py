@@ -16,7 +16,7 @@ def quote(name: str) -> str:
 
 def col(name: str) -> Column:
     """The column called exactly ``name``."""
-    return F.col(quote(name))
+    return F.expr(quote(name))
 
 
 def doubles(values: Iterable[float]) -> Column:

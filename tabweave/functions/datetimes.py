@@ -40,6 +40,7 @@ _CODES = {
     "%p": _Code("a", "[AP]M", "if({clock} < 43200, 'AM', 'PM')"),
     "%f": _Code("SSSSSS", "[0-9]{1,6}", "'000000'"),
     "%z": _Code("XX", "(?:Z|[+-][0-9]{4})", "'+0000'"),
+    "%%": _Code("%", "%", "'%'"),
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import quote
@@ -42,32 +42,29 @@ _ROOT_TWO_PI = math.sqrt(2 * math.pi)
 
 
 def normal_quantile_sql(u: str) -> str:
-    """SQL text for the quantile of the expression ``u``, which must lie strictly between 0 and 1."""
-    offset = f"(({u}) - 5e-1)"
-    depth = f"sqrt(-ln(least(({u}), 1e0 - ({u}))))"
-    return (
-        f"CASE WHEN abs({offset}) <= 425e-3"
-        f" THEN {offset} * {_rational(_CENTRE, f'(180625e-6 - {offset} * {offset})')}"
-        f" WHEN {depth} <= 5e0 THEN sign({offset}) * {_rational(_TAIL, f'({depth} - 16e-1)')}"
-        f" ELSE sign({offset}) * {_rational(_FAR_TAIL, f'({depth} - 5e0)')} END"
-    )
+    """One self-contained SQL expression for the quantile of ``u``, in a dialect most engines share."""
+    return _quantile(f"({u})", _quantile_argument(f"({u})"))
 
 
-def normal_quantile(column: str) -> Column:
-    """The score below which the given share of a standard normal lies, to double precision."""
-    return F.expr(normal_quantile_sql(quote(column)))
+def with_normal_quantile(rows: DataFrame, share: Column, name: str) -> DataFrame:
+    """Add ``name``: the score below which ``share``, strictly between 0 and 1, of a standard normal lies.
 
+    The polynomials' argument gets a column of its own that is never null. Written out in place, it
+    would make the generated method too long for the JVM to compile.
+    """
+    prepared = rows.withColumn("_u", share).withColumn("_x", F.expr(f"coalesce({_quantile_argument('_u')}, 0e0)"))
+    return prepared.withColumn(name, F.expr(_quantile("_u", "_x"))).drop("_u", "_x")
 
-def normal_cdf(column: str) -> Column:
-    """The share of a standard normal below the given score. A score of 0 gives exactly one half."""
-    z = quote(column)
-    a = f"abs({z})"
-    fraction = f"({a} + 1e0 / ({a} + 2e0 / ({a} + 3e0 / ({a} + 4e0 / ({a} + 65e-2)))))"
-    tail = (
-        f"exp(-5e-1 * {z} * {z}) * CASE WHEN {a} < 707106781186547e-14 THEN {_rational(_TAIL_AREA, a)}"
-        f" ELSE 1e0 / ({_ROOT_TWO_PI:.17e} * {fraction}) END"
-    )
-    return F.expr(f"if({z} > 0, 1e0, 0e0) + if({z} > 0, -1e0, 1e0) * {tail}")
+
+def with_normal_cdf(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace each named score by the share of a standard normal below it. A score of 0 gives exactly one half."""
+    sizes, shares = {}, {}
+    for i, name in enumerate(names):
+        z, a = quote(name), f"_size{i}"
+        sizes[a] = F.expr(f"least(abs({z}), 4e1)")
+        tail = f"exp(-5e-1 * {a} * {a}) * {_rational(_TAIL_AREA, a)}"
+        shares[name] = F.expr(f"abs(double({z} > 0) - {tail})")
+    return rows.withColumns(sizes).withColumns(shares).drop(*sizes)
 
 
 def normal_density(score: Column) -> Column:
@@ -75,6 +72,23 @@ def normal_density(score: Column) -> Column:
     return F.exp(F.pow(score, 2) * -0.5) / _ROOT_TWO_PI
 
 
+def _by_region(u: str, centre: str, tail: str, far_tail: str) -> str:
+    return (
+        f"CASE WHEN abs({u} - 5e-1) <= 425e-3 THEN {centre}"
+        f" WHEN least({u}, 1e0 - {u}) >= {math.exp(-25):.17e} THEN {tail} ELSE {far_tail} END"
+    )
+
+
+def _quantile_argument(u: str) -> str:
+    depth = f"sqrt(-ln(least({u}, 1e0 - {u})))"
+    return _by_region(u, f"180625e-6 - ({u} - 5e-1) * ({u} - 5e-1)", f"{depth} - 16e-1", f"{depth} - 5e0")
+
+
+def _quantile(u: str, x: str) -> str:
+    tails = (f"sign({u} - 5e-1) * {_rational(tail, x)}" for tail in (_TAIL, _FAR_TAIL))
+    return _by_region(u, f"({u} - 5e-1) * {_rational(_CENTRE, x)}", *tails)
+
+
 def _rational(polynomials: Sequence[Sequence[float]], x: str) -> str:
     def horner(coefficients: Sequence[float]) -> str:
         text = f"{coefficients[0]:.17e}"

@@ -17,7 +17,7 @@ from tabweave.functions.numeric import jensen_shannon_term, relative_entropy
 from tabweave.operators.lookups import look_up, repeat_rows
 from tabweave.operators.margins import Margins, value_counts
 from tabweave.spec import TableSpec
-from tabweave.workspace import Staged, stage
+from tabweave.workspace import Staged, concurrently, stage, stage_all
 
 _LEVEL = ["field_name", "level_text"]
 
@@ -29,9 +29,14 @@ def level_counts(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> Da
 
 def align_levels(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Counts and shares of every real level on both sides, with 0 for levels a synthetic table never has."""
-    fitted = Margins.fit(real, spec.categorical)
-    levels = fitted.table.part(lambda t: t.selectExpr(*_LEVEL, "code", "n_rows AS n_real", "n_rows / n_total AS real_share"))
-    counts = stage(level_counts(synthetic, spec, by).withColumnRenamed("n_rows", "n_synthetic"))
+    fitted, counts = concurrently(
+        real.sparkSession,
+        lambda: Margins.fit(real, spec.categorical),
+        lambda: stage(level_counts(synthetic, spec, by).withColumnRenamed("n_rows", "n_synthetic")),
+    )
+    levels = fitted.table.part(
+        lambda table: table.selectExpr(*_LEVEL, "code", "n_rows AS n_real", "n_rows / n_total AS real_share")
+    )
     sizes = counts.frame.groupBy(*map(col, by), "field_name").agg(F.sum("n_synthetic").alias("size"))
     n_levels = F.coalesce(*(F.when(F.col("field_name") == name, fitted.n_levels(name)) for name in fitted.spec.names))
     expected = look_up(repeat_rows(sizes, n_levels, "code"), levels, ["field_name", "code"])
@@ -42,6 +47,11 @@ def align_levels(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Seq
     )
 
 
+def compare_levels(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`level_divergences` for the categorical fields of two tables."""
+    return level_divergences(level_counts(real, spec), level_counts(synthetic, spec, by), by)
+
+
 def level_divergences(real: DataFrame | Staged, synthetic: DataFrame | Staged, by: Sequence[str] = ()) -> DataFrame:
     """Divergences between two results of :func:`level_counts`, per synthetic table and field.
 
@@ -50,8 +60,8 @@ def level_divergences(real: DataFrame | Staged, synthetic: DataFrame | Staged, b
     ``jsd`` is the Jensen-Shannon divergence in nats. All three are null without real rows. Absent
     levels are accounted for from totals, so no row is made for them.
     """
-    real, counts = stage(real), stage(synthetic).frame
-    keys = [*by, "field_name"]
+    real, synthetic = stage_all(real, synthetic)
+    counts, keys = synthetic.frame, [*by, "field_name"]
     fields = real.frame.groupBy("field_name").agg(
         F.expr("sum(n_rows) AS n_real"),
         F.expr("count(*) AS n_levels"),
@@ -105,10 +115,11 @@ def cramers_v(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataF
     paired = rows.select(*map(col, by), F.inline(F.array(*pairs)))
     cells = stage(paired.groupBy(*keys, "a", "b").agg(F.expr("double(count(*)) AS observed"))).frame
 
+    groupings = {"n": keys, "n_a": [*keys, "a"], "n_b": [*keys, "b"]}
+    totals = stage_all(*(cells.groupBy(*on).agg(F.sum("observed").alias(name)) for name, on in groupings.items()))
     with_totals = cells
-    for name, extra in (("n", []), ("n_a", ["a"]), ("n_b", ["b"])):
-        totals = cells.groupBy(*keys, *extra).agg(F.sum("observed").alias(name))
-        with_totals = look_up(with_totals, totals, [*keys, *extra], keys=cells)
+    for table, on in zip(totals, groupings.values(), strict=True):
+        with_totals = look_up(with_totals, table, on, keys=cells)
 
     # An empty cell adds its expected count, and all expected counts add up to n.
     chi2 = "sum(pow(observed - n_a * n_b / n, 2) / (n_a * n_b / n)) + greatest(0, max(n * n) - sum(n_a * n_b)) / max(n)"
@@ -118,7 +129,10 @@ def cramers_v(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataF
 
 def association_gaps(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """``v_real``, ``v_synthetic`` and their absolute difference ``gap`` for each pair of fields."""
+    pair = ["field_a", "field_b"]
+    real_v, synthetic_v = concurrently(
+        real.sparkSession, lambda: cramers_v(real, spec), lambda: cramers_v(synthetic, spec, by)
+    )
     # The broadcast side has one row per pair of declared fields.
-    real_v = F.broadcast(cramers_v(real, spec).withColumnRenamed("v", "v_real"))
-    both = cramers_v(synthetic, spec, by).join(real_v, ["field_a", "field_b"], "left")
-    return both.select(*by, "field_a", "field_b", "v_real", F.expr("v AS v_synthetic"), F.expr("abs(v_real - v) AS gap"))
+    both = synthetic_v.join(F.broadcast(real_v.withColumnRenamed("v", "v_real")), pair, "left")
+    return both.select(*by, *pair, "v_real", F.expr("v AS v_synthetic"), F.expr("abs(v_real - v) AS gap"))

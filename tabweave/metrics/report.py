@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import col, texts
 from tabweave.metrics.dependence import moment_gaps, score_sides
 from tabweave.metrics.distances import column_distances
-from tabweave.metrics.levels import align_levels, level_counts, level_divergences
+from tabweave.metrics.levels import align_levels, compare_levels
 from tabweave.metrics.losses import PENALTY_WEIGHTS
 from tabweave.metrics.sliced import Directions, sliced_distances
 from tabweave.operators.cleaning import complete_rows, drop_counts
 from tabweave.operators.ordering import number_rows
 from tabweave.sources.commits import KeyedTable
 from tabweave.spec import TableSpec
-from tabweave.workspace import stage
+from tabweave.workspace import background, concurrently, stage
 
 
 def compare_columns(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -28,12 +28,15 @@ def compare_columns(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by:
     Continuous fields get ``wasserstein`` and ``ks``, categorical ones ``jsd``; the others are null.
     """
     blank = F.lit(None).cast("double")
-    parts = []
-    if spec.continuous:
-        parts.append(column_distances(real, synthetic, spec, by).withColumn("jsd", blank))
-    if spec.categorical:
-        divergences = level_divergences(level_counts(real, spec), level_counts(synthetic, spec, by), by)
-        parts.append(divergences.withColumns({"wasserstein": blank, "ks": blank}))
+
+    def continuous() -> DataFrame:
+        return column_distances(real, synthetic, spec, by).withColumn("jsd", blank)
+
+    def categorical() -> DataFrame:
+        return compare_levels(real, synthetic, spec, by).withColumns({"wasserstein": blank, "ks": blank})
+
+    needed = [compare for compare, fields in ((continuous, spec.continuous), (categorical, spec.categorical)) if fields]
+    parts = concurrently(real.sparkSession, *needed)
     columns = [*map(col, by), "field_name", "n_real", "n_synthetic", "wasserstein", "ks", "jsd"]
     return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
 
@@ -61,11 +64,13 @@ def rank_tables(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: str,
     The total weighs joint distance (``swd``), lost dependence (``corr_gap``) and category shares
     (``share_kl``) as the autoencoder's penalty does.
     """
-    scored = stage(score_sides(real.drop(by), synthetic, spec, [by]))
-    joint = sliced_distances(scored, "scores", directions, by).groupBy(by).agg(F.avg("distance").alias("swd"))
-    dependence = moment_gaps(scored.frame, len(spec.continuous), [by]).select(by, F.col("pearson_gap").alias("corr_gap"))
-    divergences = level_divergences(level_counts(real, spec), level_counts(synthetic, spec, [by]), [by])
-    shares = divergences.groupBy(by).agg(F.sum("smoothed_kl").alias("share_kl"))
+    with background(real.sparkSession) as start:
+        divergences = start(lambda: compare_levels(real, synthetic, spec, [by]))
+        scored = stage(score_sides(real.drop(by), synthetic, spec, [by]))
+        gaps = start(lambda: moment_gaps(scored.frame, len(spec.continuous), [by]))
+        joint = sliced_distances(scored, "scores", directions, by).groupBy(by).agg(F.avg("distance").alias("swd"))
+    dependence = gaps.result().select(by, F.col("pearson_gap").alias("corr_gap"))
+    shares = divergences.result().groupBy(by).agg(F.sum("smoothed_kl").alias("share_kl"))
 
     terms = {"swd": "sliced", "corr_gap": "corr_gap", "share_kl": "share_kl"}
     total = sum(F.col(name) * PENALTY_WEIGHTS[term] for name, term in terms.items())
@@ -85,8 +90,12 @@ class StoredReport:
 
     def judge(self, real: DataFrame, synthetic: DataFrame) -> None:
         """Check both tables against the spec, count and drop incomplete rows, and store the comparison."""
-        report = compare_columns(complete_rows(real, self.spec), complete_rows(synthetic, self.spec), self.spec, [self.by])
-        counts = stage(drop_counts(synthetic, self.spec, [self.by])).frame
+        sides = complete_rows(real, self.spec), complete_rows(synthetic, self.spec)
         label = uuid.uuid4().hex
-        self.row_counts.replace(label, counts)
-        self.columns.replace(label, report, touched=counts)
+        report, _ = concurrently(
+            real.sparkSession,
+            lambda: compare_columns(*sides, self.spec, [self.by]),
+            lambda: self.row_counts.replace(label, drop_counts(synthetic, self.spec, [self.by])),
+        )
+        # A table left without a complete row has no report, and loses the one it had.
+        self.columns.replace(label, report, touched=self.row_counts.log.read([label]))

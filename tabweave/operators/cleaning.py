@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -59,23 +59,18 @@ def fault_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return kind.alias(name)
 
     patterns = rows.groupBy(*map(fault, rows.columns)).agg(F.count("*").alias("_rows"))
-    n_faults = reduce(add, (col(name).isNotNull().cast("int") for name in rows.columns))
-    faulty = F.col("_faults")
-
-    def rows_where(condition: Column, name: str) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).alias(name)
-
-    per_column = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            rows_where(F.lit(True), "n_rows"),
-            *(rows_where(col(name) == kind, f"n_{kind}") for kind in ("null", "non_finite", "bad_date")),
-            rows_where(col(name).isNotNull() & (faulty == 1), "n_sole_fault"),
-            rows_where(faulty == 0, "n_complete"),
-        )
-        for name in rows.columns
-    ]
-    return patterns.withColumn("_faults", n_faults).agg(F.array(*per_column).alias("report")).select(F.inline("report"))
+    # A pattern without rows keeps every column in the report of an empty table.
+    patterns = patterns.unionByName(rows.sparkSession.range(1).toDF("_rows"), allowMissingColumns=True)
+    n_faults = F.array_size(F.array_compact(F.array(*map(col, rows.columns))))
+    cells = patterns.withColumn("_faults", n_faults).unpivot(["_rows", "_faults"], None, "field_name", "fault")
+    conditions = {
+        "n_rows": "true",
+        **{f"n_{kind}": f"fault = '{kind}'" for kind in ("null", "non_finite", "bad_date")},
+        "n_sole_fault": "fault IS NOT NULL AND _faults = 1",
+        "n_complete": "_faults = 0",
+    }
+    counts = [F.expr(f"sum(if({condition}, _rows, 0)) AS {name}") for name, condition in conditions.items()]
+    return cells.groupBy("field_name").agg(*counts)
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:

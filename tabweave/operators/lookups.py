@@ -13,6 +13,7 @@ from tabweave.functions.columns import col
 from tabweave.workspace import Staged, parallelism, stage, task_rows
 
 _CHUNK = 8192
+_SAMPLES_PER_TASK = 200
 
 
 def look_up(
@@ -25,16 +26,19 @@ def look_up(
     """Left join ``table`` to ``rows`` on equal ``on`` columns and, if given, ``matching``.
 
     A table measured as small is broadcast. Otherwise the rows of each hot key are dealt out over
-    several tasks, and its table rows are repeated for each. Finding the hot keys takes a pass over
-    ``rows``, or over ``keys`` if that is a cheaper way to the same ``on`` columns.
+    several tasks, and its table rows are repeated for each. Which keys are hot is estimated from
+    ``rows``, or from ``keys`` if that is a cheaper way to the same ``on`` columns; the estimate moves
+    work between tasks and never changes the result.
     """
     table = stage(table)
     if table.is_small:
         return _left_join(rows, table.for_join(), on, matching)
 
     spark = rows.sparkSession
-    ways = F.least(F.ceil(F.count("*") / task_rows(spark)), F.lit(4 * parallelism(spark))).cast("int")
-    load = (rows if keys is None else keys).groupBy(F.struct(*map(col, on)).alias("_key")).agg(ways.alias("_ways"))
+    share = min(1.0, _SAMPLES_PER_TASK / task_rows(spark))
+    ways = F.expr(f"int(least(ceil(count(*) / {share * task_rows(spark)}), {4 * parallelism(spark)})) AS _ways")
+    probes = (rows if keys is None else keys).select(F.struct(*map(col, on)).alias("_key"))
+    load = probes.sample(share, seed=0).groupBy("_key").agg(ways)
     hot = stage(load.where("_ways > 1"))
     if hot.n_rows == 0:
         return _left_join(rows, table.for_join(), on, matching)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col
-from tabweave.functions.normal import normal_cdf, normal_quantile
+from tabweave.functions.normal import with_normal_cdf, with_normal_quantile
 from tabweave.functions.numeric import clip
 from tabweave.operators.lookups import at_position, index_runs, look_up, repeat_rows
 from tabweave.operators.ordering import scan_ordered
@@ -23,6 +23,8 @@ from tabweave.workspace import Staged, stage
 # Shares below which and above which continuous values are clipped before they are handed out.
 LOWER_TAIL, UPPER_TAIL = 0.0025, 0.9975
 
+_MEAN_RANK = "n_below + (n_rows + 1) / 2"
+
 Position = Callable[[Column], Column]
 """Gives a 0-based sorted position from the number of fitted rows."""
 
@@ -84,14 +86,13 @@ class Margins:
     def bounds(self) -> DataFrame:
         """Per group and continuous field: the linearly interpolated ``lower_bound`` and ``upper_bound``."""
 
-        def value_at(position: Column) -> Column:
-            offset = position - F.col("n_below")
-            return F.max(F.when((offset >= 0) & (offset < F.col("n_rows")), F.col("field_value")))
+        def value_at(position: str) -> str:
+            return f"max(if({position} >= n_below AND {position} < n_below + n_rows, field_value, NULL))"
 
         def quantile(share: float) -> Column:
-            position = share * (F.col("n_total") - 1)
-            low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-            return low + (high - low) * F.max(position - F.floor(position))
+            position = f"{share}D * (n_total - 1)"
+            low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
+            return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
 
         fields = self.table.frame.where("field_value IS NOT NULL").groupBy(*map(col, self.by), "field_name")
         return fields.agg(quantile(LOWER_TAIL).alias("lower_bound"), quantile(UPPER_TAIL).alias("upper_bound"))
@@ -114,6 +115,10 @@ class Margins:
             *keys, F.expr("n_below + tie AS sorted_index"), F.col("clipped_value").alias("field_value")
         )
 
+    def only(self, *names: str) -> Margins:
+        """The same model, for mapping just the named fields."""
+        return Margins(self.table, self.spec.select(*names), self.by)
+
     def ranks(self, rows: DataFrame, seen: bool = False) -> DataFrame:
         """Continuous values as their mean rank, from 1, among the fitted values.
 
@@ -121,20 +126,20 @@ class Margins:
         value, as for the fitted rows themselves, to save a pass over ``rows``.
         """
         model = self if seen else self._covering(rows)
-        return model.replace(rows, self.spec.continuous, lambda table: table.withColumn("result", _mean_rank()))
+        return model.replace(rows, self.spec.continuous, lambda table: table.withColumn("result", F.expr(_MEAN_RANK)))
 
     def transform(self, rows: DataFrame, seen: bool = False) -> DataFrame:
         """Continuous values as normal scores: the standard normal quantile of ``rank / (n + 1)``."""
 
         def scores(table: DataFrame) -> DataFrame:
-            shares = table.withColumn("_share", _mean_rank() / (F.col("n_total") + 1))
-            return shares.withColumn("result", normal_quantile("_share"))
+            return with_normal_quantile(table, F.expr(f"({_MEAN_RANK}) / (n_total + 1)"), "result")
 
         return (self if seen else self._covering(rows)).replace(rows, self.spec.continuous, scores)
 
     def inverse(self, scores: DataFrame) -> DataFrame:
         """Normal scores as declared values: the clipped value at position ``floor(cdf(score) * (n - 1))``."""
-        return self.values_at(scores, {name: score_position(name) for name in self.spec.continuous.names})
+        names = self.spec.continuous.names
+        return self.values_at(with_normal_cdf(scores, names), {name: lower_position(col(name)) for name in names})
 
     def codes(self, rows: DataFrame) -> DataFrame:
         """Categorical values as their codes; null for a level that was not fitted."""
@@ -147,8 +152,8 @@ class Margins:
         """
         if not fields:
             return rows
-        computed = compute(self.table.frame.where(F.col("field_name").isin(fields.names)))
-        results = stage(computed.select(*map(col, self.by), "field_name", "field_value", "level_text", "result"))
+        columns = [*map(col, self.by), "field_name", "field_value", "level_text", "result"]
+        results = self.table.part(lambda t: compute(t.where(col("field_name").isin(fields.names))).select(*columns))
         values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
         replaced = values
         for i, field in enumerate(fields):
@@ -227,9 +232,9 @@ def normal_scores(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> D
     return Margins.fit(rows, spec.continuous, by).transform(rows, seen=True)
 
 
-def score_position(column: str) -> Position:
-    """Where the normal score in ``column`` falls among the sorted values: ``floor(cdf * (n - 1))``."""
-    return lambda n: F.floor(normal_cdf(column) * (n - 1))
+def lower_position(share: Column) -> Position:
+    """The sorted position at or below ``share`` of the way from first to last: ``floor(share * (n - 1))``."""
+    return lambda n: F.floor(share * (n - 1))
 
 
 def rank_position(column: str) -> Position:
@@ -242,9 +247,5 @@ def share_position(share: Column) -> Position:
     return lambda n: F.greatest(F.ceil(share * n) - 1, F.lit(0))
 
 
-def _mean_rank() -> Column:
-    return F.expr("n_below + (n_rows + 1) / 2")
-
-
 def _value(field: Field) -> Column:
     return F.col("field_value" if field.is_continuous else "level_text")

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col, count_at_most, doubles
-from tabweave.functions.normal import normal_cdf
+from tabweave.functions.normal import with_normal_cdf
 from tabweave.functions.numeric import clip
 from tabweave.operators.margins import LOWER_TAIL, UPPER_TAIL
 from tabweave.spec import TableSpec
+from tabweave.workspace import parallelism
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class QuantileGrid:
             F.concat(F.array(F.min(value)), F.percentile_approx(value, shares, 5 * steps), F.array(F.max(value)))
             for value in map(col, fields.names)
         ]
-        n_rows, *found = fields.model_values(rows).agg(F.count("*"), *grids).collect()[0]
+        n_rows, *found = _one_sketch_per_core(fields.model_values(rows)).agg(F.count("*"), *grids).collect()[0]
         return cls(fields, n_rows, {name: np.sort(grid or []) for name, grid in zip(fields.names, found, strict=True)})
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -64,7 +65,7 @@ class QuantileGrid:
             inner = int(np.ceil(LOWER_TAIL * steps)), int(UPPER_TAIL * steps)
             return F.get(doubles(self.points[name]), clip(F.floor(col(name) * steps), *inner).cast("int"))
 
-        shares = scores.withColumns({name: normal_cdf(name) for name in self.spec.names})
+        shares = with_normal_cdf(scores, self.spec.names)
         values = shares.withColumns({name: point(name) for name in self.spec.names})
         return values.withColumns({field.name: field.declared_value(field.name) for field in self.spec})
 
@@ -100,4 +101,10 @@ def estimate_level_counts(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("n_levels"),
         )
 
-    return rows.agg(F.array(*map(summary, rows.columns)).alias("report")).select(F.inline("report"))
+    report = F.array(*map(summary, rows.columns)).alias("report")
+    return _one_sketch_per_core(rows).agg(report).select(F.inline("report"))
+
+
+def _one_sketch_per_core(rows: DataFrame) -> DataFrame:
+    """One task merges all partial sketches, so their number must not grow with the number of files."""
+    return rows.coalesce(parallelism(rows.sparkSession))

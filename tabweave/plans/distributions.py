@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import texts
-from tabweave.functions.normal import normal_quantile
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.incremental import StoredMargins
+from tabweave.operators.lookups import look_up
 from tabweave.operators.margins import Margins, normal_scores, rank_position
 from tabweave.operators.moments import consecutive_deltas, correlation, matrix_cells, moments
-from tabweave.operators.lookups import look_up
 from tabweave.operators.sketches import QuantileGrid
 from tabweave.plans.catalog import (
     LOANS,
@@ -24,7 +23,7 @@ from tabweave.plans.catalog import (
     suffixed,
 )
 from tabweave.sources.tables import write_table
-from tabweave.workspace import new_folder, stage
+from tabweave.workspace import new_folder, spread_scan, stage
 
 _MEASURES = PAYMENTS.continuous
 
@@ -52,10 +51,10 @@ def empirical_distribution(spark: SparkSession, data_dir: str, out_dir: str | No
 def rank_gauss_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every continuous payment field to normal scores by its exact rank in the whole table."""
     payments = _payment_values(spark, data_dir, "payment_id")
-    ranks = (margins := Margins.fit(payments, _MEASURES)).ranks(payments, seen=True)
-    shares = ranks.withColumns({f"{name}_share": F.col(name) / (margins.n_rows + 1) for name in _MEASURES.names})
-    scores = [normal_quantile(f"{name}_share").alias(f"{name}_score") for name in _MEASURES.names]
-    return shares.select("payment_id", F.col("amount").alias("amount_rank"), *scores)
+    margins = Margins.fit(payments, _MEASURES)
+    scored = margins.transform(payments.withColumn("raw_amount", F.col("amount")), seen=True)
+    named = scored.select("payment_id", F.col("raw_amount").alias("amount"), *suffixed(_MEASURES.names, "score"))
+    return margins.only("amount").ranks(named, seen=True).withColumnRenamed("amount", "amount_rank")
 
 
 def rank_gauss_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +127,5 @@ def approx_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payment_values(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The numbers of the complete payments, staged: fitting and scoring then share one read of the wide table."""
-    return stage(_MEASURES.model_values(complete_payments(spark, data_dir), keep)).frame
+    narrow = spread_scan(complete_payments(spark, data_dir).select(*keep, *_MEASURES.names))
+    return stage(_MEASURES.model_values(narrow, keep)).frame

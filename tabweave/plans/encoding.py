@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabweave.operators.encoding import RowEncoder
 from tabweave.operators.margins import Margins, cumulate, value_counts
+from tabweave.operators.sketches import QuantileGrid
 from tabweave.plans.catalog import (
     LOANS,
     LOGIT_BLOCKS,
@@ -83,3 +84,10 @@ def decode_with_temperatures(
     scores = [(F.col("recon")[i] * factors[i]).alias(name) for i, name in enumerate(names)]
     outputs = sound_rows(spark, data_dir, "autoencoder_rows", "recon").select("row_id", *scores)
     return Margins.fit(complete_loans(spark, data_dir), LOANS.continuous).inverse(outputs)
+
+
+def approx_decode_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode network outputs through a quantile grid: a small rank error, but no join however large the real table."""
+    scores = [F.col("recon")[i].alias(name) for i, name in enumerate(LOANS.continuous.names)]
+    outputs = sound_rows(spark, data_dir, "autoencoder_rows", "recon").select("row_id", *scores)
+    return QuantileGrid.fit(complete_loans(spark, data_dir), LOANS).inverse(outputs)

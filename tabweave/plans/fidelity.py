@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tabweave.metrics.classifiers import area_under_curve, detectability, utility_predictions
 from tabweave.metrics.dependence import moment_gaps, score_sides
 from tabweave.metrics.distances import sketched_column_distances
-from tabweave.metrics.levels import align_levels, association_gaps, level_counts, level_divergences
+from tabweave.metrics.levels import align_levels, association_gaps, compare_levels
+from tabweave.metrics.novelty import novelty
 from tabweave.metrics.report import StoredReport, compare_segments, rank_tables
 from tabweave.metrics.sliced import random_directions, sliced_distances, stored_directions
 from tabweave.operators.sampling import is_held_out
@@ -45,8 +46,7 @@ def aligned_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_kl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each maker's category shares diverge from the real ones."""
-    loans, candidates = _sides(spark, data_dir)
-    divergences = level_divergences(level_counts(loans, LOANS), level_counts(candidates, LOANS, _MAKER), _MAKER)
+    divergences = compare_levels(*_sides(spark, data_dir), LOANS, _MAKER)
     return divergences.select("maker", "field_name", "n_levels", "n_absent", "kl", "smoothed_kl")
 
 
@@ -91,6 +91,11 @@ def rank_makers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_tables(*_sides(spark, data_dir), LOANS, "maker", stored_directions(leading, width))
 
 
+def copied_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each maker's rows that repeat one another or copy a real loan, which no distance reveals."""
+    return novelty(*_sides(spark, data_dir), LOANS, _MAKER)
+
+
 def discriminator_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a logistic classifier can tell each maker's table from the real one."""
     loans, candidates = _sides(spark, data_dir)

@@ -110,3 +110,12 @@ SELECT maker, swd, corr_gap, share_kl, 5 * swd + 10 * corr_gap + 2 * share_kl AS
 FROM (SELECT maker, avg(wasserstein) AS swd FROM ({distances("FROM projections", "maker, direction_id")}) GROUP BY maker)
 JOIN (SELECT maker, avg(abs(s.pearson - r.pearson)) AS corr_gap FROM score_pairs GROUP BY maker) USING (maker)
 JOIN (SELECT maker, sum(smoothed_kl) AS share_kl FROM divergences GROUP BY maker) USING (maker)"""
+
+COPIED_ROWS = f"""
+WITH {LOANS_AND_CANDIDATES}
+SELECT maker, CAST(sum(made) AS BIGINT) AS n_synthetic, count(*) AS n_distinct,
+       CAST(sum(if(known > 0, made, 0)) AS BIGINT) AS n_copied, count(*) FILTER (known = 1) AS n_exposed
+FROM (SELECT maker, {each("@", LOAN_MEASURES + LOAN_LEVELS)},
+             count(*) FILTER (is_a) AS known, count(*) FILTER (NOT is_a) AS made
+      FROM paired GROUP BY ALL)
+WHERE made > 0 GROUP BY maker"""

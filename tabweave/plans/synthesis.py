@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tabweave.operators.sampling import numbered_rows
+from tabweave.metrics.report import compare_columns
+from tabweave.operators.sampling import is_held_out, numbered_rows
 from tabweave.plans.catalog import (
     LATENT_SEED,
     LEDGER,
@@ -22,7 +24,8 @@ from tabweave.plans.catalog import (
 )
 from tabweave.sources.csv_files import read_decimal_csv
 from tabweave.sources.files import write_json
-from tabweave.sources.tables import write_table
+from tabweave.sources.stored_specs import load_spec
+from tabweave.sources.tables import read_table, write_table
 from tabweave.spec import TableSpec
 from tabweave.synthesizers import (
     AdversarialConfig,
@@ -90,6 +93,16 @@ def copula_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _deliver(model, model.generate(model.n_fitted, seed=SEED), out_dir or new_folder(spark, "copula_synthesis"))
 
 
+def stored_spec_synthesis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec_name: str = "loans", source: str = "loans"
+) -> DataFrame:
+    """Synthesize a table by a spec kept in ``field_specs``, providers included, so a new table needs no code."""
+    spec = load_spec(table(spark, data_dir, "field_specs"), spec_name)
+    model = CopulaSynthesizer.fit(read_table(spark, f"{data_dir}/{source}.parquet"), spec)
+    rows = model.generate(model.n_fitted, seed=SEED)
+    return _deliver(model, rows, out_dir or new_folder(spark, "stored_spec_synthesis"))
+
+
 def conditional_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Balance the loans: as many synthetic rows for each value of ``defaulted`` as there are loans."""
     fields = TableSpec(field for field in LOANS.modelled if field.name != "defaulted")
@@ -159,6 +172,24 @@ def adversarial_refine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return kept.select("candidate_id", "maker")
 
 
+def compare_synthesizers(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+    """Fit all three synthesizers to the same loans and judge each, column by column, on loans none has seen."""
+    loans, key = stage(complete_loans(spark, data_dir).select("loan_id", *LOANS.modelled.names)), ["loan_id"]
+    held_out = is_held_out(loans, key, 0.2, seed=0)
+    fits = {
+        "copula": CopulaSynthesizer.fit,
+        "adversarial": partial(AdversarialSynthesizer.fit, config=AdversarialConfig(rounds=rounds), key=key),
+        "latent": partial(LatentSynthesizer.fit, config=LatentConfig(rounds=rounds), key=key),
+    }
+
+    def generated(name: str) -> DataFrame:
+        model = fits[name](loans.frame.where(~held_out), LOANS.modelled)
+        return model.generate(model.n_fitted, temperature=1.0, seed=SEED).withColumn("synthesizer", F.lit(name))
+
+    made = reduce(DataFrame.unionByName, concurrently(spark, *(partial(generated, name) for name in fits)))
+    return compare_columns(loans.frame.where(held_out), stage(made).frame, LOANS.modelled, ["synthesizer"])
+
+
 def _loan_copula(spark: SparkSession, data_dir: str) -> CopulaSynthesizer:
     return CopulaSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tabweave.functions.columns import col
 from tabweave.functions.numeric import finite_or_null
+from tabweave.spec import FieldType, TableSpec
 
 # Spellings of a missing number in raw exports.
 MISSING_MARKERS = ("", "NA", "NaN", "null")
@@ -46,6 +47,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**options).csv(path, schema=schema, enforceSchema=False, inferSchema=schema is None)
 
 
+def read_declared_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read CSV files of any origin, with the columns their header names and the types ``spec`` declares.
+
+    An empty field is null, as is a declared number or boolean that does not parse, so that such
+    rows are counted and dropped as incomplete instead of failing the job.
+    """
+    rows = spark.read.options(**_DIALECT, multiLine=True).csv(path, enforceSchema=False)
+    kinds = {FieldType.INTEGER: "double", FieldType.DECIMAL: "double", FieldType.BOOLEAN: "boolean"}
+    typed = [field for field in spec if field.type in kinds and field.name in rows.columns]
+    return rows.withColumns({field.name: col(field.name).try_cast(kinds[field.type]) for field in typed})
+
+
 def parse_decimal_lines(lines: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     """Parse the raw lines in column ``text`` into ``status`` and one double per name.
 

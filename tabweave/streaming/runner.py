@@ -14,6 +14,7 @@ from tabweave.sources import files
 from tabweave.workspace import parallelism, stage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_BYTES_PER_TASK = 128 << 20
 
 
 def start_stream(
@@ -56,7 +57,8 @@ def replay(
     parts = sorted(files.matching(spark, f"{folder}/pending", "delivery=*"), key=lambda name: int(name.partition("=")[2]))
     middle = (len(parts) + 1) // 2
     for stretch in (parts[:middle], parts[middle:]):
-        query = start(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*"))
+        reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", parallelism(spark) * _BYTES_PER_TASK)
+        query = start(reader.parquet(f"{folder}/inbox/*"))
         try:
             for part in stretch:
                 files.move(spark, f"{folder}/pending/{part}", f"{folder}/inbox/{part.replace('=', '-')}")

@@ -30,7 +30,7 @@ from tabweave.spec import Field, FieldType, TableSpec
 from tabweave.synthesizers.base import Source, Synthesizer, Weights
 from tabweave.synthesizers.network import Network, adam_step
 from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table
-from tabweave.workspace import Staged
+from tabweave.workspace import Staged, background
 
 LOG = logging.getLogger(__name__)
 
@@ -179,40 +179,18 @@ class AdversarialSynthesizer(Synthesizer):
         ``config.patience`` rounds.
         """
         data = _training_set(rows, spec, config, key)
-        game = Game(config, len(spec.continuous), data.blocks.width)
-        state = game.start(data.linear_fit(), np.random.default_rng(config.seed % 2**64))
-        history: list[dict] = []
-        model = cls(data.source, data.margins, {"config": asdict(config), "levels": data.blocks.levels, "history": history})
-        distance, critic_loss = Smoother(), Smoother()
-        pace, plateau = Hysteresis(config.critic_steps), Plateau(config.patience)
-        best = state["averaged"]
-
-        for round_no in range(1, config.rounds + 1):
-            work = partial(game.play, state, round_no, pace.level)
-            state = data.run_round(round_no, work, config.batch_size, max(config.min_steps, pace.level))
-            w_distance, d_loss, g_loss = state.pop("losses").tolist()
-            if plateau.update(critic_loss.update(d_loss)):
-                best = state["averaged"]
-            model = replace(model, weights={"best": best, **{n: state[n] for n in ("generator", "averaged", "critic")}})
-            decay = cosine_decay(round_no, config.rounds, config.final_rate_share)
-            history.append(
-                {
-                    "round_no": round_no,
-                    "n_train": data.n_train,
-                    "n_holdout": data.n_holdout,
-                    "w_distance": w_distance,
-                    "d_loss": d_loss,
-                    "g_loss": g_loss,
-                    "n_critic": pace.update(distance.update(w_distance)),
-                    "val_wd": model._validate(data) if round_no % config.validate_every == 0 else None,
-                    "critic_rate": config.critic_rate * decay,
-                    "generator_rate": config.generator_rate * decay,
-                }
-            )
-            LOG.info("trained: %s", history[-1])
-            if plateau.exhausted:
-                break
-        return model
+        model = cls(data.source, data.margins, {"config": asdict(config), "levels": data.blocks.levels})
+        history, validations = [], {}
+        # Validation does not steer training, so it runs beside the following rounds.
+        with background(rows.sparkSession) as start:
+            for record, weights in _train(data, model._game):
+                model = replace(model, weights=weights)
+                history.append(record)
+                if record["round_no"] % config.validate_every == 0:
+                    validations[record["round_no"]] = start(partial(model._validate, data, record["round_no"]))
+        found = {round_no: validation.result() for round_no, validation in validations.items()}
+        history = [{**record, "val_wd": found.get(record["round_no"])} for record in history]
+        return replace(model, settings={**model.settings, "history": history})
 
     def at_best_round(self) -> AdversarialSynthesizer:
         """The model as it was in its best round rather than its last."""
@@ -252,14 +230,46 @@ class AdversarialSynthesizer(Synthesizer):
         config = AdversarialConfig(**self.settings["config"])
         return Game(config, len(self.spec.continuous), LevelBlocks(self.settings["levels"]).width)
 
-    def _validate(self, data: TrainingSet) -> list[float]:
+    def _validate(self, data: TrainingSet, round_no: int) -> list[float]:
         if not self.spec.continuous:
             return []
         distances = field_distances(data.holdout, self.generate(data.n_holdout, seed=data.seed), self.spec)
         found = dict(distances.select("field_name", "wasserstein").collect())
+        LOG.info("hold-out distances after round %d: %s", round_no, found)
         return [found[name] for name in self.spec.continuous.names]
 
 
+def _train(data: TrainingSet, game: Game) -> Iterator[tuple[dict, Weights]]:
+    """Each round's history record and the weights after it, until the rounds or the patience run out."""
+    config = game.config
+    state = game.start(data.linear_fit(), np.random.default_rng(config.seed % 2**64))
+    distance, critic_loss = Smoother(), Smoother()
+    pace, plateau = Hysteresis(config.critic_steps), Plateau(config.patience)
+    best = state["averaged"]
+    for round_no in range(1, config.rounds + 1):
+        work = partial(game.play, state, round_no, pace.level)
+        state = data.run_round(round_no, work, config.batch_size, max(config.min_steps, pace.level))
+        w_distance, d_loss, g_loss = state.pop("losses").tolist()
+        if plateau.update(critic_loss.update(d_loss)):
+            best = state["averaged"]
+        decay = cosine_decay(round_no, config.rounds, config.final_rate_share)
+        record = {
+            "round_no": round_no,
+            "n_train": data.n_train,
+            "n_holdout": data.n_holdout,
+            "w_distance": w_distance,
+            "d_loss": d_loss,
+            "g_loss": g_loss,
+            "n_critic": pace.update(distance.update(w_distance)),
+            "critic_rate": config.critic_rate * decay,
+            "generator_rate": config.generator_rate * decay,
+        }
+        LOG.info("trained: %s", record)
+        yield record, {"best": best, **{name: state[name] for name in ("generator", "averaged", "critic")}}
+        if plateau.exhausted:
+            return
+
+
 def _training_set(rows: DataFrame, spec: TableSpec, config: AdversarialConfig, key: Sequence[str]) -> TrainingSet:
     fields = spec.modelled
     source, values = Source.clean(rows, spec, fields, key)

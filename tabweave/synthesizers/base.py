@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from tabweave.functions.columns import col
 from tabweave.functions.draws import row_seed, uniform
+from tabweave.functions.normal import with_normal_cdf
 from tabweave.functions.providers import provided_text
 from tabweave.operators.cleaning import complete_rows_counted
-from tabweave.operators.margins import Margins, Position, score_position, share_position
+from tabweave.operators.margins import Margins, Position, lower_position, share_position
 from tabweave.operators.sampling import numbered_rows
 from tabweave.sources import files
 from tabweave.spec import TableSpec
-from tabweave.workspace import Staged, stage
+from tabweave.workspace import Staged, spread_scan, stage
 
 LOG = logging.getLogger(__name__)
 MANIFEST = "model.json"
@@ -49,7 +50,7 @@ class Source:
     def clean(cls, rows: DataFrame, spec: TableSpec, fields: TableSpec, keep: Sequence[str]) -> tuple[Source, Staged]:
         """Check ``rows`` against ``spec``, count and drop incomplete ones, and stage ``keep`` and ``fields``."""
         complete, observed = complete_rows_counted(rows, spec)
-        values = stage(fields.model_values(complete, keep))
+        values = stage(fields.model_values(spread_scan(complete), keep))
         if values.n_rows == 0:
             raise ValueError("the table has no complete row to learn from")
         LOG.info("rows read: %s", observed.get)
@@ -116,22 +117,22 @@ class Synthesizer(ABC):
         scores = self.draw(seeded).withColumns({name: col(name) * factor for name, factor in zip(continuous, factors)})
 
         bootstrapped = self.margins.spec.strings.names
-        positions = {name: self._position(name) for name in continuous}
+        positions = {name: self._position(col(name)) for name in continuous}
         positions |= {name: share_position(uniform(bits, name)) for name in bootstrapped if name in self.spec.names}
         finished = {name: col(name).cast(kind) for name, kind in self.source.level_types.items()}
         for text in self.spec.strings:
             if text.name not in bootstrapped:
                 own_bits = F.xxhash64(bits, F.lit(text.name))
                 finished[text.name] = provided_text(own_bits, text.provider or "word", text.provider_args)
-        values = self.margins.values_at(scores, positions)
+        values = self.margins.values_at(with_normal_cdf(scores, continuous), positions)
         return values.select(*map(col, key), *(finished.get(name, col(name)).alias(name) for name in self.spec.names))
 
     @abstractmethod
     def draw(self, rows: DataFrame) -> DataFrame:
         """From ``_bits`` and ``_temperature``, add continuous fields as scores and categorical ones as text."""
 
-    def _position(self, name: str) -> Position:
-        return score_position(name)
+    def _position(self, share: Column) -> Position:
+        return lower_position(share)
 
     def save(self, path: str) -> None:
         """Write the model to a folder. The manifest comes last, so a cut-short save is never loaded."""

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tabweave.functions.arrow import from_matrix, to_matrix
 from tabweave.functions.columns import col, doubles
 from tabweave.functions.draws import normal
-from tabweave.functions.normal import normal_cdf, normal_density, normal_quantile
+from tabweave.functions.normal import normal_density, with_normal_cdf, with_normal_quantile
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.lookups import look_up, repeat_rows
-from tabweave.operators.margins import Margins, Position, score_position, share_position
+from tabweave.operators.margins import Margins, Position, lower_position, share_position
 from tabweave.operators.moments import moments
 from tabweave.operators.sampling import draw_by_share
 from tabweave.spec import TableSpec
@@ -84,12 +84,13 @@ class CopulaSynthesizer(Synthesizer):
         drawn = rows.withColumns(noise).withColumns({name: hidden(i) for i, name in enumerate(joint)}).drop("_factor", *noise)
         levels = self.spec.categorical.names
         if set(levels) <= set(joint):
-            return self.margins.values_at(drawn, {name: share_position(normal_cdf(name)) for name in levels})
+            positions = {name: share_position(col(name)) for name in levels}
+            return self.margins.values_at(with_normal_cdf(drawn, levels), positions)
         return draw_by_share(drawn, self.margins, levels, bits)
 
-    def _position(self, name: str) -> Position:
+    def _position(self, share: Column) -> Position:
         # The usual rule never reaches the last position, which would cost a small group its largest value.
-        return share_position(normal_cdf(name)) if self.margins.by else score_position(name)
+        return share_position(share) if self.margins.by else lower_position(share)
 
 
 def hidden_factors(covariances: np.ndarray, width: int) -> np.ndarray:
@@ -113,9 +114,8 @@ def hidden_factors(covariances: np.ndarray, width: int) -> np.ndarray:
 
 def _hidden_means(table: DataFrame) -> DataFrame:
     """Add ``result``: the mean of a standard normal over the stretch of it that each value stands for."""
-    ends = table.withColumns({"_from": F.expr("n_below / n_total"), "_to": F.expr("(n_below + n_rows) / n_total")})
-
-    def height(share: str) -> Column:
-        return F.when(F.expr(f"{share} > 0 AND {share} < 1"), normal_density(normal_quantile(share))).otherwise(0.0)
-
-    return ends.withColumn("result", (height("_from") - height("_to")) * F.expr("n_total / n_rows"))
+    # The upper end is mirrored, which leaves its density alone; either end of the line has density 0.
+    for name, beyond in (("_from", "n_below"), ("_to", "n_total - n_below - n_rows")):
+        table = with_normal_quantile(table, F.expr(f"greatest(({beyond}) / n_total, 1e-300)"), name)
+    drop = normal_density(col("_from")) - normal_density(col("_to"))
+    return table.withColumn("result", drop * F.expr("n_total / n_rows"))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -99,16 +101,29 @@ def stage(rows: DataFrame | Staged) -> Staged:
     return Staged(stored, totals["rows"], totals["bytes"] or 0)
 
 
+def stage_all(*tables: DataFrame | Staged) -> list[Staged]:
+    """Stage several independent results side by side."""
+    first = tables[0].frame if isinstance(tables[0], Staged) else tables[0]
+    return concurrently(first.sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 def spread_scan(rows: DataFrame) -> DataFrame:
     """Spread rows read from fewer files than there are cores, ahead of heavy work on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, in the caller's job group, and return their results."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts a Spark action in the caller's job group. All have ended on exit."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        return [future.result() for future in [pool.submit(inheritable_thread_target(spark)(a)) for a in actions]]
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results."""
+    with background(spark) as start:
+        return [future.result() for future in [start(action) for action in actions]]
 
 
 def _row_bytes(schema: StructType) -> Column:
