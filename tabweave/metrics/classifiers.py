@@ -1,38 +1,36 @@
-"""Judge synthetic rows with MLlib's logistic regression: can it tell them from real ones, and can it learn from them?"""
+"""Judge synthetic rows by logistic regression: can it tell them from real ones, and can it learn from them?"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col
-from tabweave.functions.draws import row_seed
-from tabweave.functions.vectors import affine
+from tabweave.functions.columns import col, doubles
+from tabweave.functions.draws import row_seed, uniform
+from tabweave.functions.vectors import dot
 from tabweave.metrics.distances import stack_sides
 from tabweave.operators.encoding import RowEncoder
 from tabweave.operators.margins import Margins
-from tabweave.operators.ordering import number_rows, scan_ordered
+from tabweave.operators.ordering import scan_ordered
 from tabweave.spec import TableSpec
 from tabweave.workspace import concurrently, stage
 
-MAX_JUDGED_TABLES = 1000
+HOLDOUT_SHARE = 0.2
 MIN_JUDGED_ROWS = 100
+_CLASSIFIERS_AT_ONCE = 32
 
 
 def fit_log_odds(rows: DataFrame, features: str, label: Column) -> Column:
-    """Train a classifier and return its log-odds as an expression over the vector column ``features``.
-
-    Iteratively reweighted least squares converges in under ten passes over the rows, where the
-    gradient method of ``LogisticRegression`` needs well over a hundred. It allows 4,096 features.
-    """
+    """Train a classifier with MLlib and return its log-odds as an expression over the vector column ``features``."""
     examples = rows.select(array_to_vector(col(features)).alias("features"), label.cast("double").alias("label"))
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2, maxIter=15).fit(examples)
-    return affine(features, [model.coefficients.toArray()], [model.intercept])[0]
+    model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30).fit(examples)
+    return dot(col(features), doubles(model.coefficients.toArray())) + model.intercept
 
 
 def area_under_curve(rows: DataFrame, score: Column, label: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -41,8 +39,8 @@ def area_under_curve(rows: DataFrame, score: Column, label: Column, by: Sequence
         F.count_if(label).alias("positive"), F.count_if(~label).alias("negative")
     )
     ranked = scan_ordered(counts, by, ["score"], {"negative": F.col("negative")})
-    wins = "sum(positive * (negative_before + negative / 2))"
-    return ranked.groupBy(*map(col, by)).agg(F.expr(f"try_divide({wins}, double(sum(positive)) * sum(negative)) AS auc"))
+    wins, pairs = "sum(positive * (negative_before + negative / 2))", "double(sum(positive)) * sum(negative)"
+    return ranked.groupBy(*map(col, by)).agg(F.expr(f"try_divide({wins}, {pairs}) AS auc"))
 
 
 def encode_sides(real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
@@ -61,33 +59,34 @@ def with_products(n_scores: int) -> Column:
 def detectability(real: DataFrame, synthetic: DataFrame, spec: TableSpec, key: str, by: str, seed: int) -> DataFrame:
     """Per synthetic table: ``n_real``, ``n_synthetic`` and the ``auc`` of telling it from the real one.
 
-    Each classifier is tested on a fifth of both sides that it never saw; 0.5 means indistinguishable.
-    ``auc`` is null where a side has under ``MIN_JUDGED_ROWS`` rows. ``key`` identifies a side's rows.
+    Each table gets a classifier of its own, tested on a random fifth of both sides that it never saw;
+    0.5 means indistinguishable. ``auc`` is null where a side has under ``MIN_JUDGED_ROWS`` rows.
+    ``key`` identifies a side's rows.
     """
-    encoded = encode_sides(real.drop(by), synthetic, spec, [key, by])
-    drawn = encoded.withColumn("draw", row_seed(seed, "detection", "is_real", key))
-    rows = stage(
-        number_rows(drawn, ["is_real", by], ["draw", key], "place").select(
-            by, "is_real", F.expr("5 * place < place_total AS held_out"), with_products(len(spec.continuous)).alias("features")
-        )
-    ).frame
-    n_real = rows.where("is_real").count()
-    sizes = stage(rows.where("NOT is_real").groupBy(by).agg(F.count("*").alias("n_synthetic"))).frame
-    judged = sizes.where(F.least("n_synthetic", F.lit(n_real)) >= MIN_JUDGED_ROWS).take(MAX_JUDGED_TABLES + 1)
-    if len(judged) > MAX_JUDGED_TABLES:
-        raise ValueError(f"each table needs a classifier of its own; judge at most {MAX_JUDGED_TABLES} at once")
+    is_real, held_out = F.col("is_real"), F.col("held_out")
+    drawn = (uniform(row_seed(seed, "detection", "is_real", key)) < HOLDOUT_SHARE).alias("held_out")
+    encoded = stage(encode_sides(real.drop(by), synthetic, spec, [key, by]).select(col(by), is_real, drawn, "encoded"))
+    rows = encoded.frame.withColumn("features", with_products(len(spec.continuous)))
+    sizes = stage(rows.groupBy(is_real, col(by)).agg(F.count("*").alias("n_rows"))).frame
+    n_real = sum(side.n_rows for side in sizes.where(is_real).collect())
 
     def verdict(table: object) -> Column:
-        involved = F.col("is_real") | (col(by) == table)
-        log_odds = fit_log_odds(rows.where(involved & ~F.col("held_out")), "features", F.col("is_real"))
+        involved = is_real | (col(by) == table)
+        log_odds = fit_log_odds(rows.where(involved & ~held_out), "features", is_real)
         return F.struct(F.lit(table).alias(by), F.when(involved, log_odds).alias("log_odds"))
 
-    result = sizes.select(by, F.lit(n_real).cast("bigint").alias("n_real"), "n_synthetic")
-    if not judged:
-        return result.withColumn("auc", F.lit(None).cast("double"))
-    verdicts = concurrently(rows.sparkSession, *(partial(verdict, row[by]) for row in judged))
-    tested = rows.where("held_out").select("is_real", F.inline(F.array(*verdicts))).where("log_odds IS NOT NULL")
-    return result.join(area_under_curve(tested, F.col("log_odds"), F.col("is_real"), [by]), by, "left")
+    def areas(tables: Sequence[object]) -> DataFrame:
+        verdicts = concurrently(rows.sparkSession, *(partial(verdict, table) for table in tables))
+        tested = rows.where(held_out).select(is_real, F.inline(F.array(*verdicts))).where("log_odds IS NOT NULL")
+        return area_under_curve(tested, F.col("log_odds"), is_real, [by])
+
+    enough = F.least("n_rows", F.lit(n_real)) >= MIN_JUDGED_ROWS
+    judged = (row[by] for row in sizes.where(~is_real & enough).toLocalIterator())
+    found = [sizes.where(~is_real & ~enough).select(col(by), F.lit(None).cast("double").alias("auc"))]
+    while tables := list(islice(judged, _CLASSIFIERS_AT_ONCE)):
+        found.append(areas(tables))
+    counted = sizes.where(~is_real).select(col(by), F.expr(f"{n_real}L AS n_real"), F.expr("n_rows AS n_synthetic"))
+    return counted.join(reduce(DataFrame.unionByName, found), by, "left")
 
 
 def utility_predictions(
@@ -104,9 +103,11 @@ def utility_predictions(
     )
     rows = stage(encode_sides(train.drop(key), others, predictors, [key, label])).frame
     is_test = col(key).isNotNull()
-    sources = {"p_real": F.col("is_real"), "p_synthetic": ~F.col("is_real") & ~is_test}
-    log_odds = concurrently(
-        rows.sparkSession, *(partial(fit_log_odds, rows.where(source), "encoded", col(label)) for source in sources.values())
+
+    def chance(source: Column) -> Column:
+        return 1 / (1 + F.exp(-fit_log_odds(rows.where(source), "encoded", col(label))))
+
+    p_real, p_synthetic = concurrently(
+        rows.sparkSession, partial(chance, F.col("is_real")), partial(chance, ~F.col("is_real") & ~is_test)
     )
-    chances = [(1 / (1 + F.exp(-odds))).alias(name) for name, odds in zip(sources, log_odds, strict=True)]
-    return rows.where(is_test).select(col(key), col(label), *chances)
+    return rows.where(is_test).select(col(key), col(label), p_real.alias("p_real"), p_synthetic.alias("p_synthetic"))

@@ -6,6 +6,7 @@ differ in size and hold any ties. All work is done on counts of distinct values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col
 from tabweave.operators.lookups import at_position, index_runs, look_up
-from tabweave.operators.margins import long_values
+from tabweave.operators.margins import long_values, value_counts
 from tabweave.operators.ordering import scan_ordered
 from tabweave.operators.sketches import QuantileGrid, cell_edges, cell_number
 from tabweave.spec import TableSpec
-from tabweave.workspace import stage
+from tabweave.workspace import Staged, concurrently, stage
 
 _EVEN_CUTS = 512
+_CROSSES = "real_before + real < level AND level < following_real_before"
 
 
 def stack_sides(real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,50 +35,59 @@ def stack_sides(real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: Se
     return side(real, True).unionByName(side(synthetic, False), allowMissingColumns=True)
 
 
-def paired_distances(rows: DataFrame, by: Sequence[str], value: Column, is_left: Column) -> DataFrame:
+def side_counts(
+    real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = (), within: Sequence[str] = ()
+) -> Staged:
+    """The value counts of both tables from one pass, per ``is_real``, synthetic table (``by``) and ``within`` group."""
+    sides = stack_sides(real.drop(*by), synthetic, spec, [*by, *within])
+    return stage(value_counts(sides, spec, [*by, *within, "is_real"]))
+
+
+def paired_distances(
+    rows: DataFrame, by: Sequence[str], value: Column, is_left: Column, at_most: float = math.inf
+) -> DataFrame:
     """Compare two sides within each group: ``n_left``, ``n_right``, ``wasserstein`` and ``ks``.
 
-    Groups with an empty side are left out.
+    Groups with an empty side are left out. ``at_most`` is a bound on the rows, if one is known.
     """
     counts = rows.groupBy(*map(col, by), value.alias("x")).agg(
         F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right")
     )
-    steps = scan_ordered(counts, by, ["x"], {"left": F.col("left"), "right": F.col("right")}, following=["x"])
-    gap = F.expr("abs((left_before + left) / left_total - (right_before + right) / right_total)")
+    sums = {"left": col("left"), "right": col("right")}
+    steps = scan_ordered(counts, by, ["x"], sums, following=["x"], at_most=at_most)
+    gap = "abs((left_before + left) / left_total - (right_before + right) / right_total)"
     return (
         steps.where("left_total > 0 AND right_total > 0")
         .groupBy(*map(col, by))
         .agg(
-            F.sum("left").alias("n_left"),
-            F.sum("right").alias("n_right"),
-            F.sum(gap * F.expr("coalesce(following.x - x, 0)")).alias("wasserstein"),
-            F.max(gap).alias("ks"),
+            F.expr("sum(left) AS n_left"),
+            F.expr("sum(right) AS n_right"),
+            F.expr(f"sum({gap} * coalesce(following_x - x, 0)) AS wasserstein"),
+            F.expr(f"max({gap}) AS ks"),
         )
     )
 
 
-def field_distances(real: DataFrame, synthetic: DataFrame, spec: TableSpec) -> DataFrame:
+def field_distances(real: DataFrame, synthetic: DataFrame, spec: TableSpec, at_most: float = math.inf) -> DataFrame:
     """:func:`paired_distances` for every continuous ``field_name`` of two tables, the real one on the left."""
-    values = long_values(stack_sides(real, synthetic, spec.continuous), spec.continuous, ["is_real"])
-    return paired_distances(values, ["field_name"], F.col("field_value"), F.col("is_real"))
+    fields = spec.continuous
+    values = long_values(stack_sides(real, synthetic, fields), fields, ["is_real"])
+    return paired_distances(values, ["field_name"], col("field_value"), col("is_real"), at_most * len(fields))
 
 
-def column_distances(
-    real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = (), within: Sequence[str] = ()
-) -> DataFrame:
-    """Compare every continuous field of each ``by`` group of ``synthetic`` with ``real``.
+def column_distances(counts: Staged, by: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """Compare the continuous fields in :func:`side_counts`, for each synthetic table and ``within`` group.
 
-    Both tables have the ``within`` columns, and only rows equal in them are compared. The result
-    is that of :func:`distances_to_real`, with ``field_name`` among the keys.
+    The result is that of :func:`distances_to_real`, with ``field_name`` among the keys.
     """
-    fields = spec.continuous
-    sides = stack_sides(real.drop(*by), synthetic, fields, [*by, *within])
-    values = long_values(sides, fields, [*by, *within, "is_real"])
-    counts = values.groupBy(*map(col, [*by, *within]), "field_name", "is_real", F.col("field_value").alias("x"))
-    return distances_to_real(counts.agg(F.count("*").alias("n")), by, [*within, "field_name"])
+    columns = [*map(col, [*by, *within]), "field_name", "is_real", F.expr("field_value AS x"), F.expr("n_rows AS n")]
+    numbers = counts.view(lambda rows: rows.where("field_value IS NOT NULL").select(*columns))
+    return distances_to_real(numbers, by, [*within, "field_name"])
 
 
-def sketched_column_distances(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+def sketched_column_distances(
+    real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`column_distances` on a few thousand cells per field, so that almost nothing is shuffled.
 
     Values are replaced by the mean of their cell. Cuts at 1,000 real quantiles hold the error of
@@ -99,7 +110,7 @@ def sketched_column_distances(real: DataFrame, synthetic: DataFrame, spec: Table
     return distances_to_real(counts.drop("cell"), by, ["field_name"])
 
 
-def distances_to_real(counts: DataFrame, by: Sequence[str], on: Sequence[str]) -> DataFrame:
+def distances_to_real(counts: DataFrame | Staged, by: Sequence[str], on: Sequence[str]) -> DataFrame:
     """Compare many samples with one real sample, without repeating the real one for each.
 
     ``counts`` gives ``n`` for each distinct value ``x`` of a sample. Its ``is_real`` rows form one
@@ -111,44 +122,60 @@ def distances_to_real(counts: DataFrame, by: Sequence[str], on: Sequence[str]) -
     point where it may cross the level. The work thus grows with real plus synthetic values, not with
     their product.
     """
-    counts = stage(counts).frame
-    keys = [*by, *on]
-    real_counts = counts.groupBy(*map(col, on), "x").agg(F.expr("sum(if(is_real, n, 0)) AS real"))
-    sums = {"real": F.col("real"), "mass": F.expr("real * x"), "values": F.expr("int(real > 0)")}
-    # area_left integrates the real count up to x; area_right what it lacks of the total from x on.
-    curve = stage(
-        scan_ordered(real_counts, on, ["x"], sums).select(
-            *map(col, on),
-            "x",
-            "real",
-            "real_before",
-            "real_total",
+    counts, keys = stage(counts), [*by, *on]
+    curve = _real_curve(counts, on)
+
+    def sample_steps() -> DataFrame:
+        points = look_up(counts.frame.where("NOT is_real").drop("is_real"), curve, [*on, "x"])
+        following = ["x", "real_before", "area_left"]
+        steps = scan_ordered(points, keys, ["x"], {"n": col("n")}, following=following, at_most=counts.n_rows)
+        return steps.withColumn("level", F.expr("double(n_before + n) * real_total / n_total"))
+
+    def real_by_position() -> Staged:
+        keep = [*map(col, on), F.expr("x AS x_cross"), F.expr("area_left AS area_cross")]
+        return index_runs(curve, keep, "real_before", "real", "block_width")
+
+    crossed = _with_crossings(*concurrently(curve.frame.sparkSession, sample_steps, real_by_position), on)
+    area = f"""
+        if(n_before = 0, area_left, 0) + CASE
+            WHEN following_x IS NULL THEN if(real_before + real = real_total, 0, area_right)
+            WHEN following_real_before = real_before + real THEN abs(real_before + real - level) * (following_x - x)
+            WHEN {_CROSSES} THEN abs(level * (x_cross - x) - (area_cross - area_left))
+                + abs(following_area_left - area_cross - level * (following_x - x_cross))
+            ELSE abs(following_area_left - area_left - level * (following_x - x))
+        END"""
+    gap = "greatest(abs(real_before + real - level), abs(real_before - double(n_before) * real_total / n_total))"
+    return crossed.groupBy(*map(col, keys)).agg(
+        F.expr("max(real_total) AS n_real"),
+        F.expr("sum(n) AS n_synthetic"),
+        F.expr(f"try_divide(sum({area}), max(real_total)) AS wasserstein"),
+        F.expr(f"try_divide(max({gap}), max(real_total)) AS ks"),
+    )
+
+
+def _real_curve(counts: Staged, on: Sequence[str]) -> Staged:
+    """The real counts at and below every value ``x`` of any sample.
+
+    ``area_left`` integrates the real count up to ``x``; ``area_right`` what it lacks of the total from there on.
+    """
+    real_counts = counts.frame.groupBy(*map(col, on), "x").agg(F.expr("sum(if(is_real, n, 0)) AS real"))
+    sums = {"real": col("real"), "mass": F.expr("real * x"), "values": F.expr("int(real > 0)")}
+    return stage(
+        scan_ordered(real_counts, on, ["x"], sums, at_most=counts.n_rows).select(
+            *map(col, [*on, "x", "real", "real_before", "real_total"]),
             F.expr("x * real_before - mass_before AS area_left"),
             F.expr("mass_total - (mass_before + real * x) - x * (real_total - real_before - real) AS area_right"),
-            F.expr("greatest(1, real_total div greatest(1, values_total)) AS block_width"),
+            F.expr("real_total div greatest(1, values_total) + 1 AS block_width"),
         )
     )
-    points = look_up(counts.where("NOT is_real").drop("is_real"), curve, [*on, "x"])
-    steps = scan_ordered(points, keys, ["x"], {"n": F.col("n")}, following=["x", "real_before", "area_left"])
-    steps = steps.withColumn("level", F.expr("double(n_before + n) * real_total / n_total"))
 
-    runs = curve.frame.withColumnsRenamed({"x": "x_cross", "area_left": "area_cross"})
-    index = index_runs(runs, [*on, "x_cross", "area_cross"], F.col("real_before"), F.col("real"), F.col("block_width"))
-    crossed = at_position(steps if index.is_small else stage(steps).frame, index, on, F.floor("level"), F.col("block_width"))
 
-    area = F.expr("""
-        if(n_before = 0, area_left, 0) + CASE
-            WHEN following IS NULL THEN if(real_before + real = real_total, 0, area_right)
-            WHEN following.real_before = real_before + real THEN abs(real_before + real - level) * (following.x - x)
-            WHEN level <= real_before + real OR level >= following.real_before
-                THEN abs(following.area_left - area_left - level * (following.x - x))
-            ELSE abs(level * (x_cross - x) - (area_cross - area_left))
-                + abs(following.area_left - area_cross - level * (following.x - x_cross))
-        END""")
-    gap = F.expr("greatest(abs(real_before + real - level), abs(real_before - double(n_before) * real_total / n_total))")
-    return crossed.groupBy(*map(col, keys)).agg(
-        F.max("real_total").alias("n_real"),
-        F.sum("n").alias("n_synthetic"),
-        F.try_divide(F.sum(area), F.max("real_total")).alias("wasserstein"),
-        F.try_divide(F.max(gap), F.max("real_total")).alias("ks"),
-    )
+def _with_crossings(steps: DataFrame, index: Staged, on: Sequence[str]) -> DataFrame:
+    """Add ``x_cross`` and ``area_cross``, the point where the real function passes a step's level."""
+    keys = {**{name: col(name) for name in on}, "_block": F.expr("floor(level) div block_width")}
+    if index.is_small:
+        return at_position(steps, index, keys, "floor(level)")
+    # Few steps are crossed, and only those are worth a shuffle.
+    steps = stage(steps).frame
+    crossed = at_position(steps.where(_CROSSES), index, keys, "floor(level)")
+    return crossed.unionByName(steps.where(f"({_CROSSES}) IS NOT TRUE"), allowMissingColumns=True)

@@ -47,12 +47,14 @@ def align_levels(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Seq
     )
 
 
-def compare_levels(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`level_divergences` for the categorical fields of two tables."""
-    return level_divergences(level_counts(real, spec), level_counts(synthetic, spec, by), by)
+def compare_levels(counts: Staged, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`level_divergences` for the categorical fields in the result of ``side_counts``."""
+    real = counts.part(lambda rows: rows.where("is_real AND level_text IS NOT NULL").select(*_LEVEL, "n_rows"))
+    synthetic = counts.part(lambda rows: rows.where("NOT is_real AND level_text IS NOT NULL"))
+    return level_divergences(real, synthetic, by)
 
 
-def level_divergences(real: DataFrame | Staged, synthetic: DataFrame | Staged, by: Sequence[str] = ()) -> DataFrame:
+def level_divergences(real: Staged, synthetic: Staged, by: Sequence[str] = ()) -> DataFrame:
     """Divergences between two results of :func:`level_counts`, per synthetic table and field.
 
     ``kl`` is the Kullback-Leibler divergence from the real shares divided by ``n_levels``; it is null,
@@ -60,7 +62,6 @@ def level_divergences(real: DataFrame | Staged, synthetic: DataFrame | Staged, b
     ``jsd`` is the Jensen-Shannon divergence in nats. All three are null without real rows. Absent
     levels are accounted for from totals, so no row is made for them.
     """
-    real, synthetic = stage_all(real, synthetic)
     counts, keys = synthetic.frame, [*by, "field_name"]
     fields = real.frame.groupBy("field_name").agg(
         F.expr("sum(n_rows) AS n_real"),
@@ -70,7 +71,7 @@ def level_divergences(real: DataFrame | Staged, synthetic: DataFrame | Staged, b
     sizes = counts.groupBy(*map(col, keys)).agg(F.sum("n_rows").alias("size"))
     matched = look_up(counts, real.part(lambda levels: levels.selectExpr(*_LEVEL, "n_rows AS real")), _LEVEL)
     # The broadcast side has one row per declared field.
-    cells = look_up(matched, sizes, keys, keys=counts).join(F.broadcast(fields), "field_name", "left")
+    cells = look_up(matched, sizes, keys, probes=counts).join(F.broadcast(fields), "field_name", "left")
 
     p, q = F.expr("coalesce(real, 0) / n_real"), F.expr("n_rows / size")
     present = cells.groupBy(*map(col, keys), "n_real", "n_levels", "entropy", "size").agg(
@@ -119,7 +120,7 @@ def cramers_v(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataF
     totals = stage_all(*(cells.groupBy(*on).agg(F.sum("observed").alias(name)) for name, on in groupings.items()))
     with_totals = cells
     for table, on in zip(totals, groupings.values(), strict=True):
-        with_totals = look_up(with_totals, table, on, keys=cells)
+        with_totals = look_up(with_totals, table, on, probes=cells)
 
     # An empty cell adds its expected count, and all expected counts add up to n.
     chi2 = "sum(pow(observed - n_a * n_b / n, 2) / (n_a * n_b / n)) + greatest(0, max(n * n) - sum(n_a * n_b)) / max(n)"

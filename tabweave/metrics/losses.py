@@ -96,11 +96,16 @@ def log_losses(rows: DataFrame, by: Sequence[str], logits: str, blocks: LevelBlo
     return batches.withColumn("log_loss", sum(map(col, losses), F.lit(0.0)) / max(len(losses), 1))
 
 
-def prior_divergences(rows: DataFrame, by: Sequence[str], mean: str, logvar: str, width: int) -> DataFrame:
-    """``n_rows`` and the divergence of latent codes from a standard normal: ``dimension_kl`` and its mean ``kl``."""
-    entries = F.zip_with(
-        col(mean), clamped_logvar(col(logvar)), lambda mu, v: (mu * mu + F.greatest(F.expm1(v) - v, F.lit(0.0))) / 2
+def divergence_from_prior(mean: Column, logvar: Column) -> Column:
+    """For each entry of a latent code, its Kullback-Leibler divergence from the standard normal."""
+    return F.zip_with(
+        mean, clamped_logvar(logvar), lambda mu, v: (mu * mu + F.greatest(F.expm1(v) - v, F.lit(0.0))) / 2
     )
+
+
+def prior_divergences(rows: DataFrame, by: Sequence[str], mean: str, logvar: str, width: int) -> DataFrame:
+    """``n_rows`` and the mean :func:`divergence_from_prior`: ``dimension_kl`` for each entry and ``kl`` over all."""
+    entries = divergence_from_prior(col(mean), col(logvar))
     per_dimension = F.array(*(F.avg(F.col("_kl")[i]) for i in range(width))).alias("dimension_kl")
     batches = rows.withColumn("_kl", entries).groupBy(*map(col, by)).agg(F.count("*").alias("n_rows"), per_dimension)
     return batches.withColumn("kl", vector_mean(F.col("dimension_kl")))

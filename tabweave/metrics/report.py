@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col, texts
 from tabweave.metrics.dependence import moment_gaps, score_sides
-from tabweave.metrics.distances import column_distances
+from tabweave.metrics.distances import column_distances, side_counts
 from tabweave.metrics.levels import align_levels, compare_levels
 from tabweave.metrics.losses import PENALTY_WEIGHTS
 from tabweave.metrics.sliced import Directions, sliced_distances
-from tabweave.operators.cleaning import complete_rows, drop_counts
+from tabweave.operators.cleaning import complete_values, drop_counts
 from tabweave.operators.ordering import number_rows
 from tabweave.sources.commits import KeyedTable
 from tabweave.spec import TableSpec
-from tabweave.workspace import background, concurrently, stage
+from tabweave.workspace import Staged, background, concurrently, stage
 
 
 def compare_columns(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -27,16 +27,16 @@ def compare_columns(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by:
 
     Continuous fields get ``wasserstein`` and ``ks``, categorical ones ``jsd``; the others are null.
     """
-    blank = F.lit(None).cast("double")
+    counts, blank = side_counts(real, synthetic, spec.modelled, by), F.lit(None).cast("double")
 
     def continuous() -> DataFrame:
-        return column_distances(real, synthetic, spec, by).withColumn("jsd", blank)
+        return column_distances(counts, by).withColumn("jsd", blank)
 
     def categorical() -> DataFrame:
-        return compare_levels(real, synthetic, spec, by).withColumns({"wasserstein": blank, "ks": blank})
+        return compare_levels(counts, by).withColumns({"wasserstein": blank, "ks": blank})
 
-    needed = [compare for compare, fields in ((continuous, spec.continuous), (categorical, spec.categorical)) if fields]
-    parts = concurrently(real.sparkSession, *needed)
+    kinds = ((continuous, spec.continuous), (categorical, spec.categorical))
+    parts = concurrently(real.sparkSession, *(compare for compare, fields in kinds if fields))
     columns = [*map(col, by), "field_name", "n_real", "n_synthetic", "wasserstein", "ks", "jsd"]
     return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
 
@@ -46,8 +46,11 @@ def compare_segments(
 ) -> DataFrame:
     """Compare continuous fields within each level of ``segment``. Distances are null where a side lacks it."""
     real, synthetic = (rows.withColumn(segment, spec[segment].model_value(rows)) for rows in (real, synthetic))
-    found = column_distances(real, synthetic, spec, by, within=[segment])
-    never_made = align_levels(real, synthetic, spec.select(segment), by).where("n_synthetic = 0")
+    found, never_made = concurrently(
+        real.sparkSession,
+        lambda: column_distances(side_counts(real, synthetic, spec.continuous, by, [segment]), by, [segment]),
+        lambda: align_levels(real, synthetic, spec.select(segment), by).where("n_synthetic = 0"),
+    )
     absent = never_made.select(
         *map(col, by),
         F.col("level_text").alias(segment),
@@ -64,17 +67,25 @@ def rank_tables(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: str,
     The total weighs joint distance (``swd``), lost dependence (``corr_gap``) and category shares
     (``share_kl``) as the autoencoder's penalty does.
     """
+
+    def shares() -> DataFrame:
+        divergences = compare_levels(side_counts(real, synthetic, spec.categorical, [by]), [by])
+        return stage(divergences.groupBy(by).agg(F.sum("smoothed_kl").alias("share_kl"))).frame
+
+    def dependence(scored: Staged) -> DataFrame:
+        gaps = moment_gaps(scored.frame, len(spec.continuous), [by])
+        return stage(gaps.select(by, F.col("pearson_gap").alias("corr_gap"))).frame
+
     with background(real.sparkSession) as start:
-        divergences = start(lambda: compare_levels(real, synthetic, spec, [by]))
+        by_shares = start(shares)
         scored = stage(score_sides(real.drop(by), synthetic, spec, [by]))
-        gaps = start(lambda: moment_gaps(scored.frame, len(spec.continuous), [by]))
-        joint = sliced_distances(scored, "scores", directions, by).groupBy(by).agg(F.avg("distance").alias("swd"))
-    dependence = gaps.result().select(by, F.col("pearson_gap").alias("corr_gap"))
-    shares = divergences.result().groupBy(by).agg(F.sum("smoothed_kl").alias("share_kl"))
+        by_dependence = start(lambda: dependence(scored))
+        joint = stage(sliced_distances(scored, "scores", directions, by).groupBy(by).agg(F.avg("distance").alias("swd")))
 
     terms = {"swd": "sliced", "corr_gap": "corr_gap", "share_kl": "share_kl"}
     total = sum(F.col(name) * PENALTY_WEIGHTS[term] for name, term in terms.items())
-    totals = dependence.join(joint, by, "left").join(shares, by, "left").withColumn("total", total)
+    measures = by_dependence.result().join(joint.frame, by, "left").join(by_shares.result(), by, "left")
+    totals = measures.withColumn("total", total)
     # Sums differ in their last bits with the order of addition; equal tables must still tie.
     placed = number_rows(totals.withColumn("_rounded", F.round("total", 11)), [], ["_rounded", by], "place")
     return placed.select(by, *terms, "total", (F.col("place") + 1).cast("int").alias("place"))
@@ -90,12 +101,16 @@ class StoredReport:
 
     def judge(self, real: DataFrame, synthetic: DataFrame) -> None:
         """Check both tables against the spec, count and drop incomplete rows, and store the comparison."""
-        sides = complete_rows(real, self.spec), complete_rows(synthetic, self.spec)
+        sides = complete_values(real, self.spec), complete_values(synthetic, self.spec)
         label = uuid.uuid4().hex
-        report, _ = concurrently(
-            real.sparkSession,
-            lambda: compare_columns(*sides, self.spec, [self.by]),
-            lambda: self.row_counts.replace(label, drop_counts(synthetic, self.spec, [self.by])),
+
+        def store_counts() -> DataFrame:
+            counts = stage(drop_counts(synthetic, self.spec, [self.by])).frame
+            self.row_counts.replace(label, counts)
+            return counts
+
+        report, counts = concurrently(
+            real.sparkSession, lambda: compare_columns(*sides, self.spec, [self.by]), store_counts
         )
         # A table left without a complete row has no report, and loses the one it had.
-        self.columns.replace(label, report, touched=self.row_counts.log.read([label]))
+        self.columns.replace(label, report, touched=counts)

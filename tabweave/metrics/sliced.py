@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tabweave.functions.arrow import in_blocks, to_matrix
 from tabweave.functions.columns import col
 from tabweave.functions.vectors import is_finite_vector
-from tabweave.operators.lookups import repeat_rows
 from tabweave.workspace import Staged, parallelism, stage, task_rows
 
 MAX_DIRECTIONS = 10_000
 _MAX_CUTS = 4_000_000
+_MAX_TASKS = 100_000
 _SAMPLES_PER_RANGE = 32
 _PROJECTIONS_PER_BLOCK = 8_000_000
 _RANGE = ["direction", "range"]
@@ -66,24 +66,17 @@ def sliced_distances(points: DataFrame | Staged, vector: str, directions: Direct
         schema = "direction int, range int, sample string, count bigint, values array<double>"
         return samples.mapInArrow(lambda batches: _cut_projections(batches, shared, with_values), schema)
 
-    n_ranges = cuts.shape[1] + 1
-    sizes = points.frame.groupBy(label).agg(F.count("*").alias("size"))
-    starts = repeat_rows(sizes, F.lit(len(directions) * n_ranges), "cell").selectExpr(
-        f"int(cell div {n_ranges}) AS direction", f"int(cell % {n_ranges}) AS range", "sample", "size", "0L AS before"
-    )
-    if n_ranges > 1:
-        starts = _with_counts_before(starts, pieces(with_values=False))
-
-    def by_range(rows: DataFrame):
-        return rows.repartition(parallelism(spark), *_RANGE).groupBy(*_RANGE)
-
-    def measure(key: tuple, values: pa.Table, offsets: pa.Table) -> pa.Table:
+    def measure(key: tuple, parts: pa.Table) -> pa.Table:
         direction, number = (part.as_py() for part in key)
-        limits = shared.value[1][direction][max(number - 1, 0) : number + 1]
-        return _areas_in_range(direction, limits, values, offsets)
+        return _areas_in_range(direction, shared.value[1][direction][max(number - 1, 0) : number + 1], parts)
 
-    areas = by_range(pieces(with_values=True)).cogroup(by_range(starts))
-    totals = areas.applyInArrow(measure, "direction int, sample string, area double").groupBy("sample", "direction")
+    n_ranges, parts = cuts.shape[1] + 1, pieces(with_values=True).withColumns({"before": F.lit(0), "after": F.lit(0)})
+    if n_ranges > 1:
+        outside = _counts_outside(pieces(with_values=False), n_ranges)
+        parts = parts.unionByName(outside.withColumn("count", F.lit(0)), allowMissingColumns=True)
+    n_tasks = max(parallelism(spark), min(len(directions) * (n_ranges - 1), _MAX_TASKS))
+    ranges = parts.repartition(n_tasks, *_RANGE).groupBy(*_RANGE)
+    totals = ranges.applyInArrow(measure, "direction int, sample string, area double").groupBy("sample", "direction")
     ids = F.from_json(F.lit(str([int(direction_id) for direction_id in directions])), "array<bigint>")
     return totals.agg(F.sum("area").alias("distance")).select(
         *([F.col("sample").cast(points.frame.schema[by].dataType).alias(by)] if by else []),
@@ -129,10 +122,10 @@ def _cut_projections(batches: Iterator[pa.RecordBatch], shared: Broadcast, with_
             pieces = []
             for direction, line in enumerate(_project(vectors[members], weights)):
                 numbers = np.searchsorted(cuts[direction], line)
-                inside = line != np.append(cuts[direction], np.inf)[numbers]
+                listed = (line != np.append(cuts[direction], np.inf)[numbers]) & with_values
                 firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-                counts, lengths = np.diff(firsts, append=len(line)), np.add.reduceat(inside & with_values, firsts)
-                pieces.append((np.full(len(firsts), direction), numbers[firsts], counts, lengths, line[inside & with_values]))
+                counts, lengths = np.diff(firsts, append=len(line)), np.add.reduceat(listed, firsts)
+                pieces.append((np.full(len(firsts), direction), numbers[firsts], counts, lengths, line[listed]))
             directions, ranges, counts, lengths, values = map(np.concatenate, zip(*pieces, strict=True))
             yield pa.record_batch(
                 {
@@ -145,12 +138,20 @@ def _cut_projections(batches: Iterator[pa.RecordBatch], shared: Broadcast, with_
             )
 
 
-def _with_counts_before(starts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Set ``before`` to the sample's values in earlier ranges. A window here has one row per range."""
-    cells = starts.drop("before").unionByName(pieces.drop("values"), allowMissingColumns=True)
-    counted = cells.groupBy(*_RANGE, "sample").agg(F.max("size").alias("size"), F.sum("count").alias("count"))
-    earlier = Window.partitionBy("direction", "sample").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    return counted.select(*_RANGE, "sample", "size", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+def _counts_outside(pieces: DataFrame, n_ranges: int) -> DataFrame:
+    """For every direction, range and sample: the sample's values ``before`` and ``after`` the range."""
+    counted = stage(pieces.groupBy(*_RANGE, "sample").agg(F.sum("count").alias("count"))).frame
+    every_range = F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1)))
+    cells = counted.select("direction", "sample").distinct().withColumns({"range": every_range, "count": F.lit(0)})
+    # A window here has one row per range.
+    line = Window.partitionBy("direction", "sample")
+    upto = F.sum("count").over(line.orderBy("range"))
+    return (
+        cells.unionByName(counted)
+        .groupBy(*_RANGE, "sample")
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"before": upto - F.col("count"), "after": F.sum("count").over(line) - upto})
+    )
 
 
 def _members_by_sample(rows: pa.Table) -> dict[str | None, np.ndarray]:
@@ -159,20 +160,18 @@ def _members_by_sample(rows: pa.Table) -> dict[str | None, np.ndarray]:
     return {s.as_py(): m.values.to_numpy() for s, m in zip(groups["sample"], groups["row_list"], strict=True)}
 
 
-def _areas_in_range(direction: int, limits: np.ndarray, pieces: pa.Table, offsets: pa.Table) -> pa.Table:
+def _areas_in_range(direction: int, limits: np.ndarray, parts: pa.Table) -> pa.Table:
     """Each synthetic sample's area against the real one between the range's ``limits``."""
-    values = {
-        sample: np.sort(pieces["values"].take(members).combine_chunks().flatten().to_numpy())
-        for sample, members in _members_by_sample(pieces).items()
-    }
+    samples = {sample: parts.take(members) for sample, members in _members_by_sample(parts).items()}
+    values = {sample: np.sort(own["values"].combine_chunks().flatten().to_numpy()) for sample, own in samples.items()}
     ends = np.concatenate([limits, *(line[[0, -1]] for line in values.values() if len(line))])
 
-    def step_function(start: dict) -> tuple[np.ndarray, np.ndarray]:
-        inside = values.get(start["sample"], np.empty(0))
-        heights = (start["before"] + np.arange(len(inside) + 1)) / start["size"]
+    def step_function(own: pa.Table, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before, within, after = (own[name].to_numpy().sum() for name in ("before", "count", "after"))
+        heights = (before + np.arange(len(inside) + 1)) / (before + within + after)
         return np.concatenate([[ends.min()], inside, [ends.max()]]), heights
 
-    curves = {start["sample"]: step_function(start) for start in offsets.to_pylist()}
+    curves = {sample: step_function(own, values[sample]) for sample, own in samples.items()}
     areas = {}
     if None in curves:
         knots, heights = curves.pop(None)

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from tabweave.functions.columns import col
 from tabweave.functions.numeric import is_finite
 from tabweave.spec import TableSpec
+from tabweave.workspace import Staged, spread_scan, stage
 
 
 def is_complete(rows: DataFrame, spec: TableSpec) -> Column:
@@ -30,12 +31,34 @@ def complete_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.where(is_complete(rows, spec))
 
 
+def complete_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The complete rows with their datetimes as UTC epoch seconds, each parsed only once."""
+    spec.check(rows)
+    dates, parsed = spec.with_roles("dt"), rows.where(_is_filled(rows))
+    for field in dates:
+        # Spark pushes a filter below a projection by repeating its expression, but never below an explode.
+        parsed = parsed.withColumn(field.name, F.explode(F.array(field.model_value(rows))))
+    return parsed.where(_all(col(name).isNotNull() for name in dates.names))
+
+
 def complete_rows_counted(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, Observation]:
-    """The complete rows, and the counts of :func:`drop_counts` as observed by the first action on them."""
+    """The complete rows, and the counts of :func:`drop_counts` as observed by the first action on them.
+
+    Store the rows without a shuffle in between: before one, a task that runs again would count again.
+    """
     spec.check(rows)
-    counts = Observation()
-    judged = _with_verdicts(rows, spec).observe(counts, *_drop_measures())
-    return judged.where("_filled AND _dated").drop("_filled", "_dated"), counts
+    return _counted(_with_verdicts(rows, spec))
+
+
+def stage_complete(
+    rows: DataFrame, spec: TableSpec, fields: TableSpec, keep: Sequence[str] = ()
+) -> tuple[Staged, dict[str, int]]:
+    """Stage ``keep`` and the model values of ``fields`` for the complete rows, and count those dropped."""
+    spec.check(rows)
+    flagged = spread_scan(rows.withColumn("_filled", _is_filled(rows)))
+    parsed = flagged.withColumns({field.name: field.model_value(rows) for field in spec.with_roles("dt")})
+    complete, counts = _counted(parsed.withColumn("_dated", _has_valid_dates(parsed, spec)))
+    return stage(fields.model_values(complete, keep)), counts.get
 
 
 def drop_counts(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -107,6 +130,11 @@ def _with_verdicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns({"_filled": _is_filled(rows), "_dated": _has_valid_dates(rows, spec)})
 
 
+def _counted(judged: DataFrame) -> tuple[DataFrame, Observation]:
+    counts = Observation()
+    return judged.observe(counts, *_drop_measures()).where("_filled AND _dated").drop("_filled", "_dated"), counts
+
+
 def _drop_measures() -> list[Column]:
     return [
         F.expr("count(*) AS n_rows"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.numeric import finite_or_null
-from tabweave.operators.margins import Margins, cumulate, value_counts
+from tabweave.operators.margins import VALUE_KEY, Margins, cumulate, value_counts
 from tabweave.operators.training_logs import EPOCH, latest_entries
-from tabweave.sources.commits import CommitLog, KeyedTable
+from tabweave.sources.commits import CommitLog, KeyedTable, MergedTable
 from tabweave.spec import TableSpec
-from tabweave.workspace import stage
+from tabweave.workspace import concurrently, stage
 
 
 class StoredMargins:
@@ -24,11 +24,10 @@ class StoredMargins:
         merged = self.versions.labels()
         if str(load) in merged:
             return
-        keys = ["field_name", "field_value", "level_text"]
         counts = value_counts(rows, self.spec).withColumn("n_before", F.lit(0).cast("bigint"))
         if merged:
-            stored = self.table().select(*keys, "n_rows", F.col("n_rows").alias("n_before"))
-            both = counts.unionByName(stored).groupBy(*keys)
+            stored = self.table().select(*VALUE_KEY, "n_rows", F.col("n_rows").alias("n_before"))
+            both = counts.unionByName(stored).groupBy(*VALUE_KEY)
             counts = both.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_before").alias("n_before"))
         # One new value moves the rank of every larger one, so each load writes a whole version.
         self.versions.commit(load, cumulate(counts))
@@ -39,14 +38,14 @@ class StoredMargins:
 
     def margins(self) -> Margins:
         """The current distributions as a model."""
-        return Margins(stage(self.table().drop("n_before")), self.spec)
+        return Margins.from_cumulated(self.table().drop("n_before"), self.spec)
 
 
 class MetricHistory:
     """One row per run, epoch and metric, kept current as log entries arrive in any order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.entries = CommitLog(spark, f"{path}/entries")
+        self.entries = MergedTable(spark, f"{path}/entries", self._winners)
         self.history = KeyedTable(spark, f"{path}/history", EPOCH)
 
     def merge(self, load: str | int, steps: DataFrame, checks: DataFrame) -> None:
@@ -59,16 +58,14 @@ class MetricHistory:
             common, ["w_distance", "d_loss"], "metric", "value"
         )
         from_checks = checks.withColumn("batch_no", F.lit(0)).unpivot(common, ["swd"], "metric", "value")
-        self.entries.commit(load, self._winners(from_steps.unionByName(from_checks)))
-
-        touched = self.entries.read([load]).select(*EPOCH).distinct()
-        value = finite_or_null(F.col("value"))
-        means = (
-            self._winners(self.entries.read().join(touched, EPOCH, "left_semi"))
-            .groupBy(*EPOCH, "metric")
-            .agg(F.avg(value).alias("metric_value"), F.count(value).alias("n_values"))
+        arrived = stage(self._winners(from_steps.unionByName(from_checks))).frame
+        touched, _ = concurrently(
+            steps.sparkSession, lambda: stage(arrived.select(*EPOCH).distinct()), lambda: self.entries.add(load, arrived)
         )
-        self.history.replace(load, means.where("n_values > 0"), touched)
+        value = finite_or_null(F.col("value"))
+        metrics = self.entries.read(only=touched).groupBy(*EPOCH, "metric")
+        means = metrics.agg(F.avg(value).alias("metric_value"), F.count(value).alias("n_values"))
+        self.history.replace(load, means.where("n_values > 0"), touched.frame)
 
     def read(self) -> DataFrame:
         """``run_id``, ``epoch``, ``metric``, the mean ``metric_value`` and ``n_values``."""
@@ -76,4 +73,4 @@ class MetricHistory:
 
     @staticmethod
     def _winners(entries: DataFrame) -> DataFrame:
-        return latest_entries(entries, [*EPOCH, "metric", "batch_no"], ["value"]).drop("n_entries")
+        return latest_entries(entries, [*EPOCH, "metric", "batch_no"], ["value"])

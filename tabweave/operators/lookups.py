@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -19,39 +19,35 @@ _SAMPLES_PER_TASK = 200
 def look_up(
     rows: DataFrame,
     table: DataFrame | Staged,
-    on: Sequence[str],
+    on: Sequence[str] | Mapping[str, Column],
     matching: Column | None = None,
-    keys: DataFrame | None = None,
+    probes: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left join ``table`` to ``rows`` on equal ``on`` columns and, if given, ``matching``.
+    """Join the other columns of ``table`` to ``rows`` where the ``on`` columns are equal and ``matching`` holds.
+
+    ``on`` names columns of both sides, or maps columns of ``table`` to expressions over ``rows``.
 
     A table measured as small is broadcast. Otherwise the rows of each hot key are dealt out over
     several tasks, and its table rows are repeated for each. Which keys are hot is estimated from
-    ``rows``, or from ``keys`` if that is a cheaper way to the same ``on`` columns; the estimate moves
-    work between tasks and never changes the result.
+    ``rows``, or from ``probes`` if that is a cheaper way to the same keys; the estimate moves work
+    between tasks and never changes the result.
     """
-    table = stage(table)
-    if table.is_small:
-        return _left_join(rows, table.for_join(), on, matching)
-
-    spark = rows.sparkSession
-    share = min(1.0, _SAMPLES_PER_TASK / task_rows(spark))
-    ways = F.expr(f"int(least(ceil(count(*) / {share * task_rows(spark)}), {4 * parallelism(spark)})) AS _ways")
-    probes = (rows if keys is None else keys).select(F.struct(*map(col, on)).alias("_key"))
-    load = probes.sample(share, seed=0).groupBy("_key").agg(ways)
-    hot = stage(load.where("_ways > 1"))
-    if hot.n_rows == 0:
-        return _left_join(rows, table.for_join(), on, matching)
-
-    def with_ways(frame: DataFrame) -> DataFrame:
-        keyed = frame.withColumn("_key", F.struct(*map(col, on)))
-        return _left_join(keyed, hot.for_join(), ["_key"]).fillna({"_ways": 1}).drop("_key")
-
-    # The salt depends on the row alone, so a task that runs again deals its rows the same way.
-    # Rows equal in every column share a salt; adaptive execution splits such a partition.
-    salted = with_ways(rows).withColumn("_salt", F.pmod(F.hash(*map(col, rows.columns)), "_ways"))
-    repeated = with_ways(table.frame).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return _left_join(salted.drop("_ways"), repeated.drop("_ways").hint("merge"), [*on, "_salt"], matching).drop("_salt")
+    wanted = on if isinstance(on, Mapping) else {name: col(name) for name in on}
+    keys = {f"_key{i}": value for i, value in enumerate(wanted.values())}
+    table = stage(table).view(lambda frame: frame.withColumnsRenamed(dict(zip(wanted, keys, strict=True))))
+    right = table.for_join()
+    if not table.is_small and (hot := _hot_keys(rows if probes is None else probes, keys)).n_rows:
+        # A row and its partition are the same when a task runs again; the partition tells exact copies apart.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), "_ways")
+        rows = _with_ways(rows, keys, hot).withColumn("_salt", salt).drop("_ways")
+        repeated = _with_ways(table.frame, {name: F.col(name) for name in keys}, hot)
+        right = repeated.withColumn("_way", F.expr("explode(sequence(0, _ways - 1))")).drop("_ways").hint("merge")
+        keys["_way"] = F.col("_salt")
+    conditions = [col(name) == value for name, value in keys.items()]
+    return rows.join(right, reduce(and_, conditions if matching is None else [*conditions, matching]), how).drop(
+        *keys, "_salt"
+    )
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
@@ -65,47 +61,55 @@ def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
         .where("_times > 0")
         .withColumn("_stretch", steps("0L", "_times", _CHUNK**2))
         .withColumn("_chunk", steps("_stretch", str(_CHUNK**2), _CHUNK))
-        .repartition(parallelism(rows.sparkSession), *map(col, rows.columns), "_chunk")
+        .repartition(parallelism(rows.sparkSession), *_hashable_columns(rows), "_chunk")
     )
     return chunks.withColumn(index, steps("_chunk", str(_CHUNK), 1)).drop("_times", "_stretch", "_chunk")
 
 
-def index_runs(runs: DataFrame, keep: Sequence[str], first: Column, length: Column, block_width: Column) -> Staged:
-    """Prepare run-length encoded rows for :func:`at_position`.
+def index_runs(runs: Staged, keep: Sequence[str | Column], first: str, length: str, block_width: str) -> Staged:
+    """Prepare run-length encoded rows for a range lookup done as an equi-join.
 
-    A run covers ``length`` positions from ``first`` and is listed under every block of positions it
-    touches. With the mean run length as ``block_width`` that at most doubles the rows, and a block
-    holds two runs on average, however unequal the runs are.
+    A run covers ``length`` positions from ``first`` (all three are SQL) and is listed, with its
+    ``_first`` and ``_last`` position, under every ``_block`` of positions that it touches. With the
+    mean run length as ``block_width`` that at most doubles the rows, and a block holds two runs on
+    average, however unequal the runs are.
     """
-    spans = runs.where(length > 0).select(
-        *map(col, keep), first.alias("_first"), (first + length - 1).alias("_last"), block_width.alias("_width")
+    spans = runs.frame.where(f"{length} > 0").select(
+        *keep,
+        F.expr(f"{first} AS _first"),
+        F.expr(f"{first} + {length} - 1 AS _last"),
+        F.expr(f"{block_width} AS _width"),
     )
-    blocks = repeat_rows(spans, F.expr("_last div _width - _first div _width + 1"), "_block")
-    return stage(blocks.withColumn("_block", F.expr("_block + _first div _width")).drop("_width"))
+    if runs.n_rows <= task_rows(spans.sparkSession):
+        blocks = spans.withColumn("_block", F.expr("explode(sequence(_first div _width, _last div _width))"))
+    else:
+        touched = repeat_rows(spans, F.expr("_last div _width - _first div _width + 1"), "_block")
+        blocks = touched.withColumn("_block", F.expr("_block + _first div _width"))
+    return stage(blocks.drop("_width"))
 
 
 def at_position(
-    rows: DataFrame,
-    index: Staged,
-    on: Sequence[str],
-    position: Column,
-    block_width: Column,
-    keys: DataFrame | None = None,
+    rows: DataFrame, index: Staged, on: Mapping[str, Column], position: str, probes: DataFrame | None = None
 ) -> DataFrame:
-    """Attach the columns of the run that covers ``position``: a range lookup done as an equi-join."""
+    """Attach the run of :func:`index_runs` that covers the SQL ``position``. ``on`` includes its ``_block``."""
+    covers = F.expr(f"_first <= {position} AND {position} <= _last")
+    return look_up(rows, index, on, covers, probes).drop("_first", "_last")
+
+
+def _hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> Staged:
+    """Each key that has more rows than suits one task, as ``_hot<key>``, with the ``_ways`` to split it."""
+    limit, most = task_rows(rows.sparkSession), 4 * parallelism(rows.sparkSession)
+    share = min(1.0, _SAMPLES_PER_TASK / limit)
+    sample = rows.select(*(value.alias(f"_hot{name}") for name, value in keys.items())).sample(share, seed=0)
+    ways = F.expr(f"int(least(ceil(count(*) / {share * limit}), {most})) AS _ways")
+    return stage(sample.groupBy(*sample.columns).agg(ways).where("_ways > 1"))
 
-    def located(frame: DataFrame) -> DataFrame:
-        block = F.call_function("div", F.col("_position"), block_width)
-        return frame.withColumn("_position", position).withColumn("_block", block)
 
-    covers = F.expr("_position >= _first AND _position <= _last")
-    found = look_up(located(rows), index, [*on, "_block"], covers, None if keys is None else located(keys))
-    return found.drop("_position", "_block", "_first", "_last")
+def _with_ways(rows: DataFrame, keys: Mapping[str, Column], hot: Staged) -> DataFrame:
+    same_key = reduce(and_, (value.eqNullSafe(F.col(f"_hot{name}")) for name, value in keys.items()))
+    joined = rows.join(hot.for_join(), same_key, "left")
+    return joined.select(*map(col, rows.columns), F.expr("coalesce(_ways, 1) AS _ways"))
 
 
-def _left_join(rows: DataFrame, table: DataFrame, on: Sequence[str], matching: Column | None = None) -> DataFrame:
-    aliases = {name: f"_on{i}" for i, name in enumerate(on)}
-    conditions = [col(name) == F.col(alias) for name, alias in aliases.items()]
-    if matching is not None:
-        conditions.append(matching)
-    return rows.join(table.withColumnsRenamed(aliases), reduce(and_, conditions), "left").drop(*aliases.values())
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [col(name) for name, kind in rows.dtypes if "map<" not in kind]

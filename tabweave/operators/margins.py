@@ -1,7 +1,7 @@
 """Exact value distributions of a table's fields, and the maps between values, ranks and normal scores.
 
 The model is one distributed table with a row per distinct value, so ties cost nothing and no column
-is ever gathered in one place.
+is ever gathered in one place. Both directions are joins with that table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col
@@ -18,26 +18,29 @@ from tabweave.functions.numeric import clip
 from tabweave.operators.lookups import at_position, index_runs, look_up, repeat_rows
 from tabweave.operators.ordering import scan_ordered
 from tabweave.spec import Field, TableSpec
-from tabweave.workspace import Staged, stage
+from tabweave.workspace import Staged, concurrently, stage, stage_all
 
 # Shares below which and above which continuous values are clipped before they are handed out.
 LOWER_TAIL, UPPER_TAIL = 0.0025, 0.9975
 
-_MEAN_RANK = "n_below + (n_rows + 1) / 2"
+VALUE_KEY = ["field_name", "field_value", "level_text"]
+MEAN_RANK = "n_below + (n_rows + 1) / 2"
 
 Position = Callable[[Column], Column]
 """Gives a 0-based sorted position from the number of fitted rows."""
 
+_MEAN_RUN = "(n_total + n_levels - 1) div n_levels"
+
 
 def long_values(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and field: ``keep``, ``field_name``, and ``field_value`` or ``level_text``."""
     values = rows.select(*map(col, keep), *(f.model_value(rows).alias(f"_v{i}") for i, f in enumerate(spec)))
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    no_number, no_text = F.expr("double(NULL)"), F.expr("string(NULL)")
     cells = []
     for i, field in enumerate(spec):
-        value = F.col(f"_v{i}")
+        value = col(f"_v{i}")
         cells += [F.lit(field.name), value, no_text] if field.is_continuous else [F.lit(field.name), no_number, value]
-    stacked = F.stack(F.lit(len(spec)), *cells).alias("field_name", "field_value", "level_text")
+    stacked = F.stack(F.lit(len(spec)), *cells).alias(*VALUE_KEY)
     return values.select(*map(col, keep), stacked).where("field_value IS NOT NULL OR level_text IS NOT NULL")
 
 
@@ -45,15 +48,27 @@ def value_counts(rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), weigh
     """``n_rows`` for each group, field and value. All fields share one pre-aggregated shuffle."""
     weighted = rows.withColumn("_weight", F.lit(1) if weight is None else weight)
     values = long_values(weighted, spec, [*by, "_weight"])
-    return values.groupBy(*map(col, by), "field_name", "field_value", "level_text").agg(F.sum("_weight").alias("n_rows"))
+    return values.groupBy(*map(col, by), *VALUE_KEY).agg(F.expr("sum(_weight) AS n_rows"))
+
+
+def cumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``n_below``, ``n_total``, ``code`` and ``n_levels`` to the result of :func:`value_counts`."""
+    sums = {"rows": col("n_rows"), "levels": F.expr("int(n_rows > 0)")}
+    names = {"rows_before": "n_below", "rows_total": "n_total", "levels_before": "code", "levels_total": "n_levels"}
+    return scan_ordered(counts, [*by, "field_name"], ["field_value", "level_text"], sums).withColumnsRenamed(names)
+
+
+def with_scores(cumulated: DataFrame) -> DataFrame:
+    """Add each value's ``score``: the standard normal quantile of its mean rank over ``n + 1``."""
+    return with_normal_quantile(cumulated, F.expr(f"({MEAN_RANK}) / (n_total + 1)"), "score")
 
 
 class Margins:
     """The distribution of each field on its own, over a whole table or within each ``by`` group.
 
     ``table`` has the columns of :func:`value_counts` and, along each field's ascending values (text in
-    code point order): ``n_below``, ``code`` (the value's number, from 0), ``n_total`` and ``n_levels``.
-    The methods that map rows replace each field's column and leave all others alone.
+    code point order): ``n_below``, ``code`` (the value's number, from 0), ``n_total``, ``n_levels`` and
+    ``score``. The methods that map rows replace each field's column and leave all others alone.
     """
 
     def __init__(self, table: Staged, spec: TableSpec, by: Sequence[str] = ()) -> None:
@@ -62,57 +77,56 @@ class Margins:
     @classmethod
     def fit(cls, rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), weight: Column | None = None) -> Margins:
         """Learn from complete rows. Rows of ``weight`` 0 shape nothing, but their values count as seen."""
-        return cls.from_counts(value_counts(rows, spec, by, weight), spec, by)
+        return cls.from_cumulated(cumulate(value_counts(rows, spec, by, weight), by), spec, by)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> Margins:
-        """Build the model from the result of :func:`value_counts`."""
-        return cls(stage(cumulate(counts, by)), spec, by)
+    def from_cumulated(cls, cumulated: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> Margins:
+        """Build the model from the result of :func:`cumulate`."""
+        return cls(stage(with_scores(cumulated)), spec, by)
 
     @property
     def n_rows(self) -> int:
         """The number of rows an ungrouped model was fitted on."""
-        return max((n_total for n_total, _ in self._sizes.values()), default=0)
+        return max((field.n_total for field in self._field_summaries.values()), default=0)
 
     def n_levels(self, name: str) -> int:
         """The number of distinct values of a field of an ungrouped model."""
-        return self._sizes[name][1]
-
-    def group_sizes(self) -> DataFrame:
-        """The ``by`` columns and ``n_rows`` of each fitted group."""
-        first = self.table.frame.where(F.expr("code = 0 AND n_rows > 0") & (F.col("field_name") == self.spec.names[0]))
-        return first.select(*map(col, self.by), F.col("n_total").alias("n_rows"))
+        return self._field_summaries[name].n_levels
 
-    def bounds(self) -> DataFrame:
-        """Per group and continuous field: the linearly interpolated ``lower_bound`` and ``upper_bound``."""
+    def summary(self) -> DataFrame:
+        """Per group and field: ``n_total``, ``n_levels`` and the interpolated ``lower_bound`` and ``upper_bound``."""
 
         def value_at(position: str) -> str:
             return f"max(if({position} >= n_below AND {position} < n_below + n_rows, field_value, NULL))"
 
-        def quantile(share: float) -> Column:
+        def quantile(share: float) -> str:
             position = f"{share}D * (n_total - 1)"
             low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
-            return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
+            return f"{low} + ({high} - {low}) * ({position} - floor({position}))"
+
+        fields = self.table.frame.where("n_rows > 0").groupBy(*map(col, self.by), "field_name", "n_total", "n_levels")
+        return fields.agg(
+            F.expr(f"{quantile(LOWER_TAIL)} AS lower_bound"), F.expr(f"{quantile(UPPER_TAIL)} AS upper_bound")
+        )
 
-        fields = self.table.frame.where("field_value IS NOT NULL").groupBy(*map(col, self.by), "field_name")
-        return fields.agg(quantile(LOWER_TAIL).alias("lower_bound"), quantile(UPPER_TAIL).alias("upper_bound"))
+    def group_sizes(self) -> Staged:
+        """The ``by`` columns and ``n_rows`` of each fitted group."""
+        is_first = F.expr("code = 0 AND n_rows > 0") & (col("field_name") == self.spec.names[0])
+        columns = [*map(col, self.by), F.expr("n_total AS n_rows")]
+        return self.table.part(lambda table: table.where(is_first).select(*columns))
 
     def clipped(self) -> DataFrame:
-        """``table`` with each field's bounds and ``clipped_value``, the value moved inside them."""
-        if self.by:
-            bounded = look_up(self.table.frame, self.bounds(), [*self.by, "field_name"])
-        else:
-            # One row per declared field.
-            bounded = self.table.frame.join(F.broadcast(self.bounds()), "field_name", "left")
-        inside = clip(F.col("field_value"), F.col("lower_bound"), F.col("upper_bound"))
-        return bounded.withColumn("clipped_value", inside)
+        """The continuous part of ``table``, with each field's bounds and ``clipped_value``, the value inside them."""
+        values = self.table.frame.where("field_value IS NOT NULL")
+        bounded = look_up(values, self.summary().drop("n_total", "n_levels"), [*self.by, "field_name"])
+        return bounded.withColumn("clipped_value", clip(col("field_value"), col("lower_bound"), col("upper_bound")))
 
     def sorted_values(self) -> DataFrame:
         """Every clipped continuous value with its 0-based ``sorted_index``; ties take one index each."""
         keys = [*map(col, self.by), "field_name"]
-        runs = self.clipped().where("field_value IS NOT NULL").select(*keys, "n_below", "n_rows", "clipped_value")
-        return repeat_rows(runs, F.col("n_rows"), "tie").select(
-            *keys, F.expr("n_below + tie AS sorted_index"), F.col("clipped_value").alias("field_value")
+        runs = self.clipped().select(*keys, "n_below", "n_rows", "clipped_value")
+        return repeat_rows(runs, col("n_rows"), "tie").select(
+            *keys, F.expr("n_below + tie AS sorted_index"), F.expr("clipped_value AS field_value")
         )
 
     def only(self, *names: str) -> Margins:
@@ -125,16 +139,11 @@ class Margins:
         A value that was not fitted ranks between its neighbours. Pass ``seen`` when there is no such
         value, as for the fitted rows themselves, to save a pass over ``rows``.
         """
-        model = self if seen else self._covering(rows)
-        return model.replace(rows, self.spec.continuous, lambda table: table.withColumn("result", F.expr(_MEAN_RANK)))
+        return (self if seen else self._covering(rows)).replace(rows, self.spec.continuous, F.expr(MEAN_RANK))
 
     def transform(self, rows: DataFrame, seen: bool = False) -> DataFrame:
-        """Continuous values as normal scores: the standard normal quantile of ``rank / (n + 1)``."""
-
-        def scores(table: DataFrame) -> DataFrame:
-            return with_normal_quantile(table, F.expr(f"({_MEAN_RANK}) / (n_total + 1)"), "result")
-
-        return (self if seen else self._covering(rows)).replace(rows, self.spec.continuous, scores)
+        """Continuous values as normal scores. For ``seen``, see :meth:`ranks`."""
+        return (self if seen else self._covering(rows)).replace(rows, self.spec.continuous, col("score"))
 
     def inverse(self, scores: DataFrame) -> DataFrame:
         """Normal scores as declared values: the clipped value at position ``floor(cdf(score) * (n - 1))``."""
@@ -143,24 +152,21 @@ class Margins:
 
     def codes(self, rows: DataFrame) -> DataFrame:
         """Categorical values as their codes; null for a level that was not fitted."""
-        return self.replace(rows, self.spec.categorical, lambda t: t.where("n_rows > 0").withColumn("result", t["code"]))
-
-    def replace(self, rows: DataFrame, fields: TableSpec, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace each value of ``fields`` by the ``result`` column that ``compute`` adds to ``table``.
+        return self.replace(rows, self.spec.categorical, F.expr("if(n_rows > 0, code, NULL)"))
 
-        The result is worked out once per distinct value, not once per row.
-        """
+    def replace(self, rows: DataFrame, fields: TableSpec, result: Column) -> DataFrame:
+        """Replace each value of ``fields`` by ``result``, a number worked out from the value's row of ``table``."""
         if not fields:
             return rows
-        columns = [*map(col, self.by), "field_name", "field_value", "level_text", "result"]
-        results = self.table.part(lambda t: compute(t.where(col("field_name").isin(fields.names))).select(*columns))
-        values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
-        replaced = values
-        for i, field in enumerate(fields):
-            part = self._field_part(results, field, _value(field).alias(field.name), F.col("result").alias(f"_new{i}"))
-            replaced = look_up(replaced, part, [*self.by, field.name], keys=values)
-        new = {field.name: F.col(f"_new{i}") for i, field in enumerate(fields)}
-        return replaced.select(*(new.get(name, col(name)).alias(name) for name in rows.columns))
+        columns = {
+            field.name: [*map(col, self.by), _value(field).alias(field.name), result.alias(f"_new{i}")]
+            for i, field in enumerate(fields)
+        }
+        found = values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
+        for name, table in _tables_by_field(self.table, columns).items():
+            found = look_up(found, table, [*self.by, name], probes=values)
+        new = {field.name: col(f"_new{i}").alias(field.name) for i, field in enumerate(fields)}
+        return found.select(*(new.get(name, col(name)) for name in rows.columns))
 
     def values_at(self, rows: DataFrame, positions: Mapping[str, Position]) -> DataFrame:
         """Set each named field to its fitted value at a sorted position.
@@ -170,61 +176,67 @@ class Margins:
         if not positions:
             return rows
         fields = self.spec.select(*positions)
-        wanted = {f"_at{i}": positions[name](F.col("_n_total")) for i, name in enumerate(fields.names)}
-        located = self._with_sizes(rows).withColumns(wanted)
-        found, new = located, {}
-        for i, field in enumerate(fields):
-            part = self._field_part(self._index, field, "_block", "_first", "_last", _value(field).alias(f"_new{i}"))
-            width = F.col("_widths")[self.spec.names.index(field.name)]
-            found = at_position(found, part, self.by, F.col(f"_at{i}"), width, None if part.is_small else located)
-            new[field.name] = field.declared_value(f"_new{i}") if field.is_continuous else F.col(f"_new{i}")
+        numbers = {name: self.spec.names.index(name) for name in positions}
+        described, indexes = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._indexes)
+        located = described.withColumns({f"_at{i}": positions[name](col("_n")) for name, i in numbers.items()})
+        found, clipped = located, {}
+        for field, i in zip(fields, numbers.values(), strict=True):
+            on = {**{name: col(name) for name in self.by}, "_block": F.expr(f"_at{i} div _width{i}")}
+            found = at_position(found, indexes[field.name], on, f"_at{i}", probes=located)
+            inside = f"CASE WHEN _new{i} IS NOT NULL THEN least(greatest(_new{i}, _lower{i}), _upper{i}) END"
+            clipped[field.name] = F.expr(inside if field.is_continuous else f"_new{i}")
+        declared = {field.name: field.declared_value(field.name).alias(field.name) for field in fields.continuous}
         names = dict.fromkeys([*rows.columns, *fields.names])
-        return found.select(*(new.get(name, col(name)).alias(name) for name in names))
+        return found.withColumns(clipped).select(*(declared.get(name, col(name)) for name in names))
 
     def _covering(self, rows: DataFrame) -> Margins:
         """The same distribution, with an empty entry for each continuous value that only ``rows`` have."""
         fields = self.spec.continuous
         if not fields:
             return self
-        keys = [*map(col, self.by), "field_name", "field_value", "level_text"]
-        fitted = self.table.frame.where("field_value IS NOT NULL").select(*keys, "n_rows")
+        keys = [*map(col, self.by), *VALUE_KEY]
+        fitted = self.table.frame.where(col("field_name").isin(fields.names)).select(*keys, "n_rows")
         both = fitted.unionByName(long_values(rows, fields, self.by).withColumn("n_rows", F.lit(0)))
-        return Margins.from_counts(both.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")), fields, self.by)
-
-    def _field_part(self, table: Staged, field: Field, *columns: Column | str) -> Staged:
-        return table.part(lambda rows: rows.where(F.col("field_name") == field.name).select(*map(col, self.by), *columns))
+        counts = both.groupBy(*keys).agg(F.expr("sum(n_rows) AS n_rows"))
+        return Margins.from_cumulated(cumulate(counts, self.by), fields, self.by)
 
     @cached_property
-    def _index(self) -> Staged:
-        runs = self.table.frame
-        if self.spec.continuous:
-            runs = self.clipped().withColumn("field_value", F.col("clipped_value"))
-        keep = [*self.by, "field_name", "field_value", "level_text"]
-        return index_runs(runs, keep, F.col("n_below"), F.col("n_rows"), F.expr("n_total div n_levels"))
+    def _indexes(self) -> dict[str, Staged]:
+        """For field number i, its values by position as ``_new<i>``."""
+        groups = [col(name) for name in self.by]
+        columns = {
+            field.name: [*groups, "_block", "_first", "_last", _value(field).alias(f"_new{i}")]
+            for i, field in enumerate(self.spec)
+        }
+        return _tables_by_field(index_runs(self.table, [*groups, *VALUE_KEY], "n_below", "n_rows", _MEAN_RUN), columns)
 
     @cached_property
-    def _sizes(self) -> dict[str, tuple[int, int]]:
+    def _field_summaries(self) -> dict[str, Row]:
         if self.by:
-            raise ValueError("a grouped model has a size per group; read them from its table")
-        first = self.table.frame.where("code = 0 AND n_rows > 0").select("field_name", "n_total", "n_levels")
-        found = {name: (n_total, n_levels) for name, n_total, n_levels in first.collect()}
-        return {name: found.get(name, (0, 0)) for name in self.spec.names}
+            raise ValueError("a grouped model has a size per group; read them from its summary")
+        found = {row.field_name: row for row in self.summary().withColumn("width", F.expr(_MEAN_RUN)).collect()}
+        unfitted = Row(n_total=0, n_levels=0, width=1, lower_bound=None, upper_bound=None)
+        return {name: found.get(name, unfitted) for name in self.spec.names}
 
-    def _with_sizes(self, rows: DataFrame) -> DataFrame:
-        """Add ``_n_total`` and ``_widths``, each field's block width in the position index."""
-        if not self.by:
-            widths = [F.lit(max(1, n_total // max(1, n_levels))) for n_total, n_levels in self._sizes.values()]
-            return rows.withColumns({"_n_total": F.lit(self.n_rows).cast("bigint"), "_widths": F.array(*widths)})
-        widths = [F.max(F.when(F.col("field_name") == name, F.expr("n_total div n_levels"))) for name in self.spec.names]
-        groups = self.table.frame.where("code = 0 AND n_rows > 0").groupBy(*map(col, self.by))
-        return look_up(rows, groups.agg(F.max("n_total").alias("_n_total"), F.array(*widths).alias("_widths")), self.by)
-
-
-def cumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_below``, ``n_total``, ``code`` and ``n_levels`` to the result of :func:`value_counts`."""
-    sums = {"rows": F.col("n_rows"), "levels": (F.col("n_rows") > 0).cast("int")}
-    names = {"rows_before": "n_below", "rows_total": "n_total", "levels_before": "code", "levels_total": "n_levels"}
-    return scan_ordered(counts, [*by, "field_name"], ["field_value", "level_text"], sums).withColumnsRenamed(names)
+    @cached_property
+    def _group_summaries(self) -> Staged:
+        parts = {"_width": F.expr(_MEAN_RUN), "_lower": col("lower_bound"), "_upper": col("upper_bound")}
+        columns = [
+            F.max(F.when(col("field_name") == name, value)).alias(f"{part}{i}")
+            for i, name in enumerate(self.spec.names)
+            for part, value in parts.items()
+        ]
+        return stage(self.summary().groupBy(*map(col, self.by)).agg(F.expr("max(n_total) AS _n"), *columns))
+
+    def _with_summary(self, rows: DataFrame) -> DataFrame:
+        """Add ``_n`` and, for field number i, its block ``_width<i>`` and bounds ``_lower<i>`` and ``_upper<i>``."""
+        if self.by:
+            return look_up(rows, self._group_summaries, self.by)
+        constants = {"_n": F.expr(f"{self.n_rows}L")}
+        for i, field in enumerate(self._field_summaries.values()):
+            parts = {"_width": field.width, "_lower": field.lower_bound, "_upper": field.upper_bound}
+            constants |= {f"{part}{i}": F.lit(value) for part, value in parts.items()}
+        return rows.withColumns(constants)
 
 
 def normal_scores(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -238,8 +250,12 @@ def lower_position(share: Column) -> Position:
 
 
 def rank_position(column: str) -> Position:
-    """Where the score of the mean rank in ``column`` falls: ``floor(rank * (n - 1) / (n + 1))``, exactly."""
-    return lambda n: F.call_function("div", (col(column) * 2).cast("decimal(17, 0)") * (n - 1), (n + 1) * 2)
+    """Where the score of the mean rank in ``column`` falls: ``floor(rank * (n - 1) / (n + 1))``, exactly.
+
+    That is ``rank`` less ``2 * rank / (n + 1)``, which lies between 0 and 2, so no product can overflow.
+    """
+    rank = col(column)
+    return lambda n: F.floor(rank) - F.ceil(rank * 2 / (n + 1) - (rank - F.floor(rank)))
 
 
 def share_position(share: Column) -> Position:
@@ -248,4 +264,11 @@ def share_position(share: Column) -> Position:
 
 
 def _value(field: Field) -> Column:
-    return F.col("field_value" if field.is_continuous else "level_text")
+    return col("field_value" if field.is_continuous else "level_text")
+
+
+def _tables_by_field(table: Staged, columns: Mapping[str, Sequence[Column | str]]) -> dict[str, Staged]:
+    """The given columns of each field's rows. One field with very many values then costs the others no shuffle."""
+    parts = [table.frame.where(col("field_name") == name).select(*own) for name, own in columns.items()]
+    staged = [Staged(part, table.n_rows, table.n_bytes) for part in parts] if table.is_small else stage_all(*parts)
+    return dict(zip(columns, staged, strict=True))

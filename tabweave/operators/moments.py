@@ -90,15 +90,15 @@ def with_batch_spread(rows: DataFrame, vector: str, width: int, by: Sequence[str
 def consecutive_deltas(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """For all rows but the first in ``key`` order: ``key``, ``previous_key`` and each column's step.
 
-    Copies are folded into one row for the ordering and unfolded after it, with steps of 0.
+    Rows of equal ``key`` must be copies. They are folded into one for the ordering and unfolded after it.
     """
-    columns = [key, *names]
-    distinct = stage(rows.groupBy(*map(col, columns)).agg(F.count("*").alias("_copies")))
-    before = F.col("previous")
+    values = [F.max(col(name)).alias(name) for name in names]
+    distinct = stage(rows.groupBy(col(key)).agg(F.count("*").alias("_copies"), *values))
+    deltas = [(col(name) - col(f"previous_{name}")).alias(name) for name in names]
     steps = (
-        scan_ordered(distinct, [], columns, previous=columns)
-        .where(before.isNotNull())
-        .select(col(key), before[key].alias("previous_key"), *((col(n) - before[n]).alias(n) for n in names))
+        scan_ordered(distinct, [], [key], previous=[key, *names])
+        .select(col(key), col(f"previous_{key}").alias("previous_key"), *deltas)
+        .where("previous_key IS NOT NULL")
     )
     copies = repeat_rows(distinct.frame.select(col(key), "_copies"), F.col("_copies") - 1, "_copy")
     return steps.unionByName(

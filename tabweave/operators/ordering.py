@@ -1,4 +1,4 @@
-"""Running sums and neighbours along an order, without sorting a whole group in one task.
+"""Running sums and neighbours along an order, without sorting a large group in one task.
 
 A window puts each group in one task. Here the rows are first cut into *slices* of about equal size
 along (group, order). Windows run inside slices, and the few groups that span several get what lies
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import col, count_at_most
 from tabweave.workspace import Staged, stage, task_rows
 
-MAX_SLICES = 10_000
-_SAMPLES_PER_SLICE = 24
+MAX_SLICES = 20_000
+_SAMPLES_PER_SLICE = 32
 
 
 def scan_ordered(
@@ -27,38 +27,40 @@ def scan_ordered(
     sums: Mapping[str, Column] | None = None,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Walk each ``by`` group in ascending ``order``, which must not repeat within a group.
 
     Each entry of ``sums`` adds ``<name>_before``, the sum over the group's earlier rows, and
-    ``<name>_total``. The columns in ``previous`` and ``following`` are fetched from the neighbouring
-    row into structs of those names, which are null at the ends of a group.
+    ``<name>_total``. The columns in ``previous`` and ``following``, which must hold no nulls, are
+    fetched from the neighbouring row as ``previous_<name>`` and ``following_<name>``.
+
+    The rows are staged to learn their number, unless the bound ``at_most`` already shows them to be few.
     """
-    staged = stage(rows)
-    spark = staged.frame.sparkSession
     sums = dict(sums or {})
-    neighbours = {
-        name: F.struct(*map(col, columns))
-        for name, columns in (("previous", previous), ("following", following))
-        if columns
-    }
-    group, order_columns = [col(name) for name in by], [col(name) for name in order]
-    if by and staged.n_rows <= task_rows(spark):
-        return staged.frame.withColumns(_window_columns(group, order_columns, sums, neighbours))
-
-    wanted = max(math.ceil(staged.n_rows / task_rows(spark)), 4 * spark.sparkContext.defaultParallelism)
-    number = _slice_number(staged, [*by, *order], min(wanted, MAX_SLICES))
-    # Structs compare null fields as equal, so a null group key joins like any other.
-    sliced = staged.frame.withColumn("_slice", F.struct(F.struct(F.lit(0), *group).alias("group"), number.alias("no")))
-    local = _window_columns([F.col("_slice")], order_columns, sums, neighbours)
-    carried = _carried_between_slices(sliced, F.struct(*order_columns), sums, neighbours)
+    frame = rows.frame if isinstance(rows, Staged) else rows
+    limit, cores = task_rows(frame.sparkSession), frame.sparkSession.sparkContext.defaultParallelism
+    if not by or at_most > limit:
+        rows = stage(rows)
+        frame, at_most = rows.frame, rows.n_rows
+    if by and at_most <= limit:
+        return frame.repartition(cores, *map(col, by)).select("*", *_windows(by, order, sums, previous, following))
+
+    n_slices = min(max(math.ceil(at_most / limit), cores), MAX_SLICES)
+    sliced = frame.withColumn("_slice", _slice_number(rows, [*by, *order], n_slices))
+    piece = [*by, "_slice"]
+    local = sliced.repartitionById(n_slices, "_slice").select("*", *_windows(piece, order, sums, previous, following))
 
-    merged = {name: F.coalesce(F.col(name), F.col(f"_carried.{name}")) for name in neighbours}
+    # Structs compare null fields as equal, so a null group key joins like any other.
+    carried = _carried_between_slices(sliced, by, order, sums, previous, following)
+    joined = local.join(F.broadcast(carried), F.struct(*map(col, piece)) == F.col("_piece"), "left")
+    beyond = F.col("_carried")
+    neighbours = [*(f"previous_{name}" for name in previous), *(f"following_{name}" for name in following)]
+    merged = {name: F.coalesce(col(name), beyond[name]) for name in neighbours}
     for name in sums:
-        merged[f"{name}_before"] = F.col(f"{name}_before") + F.coalesce(F.col(f"_carried.{name}_before"), F.lit(0))
-        merged[f"{name}_total"] = F.coalesce(F.col(f"_carried.{name}_total"), F.col(f"{name}_total"))
-    joined = sliced.withColumns(local).join(F.broadcast(carried), "_slice", "left")
-    return joined.withColumns(merged).drop("_slice", "_carried")
+        merged[f"{name}_before"] = col(f"{name}_before") + F.coalesce(beyond[f"{name}_before"], F.lit(0))
+        merged[f"{name}_total"] = F.coalesce(beyond[f"{name}_total"], col(f"{name}_total"))
+    return joined.withColumns(merged).drop("_slice", "_piece", "_carried")
 
 
 def number_rows(rows: DataFrame | Staged, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -66,52 +68,62 @@ def number_rows(rows: DataFrame | Staged, by: Sequence[str], order: Sequence[str
     return scan_ordered(rows, by, order, {name: F.lit(1)}).withColumnRenamed(f"{name}_before", name)
 
 
-def _window_columns(
-    partition: Sequence[Column], order: Sequence[Column], sums: Mapping[str, Column], neighbours: Mapping[str, Column]
-) -> dict[str, Column]:
-    ordered = Window.partitionBy(*partition).orderBy(*order)
+def _windows(
+    by: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    previous: Sequence[str],
+    following: Sequence[str],
+    ends: tuple[str, str] = ("", ""),
+) -> list[Column]:
+    """The added columns as plain windows. ``ends`` prefixes the columns that the two neighbours are read from."""
+    ordered = Window.partitionBy(*map(col, by)).orderBy(*map(col, order))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {}
-    for name, weight in sums.items():
-        columns[f"{name}_before"] = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        columns[f"{name}_total"] = F.sum(weight).over(whole)
-    for name, values in neighbours.items():
-        columns[name] = (F.lag(values) if name == "previous" else F.lead(values)).over(ordered)
-    return columns
+    return [
+        *(F.coalesce(F.sum(weight).over(earlier), F.lit(0)).alias(f"{name}_before") for name, weight in sums.items()),
+        *(F.sum(weight).over(whole).alias(f"{name}_total") for name, weight in sums.items()),
+        *(F.lag(col(ends[0] + name)).over(ordered).alias(f"previous_{name}") for name in previous),
+        *(F.lead(col(ends[1] + name)).over(ordered).alias(f"following_{name}") for name in following),
+    ]
 
 
 def _carried_between_slices(
-    sliced: DataFrame, order: Column, sums: Mapping[str, Column], neighbours: Mapping[str, Column]
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    previous: Sequence[str],
+    following: Sequence[str],
 ) -> DataFrame:
-    """What each piece of a group needs from its other pieces.
+    """What each ``_piece`` of a group needs from its other pieces, as the struct ``_carried``.
 
     Only a slice's first and last group can reach beyond it, so this has at most ``2 * MAX_SLICES`` rows.
     """
-    ends = [(F.max_by if name == "previous" else F.min_by)(row, order).alias(name) for name, row in neighbours.items()]
-    pieces = sliced.groupBy("_slice").agg(*(F.sum(weight).alias(name) for name, weight in sums.items()), *ends)
-    group, number = F.col("_slice.group"), F.col("_slice.no")
-    across = _window_columns([group], [number], {n: F.col(n) for n in sums}, {n: F.col(n) for n in neighbours})
-    return (
-        pieces.select(
-            "_slice",
-            F.struct(*(value.alias(name) for name, value in across.items())).alias("_carried"),
-            F.count("*").over(Window.partitionBy(group)).alias("n_pieces"),
-        )
-        .where("n_pieces > 1")
-        .drop("n_pieces")
+    place = col(order[0]) if len(order) == 1 else F.struct(*map(col, order))
+    pieces = sliced.groupBy(*map(col, by), "_slice").agg(
+        *(F.sum(weight).alias(name) for name, weight in sums.items()),
+        *(F.max_by(col(name), place).alias(f"_last_{name}") for name in previous),
+        *(F.min_by(col(name), place).alias(f"_first_{name}") for name in following),
+    )
+    across = _windows(by, ["_slice"], {name: col(name) for name in sums}, previous, following, ("_last_", "_first_"))
+    described = pieces.select(
+        F.struct(*map(col, by), "_slice").alias("_piece"),
+        F.struct(*across).alias("_carried"),
+        F.count("*").over(Window.partitionBy(*map(col, by))).alias("n_pieces"),
     )
+    return described.where("n_pieces > 1").drop("n_pieces")
 
 
 def _slice_number(staged: Staged, columns: Sequence[str], n_slices: int) -> Column:
-    """A number that never falls along ``columns`` and cuts the rows into about ``n_slices`` equal parts.
+    """A number below ``n_slices`` that never falls along ``columns`` and cuts the rows into about equal parts.
 
     The cuts come from a bounded sample and are then constants, so a task that runs again cuts alike.
     """
     key = F.struct(*(col(name).alias(f"k{i}") for i, name in enumerate(columns)))
-    share = min(1.0, n_slices * _SAMPLES_PER_SLICE / max(staged.n_rows, 1))
-    stride = max(1, round(staged.n_rows * share / n_slices))
-    sample = F.sort_array(F.collect_list(key))
-    cuts = staged.frame.sample(share, seed=0).agg(F.filter(sample, lambda _, i: i % stride == stride - 1).alias("cuts"))
-    text, size = cuts.select(F.to_json("cuts"), F.size("cuts")).collect()[0]
+    share = min(1.0, max(n_slices, 64) * _SAMPLES_PER_SLICE / max(staged.n_rows, 1))
+    sample = staged.frame.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    starts_slice = f"i > 0 AND i * {n_slices}L div size(keys) > (i - 1) * {n_slices}L div size(keys)"
+    cuts = sample.selectExpr(f"filter(keys, (key, i) -> {starts_slice}) AS cuts")
+    text, size = cuts.selectExpr("to_json(cuts)", "size(cuts)").collect()[0]
     return count_at_most(F.from_json(F.lit(text), cuts.schema["cuts"].dataType), size, key)

@@ -6,17 +6,23 @@ The trainers apply these rules live; :func:`fold_series` applies them to logs of
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabweave.functions.columns import col
+from tabweave.operators.ordering import number_rows
+from tabweave.sources.tables import write_table
+from tabweave.workspace import Staged, new_folder, stage, task_rows
 
 Record = dict[str, Any]
 _OUTPUT_BATCH = 10_000
@@ -79,41 +85,102 @@ class Hysteresis:
         return self.level
 
 
+class Follower(ABC):
+    """Goes through one series and keeps a state of fixed size. Setting ``stopped`` ends the series early."""
+
+    stopped = False
+
+    @abstractmethod
+    def step(self, row: Record) -> Record | None:
+        """Take in the next row, and give an output row if there is one."""
+
+    def finish(self) -> Record | None:
+        """The output row at the end of the series, if there is one."""
+        return None
+
+
 def fold_series(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    rule: Callable[[Iterator[Record]], Iterable[Record]],
-    added: str,
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], start: Callable[[Record], Follower], added: str
 ) -> DataFrame:
-    """Pass each ``by`` group's rows, in ``order``, through ``rule``.
+    """Pass each ``by`` group's rows, in ``order``, through the follower that ``start`` makes from the first.
 
-    ``rule`` gets an iterator of rows as dicts and yields any of them, extended by the columns that
-    ``added`` declares. Each step of these rules depends on the one before, so a series cannot be
-    split: reduce it to one row per step first. It is streamed from a sort that may spill, and is
-    never held in memory.
+    Output rows have the columns of ``rows`` and those that ``added`` declares. Every step depends on
+    the one before, so reduce the rows to one per step first. A series too long for one task is run
+    as a relay: in legs of bounded length, each of which hands its follower on to the next.
     """
-    schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
+    steps, limit = stage(rows), task_rows(rows.sparkSession)
+    schema = StructType([*rows.schema, *StructType.fromDDL(f"{added}, _follower binary")]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        series = groupby(records, key=lambda record: [record[name] for name in by])
-        results = (result for _, steps in series for result in rule(steps))
-        while chunk := list(islice(results, _OUTPUT_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
+    def run_leg(leg: DataFrame, is_first: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            records = (record for batch in batches for record in batch.to_pylist())
+            groups = groupby(records, key=lambda record: [record[name] for name in by])
+            results = (row for _, series in groups for row in _follow(series, start if is_first else None) if row)
+            while chunk := list(islice(results, _OUTPUT_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
+
+        return leg.repartition(*map(col, by)).sortWithinPartitions(*map(col, [*by, *order])).mapInArrow(run, schema)
 
-    return rows.repartition(*map(col, by)).sortWithinPartitions(*map(col, [*by, *order])).mapInArrow(run, schema)
+    if steps.n_rows <= limit or steps.frame.groupBy(*map(col, by)).count().where(F.col("count") > limit).isEmpty():
+        return run_leg(steps.frame, True).drop("_follower")
+    return _relay(steps, by, order, limit, run_leg)
 
 
 def with_smoothed(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, rate: float = 0.1
 ) -> DataFrame:
     """Add ``name``, the exponential moving average of ``value`` along each series."""
+    return fold_series(rows, by, order, lambda _: _Smoothing(value, name, Smoother(rate)), f"{name} double")
 
-    def smooth(steps: Iterator[Record]) -> Iterator[Record]:
-        average = Smoother(rate)
-        for step in steps:
-            yield {**step, name: average.update(step[value])}
 
-    return fold_series(rows, by, order, smooth, f"{name} double")
+@dataclass
+class _Smoothing(Follower):
+    value: str
+    name: str
+    average: Smoother
+
+    def step(self, row: Record) -> Record:
+        return {**row, self.name: self.average.update(row[self.value])}
+
+
+def _follow(series: Iterator[Record], start: Callable[[Record], Follower] | None) -> Iterator[Record | None]:
+    """One leg of one series. A later leg opens with the row that carries the follower, unless that has stopped."""
+    row = next(series)
+    if start:
+        follower = start(row)
+        yield follower.step(row)
+    elif row["_follower"]:
+        follower = cloudpickle.loads(row["_follower"])
+    else:
+        return
+    while not follower.stopped and (following := next(series, None)):
+        row = following
+        yield follower.step(row)
+    if row.get("_continues") and not follower.stopped:
+        yield {**row, "_follower": cloudpickle.dumps(follower)}
+    else:
+        yield follower.finish()
+
+
+def _relay(
+    steps: Staged, by: Sequence[str], order: Sequence[str], length: int, run_leg: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Store the series by legs of ``length`` steps, and run leg after leg while any series goes on."""
+    spark = steps.frame.sparkSession
+    folder, columns = new_folder(spark, "relay"), [col(name) for name in steps.frame.columns]
+    legs = number_rows(steps, by, order, "_step").select(
+        *columns,
+        F.expr(f"_step div {length} < (_step_total - 1) div {length} AS _continues"),
+        F.expr(f"_step div {length} AS leg_no"),
+    )
+    legs.write.partitionBy("leg_no").parquet(f"{folder}/steps")
+    handed_on = None
+    for number in count():
+        leg = spark.read.schema(legs.drop("leg_no").schema).parquet(f"{folder}/steps/leg_no={number}")
+        if number:
+            leg = leg.unionByName(handed_on, allowMissingColumns=True)
+        results = write_table(run_leg(leg, number == 0), f"{folder}/results/leg_no={number}")
+        handed_on = results.where("_follower IS NOT NULL").select(*columns, "_follower")
+        if handed_on.isEmpty():
+            return spark.read.parquet(f"{folder}/results").where("_follower IS NULL").drop("_follower", "leg_no")

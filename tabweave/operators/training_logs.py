@@ -7,14 +7,14 @@ largest ``entry_id`` of a batch or check is the one that counts.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.numeric import finite_or_null
-from tabweave.operators.series import Hysteresis, Plateau, Record, Smoother, fold_series, validation_plateau
+from tabweave.operators.lookups import look_up
+from tabweave.operators.series import Follower, Hysteresis, Plateau, Record, Smoother, fold_series, validation_plateau
 
 EPOCH = ["run_id", "epoch"]
 
@@ -23,18 +23,17 @@ DEFAULT_PATIENCE = 320
 DEFAULT_CRITIC_STEPS = 4
 
 
-def latest_entries(log: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per ``key``: the last ``entry_id``, its ``values`` even if null, and ``n_entries``, the ids seen."""
-    return log.groupBy(*key).agg(
-        F.max("entry_id").alias("entry_id"),
-        *(F.max_by(name, log["entry_id"]).alias(name) for name in values),
-        F.count_distinct(log["entry_id"]).alias("n_entries"),
-    )
+def latest_entries(log: DataFrame, key: Sequence[str], values: Sequence[str], counted: bool = False) -> DataFrame:
+    """Per ``key``: the last ``entry_id`` and its ``values``, even if null. ``counted`` adds the ids seen."""
+    measures = [F.max("entry_id").alias("entry_id"), *(F.max_by(name, log["entry_id"]).alias(name) for name in values)]
+    if counted:
+        measures.append(F.count_distinct(log["entry_id"]).alias("n_entries"))
+    return log.groupBy(*key).agg(*measures)
 
 
 def epoch_history(steps: DataFrame) -> DataFrame:
     """One row per run and epoch, with counts and the means of the finite values."""
-    batches = latest_entries(steps, [*EPOCH, "batch_no"], ["w_est", "d_loss", "g_loss"])
+    batches = latest_entries(steps, [*EPOCH, "batch_no"], ["w_est", "d_loss", "g_loss"], counted=True)
     w_est, d_loss, g_loss = (finite_or_null(F.col(name)) for name in ("w_est", "d_loss", "g_loss"))
     return batches.groupBy(*EPOCH).agg(
         F.count("*").alias("n_batches"),
@@ -48,85 +47,96 @@ def epoch_history(steps: DataFrame) -> DataFrame:
 
 def replay_critic_schedule(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Per epoch: the smoothed distance, the critic steps it calls for and the loss per generator step."""
-
-    def schedule(epochs: Iterator[Record]) -> Iterator[Record]:
-        distance, pace = Smoother(), None
-        for epoch in epochs:
-            pace = pace or Hysteresis(epoch["setting"])
-            smoothed = distance.update(epoch["w_distance"])
-            yield {**epoch, "w_smooth": smoothed, "n_critic": pace.update(smoothed)}
-
-    history = epoch_history(steps).where("w_distance IS NOT NULL").select(*EPOCH, "w_distance", "n_batches", "g_loss_sum")
+    history = epoch_history(steps).select(*EPOCH, "w_distance", "n_batches", "g_loss_sum").dropna()
     limit = F.when(F.col("n_critic_initial") >= 1, F.col("n_critic_initial"))
     epochs = _with_setting(history, runs, limit, DEFAULT_CRITIC_STEPS)
-    return fold_series(epochs, ["run_id"], ["epoch"], schedule, "w_smooth double, n_critic int").select(
+    return fold_series(epochs, ["run_id"], ["epoch"], _CriticSchedule, "w_smooth double, n_critic int").select(
         *EPOCH, "w_distance", "w_smooth", "n_critic", F.expr("g_loss_sum / greatest(1, n_batches / n_critic) AS g_loss")
     )
 
 
 def adversarial_stops(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: where the smoothed, negated critic loss stopped rising, and its best epoch."""
-
-    def follow(epochs: Iterator[Record]) -> Iterator[Record]:
-        loss, plateau, best = Smoother(), None, {}
-        for epoch in epochs:
-            plateau = plateau or Plateau(epoch["setting"])
-            if plateau.update(loss.update(epoch["d_loss"])):
-                best = {"best_epoch": epoch["epoch"], "best_value": 0.0 - plateau.best}
-            yield {**epoch, **best, "stopped": plateau.exhausted, "misses": plateau.misses}
-            if plateau.exhausted:
-                return
-
-    history = epoch_history(steps).where("d_loss IS NOT NULL").select(*EPOCH, "d_loss")
+    history = epoch_history(steps).select(*EPOCH, "d_loss").dropna()
     epochs = _with_setting(history, runs, F.col("patience"), DEFAULT_PATIENCE)
-    added = "stopped boolean, misses int, best_epoch int, best_value double"
-    return fold_series(epochs, ["run_id"], ["epoch"], lambda series: _last(follow(series)), added).select(
-        "run_id", "stopped", F.col("epoch").alias("last_epoch"), "misses", "best_epoch", "best_value"
+    return fold_series(epochs, ["run_id"], ["epoch"], _LossStop, _EarlyStop.added).selectExpr(
+        "run_id", "stopped", "epoch AS last_epoch", "misses", "best_epoch", "0D - best AS best_value"
     )
 
 
 def validation_stops(checks: DataFrame) -> DataFrame:
     """Per run: where the hold-out distance stopped falling, and the checkpoint to reload."""
-    added = "stopped boolean, n_checks bigint, misses int, best_epoch int, best_swd double"
-    ends = fold_series(_latest_checks(checks), ["run_id"], ["epoch"], lambda run: _last(_follow_checks(run)), added)
-    return ends.select(
-        "run_id", "stopped", "n_checks", F.col("epoch").alias("last_epoch"), "misses", "best_epoch", "best_swd"
+    return fold_series(_latest_checks(checks), ["run_id"], ["epoch"], _ValidationStop, _EarlyStop.added).selectExpr(
+        "run_id", "stopped", "n_steps AS n_checks", "epoch AS last_epoch", "misses", "best_epoch", "best AS best_swd"
     )
 
 
 def saved_checks(checks: DataFrame) -> DataFrame:
     """The checks that set a new best before their run stopped; ``is_best`` marks each run's last."""
+    return fold_series(_latest_checks(checks), ["run_id"], ["epoch"], _SavedChecks, "is_best boolean")
 
-    def saved(run: Iterator[Record]) -> Iterator[Record]:
-        latest = None
-        for check in _follow_checks(run):
-            if check["misses"] == 0:
-                if latest:
-                    yield {**latest, "is_best": False}
-                latest = check
-        if latest:
-            yield {**latest, "is_best": True}
 
-    return fold_series(_latest_checks(checks), ["run_id"], ["epoch"], saved, "is_best boolean")
+class _CriticSchedule(Follower):
+    def __init__(self, first: Record) -> None:
+        self.distance, self.pace = Smoother(), Hysteresis(first["setting"])
 
+    def step(self, row: Record) -> Record:
+        smoothed = self.distance.update(row["w_distance"])
+        return {**row, "w_smooth": smoothed, "n_critic": self.pace.update(smoothed)}
 
-def _latest_checks(checks: DataFrame) -> DataFrame:
-    return latest_entries(checks, EPOCH, ["swd"]).select(*EPOCH, "swd")
+
+class _EarlyStop(Follower):
+    """Follows a loss until its plateau is exhausted, and reports on the last epoch that counted."""
+
+    added = "stopped boolean, n_steps bigint, misses int, best_epoch int, best double"
+
+    def __init__(self, plateau: Plateau) -> None:
+        self.plateau, self.n_steps, self.last, self.best = plateau, 0, {}, {}
+
+    def judge(self, row: Record, loss: float | None) -> bool:
+        """Count the epoch in ``row`` and tell whether its ``loss`` is the new best."""
+        if improved := self.plateau.update(loss):
+            self.best = row
+        self.n_steps, self.last, self.stopped = self.n_steps + 1, row, self.plateau.exhausted
+        return improved
+
+    def finish(self) -> Record | None:
+        best = {"best_epoch": self.best["epoch"], "best": self.plateau.best} if self.best else {}
+        return {**self.last, **best, "stopped": self.stopped, "n_steps": self.n_steps, "misses": self.plateau.misses}
 
 
-def _follow_checks(checks: Iterator[Record]) -> Iterator[Record]:
-    plateau, best = validation_plateau(), {}
-    for n_checks, check in enumerate(checks, 1):
-        if plateau.update(check["swd"]):
-            best = {"best_epoch": check["epoch"], "best_swd": check["swd"]}
-        yield {**check, **best, "stopped": plateau.exhausted, "n_checks": n_checks, "misses": plateau.misses}
-        if plateau.exhausted:
-            return
+class _LossStop(_EarlyStop):
+    def __init__(self, first: Record) -> None:
+        super().__init__(Plateau(first["setting"]))
+        self.loss = Smoother()
 
+    def step(self, row: Record) -> None:
+        self.judge(row, self.loss.update(row["d_loss"]))
 
-def _last(records: Iterator[Record]) -> Iterable[Record]:
-    return deque(records, maxlen=1)
+
+class _ValidationStop(_EarlyStop):
+    def __init__(self, _: Record) -> None:
+        super().__init__(validation_plateau())
+
+    def step(self, row: Record) -> Record | None:
+        self.judge(row, row["swd"])
+        return None
+
+
+class _SavedChecks(_ValidationStop):
+    def step(self, row: Record) -> Record | None:
+        beaten = self.best
+        return {**beaten, "is_best": False} if self.judge(row, row["swd"]) and beaten else None
+
+    def finish(self) -> Record | None:
+        return {**self.best, "is_best": True} if self.best else None
+
+
+def _latest_checks(checks: DataFrame) -> DataFrame:
+    return latest_entries(checks, EPOCH, ["swd"]).select(*EPOCH, "swd")
 
 
 def _with_setting(history: DataFrame, runs: DataFrame, setting: Column, default: int) -> DataFrame:
-    return history.join(runs.select("run_id", setting.alias("setting")), "run_id", "left").fillna({"setting": default})
+    return look_up(history, runs.select("run_id", setting.alias("setting")).dropna(), ["run_id"]).fillna(
+        {"setting": default}
+    )

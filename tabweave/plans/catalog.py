@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.vectors import is_finite_vector
-from tabweave.operators.cleaning import complete_rows
+from tabweave.operators.cleaning import complete_values
 from tabweave.operators.encoding import LevelBlocks
+from tabweave.session import QUERY_SETTINGS, set_if_unset
 from tabweave.sources.tables import read_table
 from tabweave.spec import Field, FieldType, TableSpec
+from tabweave.workspace import spread_scan
 
 SCHEMAS = {
     "payments": "payment_id bigint, merchant_id bigint, paid_at string, amount double, fee double, units int,"
@@ -67,7 +69,8 @@ LOANS = TableSpec(
 )
 
 LEDGER = TableSpec(
-    Field(name, FieldType.DECIMAL, decimal_places=2) for name in ("revenue", "cost", "stock", "payroll", "debt", "margin")
+    Field(name, FieldType.DECIMAL, decimal_places=2)
+    for name in ("revenue", "cost", "stock", "payroll", "debt", "margin")
 )
 
 # The layout of autoencoder_rows.logits.
@@ -90,16 +93,19 @@ LATENT_SEED = 43
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a table."""
+    """All rows of a table. Every job starts here, so this also fills in the jobs' tuning where a session has none."""
+    set_if_unset(spark, QUERY_SETTINGS)
     return read_table(spark, f"{data_dir}/{name}.parquet", schema=SCHEMAS[name])
 
 
 def complete_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete payments rows, repeated deliveries included."""
-    return complete_rows(table(spark, data_dir, "payments"), PAYMENTS)
+    """Complete payments rows, repeated deliveries included, with ``paid_at`` in epoch seconds."""
+    return complete_values(spread_scan(table(spark, data_dir, "payments")), PAYMENTS)
 
 
-def distinct_payments(spark: SparkSession, data_dir: str, fields: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def distinct_payments(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """Each complete payment once: ``payment_id``, the ``keep`` columns and the model values of ``fields``.
 
     Deliveries of one payment are exact copies, so only the wanted columns need be compared and shuffled.
@@ -113,18 +119,18 @@ def received_before(day: str) -> Column:
 
 
 def complete_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete loans."""
-    return complete_rows(table(spark, data_dir, "loans"), LOANS)
+    """Complete loans, with ``opened_on`` in epoch seconds."""
+    return complete_values(spread_scan(table(spark, data_dir, "loans")), LOANS)
 
 
 def complete_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete synthetic loans of all makers."""
-    return complete_rows(table(spark, data_dir, "loan_candidates"), LOANS.modelled)
+    """Complete synthetic loans of all makers, with ``opened_on`` in epoch seconds."""
+    return complete_values(spread_scan(table(spark, data_dir, "loan_candidates")), LOANS.modelled)
 
 
 def sound_rows(spark: SparkSession, data_dir: str, name: str, *vectors: str) -> DataFrame:
     """The rows of a table in which each of ``vectors`` has its full number of finite entries."""
-    return table(spark, data_dir, name).where(are_sound(*vectors))
+    return spread_scan(table(spark, data_dir, name)).where(are_sound(*vectors))
 
 
 def are_sound(*vectors: str) -> Column:

@@ -23,7 +23,7 @@ from tabweave.plans.catalog import (
     suffixed,
 )
 from tabweave.sources.tables import write_table
-from tabweave.workspace import new_folder, spread_scan, stage
+from tabweave.workspace import new_folder, stage
 
 _MEASURES = PAYMENTS.continuous
 
@@ -62,7 +62,7 @@ def rank_gauss_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["merchant_id"]
     payments = _payment_values(spark, data_dir, "payment_id", *by)
     margins = Margins.fit(payments, _MEASURES, by)
-    scored = look_up(margins.transform(payments, seen=True), margins.group_sizes(), by, keys=payments)
+    scored = look_up(margins.transform(payments, seen=True), margins.group_sizes(), by, probes=payments)
     return scored.select("payment_id", *by, "n_rows", *suffixed(_MEASURES.names, "score"))
 
 
@@ -127,5 +127,4 @@ def approx_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payment_values(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The numbers of the complete payments, staged: fitting and scoring then share one read of the wide table."""
-    narrow = spread_scan(complete_payments(spark, data_dir).select(*keep, *_MEASURES.names))
-    return stage(_MEASURES.model_values(narrow, keep)).frame
+    return stage(_MEASURES.model_values(complete_payments(spark, data_dir), keep)).frame

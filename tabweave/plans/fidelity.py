@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabweave.metrics.classifiers import area_under_curve, detectability, utility_predictions
 from tabweave.metrics.dependence import moment_gaps, score_sides
-from tabweave.metrics.distances import sketched_column_distances
+from tabweave.metrics.distances import side_counts, sketched_column_distances
 from tabweave.metrics.levels import align_levels, association_gaps, compare_levels
 from tabweave.metrics.novelty import novelty
 from tabweave.metrics.report import StoredReport, compare_segments, rank_tables
@@ -46,7 +46,7 @@ def aligned_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_kl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each maker's category shares diverge from the real ones."""
-    divergences = compare_levels(*_sides(spark, data_dir), LOANS, _MAKER)
+    divergences = compare_levels(side_counts(*_sides(spark, data_dir), LOANS.categorical, _MAKER), _MAKER)
     return divergences.select("maker", "field_name", "n_levels", "n_absent", "kl", "smoothed_kl")
 
 

@@ -1,4 +1,4 @@
-"""Jobs that train the networks and deliver their history or weights rather than rows."""
+"""Jobs that train the networks and deliver their history, weights or codes rather than rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweave.plans.catalog import LATENT_SEED, LOANS, SEED, table
+from tabweave.functions.vectors import vector_mean
+from tabweave.metrics.losses import divergence_from_prior
+from tabweave.plans.catalog import LATENT_SEED, LOANS, SEED, complete_loans, table
 from tabweave.sources.tables import write_table
-from tabweave.synthesizers import AdversarialConfig, AdversarialSynthesizer, LatentConfig
+from tabweave.synthesizers import AdversarialConfig, AdversarialSynthesizer, LatentConfig, LatentSynthesizer
 from tabweave.synthesizers.latent import LatentTraining
 from tabweave.synthesizers.network import Network
 from tabweave.synthesizers.training import records_table
-from tabweave.workspace import new_folder
+from tabweave.workspace import concurrently, new_folder
 
 
 def adversarial_fit_history(
@@ -22,10 +24,15 @@ def adversarial_fit_history(
     out_dir: str | None = None,
     config: AdversarialConfig = AdversarialConfig(rounds=10, seed=SEED),
 ) -> DataFrame:
-    """Train the adversarial synthesizer and store its losses, critic steps and hold-out distances by round."""
+    """Train the adversarial synthesizer; store its best model, and its losses and hold-out distances by round."""
     out_dir = out_dir or new_folder(spark, "adversarial_fit_history")
     model = AdversarialSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled, config, key=["loan_id"])
-    return write_table(model.history(), f"{out_dir}/history").drop("critic_rate", "generator_rate")
+    history, _ = concurrently(
+        spark,
+        lambda: write_table(model.history(), f"{out_dir}/history"),
+        lambda: model.at_best_round().save(f"{out_dir}/model"),
+    )
+    return history.drop("critic_rate", "generator_rate")
 
 
 def latent_fit_checkpoint(
@@ -69,6 +76,15 @@ def neural_autoencoder_training(
     return write_table(_layers(spark, model.networks()), f"{out_dir}/layers")
 
 
+def encode_latent_codes(
+    spark: SparkSession, data_dir: str, config: LatentConfig = LatentConfig(rounds=5, seed=LATENT_SEED)
+) -> DataFrame:
+    """Train the autoencoder and give every loan its latent code; a large ``kl`` marks an unusual loan."""
+    model = LatentSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled, config, ["loan_id"])
+    codes = model.encode(complete_loans(spark, data_dir), ["loan_id"])
+    return codes.withColumn("kl", vector_mean(divergence_from_prior(F.col("mu"), F.col("logvar"))))
+
+
 def _layers(spark: SparkSession, networks: Mapping[str, Network]) -> DataFrame:
     """One row per layer, with its ``n_inputs`` by ``n_outputs`` weights in row-major order."""
     records = []

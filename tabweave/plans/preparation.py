@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.datetimes import epoch_seconds, format_seconds, parse_seconds
-from tabweave.operators.cleaning import complete_rows_counted, fault_report
+from tabweave.operators.cleaning import complete_rows, complete_rows_counted, fault_report
 from tabweave.operators.sketches import estimate_level_counts
-from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS, complete_loans, table
+from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS, table
 from tabweave.sources.csv_files import parse_decimal_lines
 from tabweave.sources.files import write_json
 from tabweave.sources.stored_specs import check_specs
@@ -21,11 +21,13 @@ ISO_SECONDS = "%Y-%m-%dT%H:%M:%S"
 def ingest_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw ledger exports into a typed table, set bad lines aside, and give every line's status and values."""
     out_dir = out_dir or new_folder(spark, "ingest_csv_lines")
-    lines = spread_scan(table(spark, data_dir, "csv_lines"))
+    lines = spread_scan(table(spark, data_dir, "csv_lines"), from_bytes=0)
     parsed = stage(parse_decimal_lines(lines, "line_text", LEDGER.names)).frame
     typed = parsed.where("status = 'ok'").select("line_id", *LEDGER.names)
     rejected = parsed.where("status != 'ok'").select("line_id", "file_name", "line_no", "line_text", "status")
-    concurrently(spark, lambda: write_table(typed, f"{out_dir}/ledger"), lambda: write_table(rejected, f"{out_dir}/quarantine"))
+    concurrently(
+        spark, lambda: write_table(typed, f"{out_dir}/ledger"), lambda: write_table(rejected, f"{out_dir}/quarantine")
+    )
     return parsed.select("line_id", "status", *LEDGER.names)
 
 
@@ -69,7 +71,8 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the complete loans as CSV and return what a recipient reads back: the same rows, unharmed."""
     out_dir = out_dir or new_folder(spark, "csv_export_round_trip")
-    return write_table(complete_loans(spark, data_dir).select("loan_id", *LOANS.names), f"{out_dir}/loans", "csv")
+    loans = complete_rows(table(spark, data_dir, "loans"), LOANS)
+    return write_table(loans.select("loan_id", *LOANS.names), f"{out_dir}/loans", "csv")
 
 
 def datetime_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,11 +81,12 @@ def datetime_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = N
     payments, counts = table(spark, data_dir, "payments"), Observation()
     seconds = payments.withColumns(
         {
-            "paid_seconds": parse_seconds(F.col("paid_at"), PAYMENTS["paid_at"].datetime_format),
+            "paid_seconds": parse_seconds("paid_at", PAYMENTS["paid_at"].datetime_format),
             "received_seconds": epoch_seconds("received_at", payments.schema["received_at"].dataType),
         }
     )
     unparsable = F.expr("count_if(paid_at IS NOT NULL AND paid_seconds IS NULL) AS n_unparsable")
     converted = stage(seconds.observe(counts, unparsable).select("payment_id", "paid_seconds", "received_seconds"))
     write_json(spark, f"{out_dir}/report.json", {"n_rows": converted.n_rows, **counts.get})
-    return converted.frame.withColumns({f"{n}_text": format_seconds(f"{n}_seconds", ISO_SECONDS) for n in ("paid", "received")})
+    texts = {f"{event}_text": format_seconds(f"{event}_seconds", ISO_SECONDS) for event in ("paid", "received")}
+    return converted.frame.withColumns(texts)

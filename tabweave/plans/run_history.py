@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.numeric import finite_or_null
-from tabweave.metrics.losses import BETA_WARMUP, KL_MAX, PENALTY_WEIGHTS, RECONSTRUCTION_WEIGHTS, warmed_up, weighted_sum
+from tabweave.metrics.losses import (
+    BETA_WARMUP,
+    KL_MAX,
+    PENALTY_WEIGHTS,
+    RECONSTRUCTION_WEIGHTS,
+    warmed_up,
+    weighted_sum,
+)
 from tabweave.operators.incremental import MetricHistory
+from tabweave.operators.lookups import look_up
 from tabweave.operators.training_logs import (
     EPOCH,
     adversarial_stops,
@@ -45,7 +53,7 @@ def autoencoder_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = latest_entries(table(spark, data_dir, "validation_checks"), EPOCH, ["loss_terms"])
     runs = table(spark, data_dir, "train_runs").select("run_id", "kl_max", "beta_warmup")
     ceiling = F.coalesce(finite_or_null(F.col("kl_max")), F.lit(KL_MAX))
-    terms = checks.join(runs, "run_id", "left").select(
+    terms = look_up(checks, runs, ["run_id"]).select(
         *EPOCH,
         (ceiling * warmed_up(F.col("epoch"), F.coalesce("beta_warmup", F.lit(BETA_WARMUP)))).alias("beta"),
         weighted_sum(F.col("loss_terms"), RECONSTRUCTION_WEIGHTS).alias("reconstruction"),

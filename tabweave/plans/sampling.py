@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabweave.functions.draws import normal_vector, row_seed
 from tabweave.functions.providers import provided_text
 from tabweave.functions.vectors import softmax
+from tabweave.operators.cleaning import complete_rows
 from tabweave.operators.margins import Margins
 from tabweave.operators.sampling import (
     draw_by_share,
@@ -41,7 +42,7 @@ from tabweave.workspace import concurrently, new_folder, spread_scan, stage
 def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out exactly a fifth and, independently, a tenth of the payments; store both sides of the first split."""
     out_dir = out_dir or new_folder(spark, "holdout_split")
-    payments = stage(complete_payments(spark, data_dir).distinct())
+    payments = stage(complete_rows(table(spark, data_dir, "payments"), PAYMENTS).distinct())
     fifth, tenth = concurrently(
         spark,
         lambda: is_held_out(payments, ["payment_id"], 0.2, SEED),
@@ -62,7 +63,7 @@ def shuffled_batches(spark: SparkSession, data_dir: str, epochs: int = 2, batch_
 
 def latent_noise(spark: SparkSession, data_dir: str, width: int = 128, temperature: float = 0.5) -> DataFrame:
     """Draw one Gaussian noise vector per loan, scaled by a temperature."""
-    seeded = spread_scan(table(spark, data_dir, "loans").select("loan_id", row_seed(SEED, "noise", "loan_id").alias("bits")))
+    seeded = _loan_ids(spark, data_dir).withColumn("bits", row_seed(SEED, "noise", "loan_id"))
     return seeded.select("loan_id", normal_vector(F.col("bits"), width, temperature).alias("noise"))
 
 
@@ -103,7 +104,7 @@ def provider_strings(
     """Give each loan a code from the caller's own provider, and a word from the default one."""
     if provider is None:
         provider, provider_args = _fill_template, {"template": "LN-########-????"}
-    return spread_scan(table(spark, data_dir, "loans").select("loan_id")).select(
+    return _loan_ids(spark, data_dir).select(
         "loan_id",
         provided_text(row_seed(SEED, "code", "loan_id"), provider, provider_args).alias("reference_code"),
         provided_text(row_seed(SEED, "word", "loan_id")).alias("word"),
@@ -121,6 +122,10 @@ def mix_real_and_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_pairs(sound_rows(spark, data_dir, "critic_rows", "features"), BATCH, "is_real", "row_id", "features", SEED)
 
 
+def _loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(table(spark, data_dir, "loans").select("loan_id"), from_bytes=0)
+
+
 def _fill_template(template: str, rng: random.Random) -> str:
     choices = {"#": string.digits, "?": string.ascii_uppercase}
     return "".join(rng.choice(choices[mark]) if mark in choices else mark for mark in template)

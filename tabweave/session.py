@@ -1,4 +1,4 @@
-"""A Spark session with the settings this library works best with."""
+"""A Spark session with the settings this library works best with. No result depends on them."""
 
 from __future__ import annotations
 
@@ -6,20 +6,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that a running session can still take on.
+QUERY_SETTINGS = {
+    # The JVM only ever interprets a method above 8,000 bytes, which a chain of joins over many fields exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark would otherwise copy costly expressions into null filters on the other side of each join.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training rounds and micro-batches repeat their plans, and then find their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No result depends on these settings; any session will do."""
-    builder = SparkSession.builder.appName("tabweave").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session."""
+    builder = SparkSession.builder.appName("tabweave").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, QUERY_SETTINGS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has made no choice about, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

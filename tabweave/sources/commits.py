@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabweave.functions.columns import col
+from tabweave.operators.lookups import look_up
 from tabweave.sources import files
+from tabweave.workspace import Staged
 
 
 class CommitLog:
@@ -25,6 +27,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         self._schema: StructType | None = None
+        self._written: dict[str, str] | None = None
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
@@ -34,12 +37,12 @@ class CommitLog:
         """Add ``rows`` unless ``label`` is already committed. Returns whether anything was written."""
         if not re.fullmatch(r"[\w-]+", str(label)):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
-        done = self.labels()
+        done = self._folders()
         if str(label) in done:
             return False
-        folder = f"{self.path}/{len(done):08d}.{label}.{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        self._schema = rows.schema
+        folder, self._written = f"{len(done):08d}.{label}.{uuid.uuid4().hex[:12]}", None
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
+        self._schema, self._written = rows.schema, {**done, str(label): folder}
         return True
 
     def read(self, labels: Sequence[str | int] | None = None) -> DataFrame:
@@ -55,45 +58,63 @@ class CommitLog:
         return self.read(self.labels()[-1:])
 
     def _folders(self) -> dict[str, str]:
+        """The folder of each label. The one writer knows them all, so only readers and a new writer list them."""
+        if self._written is not None:
+            return self._written
         folders: dict[str, str] = {}
         for marker in files.matching(self.spark, self.path, "*.*.*/_SUCCESS"):
             folders.setdefault(marker.split(".")[1], marker.partition("/")[0])
         return folders
 
 
-class KeyedTable:
-    """A table in which a commit replaces all rows of the keys it touches and rewrites no others.
+class MergedTable:
+    """A table whose content is ``merge`` of all rows ever added, such as their sums or their latest versions.
 
-    Reading keeps each key's rows from its last commit. Every ``snapshot_every``-th commit holds the
-    whole table, so a read never merges more commits than that.
+    Adding writes only the new rows. Every ``snapshot_every``-th commit holds the merged whole instead,
+    so a read never meets more commits than that, however long the table has been in use.
     """
 
     snapshot_every = 32
 
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        self.log, self.merge = CommitLog(spark, path), merge
+
+    def add(self, label: str | int, rows: DataFrame) -> bool:
+        """Take in ``rows`` unless ``label`` already was. Returns whether anything was written."""
+        labels = self.log.labels()
+        if labels and len(labels) % self.snapshot_every == 0 and str(label) not in labels:
+            rows = self.merge(self._since_snapshot().unionByName(rows)).select(*map(col, rows.columns))
+        return self.log.commit(label, rows)
+
+    def read(self, only: Staged | None = None) -> DataFrame:
+        """The table's current rows, or just those that agree with one of the distinct rows of ``only``."""
+        rows = self._since_snapshot()
+        return self.merge(rows if only is None else look_up(rows, only, only.frame.columns, how="inner"))
+
+    def _since_snapshot(self) -> DataFrame:
+        labels = self.log.labels()
+        return self.log.read(labels[(len(labels) - 1) // self.snapshot_every * self.snapshot_every :])
+
+
+class KeyedTable:
+    """A table in which a commit replaces all rows of the keys it touches and rewrites no others."""
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        self.log, self.key = CommitLog(spark, path), list(key)
+        self.changes, self.key = MergedTable(spark, path, self._last_of_each_key), list(key)
 
     def replace(self, label: str | int, rows: DataFrame, touched: DataFrame | None = None) -> bool:
         """Make ``rows`` the only rows of their keys. Keys in ``touched`` that have none are removed."""
-        number = len(self.log.labels())
         change = rows.withColumn("_live", F.lit(True))
         if touched is not None:
             removals = touched.select(*map(col, self.key), F.lit(False).alias("_live"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        change = change.withColumn("_commit", F.lit(number))
-        if number and number % self.snapshot_every == 0:
-            change = self._current(self._since_snapshot().unionByName(change))
-        return self.log.commit(label, change)
+        return self.changes.add(label, change.withColumn("_commit", F.lit(len(self.changes.log.labels()))))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._current(self._since_snapshot()).drop("_live", "_commit")
-
-    def _since_snapshot(self) -> DataFrame:
-        labels = self.log.labels()
-        return self.log.read(labels[(len(labels) - 1) // self.snapshot_every * self.snapshot_every :])
+        return self.changes.read().drop("_live", "_commit")
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        keyed = changes.withColumn("_key", F.struct(*map(col, self.key)))
-        last = keyed.groupBy("_key").agg(F.max("_commit").alias("_commit"))
-        return keyed.where("_live").join(last, ["_key", "_commit"], "left_semi").select(*map(col, changes.columns))
+    def _last_of_each_key(self, changes: DataFrame) -> DataFrame:
+        key = F.struct(*map(col, self.key))
+        last = changes.groupBy(key.alias("_whole_key")).agg(F.max("_commit").alias("_commit"))
+        return look_up(changes.where("_live"), last, {"_whole_key": key, "_commit": col("_commit")}, how="inner")

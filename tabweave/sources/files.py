@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of the file at ``uri``, as ``DataFrame.inputFiles`` spells it."""
+    system, target = _locate(spark, unquote(uri))
+    return system.getFileStatus(target).getLen()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob ``pattern``, relative to the folder."""
     literal = "".join("\\" + c if c in "*?[]{}\\" else c for c in folder)

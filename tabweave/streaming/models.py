@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabweave.operators.cleaning import complete_rows, is_complete
+from tabweave.operators.cleaning import complete_values, is_complete
 from tabweave.operators.incremental import StoredMargins
 from tabweave.sources.commits import CommitLog
 from tabweave.spec import TableSpec
@@ -52,7 +52,7 @@ class CountingStream:
 
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Start, or resume, on the streaming ``rows``."""
-        values = self.model.spec.model_values(complete_rows(rows, self.spec), [self.key])
+        values = self.model.spec.model_values(complete_values(rows, self.spec), [self.key])
         return start_stream(values.dropDuplicates([self.key]), lambda batch, n: self.model.merge(n, batch), self.folder)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from tabweave.functions.columns import col, doubles
 from tabweave.functions.numeric import jensen_shannon_term
 from tabweave.functions.vectors import vector_sum
 from tabweave.metrics.levels import level_counts, level_divergences
-from tabweave.operators.cleaning import complete_rows
+from tabweave.operators.cleaning import complete_values
 from tabweave.operators.margins import Margins, long_values
 from tabweave.operators.training_logs import EPOCH, latest_entries, saved_checks
-from tabweave.sources.commits import CommitLog, KeyedTable
+from tabweave.sources.commits import KeyedTable, MergedTable
 from tabweave.spec import TableSpec
 from tabweave.streaming.runner import start_stream
-from tabweave.workspace import stage
+from tabweave.workspace import concurrently, stage
 
 
 class DailyDrift:
@@ -30,7 +30,7 @@ class DailyDrift:
     ) -> None:
         self.folder, self.spec, self.key, self.fields = folder, spec, key, spec.select(time, level, measure)
         self.baseline = stage(level_counts(baseline, spec.select(level)))
-        self.counts = CommitLog(baseline.sparkSession, f"{folder}/counts")
+        self.counts = MergedTable(baseline.sparkSession, f"{folder}/counts", partial(_totals, ["day", "level_text"]))
         self.report = KeyedTable(baseline.sparkSession, f"{folder}/drift", ["day"])
 
     def start(self, rows: DataFrame) -> StreamingQuery:
@@ -38,22 +38,27 @@ class DailyDrift:
 
         There is no watermark: one placeholder date in the far future would push it past all real days.
         """
-        values = self.fields.model_values(complete_rows(rows, self.spec), [self.key])
+        values = self.fields.model_values(complete_values(rows, self.spec), [self.key])
         return start_stream(values.dropDuplicates([self.key]), self._update, self.folder)
 
     def _update(self, batch: DataFrame, number: int) -> None:
         time, level, measure = self.fields.names
         day = F.date_from_unix_date(F.floor(col(time) / 86400).cast("int")).alias("day")
-        totals = [F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total")]
         rows = batch.select(day, col(level).alias("level_text"), F.lit(1).alias("n_rows"), col(measure).alias("total"))
-        self.counts.commit(number, rows.groupBy("day", "level_text").agg(*totals))
-
-        changed = self.counts.read().join(self.counts.read([number]).select("day"), "day", "left_semi")
-        counts = stage(changed.groupBy("day", "level_text").agg(*totals).withColumn("field_name", F.lit(level)))
-        days = counts.frame.groupBy("day").agg(*totals).join(level_divergences(self.baseline, counts, ["day"]), "day")
+        changed, _ = concurrently(
+            batch.sparkSession,
+            lambda: stage(rows.select("day").distinct()),
+            lambda: self.counts.add(number, self.counts.merge(rows)),
+        )
+        counts = stage(self.counts.read(only=changed).withColumn("field_name", F.lit(level)))
+        days = _totals(["day"], counts.frame).join(level_divergences(self.baseline, counts, ["day"]), "day")
         self.report.replace(number, days.select("day", "n_rows", F.expr("total / n_rows AS mean"), "jsd"))
 
 
+def _totals(by: Sequence[str], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
+
+
 class BinnedFidelity:
     """Per synthetic table and continuous field: ``n_synthetic`` and ``jsd`` over bins cut at real quantiles.
 
@@ -63,15 +68,16 @@ class BinnedFidelity:
     def __init__(self, folder: str, real: DataFrame, spec: TableSpec, by: Sequence[str], n_bins: int = 10) -> None:
         self.folder, self.spec, self.by, self.n_bins = folder, spec, list(by), n_bins
         self.report = KeyedTable(real.sparkSession, f"{folder}/report", [*by, "field_name"])
-        values = Margins.fit(complete_rows(real, spec), spec.continuous).table.frame
+        values = Margins.fit(complete_values(real, spec), spec.continuous).table.frame
         at_edge = f"k * (n_total - 1) div {n_bins} - n_below BETWEEN 0 AND n_rows - 1"
         edges = values.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(n_bins - 1)))).where(at_edge)
-        self.edges = sorted(edges.selectExpr("k", "field_name", "field_value", "n_below + n_rows AS n_upto", "n_total").collect())
+        described = edges.selectExpr("k", "field_name", "field_value", "n_below + n_rows AS n_upto", "n_total")
+        self.edges = sorted(described.collect())
 
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Start, or resume, on the streaming synthetic ``rows``."""
         edges, shares = self._by_field()
-        values = long_values(complete_rows(rows, self.spec), self.spec.continuous, self.by)
+        values = long_values(complete_values(rows, self.spec), self.spec.continuous, self.by)
         binned = values.withColumn("bin", F.array_size(F.filter(edges, lambda edge: edge < F.col("field_value"))))
         counts = binned.groupBy(*map(col, self.by), "field_name").agg(
             F.count("*").alias("n_synthetic"),
@@ -106,7 +112,7 @@ class CheckpointTracker:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.entries = CommitLog(spark, f"{folder}/entries")
+        self.entries = MergedTable(spark, f"{folder}/entries", lambda log: latest_entries(log, EPOCH, ["swd"]))
         self.report = KeyedTable(spark, f"{folder}/saved", ["run_id"])
 
     def start(self, checks: DataFrame) -> StreamingQuery:
@@ -114,6 +120,7 @@ class CheckpointTracker:
         return start_stream(checks.select(*EPOCH, "entry_id", "swd"), self._update, self.folder)
 
     def _update(self, batch: DataFrame, number: int) -> None:
-        self.entries.commit(number, latest_entries(batch, EPOCH, ["swd"]).drop("n_entries"))
-        runs = self.entries.read([number]).select("run_id").distinct()
-        self.report.replace(number, saved_checks(self.entries.read().join(runs, "run_id", "left_semi")), runs)
+        runs, _ = concurrently(
+            batch.sparkSession, lambda: stage(batch.select("run_id").distinct()), lambda: self.entries.add(number, batch)
+        )
+        self.report.replace(number, saved_checks(self.entries.read(only=runs)), runs.frame)

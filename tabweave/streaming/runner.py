@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabweave.functions.columns import doubles
+from tabweave.session import set_if_unset
 from tabweave.sources import files
 from tabweave.workspace import parallelism, stage
 
@@ -34,8 +34,13 @@ def start_stream(
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _unless_set(spark, defaults):
+    # A stream copies the session's settings as it starts, so they need to hold only until then.
+    applied = set_if_unset(spark, defaults)
+    try:
         return writer.foreachBatch(lambda batch, number: handle(stage(batch).frame, number)).start()
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def replay(
@@ -65,16 +70,3 @@ def replay(
                 query.processAllAvailable()
         finally:
             query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves unset, only while a stream copies them at its start."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -233,7 +233,8 @@ class AdversarialSynthesizer(Synthesizer):
     def _validate(self, data: TrainingSet, round_no: int) -> list[float]:
         if not self.spec.continuous:
             return []
-        distances = field_distances(data.holdout, self.generate(data.n_holdout, seed=data.seed), self.spec)
+        made = self.generate(data.n_holdout, seed=data.seed)
+        distances = field_distances(data.holdout, made, self.spec, at_most=2 * data.n_holdout)
         found = dict(distances.select("field_name", "wasserstein").collect())
         LOG.info("hold-out distances after round %d: %s", round_no, found)
         return [found[name] for name in self.spec.continuous.names]

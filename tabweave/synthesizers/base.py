@@ -21,12 +21,12 @@ from tabweave.functions.columns import col
 from tabweave.functions.draws import row_seed, uniform
 from tabweave.functions.normal import with_normal_cdf
 from tabweave.functions.providers import provided_text
-from tabweave.operators.cleaning import complete_rows_counted
+from tabweave.operators.cleaning import stage_complete
 from tabweave.operators.margins import Margins, Position, lower_position, share_position
 from tabweave.operators.sampling import numbered_rows
 from tabweave.sources import files
 from tabweave.spec import TableSpec
-from tabweave.workspace import Staged, spread_scan, stage
+from tabweave.workspace import Staged
 
 LOG = logging.getLogger(__name__)
 MANIFEST = "model.json"
@@ -49,13 +49,12 @@ class Source:
     @classmethod
     def clean(cls, rows: DataFrame, spec: TableSpec, fields: TableSpec, keep: Sequence[str]) -> tuple[Source, Staged]:
         """Check ``rows`` against ``spec``, count and drop incomplete ones, and stage ``keep`` and ``fields``."""
-        complete, observed = complete_rows_counted(rows, spec)
-        values = stage(fields.model_values(spread_scan(complete), keep))
+        values, counts = stage_complete(rows, spec, fields, keep)
         if values.n_rows == 0:
             raise ValueError("the table has no complete row to learn from")
-        LOG.info("rows read: %s", observed.get)
+        LOG.info("rows read: %s", counts)
         level_types = {name: rows.schema[name].dataType.simpleString() for name in spec.categorical.names}
-        return cls(spec, level_types, observed.get), values
+        return cls(spec, level_types, counts), values
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,7 +99,8 @@ class Synthesizer(ABC):
         temperature = self.default_temperature if temperature is None else temperature
         rows = numbered_rows(self.spark, n_rows, start)
         if np.ndim(temperature):
-            return self.fill(rows, ["row_no"], seed, factors=checked_temperatures(temperature, len(self.spec.continuous)))
+            factors = checked_temperatures(temperature, len(self.spec.continuous))
+            return self.fill(rows, ["row_no"], seed, factors=factors)
         return self.fill(rows, ["row_no"], seed, checked_temperatures([temperature], 1)[0])
 
     def fill(
@@ -168,7 +168,8 @@ class Synthesizer(ABC):
         except (FileNotFoundError, AnalysisException) as error:
             raise IncompleteModelError(f"{path} is not a whole model: {error}") from error
         source = Source(**{**manifest["source"], "spec": TableSpec.from_records(manifest["source"]["spec"], providers)})
-        margins = Margins(tables.pop("margins"), TableSpec.from_records(manifest["margins"]["spec"]), manifest["margins"]["by"])
+        fitted = manifest["margins"]
+        margins = Margins(tables.pop("margins"), TableSpec.from_records(fitted["spec"]), fitted["by"])
         kinds = {kind.__name__: kind for kind in Synthesizer.__subclasses__()}
         return kinds[manifest["kind"]](source, margins, manifest["settings"], weights, tables)
 

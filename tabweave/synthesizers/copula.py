@@ -19,7 +19,7 @@ from tabweave.functions.draws import normal
 from tabweave.functions.normal import normal_density, with_normal_cdf, with_normal_quantile
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.lookups import look_up, repeat_rows
-from tabweave.operators.margins import Margins, Position, lower_position, share_position
+from tabweave.operators.margins import Margins, Position, cumulate, lower_position, share_position, value_counts
 from tabweave.operators.moments import moments
 from tabweave.operators.sampling import draw_by_share
 from tabweave.spec import TableSpec
@@ -31,7 +31,9 @@ class CopulaSynthesizer(Synthesizer):
     """Each field is a step function of one hidden normal variable; the hidden variables are correlated."""
 
     @classmethod
-    def fit(cls, rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), joint_levels: bool = True) -> CopulaSynthesizer:
+    def fit(
+        cls, rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), joint_levels: bool = True
+    ) -> CopulaSynthesizer:
         """Fit one model, or one for each ``by`` group in the same few jobs.
 
         With ``joint_levels`` categorical fields take part in the dependence; without, each is drawn
@@ -41,13 +43,14 @@ class CopulaSynthesizer(Synthesizer):
             raise ValueError("a column cannot be both a group key and a generated field")
         fields = fitted_fields(spec)
         source, values = Source.clean(rows, spec, fields, by)
-        margins = Margins.fit(values.frame, fields, by)
+        cumulated = cumulate(value_counts(values.frame, fields, by), by)
+        margins = Margins(stage(_with_hidden_means(cumulated)), fields, by)
         joint = spec.modelled if joint_levels else spec.continuous
         settings, width = {"joint": joint.names}, len(joint)
         if not joint:
             return cls(source, margins, settings, {"factor": np.empty(0)})
 
-        hidden = margins.replace(values.frame.select(*map(col, [*by, *joint.names])), joint, _hidden_means)
+        hidden = margins.replace(values.frame.select(*map(col, [*by, *joint.names])), joint, col("score"))
         fitted = moments(hidden, vector_of(joint.names), width, by)
         covariance = F.transform(F.flatten("covariance"), lambda cell: F.coalesce(cell, F.lit(0.0)))
         if not by:
@@ -60,11 +63,12 @@ class CopulaSynthesizer(Synthesizer):
 
         # Spark cannot plan a Python function whose argument holds nested lambdas, so that is staged first.
         groups = stage(fitted.select(*map(col, by), covariance.alias("_factor"))).frame
-        return cls(source, margins, settings, tables={"factors": stage(groups.withColumn("_factor", factorise("_factor")))})
+        factors = stage(groups.withColumn("_factor", factorise("_factor")))
+        return cls(source, margins, settings, tables={"factors": factors})
 
     def generate_per_group(self, n_rows: int | None = None, temperature: float = 1.0, seed: int = 42) -> DataFrame:
         """The group key, ``row_no`` and the fields of ``n_rows`` rows per group; by default as many as it has."""
-        groups = self.margins.group_sizes()
+        groups = self.margins.group_sizes().frame
         rows = repeat_rows(groups, F.col("n_rows") if n_rows is None else F.lit(n_rows), "row_no").drop("n_rows")
         return self.fill(rows, [*self.margins.by, "row_no"], seed, temperature)
 
@@ -94,7 +98,7 @@ class CopulaSynthesizer(Synthesizer):
 
 
 def hidden_factors(covariances: np.ndarray, width: int) -> np.ndarray:
-    """Cholesky factors of the hidden correlations, from flattened covariances of :func:`_hidden_means`.
+    """Cholesky factors of the hidden correlations, from flattened covariances of the hidden means.
 
     Ties blur a hidden variable: the means of two fields have covariance close to the hidden
     correlation times both their variances. Dividing these out gives back the dependence that
@@ -112,10 +116,10 @@ def hidden_factors(covariances: np.ndarray, width: int) -> np.ndarray:
     return (factors / np.linalg.norm(factors, axis=2, keepdims=True)).reshape(-1, width * width)
 
 
-def _hidden_means(table: DataFrame) -> DataFrame:
-    """Add ``result``: the mean of a standard normal over the stretch of it that each value stands for."""
+def _with_hidden_means(table: DataFrame) -> DataFrame:
+    """Score each value by the mean of a standard normal over the stretch of it that the value stands for."""
     # The upper end is mirrored, which leaves its density alone; either end of the line has density 0.
     for name, beyond in (("_from", "n_below"), ("_to", "n_total - n_below - n_rows")):
         table = with_normal_quantile(table, F.expr(f"greatest(({beyond}) / n_total, 1e-300)"), name)
     drop = normal_density(col("_from")) - normal_density(col("_to"))
-    return table.withColumn("result", drop * F.expr("n_total / n_rows"))
+    return table.withColumn("score", drop * F.expr("n_total / n_rows")).drop("_from", "_to")

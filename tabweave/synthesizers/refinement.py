@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import col, doubles
 from tabweave.functions.draws import row_seed, uniform
 from tabweave.functions.vectors import vector_of
-from tabweave.metrics.classifiers import area_under_curve, encode_sides, fit_log_odds, with_products
+from tabweave.metrics.classifiers import HOLDOUT_SHARE, area_under_curve, encode_sides, fit_log_odds, with_products
 from tabweave.metrics.dependence import moment_gaps
 from tabweave.metrics.distances import paired_distances
 from tabweave.operators.series import Plateau
@@ -22,8 +22,6 @@ from tabweave.sources.commits import CommitLog
 from tabweave.spec import TableSpec
 from tabweave.workspace import concurrently, stage
 
-_HOLDOUT_SHARE = 0.2
-
 
 @dataclass(frozen=True)
 class RefinementConfig:
@@ -102,7 +100,7 @@ class Refinement:
         """Commit the rows that survive a round and return its critic's hold-out AUC."""
         rows, is_real = self._after(round_no - 1), F.col("is_real")
         bits = row_seed(self.config.seed, f"refinement {round_no}", is_real, self.key)
-        held_out = uniform(bits, "holdout") < _HOLDOUT_SHARE
+        held_out = uniform(bits, "holdout") < HOLDOUT_SHARE
         examples = rows.withColumn("features", with_products(len(self.names)))
         judged = examples.withColumn("log_odds", fit_log_odds(examples.where(~held_out), "features", is_real))
 

@@ -16,20 +16,22 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from tabweave.functions.columns import quote
+from tabweave.sources import files
 
 TASK_ROWS = "spark.tabweave.taskRows"
 BROADCAST_BYTES = "spark.tabweave.broadcastBytes"
 _CONCURRENT_ACTIONS = 8
+_BYTES_PER_CORE = 32 << 20
 
 
 def task_rows(spark: SparkSession) -> int:
     """Rows of one key that a single task may sort or join before the key is split."""
-    return int(spark.conf.get(TASK_ROWS, "200000"))
+    return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -74,10 +76,13 @@ class Staged:
         """Whether the rows may be broadcast."""
         return self.n_bytes <= broadcast_bytes(self.frame.sparkSession)
 
+    def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Staged:
+        """Some of the rows and columns, read from the same storage and under the same bounds."""
+        return Staged(narrow(self.frame), self.n_rows, self.n_bytes)
+
     def part(self, narrow: Callable[[DataFrame], DataFrame]) -> Staged:
-        """Some rows and columns. A part of a small table is small; any other is measured anew."""
-        frame = narrow(self.frame)
-        return Staged(frame, self.n_rows, self.n_bytes) if self.is_small else stage(frame)
+        """A :meth:`view` of a small table. A part of any other is measured anew, as it may well be small."""
+        return self.view(narrow) if self.is_small else stage(narrow(self.frame))
 
     def for_join(self) -> DataFrame:
         """The rows, marked for a broadcast join if they are small and for a merge join if not."""
@@ -86,19 +91,23 @@ class Staged:
     def spread(self) -> DataFrame:
         """The rows on all cores, ahead of heavy work on each. Large tables already are."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return self.frame.repartition(cores) if self.n_bytes < cores * (32 << 20) else self.frame
+        return self.frame.repartition(cores) if self.n_bytes < cores * _BYTES_PER_CORE else self.frame
 
 
 def stage(rows: DataFrame | Staged) -> Staged:
-    """Checkpoint ``rows`` to the shared folder and measure them exactly, in one pass."""
+    """Checkpoint ``rows`` to the shared folder and measure them, in one pass.
+
+    The measuring happens in the job's last stage, where Spark counts a task once however often it runs.
+    """
     if isinstance(rows, Staged):
         return rows
     shared_folder(rows.sparkSession)
     size = Observation()
-    measured = rows.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(rows.schema)).alias("bytes"))
+    row_bytes = " + ".join(_size_sql(quote(column.name), column.dataType) for column in rows.schema)
+    measured = rows.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum(8L + {row_bytes}) AS n_bytes"))
     stored = measured.checkpoint()
     totals = size.get
-    return Staged(stored, totals["rows"], totals["bytes"] or 0)
+    return Staged(stored, totals["n_rows"], totals["n_bytes"] or 0)
 
 
 def stage_all(*tables: DataFrame | Staged) -> list[Staged]:
@@ -107,10 +116,16 @@ def stage_all(*tables: DataFrame | Staged) -> list[Staged]:
     return concurrently(first.sparkSession, *(partial(stage, rows) for rows in tables))
 
 
-def spread_scan(rows: DataFrame) -> DataFrame:
-    """Spread rows read from fewer files than there are cores, ahead of heavy work on each."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+def spread_scan(rows: DataFrame, from_bytes: int = 2 << 20) -> DataFrame:
+    """Put rows on all cores if they come from a few files that Spark would read in a few tasks.
+
+    Files below ``from_bytes`` are not worth the extra stage, and large ones are split by the scan itself.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) < cores and from_bytes < sum(files.size(spark, path) for path in paths) < cores * _BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows
 
 
 @contextmanager
@@ -126,14 +141,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in [start(action) for action in actions]]
 
 
-def _row_bytes(schema: StructType) -> Column:
-    def size(path: str, kind: DataType) -> str:
-        if isinstance(kind, StructType):
-            return " + ".join(["16L", *(size(f"{path}.{quote(f.name)}", f.dataType) for f in kind)])
-        if isinstance(kind, (StringType, BinaryType)):
-            return f"16L + coalesce(octet_length({path}), 0)"
-        if isinstance(kind, ArrayType):
-            return f"24L + 8L * coalesce(array_size({path}), 0)"
-        return "8L"
-
-    return F.expr(" + ".join(["8L", *(size(quote(f.name), f.dataType) for f in schema)]))
+def _size_sql(path: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for the bytes that the value at ``path`` takes in memory."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({path}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_size_sql(f"{path}.{quote(part.name)}", part.dataType, depth) for part in kind)])
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return f"{_size_sql(f'map_keys({path})', keys, depth)} + {_size_sql(f'map_values({path})', values, depth)}"
+    if isinstance(kind, ArrayType):
+        each = _size_sql(f"entry{depth}", kind.elementType, depth + 1)
+        total = f"aggregate({path}, 0L, (total{depth}, entry{depth}) -> total{depth} + {each})"
+        return f"24L + coalesce({f'8L * array_size({path})' if each == '8L' else total}, 0)"
+    return "24L" if isinstance(kind, DecimalType) else "8L"
