@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def col(name: str) -> Column:
     return F.expr(quote(name))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that is really computed once per row.
+
+    Spark copies a plain column's expression into the filters and lambdas that use it, but it does not
+    look through an explode.
+    """
+    return F.explode(F.array(value))
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A constant ``array<double>``, handed to Spark in one piece rather than entry by entry."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
@@ -29,13 +38,17 @@ def texts(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
-def count_at_most(bounds: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` ascending ``bounds`` are at most ``value``, by binary search."""
-    if size == 0:
-        return F.lit(0)
-    steps = F.array(*(F.lit(1 << power) for power in reversed(range(size.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(bounds, found + step - 1) <= value, found + step).otherwise(found),
-    )
+def replace_by_cell(rows: DataFrame, edges: Mapping[str, Column], max_edges: int) -> DataFrame:
+    """Replace each named column by the number of its constant, ascending ``edges`` that are at most its value.
+
+    This is a binary search with one projection per step, which unlike a lambda stays in generated code.
+    """
+    names = list(edges)
+    rows = rows.withColumns({f"_edges{i}": edges[name] for i, name in enumerate(names)})
+    rows = rows.withColumns({f"_cell{i}": F.when(col(name).isNotNull(), 0) for i, name in enumerate(names)})
+    for step in (1 << power for power in reversed(range(max_edges.bit_length()))):
+        advance = "_cell{i} + if(get(_edges{i}, _cell{i} + ({step} - 1)) <= {value}, {step}, 0)"
+        moves = (advance.format(i=i, step=step, value=quote(name)) for i, name in enumerate(names))
+        rows = rows.withColumns({f"_cell{i}": F.expr(move) for i, move in enumerate(moves)})
+    cells = rows.withColumns({name: col(f"_cell{i}") for i, name in enumerate(names)})
+    return cells.drop(*(f"{helper}{i}" for helper in ("_edges", "_cell") for i in range(len(names))))

@@ -8,11 +8,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabweave.functions.arrow import from_matrix
 from tabweave.functions.columns import col
 
+# The increment, and the shifts and factors of the mixing steps, of SplitMix64 (Steele, Lea and Flood 2014).
+_INCREMENT = 0x9E3779B97F4A7C15
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def row_seed(seed: int, purpose: str, *key: str | Column) -> Column:
     """64 random bits for each key. Different purposes give independent bits for the same seed."""
@@ -36,9 +43,32 @@ def normal(bits: Column, stream: Column | int = 0) -> Column:
     return radius * F.cos(uniform(bits, stream * 2 + 1) * (2 * math.pi))
 
 
-def normal_vector(bits: Column, width: int, scale: Column | float = 1.0) -> Column:
-    """``width`` independent normal draws with standard deviation ``scale``."""
-    return F.transform(F.array_repeat(F.lit(scale), width), lambda spread, i: spread * normal(bits, i))
+def normal_vector(bits: Column, width: int, scale: float = 1.0) -> Column:
+    """``width`` independent normal draws with standard deviation ``scale``.
+
+    They are made in NumPy, as Spark can only loop over an array in its interpreter, at ten times the cost.
+    """
+
+    @F.arrow_udf("array<double>")
+    def draw(seeds: pa.Array) -> pa.Array:
+        return from_matrix(scale * normal_matrix(seeds.to_numpy(), width))
+
+    return draw(bits)
+
+
+def uniform_matrix(bits: np.ndarray, width: int) -> np.ndarray:
+    """Inside a task: a row of ``width`` uniform draws, strictly between 0 and 1, for each of ``bits``."""
+    state = bits.astype(np.uint64)[:, None] + np.arange(1, width + 1, dtype=np.uint64) * _INCREMENT
+    for shift, factor in _MIXING:
+        state = (state ^ (state >> shift)) * factor
+    return ((state >> 12) + 0.5) * 2.0**-52
+
+
+def normal_matrix(bits: np.ndarray, width: int) -> np.ndarray:
+    """Inside a task: a row of ``width`` standard normal draws for each of ``bits``."""
+    depth, turn = np.hsplit(uniform_matrix(bits, width + width % 2), 2)
+    radius, angle = np.sqrt(-2 * np.log(depth)), 2 * math.pi * turn
+    return np.hstack([radius * np.cos(angle), radius * np.sin(angle)])[:, :width]
 
 
 def gumbel_noise(logits: Column, bits: Column) -> Column:

@@ -33,11 +33,6 @@ def vector_mean(vector: Column) -> Column:
     return F.try_divide(vector_sum(vector), F.array_size(vector))
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product."""
-    return vector_sum(F.zip_with(left, right, lambda a, b: a * b))
-
-
 def absolute_gaps(left: Column, right: Column) -> Column:
     """The absolute differences, entry by entry."""
     return F.zip_with(left, right, lambda a, b: F.abs(a - b))

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, doubles
+from tabweave.functions.columns import col, computed_once
 from tabweave.functions.draws import row_seed, uniform
-from tabweave.functions.vectors import dot
+from tabweave.functions.vectors import affine
 from tabweave.metrics.distances import stack_sides
 from tabweave.operators.encoding import RowEncoder
 from tabweave.operators.margins import Margins
@@ -30,7 +30,7 @@ def fit_log_odds(rows: DataFrame, features: str, label: Column) -> Column:
     """Train a classifier with MLlib and return its log-odds as an expression over the vector column ``features``."""
     examples = rows.select(array_to_vector(col(features)).alias("features"), label.cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30).fit(examples)
-    return dot(col(features), doubles(model.coefficients.toArray())) + model.intercept
+    return affine(features, [model.coefficients.toArray()], [model.intercept])[0]
 
 
 def area_under_curve(rows: DataFrame, score: Column, label: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +53,7 @@ def encode_sides(real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: S
 def with_products(n_scores: int) -> Column:
     """``encoded`` followed by the squares and products of its scores, without which dependence is invisible."""
     products = ", ".join(f"encoded[{i}] * encoded[{j}]" for i in range(n_scores) for j in range(i, n_scores))
-    return F.expr(f"concat(encoded, array({products}))")
+    return computed_once(F.expr(f"concat(encoded, array({products}))"))
 
 
 def detectability(real: DataFrame, synthetic: DataFrame, spec: TableSpec, key: str, by: str, seed: int) -> DataFrame:

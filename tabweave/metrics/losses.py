@@ -132,8 +132,8 @@ def predicted_share_divergences(
         )
         return F.struct(F.lit(name).alias("field_name"), (sum(terms, F.lit(0.0)) / len(counts[name])).alias("kl"))
 
-    shares = rows.select(*map(col, by), *(softmax(blocks.block(col(logits), name)).alias(name) for name in blocks.levels))
-    batches = shares.groupBy(*map(col, by)).agg(
+    shares = {name: softmax(blocks.block(col(logits), name)) for name in blocks.levels}
+    batches = rows.withColumns(shares).groupBy(*map(col, by)).agg(
         F.count("*").alias("n_rows"), F.array(*map(divergence, blocks.levels)).alias("fields")
     )
     return batches.select("*", F.inline("fields")).select(*map(col, by), "field_name", "n_rows", "kl")

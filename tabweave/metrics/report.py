@@ -80,7 +80,8 @@ def rank_tables(real: DataFrame, synthetic: DataFrame, spec: TableSpec, by: str,
         by_shares = start(shares)
         scored = stage(score_sides(real.drop(by), synthetic, spec, [by]))
         by_dependence = start(lambda: dependence(scored))
-        joint = stage(sliced_distances(scored, "scores", directions, by).groupBy(by).agg(F.avg("distance").alias("swd")))
+        distances = sliced_distances(scored, "scores", directions, by)
+        joint = stage(distances.groupBy(by).agg(F.avg("distance").alias("swd")))
 
     terms = {"swd": "sliced", "corr_gap": "corr_gap", "share_kl": "share_kl"}
     total = sum(F.col(name) * PENALTY_WEIGHTS[term] for name, term in terms.items())

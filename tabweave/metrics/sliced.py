@@ -48,7 +48,9 @@ def stored_directions(table: DataFrame, width: int) -> Directions:
     return {row.direction_id: np.array(row.weights) / math.hypot(*row.weights) for row in rows}
 
 
-def sliced_distances(points: DataFrame | Staged, vector: str, directions: Directions, by: str | None = None) -> DataFrame:
+def sliced_distances(
+    points: DataFrame | Staged, vector: str, directions: Directions, by: str | None = None
+) -> DataFrame:
     """The ``distance`` between real and synthetic projections for each ``direction_id``.
 
     ``points`` has the column ``is_real``; ``by`` may tell several synthetic samples apart. The real
@@ -113,7 +115,9 @@ def _choose_cuts(points: Staged, vector: str, weights: np.ndarray) -> np.ndarray
     return np.array([_project(sample, direction[None])[0, places] for direction in weights])
 
 
-def _cut_projections(batches: Iterator[pa.RecordBatch], shared: Broadcast, with_values: bool) -> Iterator[pa.RecordBatch]:
+def _cut_projections(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, with_values: bool
+) -> Iterator[pa.RecordBatch]:
     """One row per block, sample, direction and range. A range includes its upper cut, but only in ``count``."""
     weights, cuts = shared.value
     for block in in_blocks(batches, _PROJECTIONS_PER_BLOCK // max(len(weights), 32)):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import col, computed_once
 from tabweave.functions.numeric import is_finite
 from tabweave.spec import TableSpec
 from tabweave.workspace import Staged, spread_scan, stage
@@ -36,8 +36,7 @@ def complete_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     spec.check(rows)
     dates, parsed = spec.with_roles("dt"), rows.where(_is_filled(rows))
     for field in dates:
-        # Spark pushes a filter below a projection by repeating its expression, but never below an explode.
-        parsed = parsed.withColumn(field.name, F.explode(F.array(field.model_value(rows))))
+        parsed = parsed.withColumn(field.name, computed_once(field.model_value(rows)))
     return parsed.where(_all(col(name).isNotNull() for name in dates.names))
 
 

@@ -97,7 +97,8 @@ class RowEncoder:
         """
         names = list(self.blocks.levels)
         n_filled = sum((col(name).isNotNull().cast("int") for name in names), F.lit(0))
-        coded = self.margins.codes(rows.withColumn("_given", n_filled)).withColumn("n_unseen", F.col("_given") - n_filled)
+        coded = self.margins.codes(rows.withColumn("_given", n_filled))
+        coded = coded.withColumn("n_unseen", F.col("_given") - n_filled)
         if strict:
             message = F.concat_ws(" ", F.lit("unseen level in row"), *(col(name).cast("string") for name in keep))
             coded = coded.where(F.assert_true(F.col("n_unseen") == 0, message).isNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.numeric import finite_or_null
@@ -12,6 +12,8 @@ from tabweave.sources.commits import CommitLog, KeyedTable, MergedTable
 from tabweave.spec import TableSpec
 from tabweave.workspace import concurrently, stage
 
+_METRICS = ("w_distance", "d_loss", "swd")
+
 
 class StoredMargins:
     """Value distributions kept in a folder. After any loads they equal a fit on all of them at once."""
@@ -53,18 +55,16 @@ class MetricHistory:
 
         A mean cannot tell which of its entries a newer one replaces, so the entries are kept too.
         """
-        common = [*EPOCH, "batch_no", "entry_id"]
-        from_steps = steps.withColumnRenamed("w_est", "w_distance").unpivot(
-            common, ["w_distance", "d_loss"], "metric", "value"
-        )
-        from_checks = checks.withColumn("batch_no", F.lit(0)).unpivot(common, ["swd"], "metric", "value")
-        arrived = stage(self._winners(from_steps.unionByName(from_checks))).frame
+        from_steps = steps.select(*EPOCH, "batch_no", "entry_id", F.col("w_est").alias("w_distance"), "d_loss")
+        # A check has no batch number, which keeps it apart from the steps of its epoch.
+        both = from_steps.unionByName(checks.select(*EPOCH, "entry_id", "swd"), allowMissingColumns=True)
         touched, _ = concurrently(
-            steps.sparkSession, lambda: stage(arrived.select(*EPOCH).distinct()), lambda: self.entries.add(load, arrived)
+            steps.sparkSession,
+            lambda: stage(both.select(*EPOCH).distinct()),
+            lambda: self.entries.add(load, self._winners(both)),
         )
-        value = finite_or_null(F.col("value"))
-        metrics = self.entries.read(only=touched).groupBy(*EPOCH, "metric")
-        means = metrics.agg(F.avg(value).alias("metric_value"), F.count(value).alias("n_values"))
+        metrics = F.array(*map(self._summary, _METRICS)).alias("metrics")
+        means = self.entries.read(only=touched).groupBy(*EPOCH).agg(metrics).select(*EPOCH, F.inline("metrics"))
         self.history.replace(load, means.where("n_values > 0"), touched.frame)
 
     def read(self) -> DataFrame:
@@ -73,4 +73,11 @@ class MetricHistory:
 
     @staticmethod
     def _winners(entries: DataFrame) -> DataFrame:
-        return latest_entries(entries, [*EPOCH, "metric", "batch_no"], ["value"])
+        return latest_entries(entries, [*EPOCH, "batch_no"], _METRICS)
+
+    @staticmethod
+    def _summary(metric: str) -> Column:
+        value = finite_or_null(F.col(metric))
+        return F.struct(
+            F.lit(metric).alias("metric"), F.avg(value).alias("metric_value"), F.count(value).alias("n_values")
+        )

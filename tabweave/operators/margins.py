@@ -109,11 +109,10 @@ class Margins:
             F.expr(f"{quantile(LOWER_TAIL)} AS lower_bound"), F.expr(f"{quantile(UPPER_TAIL)} AS upper_bound")
         )
 
-    def group_sizes(self) -> Staged:
+    def group_sizes(self) -> DataFrame:
         """The ``by`` columns and ``n_rows`` of each fitted group."""
         is_first = F.expr("code = 0 AND n_rows > 0") & (col("field_name") == self.spec.names[0])
-        columns = [*map(col, self.by), F.expr("n_total AS n_rows")]
-        return self.table.part(lambda table: table.where(is_first).select(*columns))
+        return self.table.frame.where(is_first).select(*map(col, self.by), F.expr("n_total AS n_rows"))
 
     def clipped(self) -> DataFrame:
         """The continuous part of ``table``, with each field's bounds and ``clipped_value``, the value inside them."""
@@ -239,11 +238,6 @@ class Margins:
         return rows.withColumns(constants)
 
 
-def normal_scores(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Replace each continuous value by its normal score among these rows, or among its ``by`` group."""
-    return Margins.fit(rows, spec.continuous, by).transform(rows, seen=True)
-
-
 def lower_position(share: Column) -> Position:
     """The sorted position at or below ``share`` of the way from first to last: ``floor(share * (n - 1))``."""
     return lambda n: F.floor(share * (n - 1))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, doubles
+from tabweave.functions.columns import col, computed_once, doubles
 from tabweave.functions.vectors import vector_mean
 from tabweave.operators.lookups import look_up, repeat_rows
 from tabweave.operators.ordering import scan_ordered
@@ -18,23 +18,29 @@ DAMPING = 1e-6
 
 
 def moments(
-    rows: DataFrame, vector: Column, width: int, by: Sequence[str] = (), also: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    vector: Column,
+    width: int,
+    by: Sequence[str] = (),
+    also: Mapping[str, Column] | None = None,
+    covariance: bool = True,
 ) -> DataFrame:
-    """One row per group: ``n_rows``, the vectors ``mean`` and ``variance`` and the matrix ``covariance``.
+    """One row per group: ``n_rows``, the vectors ``mean`` and ``variance`` and, if asked, ``covariance``.
 
     Variances use the divisor n - 1 and are null for a single row; those of a constant entry are
     exactly 0. Each aggregate in ``also`` may use the column ``entry`` and gives one more vector.
-    Everything is pre-aggregated, so only ``width`` rows per group and task are shuffled, and what
-    the caller does not select is not computed.
+    Everything is pre-aggregated, so only ``width`` rows per group and task are shuffled.
     """
     also = dict(also or {})
     entries = rows.withColumn("_vector", vector).select("*", F.posexplode("_vector").alias("_i", "entry"))
     constant = "min(entry) = max(entry) AND count(*) > 1"
-    covariances = ", ".join(f"covar_samp(entry, _vector[{j}])" for j in range(width))
+    # The matrix is symmetric, so each entry is paired only with the half of the entries that follow it in a circle.
+    half = width // 2
+    covariances = ", ".join(f"covar_samp(entry, _vector[(_i + {ahead}) % {width}])" for ahead in range(1, half + 1))
     measures = {
         "mean": F.expr(f"if({constant}, min(entry), avg(entry))"),
         "variance": F.expr(f"if({constant}, 0D, var_samp(entry))"),
-        "covariance": F.expr(f"array({covariances})"),
+        "_ahead": F.expr(f"array({covariances})").cast("array<double>"),
         **also,
     }
     per_entry = entries.groupBy(*map(col, by), "_i").agg(
@@ -42,7 +48,14 @@ def moments(
     )
     gathered = [F.sort_array(F.collect_list(F.struct("_i", name)))[name].alias(name) for name in measures]
     grouped = per_entry.groupBy(*map(col, by)).agg(F.max("n_rows").alias("n_rows"), *gathered).where("n_rows > 0")
-    return grouped.withColumn("covariance", _each_cell("if(variance[i] = 0 OR variance[j] = 0, 0D, cell)"))
+    if not covariance:
+        return grouped.drop("_ahead")
+    cell = f"""CASE
+        WHEN i = j THEN variance[i]
+        WHEN variance[i] = 0 OR variance[j] = 0 THEN 0D
+        WHEN abs(i - j) <= {half} THEN _ahead[least(i, j)][abs(i - j) - 1]
+        ELSE _ahead[greatest(i, j)][{width} - abs(i - j) - 1] END"""
+    return grouped.withColumn("covariance", computed_once(_each_cell(cell))).drop("_ahead")
 
 
 def correlation(unit_diagonal: bool = True) -> Column:
@@ -51,7 +64,7 @@ def correlation(unit_diagonal: bool = True) -> Column:
     Undefined entries are 0, except that ``unit_diagonal`` puts 1 on the whole diagonal.
     """
     diagonal = "1D" if unit_diagonal else "if(variance[i] > 0, 1D, 0D)"
-    pearson = "coalesce(try_divide(covariance[least(i, j)][greatest(i, j)], sqrt(variance[i] * variance[j])), 0D)"
+    pearson = "coalesce(try_divide(covariance[i][j], sqrt(variance[i] * variance[j])), 0D)"
     return _each_cell(f"if(i = j, {diagonal}, {pearson})")
 
 
@@ -61,7 +74,7 @@ def damped_correlation() -> Column:
     The mean divides by n, so the diagonal is near (n - 1) / n, and a constant entry gives 0.
     """
     spreads = f"(sqrt(variance[i]) + {DAMPING}) * (sqrt(variance[j]) + {DAMPING})"
-    return _each_cell(f"cell * (n_rows - 1) / n_rows / ({spreads})")
+    return _each_cell(f"covariance[i][j] * (n_rows - 1) / n_rows / ({spreads})")
 
 
 def matrix_cells(rows: DataFrame, matrix: Column, name: str) -> DataFrame:
@@ -72,7 +85,7 @@ def matrix_cells(rows: DataFrame, matrix: Column, name: str) -> DataFrame:
 
 def standardise(rows: DataFrame, vector: str, width: int) -> DataFrame:
     """Add ``centred`` and ``standardised``, by the whole table's means and damped standard deviations."""
-    found = moments(rows, col(vector), width).select("n_rows", "mean", "variance").collect()
+    found = moments(rows, col(vector), width, covariance=False).collect()
     n_rows, mean, variance = found[0] if found else (0, [], [])
     centred = rows.withColumn("centred", F.zip_with(col(vector), doubles(mean), lambda entry, centre: entry - centre))
     if n_rows < 2:
@@ -84,7 +97,8 @@ def standardise(rows: DataFrame, vector: str, width: int) -> DataFrame:
 def with_batch_spread(rows: DataFrame, vector: str, width: int, by: Sequence[str]) -> DataFrame:
     """Add ``batch_std``, the mean standard deviation of the row's group; null in a group of one."""
     spread = vector_mean(F.transform("variance", F.sqrt)).alias("batch_std")
-    return look_up(rows, moments(rows, col(vector), width, by).select(*map(col, by), spread), by)
+    groups = moments(rows, col(vector), width, by, covariance=False)
+    return look_up(rows, groups.select(*map(col, by), spread), by)
 
 
 def consecutive_deltas(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
@@ -107,4 +121,4 @@ def consecutive_deltas(rows: DataFrame, key: str, names: Sequence[str]) -> DataF
 
 
 def _each_cell(formula: str) -> Column:
-    return F.expr(f"transform(covariance, (line, i) -> transform(line, (cell, j) -> {formula}))")
+    return F.expr(f"transform(variance, (down, i) -> transform(variance, (across, j) -> {formula}))")

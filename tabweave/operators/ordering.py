@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, count_at_most
+from tabweave.functions.columns import col, computed_once, replace_by_cell
 from tabweave.workspace import Staged, stage, task_rows
 
-MAX_SLICES = 20_000
+MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 32
 
 
@@ -47,12 +47,12 @@ def scan_ordered(
         return frame.repartition(cores, *map(col, by)).select("*", *_windows(by, order, sums, previous, following))
 
     n_slices = min(max(math.ceil(at_most / limit), cores), MAX_SLICES)
-    sliced = frame.withColumn("_slice", _slice_number(rows, [*by, *order], n_slices))
-    piece = [*by, "_slice"]
-    local = sliced.repartitionById(n_slices, "_slice").select("*", *_windows(piece, order, sums, previous, following))
+    sliced, piece = _with_slices(rows, by, order, n_slices), [*by, "_slice"]
+    in_tasks = sliced.drop("_at_edge").repartitionById(n_slices, "_slice")
+    local = in_tasks.select("*", *_windows(piece, order, sums, previous, following))
 
     # Structs compare null fields as equal, so a null group key joins like any other.
-    carried = _carried_between_slices(sliced, by, order, sums, previous, following)
+    carried = _carried_between_slices(sliced.where("_at_edge"), by, order, sums, previous, following)
     joined = local.join(F.broadcast(carried), F.struct(*map(col, piece)) == F.col("_piece"), "left")
     beyond = F.col("_carried")
     neighbours = [*(f"previous_{name}" for name in previous), *(f"following_{name}" for name in following)]
@@ -89,7 +89,7 @@ def _windows(
 
 
 def _carried_between_slices(
-    sliced: DataFrame,
+    edges: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, Column],
@@ -101,29 +101,28 @@ def _carried_between_slices(
     Only a slice's first and last group can reach beyond it, so this has at most ``2 * MAX_SLICES`` rows.
     """
     place = col(order[0]) if len(order) == 1 else F.struct(*map(col, order))
-    pieces = sliced.groupBy(*map(col, by), "_slice").agg(
+    pieces = edges.groupBy(*map(col, by), "_slice").agg(
         *(F.sum(weight).alias(name) for name, weight in sums.items()),
         *(F.max_by(col(name), place).alias(f"_last_{name}") for name in previous),
         *(F.min_by(col(name), place).alias(f"_first_{name}") for name in following),
     )
     across = _windows(by, ["_slice"], {name: col(name) for name in sums}, previous, following, ("_last_", "_first_"))
-    described = pieces.select(
-        F.struct(*map(col, by), "_slice").alias("_piece"),
-        F.struct(*across).alias("_carried"),
-        F.count("*").over(Window.partitionBy(*map(col, by))).alias("n_pieces"),
-    )
-    return described.where("n_pieces > 1").drop("n_pieces")
+    return pieces.select(F.struct(*map(col, by), "_slice").alias("_piece"), F.struct(*across).alias("_carried"))
 
 
-def _slice_number(staged: Staged, columns: Sequence[str], n_slices: int) -> Column:
-    """A number below ``n_slices`` that never falls along ``columns`` and cuts the rows into about equal parts.
+def _with_slices(staged: Staged, by: Sequence[str], order: Sequence[str], n_slices: int) -> DataFrame:
+    """Add ``_slice``, which never falls along (group, order), and ``_at_edge`` for a slice's first and last group.
 
     The cuts come from a bounded sample and are then constants, so a task that runs again cuts alike.
     """
-    key = F.struct(*(col(name).alias(f"k{i}") for i, name in enumerate(columns)))
+    group = F.struct(F.lit(0).alias("g"), *(col(name).alias(f"g{i}") for i, name in enumerate(by)))
+    key = F.struct(group.alias("group"), *(col(name).alias(f"o{i}") for i, name in enumerate(order)))
     share = min(1.0, max(n_slices, 64) * _SAMPLES_PER_SLICE / max(staged.n_rows, 1))
     sample = staged.frame.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     starts_slice = f"i > 0 AND i * {n_slices}L div size(keys) > (i - 1) * {n_slices}L div size(keys)"
-    cuts = sample.selectExpr(f"filter(keys, (key, i) -> {starts_slice}) AS cuts")
-    text, size = cuts.selectExpr("to_json(cuts)", "size(cuts)").collect()[0]
-    return count_at_most(F.from_json(F.lit(text), cuts.schema["cuts"].dataType), size, key)
+    chosen = sample.selectExpr(f"filter(keys, (key, i) -> {starts_slice}) AS cuts")
+    text, n_cuts = chosen.selectExpr("to_json(cuts)", "size(cuts)").collect()[0]
+    cuts, number = F.from_json(F.lit(text), chosen.schema["cuts"].dataType), col("_slice")
+    sliced = replace_by_cell(staged.frame.withColumn("_slice", key), {"_slice": cuts}, n_cuts)
+    before, after = (F.get(cuts, cut)["group"].eqNullSafe(group) for cut in (number - 1, number))
+    return sliced.withColumn("_at_edge", computed_once(before | after))

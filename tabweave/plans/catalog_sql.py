@@ -56,7 +56,8 @@ def fitted_scores(table: str, names: Iterable[str], fitted: str) -> str:
         f"({count} OVER (ORDER BY @) - ({count} OVER (PARTITION BY @) - 1) / 2) / ({count} OVER () + 1) AS @_share",
         names,
     )
-    return f"SELECT *, {each(normal_quantile_sql('@_share') + ' AS @_score', names)} FROM (SELECT *, {shares} FROM {table})"
+    scores = each(normal_quantile_sql("@_share") + " AS @_score", names)
+    return f"SELECT *, {scores} FROM (SELECT *, {shares} FROM {table})"
 
 
 def distances(rows: str, keys: str) -> str:
@@ -147,15 +148,18 @@ LOGIT_ENTRIES = f"""logit_levels AS (
           FROM autoencoder_rows, logit_levels WHERE {sound("logits", 13)}))"""
 
 FEATURE_ROWS = f"""feature_rows AS MATERIALIZED (SELECT * FROM critic_rows WHERE {sound("features", 16)}),
-    feature_cells AS (SELECT *, features[i + 1] AS x FROM feature_rows, (SELECT CAST(range AS INT) AS i FROM range(16)))"""
+    feature_cells AS (SELECT *, features[i + 1] AS x
+           FROM feature_rows, (SELECT CAST(range AS INT) AS i FROM range(16)))"""
 
 # Each run's checks in order, with the stopping rule's state after each. Needs WITH RECURSIVE.
 FOLLOWED_CHECKS = """checks AS (
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS step
-    FROM (SELECT * FROM validation_checks QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY entry_id DESC) = 1)),
+    FROM (SELECT * FROM validation_checks
+           QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY entry_id DESC) = 1)),
     followed(run_id, step, epoch, misses, best_epoch, best) AS (
         SELECT DISTINCT run_id, CAST(0 AS BIGINT), 0, 0, CAST(NULL AS INT), 1e9 FROM checks
         UNION ALL
         SELECT run_id, step, epoch, if(better, 0, misses + 1), if(better, epoch, best_epoch), if(better, swd, best)
-        FROM (SELECT c.*, f.misses, f.best_epoch, f.best, coalesce(isfinite(swd) AND swd < f.best - 1e-4, false) AS better
+        FROM (SELECT c.*, f.misses, f.best_epoch, f.best,
+               coalesce(isfinite(swd) AND swd < f.best - 1e-4, false) AS better
               FROM followed f JOIN checks c ON c.run_id = f.run_id AND c.step = f.step + 1 WHERE f.misses <= 20))"""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import texts
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.incremental import StoredMargins
-from tabweave.operators.lookups import look_up
-from tabweave.operators.margins import Margins, normal_scores, rank_position
+from tabweave.operators.margins import Margins, rank_position
 from tabweave.operators.moments import consecutive_deltas, correlation, matrix_cells, moments
+from tabweave.operators.ranking import normal_scores, normal_scores_by
 from tabweave.operators.sketches import QuantileGrid
 from tabweave.plans.catalog import (
     LOANS,
@@ -23,7 +23,7 @@ from tabweave.plans.catalog import (
     suffixed,
 )
 from tabweave.sources.tables import write_table
-from tabweave.workspace import new_folder, stage
+from tabweave.workspace import Staged, new_folder, stage
 
 _MEASURES = PAYMENTS.continuous
 
@@ -50,7 +50,7 @@ def empirical_distribution(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def rank_gauss_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every continuous payment field to normal scores by its exact rank in the whole table."""
-    payments = _payment_values(spark, data_dir, "payment_id")
+    payments = _payment_values(spark, data_dir, "payment_id").frame
     margins = Margins.fit(payments, _MEASURES)
     scored = margins.transform(payments.withColumn("raw_amount", F.col("amount")), seen=True)
     named = scored.select("payment_id", F.col("raw_amount").alias("amount"), *suffixed(_MEASURES.names, "score"))
@@ -59,11 +59,8 @@ def rank_gauss_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_gauss_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each payment among those of its own merchant, however large or small the merchant is."""
-    by = ["merchant_id"]
-    payments = _payment_values(spark, data_dir, "payment_id", *by)
-    margins = Margins.fit(payments, _MEASURES, by)
-    scored = look_up(margins.transform(payments, seen=True), margins.group_sizes(), by, probes=payments)
-    return scored.select("payment_id", *by, "n_rows", *suffixed(_MEASURES.names, "score"))
+    scored = normal_scores_by(_payment_values(spark, data_dir, "payment_id", "merchant_id"), _MEASURES, ["merchant_id"])
+    return scored.select("payment_id", "merchant_id", "n_rows", *suffixed(_MEASURES.names, "score"))
 
 
 def score_against_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +83,7 @@ def gauss_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the dependence a synthesizer must keep: the correlations of the payments' normal scores."""
-    scores = normal_scores(_payment_values(spark, data_dir), _MEASURES)
+    scores = normal_scores(_payment_values(spark, data_dir).frame, _MEASURES)
     cells = matrix_cells(moments(scores, vector_of(_MEASURES.names), len(_MEASURES)), correlation(), "correlation")
     names = texts(_MEASURES.names)
     return cells.select(F.get(names, "i").alias("field_a"), F.get(names, "j").alias("field_b"), "correlation")
@@ -94,7 +91,7 @@ def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the differences between the scores of consecutive payments, the target of a delta loss."""
-    scores = normal_scores(_payment_values(spark, data_dir, "payment_id"), _MEASURES)
+    scores = normal_scores(_payment_values(spark, data_dir, "payment_id").frame, _MEASURES)
     deltas = consecutive_deltas(scores, "payment_id", _MEASURES.names)
     return deltas.select("payment_id", F.col("previous_key").alias("previous_id"), *suffixed(_MEASURES.names, "delta"))
 
@@ -125,6 +122,6 @@ def approx_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("payment_id", *suffixed(_MEASURES.names, "score"))
 
 
-def _payment_values(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def _payment_values(spark: SparkSession, data_dir: str, *keep: str) -> Staged:
     """The numbers of the complete payments, staged: fitting and scoring then share one read of the wide table."""
-    return stage(_MEASURES.model_values(complete_payments(spark, data_dir), keep)).frame
+    return stage(_MEASURES.model_values(complete_payments(spark, data_dir), keep))

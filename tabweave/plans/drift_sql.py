@@ -12,7 +12,8 @@ paired AS (
     UNION ALL SELECT channel, months.paid_month, x, false
     FROM dated JOIN (SELECT DISTINCT channel, paid_month FROM dated) months USING (channel))
 SELECT channel, paid_month, n_a AS n_rows, wasserstein, ks,
-       list_reduce(list(ks) OVER (PARTITION BY channel ORDER BY paid_month), lambda s, x: 9e-1 * s + 1e-1 * x) AS smoothed_ks
+       list_reduce(list(ks) OVER (PARTITION BY channel ORDER BY paid_month), lambda s,
+              x: 9e-1 * s + 1e-1 * x) AS smoothed_ks
 FROM ({distances("FROM paired", "channel, paid_month")})"""
 
 MERCHANT_DRIFT = f"""

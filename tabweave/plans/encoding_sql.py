@@ -16,7 +16,9 @@ from tabweave.plans.catalog_sql import (
 )
 
 _FITTED_LEVELS = f"(SELECT {each('list_sort(list(DISTINCT @)) AS @_levels', LOAN_LEVELS)} FROM clean_loans)"
-_ONE_HOT = each("list_transform(@_levels, lambda known: CAST(known IS NOT DISTINCT FROM @ AS INT))", LOAN_LEVELS, " || ")
+_ONE_HOT = each(
+    "list_transform(@_levels, lambda known: CAST(known IS NOT DISTINCT FROM @ AS INT))", LOAN_LEVELS, " || "
+)
 
 
 def _decoded(temperatures: list[float]) -> str:
@@ -36,8 +38,10 @@ def _decoded(temperatures: list[float]) -> str:
 
 CATEGORY_SHARES = f"""
 WITH {CLEAN_PAYMENTS}
-SELECT field_name, x AS level_text, row_number() OVER (PARTITION BY field_name ORDER BY x) - 1 AS code, count(*) AS n_rows,
-       count(*) / sum(count(*)) OVER (PARTITION BY field_name) AS share, count(*) OVER (PARTITION BY field_name) AS n_levels
+SELECT field_name, x AS level_text, row_number() OVER (PARTITION BY field_name ORDER BY x) - 1 AS code,
+       count(*) AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY field_name) AS share,
+              count(*) OVER (PARTITION BY field_name) AS n_levels
 FROM ({stacked("clean_payments", ["channel", "sector", "abroad", "merchant_id"], "VARCHAR")}) GROUP BY field_name, x"""
 
 ENCODE_TRAINING_MATRIX = f"""

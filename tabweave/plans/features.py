@@ -42,7 +42,9 @@ def batch_std_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "batch_std", extended.alias("extended_features"))
 
 
-def latent_factor_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_factors: int = 4) -> DataFrame:
+def latent_factor_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_factors: int = 4
+) -> DataFrame:
     """Learn and save a few factors of the real rows; encode, decode and score each row by its error."""
     out_dir = out_dir or new_folder(spark, "latent_factor_encoding")
     real = _rows(spark, data_dir).where("is_real")

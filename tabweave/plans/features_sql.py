@@ -20,7 +20,8 @@ WITH {FEATURE_ROWS},
 standard AS (
     SELECT *, (x - avg(x) OVER side) / (stddev_samp(x) OVER side + 1e-6) AS z
     FROM feature_cells WINDOW side AS (PARTITION BY run_id, epoch, is_real, i))
-SELECT a.run_id, a.epoch, a.is_real, a.i AS feature_i, b.i AS feature_j, count(*) AS n_rows, avg(a.z * b.z) AS correlation
+SELECT a.run_id, a.epoch, a.is_real, a.i AS feature_i, b.i AS feature_j, count(*) AS n_rows,
+       avg(a.z * b.z) AS correlation
 FROM standard a JOIN standard b USING (row_id) WHERE a.i <= b.i GROUP BY ALL HAVING count(*) > 1"""
 
 BATCH_STD_FEATURE = f"""

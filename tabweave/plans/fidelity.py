@@ -13,7 +13,16 @@ from tabweave.metrics.novelty import novelty
 from tabweave.metrics.report import StoredReport, compare_segments, rank_tables
 from tabweave.metrics.sliced import random_directions, sliced_distances, stored_directions
 from tabweave.operators.sampling import is_held_out
-from tabweave.plans.catalog import LATENT_SEED, LOANS, SEED, WIDTHS, complete_candidates, complete_loans, sound_rows, table
+from tabweave.plans.catalog import (
+    LATENT_SEED,
+    LOANS,
+    SEED,
+    WIDTHS,
+    complete_candidates,
+    complete_loans,
+    sound_rows,
+    table,
+)
 from tabweave.sources.files import write_json
 from tabweave.sources.tables import write_table
 from tabweave.synthesizers import CopulaSynthesizer
@@ -99,7 +108,8 @@ def copied_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def discriminator_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a logistic classifier can tell each maker's table from the real one."""
     loans, candidates = _sides(spark, data_dir)
-    return detectability(loans, candidates.withColumnRenamed("candidate_id", "loan_id"), LOANS, "loan_id", "maker", SEED)
+    keyed_alike = candidates.withColumnRenamed("candidate_id", "loan_id")
+    return detectability(loans, keyed_alike, LOANS, "loan_id", "maker", SEED)
 
 
 def synthetic_utility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +119,8 @@ def synthetic_utility(spark: SparkSession, data_dir: str, out_dir: str | None =
     held_out = is_held_out(loans, ["loan_id"], 0.2, SEED)
     train, test = loans.frame.where(~held_out), loans.frame.where(held_out)
     model = CopulaSynthesizer.fit(train, LOANS.modelled)
-    predicted = utility_predictions(train, model.generate(model.n_fitted, seed=SEED), test, LOANS, "defaulted", "loan_id")
+    synthetic = model.generate(model.n_fitted, seed=SEED)
+    predicted = utility_predictions(train, synthetic, test, LOANS, "defaulted", "loan_id")
     stored = write_table(predicted, f"{out_dir}/predictions")
     chances = stored.unpivot("defaulted", ["p_real", "p_synthetic"], "source", "chance")
     areas = area_under_curve(chances, F.col("chance"), F.col("defaulted"), ["source"])

@@ -14,8 +14,10 @@ from tabweave.plans.catalog_sql import (
 )
 
 _ALIGNED = f"""aligned AS (
-    SELECT maker, field_name, x AS level_text, m, count(*) FILTER (is_a) AS n_real, count(*) FILTER (NOT is_a) AS n_synthetic,
-           count(*) FILTER (is_a) / (SELECT count(*) FROM clean_loans) AS p, count(*) OVER (PARTITION BY maker, field_name) AS k
+    SELECT maker, field_name, x AS level_text, m, count(*) FILTER (is_a) AS n_real,
+           count(*) FILTER (NOT is_a) AS n_synthetic,
+           count(*) FILTER (is_a) / (SELECT count(*) FROM clean_loans) AS p,
+                  count(*) OVER (PARTITION BY maker, field_name) AS k
     FROM ({stacked("paired", LOAN_LEVELS, "VARCHAR", "maker, is_a,")}) JOIN makers USING (maker)
     GROUP BY maker, field_name, x, m HAVING bool_or(is_a)),
     divergences AS (
@@ -26,7 +28,8 @@ _ALIGNED = f"""aligned AS (
 
 # One row per maker and pair of score columns, with the maker's statistics (s) and the loans' (r).
 _SCORE_PAIRS = f"""scored AS (
-    SELECT maker, [{each("@_score", LOAN_MEASURES)}] AS scores FROM ({fitted_scores("sides", LOAN_MEASURES, "maker IS NULL")})),
+    SELECT maker, [{each("@_score", LOAN_MEASURES)}] AS scores
+    FROM ({fitted_scores("sides", LOAN_MEASURES, "maker IS NULL")})),
     pair_statistics AS (
     SELECT maker, i, j, count(*) AS n, avg(scores[i]) AS mean, covar_samp(scores[i], scores[j]) AS covariance,
            if(isfinite(corr(scores[i], scores[j])), corr(scores[i], scores[j]), 0) AS pearson,
@@ -48,7 +51,8 @@ FIDELITY_REPORT = f"""
 WITH {LOANS_AND_CANDIDATES}
 SELECT maker, field_name, n_a AS n_real, n_b AS n_synthetic, wasserstein, ks, jsd
 FROM ({distances(stacked("paired", LOAN_MEASURES, "DOUBLE", "maker, is_a,"), "maker, field_name")}
-      UNION ALL BY NAME {jensen_shannon(stacked("paired", LOAN_LEVELS, "VARCHAR", "maker, is_a,"), "maker, field_name")})"""
+      UNION ALL BY NAME
+             {jensen_shannon(stacked("paired", LOAN_LEVELS, "VARCHAR", "maker, is_a,"), "maker, field_name")})"""
 
 SEGMENT_FIDELITY = f"""
 WITH {LOANS_AND_CANDIDATES}
@@ -57,7 +61,8 @@ FROM ({distances(stacked("paired", LOAN_MEASURES, "DOUBLE", "maker, product, is_
 
 ALIGNED_LEVEL_COUNTS = f"""
 WITH {LOANS_AND_CANDIDATES}, {_ALIGNED}
-SELECT maker, field_name, level_text, n_real, n_synthetic, p AS real_share, n_synthetic / m AS synthetic_share FROM aligned"""
+SELECT maker, field_name, level_text, n_real, n_synthetic, p AS real_share, n_synthetic / m AS synthetic_share
+FROM aligned"""
 
 CATEGORY_KL = f"WITH {LOANS_AND_CANDIDATES}, {_ALIGNED} SELECT * FROM divergences"
 
@@ -107,7 +112,8 @@ projections AS (
     FROM scored JOIN makers ON coalesce(scored.maker = makers.maker, true), {_unit_directions("weights[1:5]", 5)})
 SELECT maker, swd, corr_gap, share_kl, 5 * swd + 10 * corr_gap + 2 * share_kl AS total,
        CAST(row_number() OVER (ORDER BY round(total, 11), maker) AS INT) AS place
-FROM (SELECT maker, avg(wasserstein) AS swd FROM ({distances("FROM projections", "maker, direction_id")}) GROUP BY maker)
+FROM (SELECT maker, avg(wasserstein) AS swd FROM ({distances("FROM projections", "maker, direction_id")})
+       GROUP BY maker)
 JOIN (SELECT maker, avg(abs(s.pearson - r.pearson)) AS corr_gap FROM score_pairs GROUP BY maker) USING (maker)
 JOIN (SELECT maker, sum(smoothed_kl) AS share_kl FROM divergences GROUP BY maker) USING (maker)"""
 

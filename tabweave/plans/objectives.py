@@ -9,7 +9,7 @@ from tabweave.functions.numeric import is_finite
 from tabweave.functions.vectors import mean_squared_gap, vector_of
 from tabweave.metrics import losses
 from tabweave.operators.lookups import look_up
-from tabweave.operators.margins import normal_scores
+from tabweave.operators.ranking import normal_scores
 from tabweave.plans.catalog import BATCH, LOANS, LOGIT_BLOCKS, WIDTHS, complete_loans, sound_rows, table
 from tabweave.workspace import stage
 

@@ -27,7 +27,8 @@ cells AS (
     SELECT *, x - lag(x) OVER (PARTITION BY run_id, epoch, is_real, i ORDER BY row_id) AS step
     FROM feature_cells WHERE isfinite(critic_score)),
 sides AS (
-    SELECT a.run_id, a.epoch, a.is_real, a.i, b.i AS j, avg(a.critic_score) AS score, avg(a.x) AS mean, avg(a.step) AS step,
+    SELECT a.run_id, a.epoch, a.is_real, a.i, b.i AS j, avg(a.critic_score) AS score, avg(a.x) AS mean,
+           avg(a.step) AS step,
            covar_samp(a.x, b.x) AS covariance
     FROM cells a JOIN cells b USING (row_id) GROUP BY ALL HAVING count(*) > 1)
 SELECT run_id, epoch, -avg(s.score) AS adversarial_loss, avg(pow(r.mean - s.mean, 2)) AS feature_gap,
@@ -57,15 +58,18 @@ WITH entries AS (
     SELECT run_id, epoch, i, mu[i] AS m, least(greatest(logvar[i], -6), 6) AS v
     FROM autoencoder_rows, range(1, 9) AS places(i) WHERE {sound("mu", 8)} AND {sound("logvar", 8)})
 SELECT run_id, epoch, max(n) AS n_rows, list(divergence ORDER BY i) AS dimension_kl, avg(divergence) AS kl
-FROM (SELECT run_id, epoch, i, count(*) AS n, avg(-0.5 * (1 + v - m * m - exp(v))) AS divergence FROM entries GROUP BY ALL)
+FROM (SELECT run_id, epoch, i, count(*) AS n, avg(-0.5 * (1 + v - m * m - exp(v))) AS divergence FROM entries
+       GROUP BY ALL)
 GROUP BY ALL"""
 
 PREDICTED_SHARE_KL = f"""
 WITH {CLEAN_LOANS}, {LOGIT_ENTRIES},
 shares AS (
     SELECT field_name, x, count(*) / sum(count(*)) OVER (PARTITION BY field_name) AS p
-    FROM ({stacked("clean_loans", LOAN_LEVELS, "VARCHAR")}) JOIN logit_levels USING (field_name, x) GROUP BY field_name, x),
+    FROM ({stacked("clean_loans", LOAN_LEVELS, "VARCHAR")}) JOIN logit_levels USING (field_name, x)
+    GROUP BY field_name, x),
 predicted AS (
-    SELECT run_id, epoch, field_name, x, count(*) AS n_rows, greatest(avg(exp(log_p)), 1e-12) AS q FROM logit_entries GROUP BY ALL)
+    SELECT run_id, epoch, field_name, x, count(*) AS n_rows, greatest(avg(exp(log_p)), 1e-12) AS q FROM logit_entries
+    GROUP BY ALL)
 SELECT run_id, epoch, field_name, n_rows, avg(coalesce(p * ln(p / q), 0)) AS kl
 FROM predicted LEFT JOIN shares USING (field_name, x) GROUP BY ALL"""

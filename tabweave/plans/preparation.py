@@ -49,7 +49,7 @@ def clean_real_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for each column of the real tables, how many rows it costs when incomplete rows are dropped."""
     payments, loans = (
-        fault_report(table(spark, data_dir, name), spec).select(F.lit(name).alias("source_table"), "*")
+        _about(name, fault_report(table(spark, data_dir, name), spec))
         for name, spec in (("payments", PAYMENTS), ("loans", LOANS))
     )
     return payments.unionByName(loans)
@@ -62,7 +62,7 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "loans": LOANS.with_roles("cat", "str").names,
     }
     payments, loans = (
-        estimate_level_counts(table(spark, data_dir, name).select(*names)).select(F.lit(name).alias("source_table"), "*")
+        _about(name, estimate_level_counts(table(spark, data_dir, name).select(*names)))
         for name, names in columns.items()
     )
     return payments.unionByName(loans)
@@ -90,3 +90,7 @@ def datetime_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_json(spark, f"{out_dir}/report.json", {"n_rows": converted.n_rows, **counts.get})
     texts = {f"{event}_text": format_seconds(f"{event}_seconds", ISO_SECONDS) for event in ("paid", "received")}
     return converted.frame.withColumns(texts)
+
+
+def _about(source: str, report: DataFrame) -> DataFrame:
+    return report.select(F.lit(source).alias("source_table"), "*")

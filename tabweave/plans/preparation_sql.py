@@ -34,7 +34,7 @@ judged AS (
                    WHEN n_missing > 0 THEN 'incomplete' ELSE 'ok' END AS status
     FROM parsed)
 SELECT line_id, status,
-       {", ".join(f"CASE WHEN status != 'malformed' THEN numbers[{i}] END AS {name}" for i, name in enumerate(_LEDGER, 1))}
+       {", ".join(f"if(status = 'malformed', NULL, numbers[{i}]) AS {name}" for i, name in enumerate(_LEDGER, 1))}
 FROM judged"""
 
 VALIDATE_FIELD_SPECS = f"""
@@ -50,7 +50,8 @@ judged AS (
            CASE WHEN field_role IS NULL THEN 'unknown_type'
                 WHEN n IS NULL THEN 'no_such_column'
                 WHEN count(*) OVER (PARTITION BY spec_name, field_name) > 1 THEN 'repeated_field'
-                WHEN field_role = 'dt' AND coalesce(contains(regexp_replace(datetime_format, '%[YmdHMS]', '', 'g'), '%'), true)
+                WHEN field_role = 'dt'
+                       AND coalesce(contains(regexp_replace(datetime_format, '%[YmdHMS]', '', 'g'), '%'), true)
                     THEN 'bad_format'
                 ELSE 'ok' END AS status
     FROM field_specs LEFT JOIN gaps USING (source_table, field_name))
@@ -80,6 +81,7 @@ WITH {CLEAN_LOANS}
 SELECT * FROM loans WHERE loan_id IN (SELECT loan_id FROM clean_loans)"""
 
 DATETIME_SECONDS = f"""
-SELECT payment_id, CAST({PAID_SECONDS} AS BIGINT) AS paid_seconds, CAST(floor(epoch(received_at)) AS BIGINT) AS received_seconds,
+SELECT payment_id, CAST({PAID_SECONDS} AS BIGINT) AS paid_seconds,
+       CAST(floor(epoch(received_at)) AS BIGINT) AS received_seconds,
        {each("strftime(make_timestamp(@_seconds * 1000000), '%Y-%m-%dT%H:%M:%S') AS @_text", ["paid", "received"])}
 FROM payments"""

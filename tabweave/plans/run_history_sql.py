@@ -3,12 +3,14 @@
 from tabweave.plans.catalog_sql import FOLLOWED_CHECKS, each
 
 _EPOCHS = """batches AS (
-    SELECT *, count(*) OVER (PARTITION BY run_id, epoch, batch_no) - 1 AS n_lost FROM (SELECT DISTINCT * FROM train_steps)
+    SELECT *, count(*) OVER (PARTITION BY run_id, epoch, batch_no) - 1 AS n_lost
+    FROM (SELECT DISTINCT * FROM train_steps)
     QUALIFY row_number() OVER (PARTITION BY run_id, epoch, batch_no ORDER BY entry_id DESC) = 1),
     epochs AS (
     SELECT run_id, epoch, count(*) AS n_batches, CAST(sum(n_lost) AS BIGINT) AS n_replaced,
            avg(w_est) FILTER (isfinite(w_est)) AS w_distance, avg(d_loss) FILTER (isfinite(d_loss)) AS d_loss,
-           count(*) FILTER (isfinite(g_loss)) AS n_g_steps, coalesce(sum(g_loss) FILTER (isfinite(g_loss)), 0) AS g_loss_sum
+           count(*) FILTER (isfinite(g_loss)) AS n_g_steps,
+                  coalesce(sum(g_loss) FILTER (isfinite(g_loss)), 0) AS g_loss_sum
     FROM batches GROUP BY run_id, epoch)"""
 
 EPOCH_MEANS = f"WITH {_EPOCHS} SELECT * FROM epochs"
@@ -16,7 +18,8 @@ EPOCH_MEANS = f"WITH {_EPOCHS} SELECT * FROM epochs"
 CRITIC_SCHEDULE = f"""
 WITH RECURSIVE {_EPOCHS},
 steps AS (
-    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS step, if(n_critic_initial >= 1, n_critic_initial, 4) AS top
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS step,
+           if(n_critic_initial >= 1, n_critic_initial, 4) AS top
     FROM epochs LEFT JOIN train_runs USING (run_id) WHERE w_distance IS NOT NULL),
 followed(run_id, step, w_smooth, n_critic) AS (
     SELECT run_id, step - 1, CAST(NULL AS DOUBLE), top FROM steps WHERE step = 1

@@ -119,7 +119,8 @@ def latent_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_real_and_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the real and synthetic rows of each batch and blend every pair at a random ratio."""
-    return mix_pairs(sound_rows(spark, data_dir, "critic_rows", "features"), BATCH, "is_real", "row_id", "features", SEED)
+    rows = sound_rows(spark, data_dir, "critic_rows", "features")
+    return mix_pairs(rows, BATCH, "is_real", "row_id", "features", SEED)
 
 
 def _loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:

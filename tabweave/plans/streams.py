@@ -33,7 +33,8 @@ def stream_encode_payments(
     out_dir = out_dir or new_folder(spark, "stream_encode_payments")
     fields = PAYMENTS.select("amount", "fee", "units", "channel", "sector")
     model = StoredMargins(spark, f"{out_dir}/model", fields)
-    model.merge("fit", distinct_payments(spark, data_dir, fields.names, ["received_at"]).where(received_before(fitted_before)))
+    payments = distinct_payments(spark, data_dir, fields.names, ["received_at"])
+    model.merge("fit", payments.where(received_before(fitted_before)))
     job = EncodingStream(spark, out_dir, PAYMENTS, "payment_id", model)
     _feed(spark, data_dir, "payments", out_dir, job.start)
     codes = [F.col(name).cast("int").alias(f"{name}_code") for name in fields.categorical.names]
@@ -45,7 +46,9 @@ def stream_level_shares(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "stream_level_shares")
     job = CountingStream(spark, out_dir, PAYMENTS, "payment_id", PAYMENTS.categorical)
     _feed(spark, data_dir, "payments", out_dir, job.start)
-    return job.model.table().selectExpr("field_name", "level_text", "int(code) AS code", "n_rows", "n_rows / n_total AS share")
+    return job.model.table().selectExpr(
+        "field_name", "level_text", "int(code) AS code", "n_rows", "n_rows / n_total AS share"
+    )
 
 
 def stream_daily_drift(
@@ -54,7 +57,9 @@ def stream_daily_drift(
     """Watch each day's channel mix against the fitted shares, correcting a day when late payments arrive."""
     out_dir = out_dir or new_folder(spark, "stream_daily_drift")
     baseline = distinct_payments(spark, data_dir, ["channel"], ["received_at"]).where(received_before(fitted_before))
-    job = DailyDrift(out_dir, PAYMENTS, "payment_id", time="paid_at", level="channel", measure="amount", baseline=baseline)
+    job = DailyDrift(
+        out_dir, PAYMENTS, "payment_id", time="paid_at", level="channel", measure="amount", baseline=baseline
+    )
     _feed(spark, data_dir, "payments", out_dir, job.start)
     return job.report.read().withColumnsRenamed({"day": "paid_day", "mean": "mean_amount"})
 
@@ -86,6 +91,8 @@ def stream_synth_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     return requests.join(written, "request_id", "left").fillna({"rows_written": 0})
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, out_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def _feed(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
     rows = table(spark, data_dir, name)
     replay(rows, epoch_seconds(_ARRIVAL[name], rows.schema[_ARRIVAL[name]].dataType), f"{out_dir}/feed", start)

@@ -17,9 +17,11 @@ _FITTED = "received_at < '2024-07-01'"
 
 STREAM_ENCODE_PAYMENTS = f"""
 WITH {CLEAN_PAYMENTS}
-SELECT payment_id, amount_score, fee_score, units_score, {each("list_position(@_levels, @) - 1 AS @_code", ["channel", "sector"])}
+SELECT payment_id, amount_score, fee_score, units_score,
+       {each("list_position(@_levels, @) - 1 AS @_code", ["channel", "sector"])}
 FROM ({fitted_scores("single_payments", ["amount", "fee", "units"], _FITTED)}),
-     (SELECT {each("list_sort(list(DISTINCT @)) AS @_levels", ["channel", "sector"])} FROM single_payments WHERE {_FITTED})"""
+     (SELECT {each("list_sort(list(DISTINCT @)) AS @_levels", ["channel", "sector"])} FROM single_payments
+            WHERE {_FITTED})"""
 
 STREAM_LEVEL_SHARES = f"""
 WITH {CLEAN_PAYMENTS}
@@ -39,7 +41,8 @@ SELECT days.*, jsd FROM days JOIN ({jensen_shannon("FROM paired", "paid_day")})
 STREAM_CANDIDATE_FIDELITY = f"""
 WITH {LOANS_AND_CANDIDATES},
 cuts AS (
-    SELECT field_name, list(x) AS edges FROM ({sorted_clipped("clean_loans", LOAN_MEASURES)}), range(1, 10) AS deciles(k)
+    SELECT field_name, list(x) AS edges
+    FROM ({sorted_clipped("clean_loans", LOAN_MEASURES)}), range(1, 10) AS deciles(k)
     WHERE sorted_index = k * (n - 1) // 10 GROUP BY ALL),
 binned AS (
     SELECT maker, field_name, is_a, len(list_filter(edges, lambda edge: edge < cells.x)) AS x

@@ -71,7 +71,9 @@ def latent_synthesis(
     return _deliver(model, model.generate(model.n_fitted, seed=config.seed), out_dir)
 
 
-def csv_adversarial_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000) -> DataFrame:
+def csv_adversarial_synthesis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000
+) -> DataFrame:
     """Quick start: from all-decimal CSV files to a CSV of synthetic rows, by the adversarial synthesizer."""
     out_dir = out_dir or new_folder(spark, "csv_adversarial_synthesis")
     model = AdversarialSynthesizer.fit(_ledger_from_files(spark, data_dir, out_dir), LEDGER, ADVERSARIAL_DELIVERY)
@@ -79,7 +81,9 @@ def csv_adversarial_synthesis(spark: SparkSession, data_dir: str, out_dir: str |
     return write_table(model.generate(n_rows, seed=SEED), f"{out_dir}/synthetic", "csv")
 
 
-def csv_latent_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000) -> DataFrame:
+def csv_latent_synthesis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000
+) -> DataFrame:
     """Quick start: from all-decimal CSV files to a CSV of synthetic rows, by the latent synthesizer."""
     out_dir = out_dir or new_folder(spark, "csv_latent_synthesis")
     ledger = _ledger_from_files(spark, data_dir, out_dir)
@@ -87,7 +91,9 @@ def csv_latent_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(model.generate(n_rows, seed=LATENT_SEED), f"{out_dir}/synthetic", "csv")
 
 
-def copula_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None, joint_levels: bool = True) -> DataFrame:
+def copula_synthesis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, joint_levels: bool = True
+) -> DataFrame:
     """Synthesize the large, heavily tied payments table from its exact margins and one joint dependence."""
     model = CopulaSynthesizer.fit(table(spark, data_dir, "payments"), PAYMENTS, joint_levels=joint_levels)
     return _deliver(model, model.generate(model.n_fitted, seed=SEED), out_dir or new_folder(spark, "copula_synthesis"))
@@ -114,7 +120,8 @@ def conditional_synthesis(spark: SparkSession, data_dir: str, out_dir: str | Non
 def merchant_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit one small synthesizer per merchant, all at once, and draw as many rows as each merchant has."""
     fields = PAYMENTS.select("amount", "fee", "units", "channel")
-    model = CopulaSynthesizer.fit(distinct_payments(spark, data_dir, fields.names, ["merchant_id"]), fields, ["merchant_id"])
+    payments = distinct_payments(spark, data_dir, fields.names, ["merchant_id"])
+    model = CopulaSynthesizer.fit(payments, fields, ["merchant_id"])
     return _deliver(model, model.generate_per_group(seed=SEED), out_dir or new_folder(spark, "merchant_synthesis"))
 
 
@@ -135,19 +142,25 @@ def saved_model_generation(spark: SparkSession, data_dir: str, out_dir: str | No
     def rows(model: Synthesizer, origin: str) -> DataFrame:
         return model.generate(model.n_fitted, seed=SEED).select(F.lit(origin).alias("origin"), "*")
 
-    before, after = concurrently(spark, lambda: rows(fitted, "fitted"), lambda: rows(Synthesizer.load(spark, path), "loaded"))
+    before, after = concurrently(
+        spark, lambda: rows(fitted, "fitted"), lambda: rows(Synthesizer.load(spark, path), "loaded")
+    )
     return before.unionByName(after)
 
 
-def bulk_generation_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None, multiple: int = 5) -> DataFrame:
-    """Write several times as many loans as there are, stopping after the first part and finishing from the saved model."""
+def bulk_generation_restart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, multiple: int = 5
+) -> DataFrame:
+    """Write several times as many loans as there are, with a stop midway and a restart from the saved model."""
     out_dir = out_dir or new_folder(spark, "bulk_generation_restart")
     model = _loan_copula(spark, data_dir)
     model.save(f"{out_dir}/model")
     n_rows = multiple * model.n_fitted
     half = _BULK_BATCH * math.ceil(n_rows / _BULK_BATCH / 2) if n_rows > _BULK_BATCH else math.ceil(n_rows / 2)
     for max_parts in (1, None):
-        written = generate_into(spark, f"{out_dir}/model", f"{out_dir}/rows", n_rows, half, seed=SEED, max_parts=max_parts)
+        written = generate_into(
+            spark, f"{out_dir}/model", f"{out_dir}/rows", n_rows, half, seed=SEED, max_parts=max_parts
+        )
     return written.read().select("row_no", F.expr(f"row_no div {_BULK_BATCH} AS batch_no"), *model.spec.names)
 
 
@@ -204,7 +217,9 @@ def _ledger_from_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """Restore the archived lines as CSV files, read those, and report the lines that had to be dropped."""
     table(spark, data_dir, "csv_lines").select("line_text").write.text(f"{out_dir}/exports", lineSep="\n")
     lines, counts = read_decimal_csv(spark, f"{out_dir}/exports", LEDGER.names, line_end="\n"), Observation()
-    tallies = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("ok", "incomplete", "malformed")]
+    tallies = [
+        F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("ok", "incomplete", "malformed")
+    ]
     ledger = stage(lines.observe(counts, *tallies).where("status = 'ok'").select(*LEDGER.names))
     write_json(spark, f"{out_dir}/report.json", counts.get)
     return ledger.frame

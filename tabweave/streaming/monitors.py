@@ -121,6 +121,8 @@ class CheckpointTracker:
 
     def _update(self, batch: DataFrame, number: int) -> None:
         runs, _ = concurrently(
-            batch.sparkSession, lambda: stage(batch.select("run_id").distinct()), lambda: self.entries.add(number, batch)
+            batch.sparkSession,
+            lambda: stage(batch.select("run_id").distinct()),
+            lambda: self.entries.add(number, batch),
         )
         self.report.replace(number, saved_checks(self.entries.read(only=runs)), runs.frame)

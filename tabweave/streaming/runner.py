@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +31,7 @@ def start_stream(
     defaults = {
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
@@ -59,7 +60,8 @@ def replay(
     if not cuts:
         rows.limit(0).write.parquet(f"{folder}/pending/delivery={deliveries}")
 
-    parts = sorted(files.matching(spark, f"{folder}/pending", "delivery=*"), key=lambda name: int(name.partition("=")[2]))
+    pending = files.matching(spark, f"{folder}/pending", "delivery=*")
+    parts = sorted(pending, key=lambda name: int(name.partition("=")[2]))
     middle = (len(parts) + 1) // 2
     for stretch in (parts[:middle], parts[middle:]):
         reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", parallelism(spark) * _BYTES_PER_TASK)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.arrow import from_matrix, to_matrix
 from tabweave.functions.columns import col
-from tabweave.functions.draws import normal_vector
+from tabweave.functions.draws import normal_matrix
 from tabweave.metrics.distances import field_distances
 from tabweave.metrics.losses import DELTA_WARMUP, DRIFT_WEIGHT
 from tabweave.operators.encoding import LevelBlocks
@@ -143,7 +143,9 @@ class Game:
         total_grad = critic.backward(trace, grad / n)[0] + config.penalty_weight * penalty_grad
         return margin.sum() / n, losses.sum() / n + config.penalty_weight * penalty, total_grad
 
-    def generator_loss(self, critic: Network, real: np.ndarray, fake: np.ndarray, round_no: int) -> tuple[float, np.ndarray]:
+    def generator_loss(
+        self, critic: Network, real: np.ndarray, fake: np.ndarray, round_no: int
+    ) -> tuple[float, np.ndarray]:
         """The generator's loss and its gradient for the generated scores."""
         config, n, d = self.config, len(fake), self.n_scores
         verdicts, trace = critic.forward(fake)
@@ -216,12 +218,13 @@ class AdversarialSynthesizer(Synthesizer):
         generator, noise_width, sizes = self.networks()["averaged"], self._game.noise_width, blocks.sizes
 
         @F.arrow_udf("array<double>")
-        def generate_scores(noise: pa.Array, codes: pa.Array) -> pa.Array:
+        def generate_scores(seeds: pa.Array, temperatures: pa.Array, codes: pa.Array) -> pa.Array:
+            noise = normal_matrix(seeds.to_numpy(), noise_width) * temperatures.to_numpy()[:, None]
             levels = expand_codes(to_matrix(codes, len(sizes)), sizes)
-            return from_matrix(generator.forward(np.hstack([to_matrix(noise, noise_width), levels]))[0])
+            return from_matrix(generator.forward(np.hstack([noise, levels]))[0])
 
         codes = F.array(*(blocks.code(name, col(name)) for name in blocks.levels)).cast("array<int>")
-        scored = rows.withColumn("_scores", generate_scores(normal_vector(bits, noise_width, F.col("_temperature")), codes))
+        scored = rows.withColumn("_scores", generate_scores(bits, F.col("_temperature"), codes))
         scores = {name: F.col("_scores")[i] for i, name in enumerate(self.spec.continuous.names)}
         return scored.withColumns(scores).drop("_scores", _COMBINATION.name)
 

@@ -68,7 +68,7 @@ class CopulaSynthesizer(Synthesizer):
 
     def generate_per_group(self, n_rows: int | None = None, temperature: float = 1.0, seed: int = 42) -> DataFrame:
         """The group key, ``row_no`` and the fields of ``n_rows`` rows per group; by default as many as it has."""
-        groups = self.margins.group_sizes().frame
+        groups = self.margins.group_sizes()
         rows = repeat_rows(groups, F.col("n_rows") if n_rows is None else F.lit(n_rows), "row_no").drop("n_rows")
         return self.fill(rows, [*self.margins.by, "row_no"], seed, temperature)
 
@@ -85,7 +85,8 @@ class CopulaSynthesizer(Synthesizer):
             return mixed * F.col("_temperature") if self.spec[joint[i]].is_continuous else mixed
 
         noise = {f"_noise{i}": normal(bits, i) for i in range(len(joint))}
-        drawn = rows.withColumns(noise).withColumns({name: hidden(i) for i, name in enumerate(joint)}).drop("_factor", *noise)
+        scores = {name: hidden(i) for i, name in enumerate(joint)}
+        drawn = rows.withColumns(noise).withColumns(scores).drop("_factor", *noise)
         levels = self.spec.categorical.names
         if set(levels) <= set(joint):
             positions = {name: share_position(col(name)) for name in levels}

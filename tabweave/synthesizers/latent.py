@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.arrow import from_matrix, to_matrix
 from tabweave.functions.columns import col
-from tabweave.functions.draws import normal_vector, row_seed, uniform
+from tabweave.functions.draws import normal_matrix, row_seed, uniform_matrix
 from tabweave.functions.vectors import vector_of
 from tabweave.metrics.losses import KL_MAX, PENALTY_WEIGHTS, RECONSTRUCTION_WEIGHTS
 from tabweave.metrics.sliced import random_directions, sliced_distances
@@ -139,18 +139,20 @@ class Autoencoder:
         decoded, score_trace = score_decoder.forward(np.hstack([codes[:, :d], np.vstack([levels, drawn])]))
 
         error, per_level = decoded[:n] - scores, n * max(len(self.blocks), 1)
+        directions, excess = rng.standard_normal((self.config.training_directions, d), np.float32), np.expm1(logvar)
         terms = {
             "mse": (np.sum(error**2) / max(error.size, 1), 2 * error / max(error.size, 1)),
             "log_loss": (-np.sum(levels * np.log(shares[:n] + 1e-12)) / per_level, (shares[:n] - levels) / per_level),
-            "kl": (np.mean(mean**2 + np.expm1(logvar) - logvar) / 2, np.hstack([mean, np.expm1(logvar) / 2]) / mean.size),
-            "sliced": _sliced_gap(decoded[n:], scores, rng.standard_normal((self.config.training_directions, d), np.float32)),
+            "kl": (np.mean(mean**2 + excess - logvar) / 2, np.hstack([mean, excess / 2]) / mean.size),
+            "sliced": _sliced_gap(decoded[n:], scores, directions),
             "corr_gap": _correlation_gap(decoded[n:], real.correlation),
             "share_kl": self._share_gap(shares[n:], real.shares.astype(rows.dtype)),
         }
         weights = {**RECONSTRUCTION_WEIGHTS, **{name: beta * weight for name, weight in PENALTY_WEIGHTS.items()}}
         pull = {name: (weights[name] * grad).astype(rows.dtype) for name, (_, grad) in terms.items()}
 
-        score_grad, to_scores = score_decoder.backward(score_trace, np.vstack([pull["mse"], pull["sliced"] + pull["corr_gap"]]))
+        to_decoded = np.vstack([pull["mse"], pull["sliced"] + pull["corr_gap"]])
+        score_grad, to_scores = score_decoder.backward(score_trace, to_decoded)
         level_grad, to_levels = level_decoder.backward(level_trace, np.vstack([pull["log_loss"], pull["share_kl"]]))
         to_code = np.hstack([to_scores[:n, :d], to_levels[:n]])
         to_posterior = pull["kl"] + np.hstack([to_code, to_code * offset / 2])
@@ -216,7 +218,8 @@ class LatentSynthesizer(Synthesizer):
 
     def networks(self) -> dict[str, Network]:
         """The ``encoder``, the ``level_decoder`` and the ``score_decoder``."""
-        return {name: Network(sizes, self.weights[name].astype(float)) for name, sizes in self._autoencoder.sizes.items()}
+        layouts = self._autoencoder.sizes
+        return {name: Network(sizes, self.weights[name].astype(float)) for name, sizes in layouts.items()}
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of complete rows, and the mean ``mu`` and ``logvar`` of their latent codes."""
@@ -237,21 +240,17 @@ class LatentSynthesizer(Synthesizer):
         d, sizes, level_width = autoencoder.n_scores, autoencoder.blocks, autoencoder.config.level_code_width
 
         @F.arrow_udf("array<double>")
-        def decode(draws: pa.Array) -> pa.Array:
-            for_scores, for_levels, uniforms = np.hsplit(to_matrix(draws, d + level_width + len(sizes)), [d, d + level_width])
-            codes = autoencoder.pick(autoencoder.probabilities(networks["level_decoder"].forward(for_levels)[0]), uniforms)
-            scores = networks["score_decoder"].forward(np.hstack([for_scores, expand_codes(codes, sizes)]))[0]
-            return from_matrix(np.hstack([scores, codes]))
+        def decode(seeds: pa.Array, temperatures: pa.Array) -> pa.Array:
+            for_scores, for_levels = np.hsplit(normal_matrix(seeds.to_numpy(), d + level_width), [d])
+            logits = networks["level_decoder"].forward(for_levels)[0]
+            codes = autoencoder.pick(autoencoder.probabilities(logits), uniform_matrix(~seeds.to_numpy(), len(sizes)))
+            inputs = np.hstack([for_scores * temperatures.to_numpy()[:, None], expand_codes(codes, sizes)])
+            return from_matrix(np.hstack([networks["score_decoder"].forward(inputs)[0], codes]))
 
         blocks, decoded = LevelBlocks(self.settings["levels"]), F.col("_decoded")
-        draws = F.concat(
-            normal_vector(bits, d, F.col("_temperature")),
-            normal_vector(F.xxhash64(bits), level_width),
-            F.array(*(uniform(bits, name) for name in blocks.levels)),
-        )
         fields = {name: decoded[i] for i, name in enumerate(self.spec.continuous.names)}
         fields |= {name: blocks.level(name, decoded[d + i]) for i, name in enumerate(blocks.levels)}
-        return rows.withColumn("_decoded", decode(draws)).withColumns(fields).drop("_decoded")
+        return rows.withColumn("_decoded", decode(bits, F.col("_temperature"))).withColumns(fields).drop("_decoded")
 
     @property
     def _autoencoder(self) -> Autoencoder:
@@ -272,9 +271,12 @@ class LatentTraining:
         source, values = Source.clean(rows, spec, fields, key)
         settings = {"config": asdict(config), "spec": spec.to_records(), "rows": source.row_counts}
         files.pin_settings(self.spark, f"{folder}/settings.json", settings)
-        self.data = TrainingSet.prepare(source, values, fields, key, config.holdout_share, config.seed, config.margins_from_all)
+        self.data = TrainingSet.prepare(
+            source, values, fields, key, config.holdout_share, config.seed, config.margins_from_all
+        )
         self.linear = self.data.linear_fit()
-        self.holdout = stage(self._points(self.data.margins.transform(self.data.holdout, config.margins_from_all), True))
+        scored = self.data.margins.transform(self.data.holdout, seen=config.margins_from_all)
+        self.holdout = stage(self._points(scored, is_real=True))
 
     def run(self, stop_after: int | None = None) -> LatentSynthesizer:
         """Train from the last check on, at most up to round ``stop_after``, and reload the best model."""
@@ -299,13 +301,14 @@ class LatentTraining:
             if saved := plateau.update(swd):
                 self._save_best(model)
             check = {"round_no": round_no, "n_train": data.n_train, "n_holdout": data.n_holdout}
-            checks.append({**check, "beta": config.beta(round_no), "swd": swd, "saved": saved, "misses": plateau.misses})
+            check |= {"beta": config.beta(round_no), "swd": swd, "saved": saved, "misses": plateau.misses}
+            checks.append(check)
             add_arrays(self.spark, f"{self.folder}/progress", {**state, "checks": np.array(json.dumps(checks))})
             LOG.info("checked: %s", checks[-1])
         return Synthesizer.load(self.spark, f"{self.folder}/best", {f.name: f.provider for f in data.source.spec})
 
     def validate(self, model: LatentSynthesizer) -> float:
-        """The sliced Wasserstein distance between the hold-out and as many generated rows, always with the same draws."""
+        """The sliced Wasserstein distance between the hold-out and as many generated rows, from fixed draws."""
         seed, temperature = self.config.seed, self.config.validation_temperature
         rows = numbered_rows(self.spark, self.data.n_holdout).select(
             row_seed(seed, "validation", "row_no").alias("_bits"), F.lit(temperature).alias("_temperature")

@@ -72,7 +72,12 @@ class Network:
 
 
 def adam_step(
-    state: dict[str, np.ndarray], name: str, grad: np.ndarray, rate: float, betas: tuple[float, float], decay: float = 0.0
+    state: dict[str, np.ndarray],
+    name: str,
+    grad: np.ndarray,
+    rate: float,
+    betas: tuple[float, float],
+    decay: float = 0.0,
 ) -> None:
     """Move ``state[name]`` in place by one AdamW step; the optimiser's memory is kept beside it."""
     mean, square = state.setdefault(f"{name}_moments", np.zeros((2, len(grad)), grad.dtype))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col, doubles
@@ -54,7 +54,8 @@ class Refinement:
         self.names = spec.continuous.names
         files.pin_settings(self.spark, f"{folder}/settings.json", {"config": asdict(config), "spec": spec.to_records()})
         self.kept = CommitLog(self.spark, f"{folder}/kept")
-        sides = (spec.modelled.model_values(rows, [key]).withColumn("_values", vector_of(self.names)) for rows in (real, pool))
+        raw = vector_of(self.names)
+        sides = (spec.modelled.model_values(rows, [key]).withColumn("_values", raw) for rows in (real, pool))
         self.rows = stage(encode_sides(*sides, spec, [key, "_values"])).frame
 
     def run(self, stop_after: int | None = None) -> DataFrame:
@@ -81,10 +82,11 @@ class Refinement:
         auc = self._thin(round_no) if round_no else None
         rows = self._after(round_no)
         values = rows.select("is_real", F.posexplode("_values").alias("i", "value"))
+        scored = rows.withColumn("scores", F.slice("encoded", 1, len(self.names)))
         distances, dependence = concurrently(
             self.spark,
             lambda: paired_distances(values, ["i"], F.col("value"), F.col("is_real")).collect(),
-            lambda: moment_gaps(rows.withColumn("scores", F.slice("encoded", 1, len(self.names))), len(self.names)).collect(),
+            lambda: moment_gaps(scored, len(self.names)).collect(),
         )
         report = {
             "round_no": round_no,
@@ -106,7 +108,8 @@ class Refinement:
 
         def commit_survivors() -> None:
             candidates = judged.where(~is_real)
-            quantiles = candidates.agg(F.percentile_approx("log_odds", doubles(np.arange(0.5, 200) / 200))).collect()[0][0]
+            shares = doubles(np.arange(0.5, 200) / 200)
+            quantiles = candidates.agg(F.percentile_approx("log_odds", shares)).collect()[0][0]
             chance = F.exp(F.col("log_odds") - _certain_from(quantiles, self.config.keep_share))
             self.kept.commit(round_no, candidates.where(uniform(bits, "keep") < chance).select(*map(col, rows.columns)))
 

@@ -41,7 +41,8 @@ def serve_requests(judged: DataFrame, model: Synthesizer, seed: int) -> DataFram
     listed = F.col("column_temperatures")
     temperature = F.coalesce(F.when(listed.isNull(), F.col("temperature")), F.lit(1.0))
     factors = [F.coalesce(F.get(listed, i), F.lit(1.0)) for i in range(len(model.spec.continuous))]
-    return model.fill(repeat_rows(valid, F.col("n_rows"), "row_no"), ["request_id", "row_no"], seed, temperature, factors)
+    rows = repeat_rows(valid, F.col("n_rows"), "row_no")
+    return model.fill(rows, ["request_id", "row_no"], seed, temperature, factors)
 
 
 def generate_into(
@@ -59,7 +60,9 @@ def generate_into(
     Each part is a range of row numbers, written by one distributed job and committed as a whole. A
     row depends only on its number, so the result is the same however often the work is stopped.
     """
-    plan = {"model": model_path, "n_rows": n_rows, "rows_per_part": rows_per_part, "temperature": temperature, "seed": seed}
+    plan = {
+        "model": model_path, "n_rows": n_rows, "rows_per_part": rows_per_part, "temperature": temperature, "seed": seed
+    }
     files.pin_settings(spark, f"{folder}/_plan.json", plan)
     table = CommitLog(spark, folder)
     written = set(table.labels())

@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabweave.functions.arrow import in_blocks, to_matrix
-from tabweave.functions.columns import col
 from tabweave.functions.draws import below, row_seed
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.encoding import LevelBlocks
@@ -198,6 +197,7 @@ def _weighted_mean(results: pa.Table) -> tuple[int, Weights]:
     sizes, totals = {}, {}
     for row, entries in zip(results.drop_columns("entries").to_pylist(), results["entries"], strict=True):
         sizes[row["shard"]] = row["n_rows"]
-        totals[row["name"]] = totals.get(row["name"], 0) + row["n_rows"] * entries.values.to_numpy().reshape(row["shape"])
+        array = entries.values.to_numpy().reshape(row["shape"])
+        totals[row["name"]] = totals.get(row["name"], 0) + row["n_rows"] * array
     n_rows = sum(sizes.values())
     return n_rows, {name: total / n_rows for name, total in totals.items()}

@@ -26,7 +26,8 @@ from tabweave.sources import files
 TASK_ROWS = "spark.tabweave.taskRows"
 BROADCAST_BYTES = "spark.tabweave.broadcastBytes"
 _CONCURRENT_ACTIONS = 8
-_BYTES_PER_CORE = 32 << 20
+_FILE_BYTES_PER_CORE = 6 << 20
+_ROW_BYTES_PER_CORE = 8 << 20
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -91,7 +92,7 @@ class Staged:
     def spread(self) -> DataFrame:
         """The rows on all cores, ahead of heavy work on each. Large tables already are."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return self.frame.repartition(cores) if self.n_bytes < cores * _BYTES_PER_CORE else self.frame
+        return self.frame.repartition(cores) if self.n_bytes < cores * _ROW_BYTES_PER_CORE else self.frame
 
 
 def stage(rows: DataFrame | Staged) -> Staged:
@@ -123,9 +124,10 @@ def spread_scan(rows: DataFrame, from_bytes: int = 2 << 20) -> DataFrame:
     """
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(paths) < cores and from_bytes < sum(files.size(spark, path) for path in paths) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    if len(paths) >= cores:
+        return rows
+    n_bytes = sum(files.size(spark, path) for path in paths)
+    return rows.repartition(cores) if from_bytes < n_bytes < cores * _FILE_BYTES_PER_CORE else rows
 
 
 @contextmanager

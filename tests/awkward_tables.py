@@ -95,7 +95,9 @@ def _runs():
 def _steps():
     for run in (-1, -2, -3):
         for epoch in range(1, 400):
-            yield {**_LOGGED, "run_id": run, "epoch": epoch, "batch_no": 1, "w_est": math.sin(epoch / 9) / 9, "d_loss": 1.0}
+            yield {
+                **_LOGGED, "run_id": run, "epoch": epoch, "batch_no": 1, "w_est": math.sin(epoch / 9) / 9, "d_loss": 1.0
+            }
     yield from ({**_LOGGED, "run_id": -3, "epoch": 2, "batch_no": 1, "w_est": v, "g_loss": v} for v in (2.0, NAN, None))
     yield from [{**_LOGGED, "entry_id": -1, "run_id": -4, "epoch": 1, "batch_no": 1, "d_loss": -INF}] * 500
 
@@ -103,7 +105,9 @@ def _steps():
 def _checks():
     terms = dict.fromkeys(["mse", "log_loss", "kl", "sliced", "corr_gap", "share_kl"], 0.5)
     for run, values in {-1: [NAN, None, -INF, 2e9], -2: [0.5] * 22 + [0.1], -3: [0.5] * 21 + [0.1, 0.09995]}.items():
-        yield from ({**_LOGGED, "run_id": run, "epoch": 5 * i, "swd": v, "loss_terms": terms} for i, v in enumerate(values, 1))
+        yield from (
+            {**_LOGGED, "run_id": run, "epoch": 5 * i, "swd": v, "loss_terms": terms} for i, v in enumerate(values, 1)
+        )
     yield {"logged_at": datetime(2000, 1, 1), "run_id": -4, "epoch": 5, "swd": 0.3, "loss_terms": terms}
     yield {"logged_at": datetime(2030, 1, 1), "run_id": -4, "epoch": 5, "loss_terms": {**terms, "kl": INF}}
 
@@ -133,11 +137,15 @@ def _autoencoder_rows():
 
 def _field_specs():
     usual = {"source_table": "loans", "field_no": 1, "field_name": "opened_on", "data_type": "datetime"}
-    return ({**usual, "spec_name": f"odd {text}", "datetime_format": text} for text in ("", "%", "%%Y", "%Y%", "%b", "x%d"))
+    return (
+        {**usual, "spec_name": f"odd {text}", "datetime_format": text} for text in ("", "%", "%%Y", "%Y%", "%b", "x%d")
+    )
 
 
 def _directions():
-    return ({"weights": weights} for weights in [*_odd_vectors(16)[1:], [0.0] * 16, [0.0] * 15 + [2.0], [3.0] + [0.0] * 15])
+    return (
+        {"weights": weights} for weights in [*_odd_vectors(16)[1:], [0.0] * 16, [0.0] * 15 + [2.0], [3.0] + [0.0] * 15]
+    )
 
 
 _ADDED = {

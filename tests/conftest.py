@@ -12,10 +12,19 @@ from tabweave.workspace import BROADCAST_BYTES, TASK_ROWS
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
+# The tests are many short jobs, for which a quick start counts more than peak speed.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    # Four cores, and a second attempt for each task so that tests can lose the first.
+    session = build_session("local[4,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving shows that no result depends on the session's.
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -8,11 +8,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tabweave.plans import distributions, features, fidelity, preparation
+from tabweave.metrics.sliced import random_directions
+from tabweave.plans import distributions, encoding, features, fidelity, preparation
 from tabweave.plans.catalog import LOANS, PAYMENTS
 from tabweave.plans.catalog_sql import LOAN_MEASURES, LOANS_AND_CANDIDATES, fitted_scores, sound
 from tabweave.synthesizers.factors import FactorModel
-from tests.support import clean_table, distances, normal_cdf, run_sql
+from tests.support import as_numbers, clean_table, distances, normal_cdf, run_sql
 
 
 def auc(scores, labels):
@@ -21,11 +22,17 @@ def auc(scores, labels):
     return (ranks[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
 
+def scored_sides(folder):
+    return run_sql(folder, f"WITH {LOANS_AND_CANDIDATES} {fitted_scores('sides', LOAN_MEASURES, 'maker IS NULL')}").df()
+
+
 def converged_logistic(x, y):
     weights = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-(x @ weights).clip(-50, 50)))
-        weights += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.01 * np.eye(x.shape[1]), x.T @ (y - p) - 0.01 * weights)
+        weights += np.linalg.solve(
+            (x.T * (p * (1 - p))) @ x + 0.01 * np.eye(x.shape[1]), x.T @ (y - p) - 0.01 * weights
+        )
     return weights
 
 
@@ -71,6 +78,30 @@ def test_sketched_distances_are_close(spark, any_dir):
         assert abs(row.wasserstein - area) <= 0.02 * area + 0.01 * loans[row.field_name].std()
 
 
+def test_grid_decoding_is_close_in_rank_to_exact_decoding(spark, data_dir):
+    loans = clean_table(data_dir, "clean_loans")
+    outputs = run_sql(data_dir, f"SELECT row_id, recon FROM autoencoder_rows WHERE {sound('recon', 5)}").df()
+    decoded = as_numbers(encoding.approx_decode_outputs(spark, data_dir).toPandas(), LOANS)
+    rows = decoded.merge(outputs, how="outer", validate="1:1")
+    for name, shares in zip(LOAN_MEASURES, normal_cdf(np.stack(rows.recon)).T):
+        values = np.sort(loans[name])
+        assert np.all(np.searchsorted(values, rows[name], "left") / len(values) <= shares + 0.005)
+        assert np.all(np.searchsorted(values, rows[name], "right") / len(values) >= shares - 0.005)
+
+
+def test_random_projections_agree_with_brute_force(spark, any_dir):
+    scored = scored_sides(any_dir)
+    directions = np.stack(list(random_directions(5, seed=43).values()))
+    np.testing.assert_allclose(np.linalg.norm(directions, axis=1), 1)
+    projected = scored[[f"{name}_score" for name in LOAN_MEASURES]].to_numpy() @ directions.T
+    rows = fidelity.sliced_wasserstein_random(spark, any_dir).collect()
+    assert len(rows) == scored.maker.nunique()
+    for row in rows:
+        real, made = projected[scored.maker.isna()], projected[scored.maker == row.maker]
+        assert row.n_synthetic == len(made)
+        assert row.swd == pytest.approx(np.mean([distances(a, b)[0] for a, b in zip(real.T, made.T)]))
+
+
 def test_factors_span_the_best_subspace(spark, any_dir, tmp_path):
     real = run_sql(any_dir, f"SELECT row_id, features FROM critic_rows WHERE is_real AND {sound('features', 16)}").df()
     rows = features.latent_factor_encoding(spark, any_dir, str(tmp_path)).toPandas().merge(real, how="outer")
@@ -82,7 +113,7 @@ def test_factors_span_the_best_subspace(spark, any_dir, tmp_path):
 
 
 def test_detection_agrees_with_a_converged_classifier(spark, data_dir):
-    scored = run_sql(data_dir, f"WITH {LOANS_AND_CANDIDATES} {fitted_scores('sides', LOAN_MEASURES, 'maker IS NULL')}").df()
+    scored = scored_sides(data_dir)
     scores, is_real = scored[[f"{name}_score" for name in LOAN_MEASURES]].to_numpy(), scored.maker.isna().to_numpy()
     i, j = np.triu_indices(5)
     levels = [scored[name] == level for name in LOANS.categorical.names for level in scored[name][is_real].unique()]

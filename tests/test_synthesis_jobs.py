@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 
 from tabweave.plans import fitting, synthesis
-from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS
+from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS, table
 from tabweave.plans.preparation_sql import INGEST_CSV_LINES
 from tabweave.plans.streams_sql import STREAM_SYNTH_REQUESTS
 from tabweave.spec import FieldType
+from tabweave.synthesizers import CopulaSynthesizer
 from tests.support import as_numbers, assert_same_rows, clean_table, ks, run_sql, share_gap, spearman_gaps
 
 
@@ -141,7 +142,9 @@ def test_bulk_generation_finishes_after_a_stop(spark, data_dir, loans):
 
 def test_requests_get_their_sizes_and_temperatures(spark, any_dir, tmp_path):
     loans, names = clean_table(any_dir, "clean_loans"), LOANS.continuous.names
-    requests = run_sql(any_dir, f"SELECT DISTINCT * FROM ({STREAM_SYNTH_REQUESTS}) JOIN synth_requests USING (request_id)").df()
+    requests = run_sql(
+        any_dir, f"SELECT DISTINCT * FROM ({STREAM_SYNTH_REQUESTS}) JOIN synth_requests USING (request_id)"
+    ).df()
     made = as_numbers(synthesis.serve_synth_requests(spark, any_dir, str(tmp_path)).toPandas(), LOANS)
     assert len(made) == requests.rows_written.sum() and not made.isna().any().any()
     for request in requests[requests.rows_written > 0].itertuples():
@@ -166,6 +169,27 @@ def test_refinement_halves_the_gap(spark, data_dir, loans):
     assert gap(kept) <= gap(pool) / 2 + 2 / math.sqrt(min(len(kept), len(loans)))
 
 
+def test_a_stored_spec_gives_the_rows_of_the_declared_one(spark, small_dir):
+    model = CopulaSynthesizer.fit(table(spark, small_dir, "loans"), LOANS)
+    expected = model.generate(model.n_fitted).collect()
+    assert_same_rows(synthesis.stored_spec_synthesis(spark, small_dir).collect(), expected)
+
+
+def test_all_synthesizers_come_close_to_loans_they_never_saw(spark, data_dir, loans):
+    report = synthesis.compare_synthesizers(spark, data_dir).toPandas()
+    assert len(report) == 3 * len(LOANS.modelled) and (report.n_real + report.n_synthetic == len(loans)).all()
+    assert report.ks.max() <= 0.05 + 3 / math.sqrt(report.n_real[0]) and report.jsd.max() <= 0.01
+
+
+def test_latent_codes_mark_far_out_loans(spark, small_dir):
+    loans = clean_table(small_dir, "clean_loans")
+    codes = fitting.encode_latent_codes(spark, small_dir).toPandas().merge(loans, how="outer", validate="1:1")
+    mu, logvar = np.stack(codes.mu), np.stack(codes.logvar).clip(-6, 6)
+    np.testing.assert_allclose(codes.kl, -0.5 * np.mean(1 + logvar - mu**2 - np.exp(logvar), axis=1))
+    far_out = (codes[LOANS.continuous.names].rank(pct=True) - 0.5).abs().mean(axis=1)
+    assert codes.kl.rank().corr(far_out) > 0.3
+
+
 def test_adversarial_history(spark, data_dir, loans):
     history = sorted(fitting.adversarial_fit_history(spark, data_dir).collect())
     n_holdout, smoothed, n_critic = -(-len(loans) // 5), history[0].w_distance, 4
@@ -188,7 +212,9 @@ def test_latent_checks(spark, data_dir, loans):
         best, misses = (row, 0) if improved else (best, misses + 1)
         assert (row.n_train, row.n_holdout, row.saved, row.misses) == (n_train, len(loans) - n_train, improved, misses)
     assert 0 < best.swd <= 0.55 + 2 / math.sqrt(best.n_holdout)
-    assert [row.reloaded_swd for row in checks] == [pytest.approx(row.swd, abs=1e-9) if row is best else None for row in checks]
+    assert [row.reloaded_swd for row in checks] == [
+        pytest.approx(row.swd, abs=1e-9) if row is best else None for row in checks
+    ]
 
 
 @pytest.mark.parametrize(
@@ -208,7 +234,12 @@ def test_trained_weights_are_delivered_whole(spark, small_dir, job, networks):
 
 @pytest.mark.parametrize(
     "job",
-    [synthesis.adversarial_synthesis, synthesis.csv_latent_synthesis, synthesis.copula_synthesis, synthesis.merchant_synthesis],
+    [
+        synthesis.adversarial_synthesis,
+        synthesis.csv_latent_synthesis,
+        synthesis.copula_synthesis,
+        synthesis.merchant_synthesis,
+    ],
 )
 def test_fit_and_rows_do_not_depend_on_partitioning(spark, small_dir, scattered_dir, request, job):
     expected = job(spark, small_dir).collect()
