@@ -83,7 +83,8 @@ def stream_best_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_synth_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve a stream of requests from a saved model, then audit each request against the rows really written."""
     out_dir = out_dir or new_folder(spark, "stream_synth_requests")
-    CopulaSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled).save(f"{out_dir}/model")
+    if not CopulaSynthesizer.is_saved(spark, f"{out_dir}/model"):
+        CopulaSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled).save(f"{out_dir}/model")
     job = RequestStream(spark, out_dir, f"{out_dir}/model", SEED)
     _feed(spark, data_dir, "synth_requests", out_dir, job.start)
     requests = job.served.read().unionByName(job.quarantine.read()).select("request_id", "status")

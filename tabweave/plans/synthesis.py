@@ -36,7 +36,7 @@ from tabweave.synthesizers import (
     Synthesizer,
 )
 from tabweave.synthesizers.refinement import Refinement
-from tabweave.synthesizers.serving import generate_into, judge_requests, serve_requests
+from tabweave.synthesizers.serving import ROWS_PER_PART, generate_into, judge_requests, serve_requests
 from tabweave.workspace import concurrently, new_folder, stage
 
 # Delivered tables take their values from all real rows; only the networks train on a part.
@@ -153,14 +153,15 @@ def bulk_generation_restart(
 ) -> DataFrame:
     """Write several times as many loans as there are, with a stop midway and a restart from the saved model."""
     out_dir = out_dir or new_folder(spark, "bulk_generation_restart")
-    model = _loan_copula(spark, data_dir)
-    model.save(f"{out_dir}/model")
+    model_path = f"{out_dir}/model"
+    if not Synthesizer.is_saved(spark, model_path):
+        _loan_copula(spark, data_dir).save(model_path)
+    model = Synthesizer.load(spark, model_path)
     n_rows = multiple * model.n_fitted
-    half = _BULK_BATCH * math.ceil(n_rows / _BULK_BATCH / 2) if n_rows > _BULK_BATCH else math.ceil(n_rows / 2)
-    for max_parts in (1, None):
-        written = generate_into(
-            spark, f"{out_dir}/model", f"{out_dir}/rows", n_rows, half, seed=SEED, max_parts=max_parts
-        )
+    rows_per_part = min(math.ceil(n_rows / 2), ROWS_PER_PART)
+    write_missing = partial(generate_into, spark, model_path, f"{out_dir}/rows", n_rows, rows_per_part, seed=SEED)
+    write_missing(max_parts=1)
+    written = write_missing()
     return written.read().select("row_no", F.expr(f"row_no div {_BULK_BATCH} AS batch_no"), *model.spec.names)
 
 

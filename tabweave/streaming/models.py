@@ -1,8 +1,4 @@
-"""Streams that apply or maintain a model.
-
-Copies of a row count once however late they come. That rules out a watermark, so one small state
-entry per key is kept for good.
-"""
+"""Streams that apply or maintain a model. Copies of a row count once."""
 
 from __future__ import annotations
 
@@ -13,7 +9,7 @@ from tabweave.operators.cleaning import complete_values, is_complete
 from tabweave.operators.incremental import StoredMargins
 from tabweave.sources.commits import CommitLog
 from tabweave.spec import TableSpec
-from tabweave.streaming.runner import start_stream
+from tabweave.streaming.runner import start_stream, without_copies
 from tabweave.synthesizers import Synthesizer
 from tabweave.synthesizers.serving import judge_requests, serve_requests
 from tabweave.workspace import concurrently
@@ -40,7 +36,7 @@ class EncodingStream:
                 lambda: self.encoded.commit(number, margins.codes(margins.transform(values))),
             )
 
-        return start_stream(rows.dropDuplicates([self.key]), encode, self.folder)
+        return start_stream(without_copies(rows, self.key), encode, self.folder)
 
 
 class CountingStream:
@@ -53,7 +49,7 @@ class CountingStream:
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Start, or resume, on the streaming ``rows``."""
         values = self.model.spec.model_values(complete_values(rows, self.spec), [self.key])
-        return start_stream(values.dropDuplicates([self.key]), lambda batch, n: self.model.merge(n, batch), self.folder)
+        return start_stream(without_copies(values, self.key), lambda batch, n: self.model.merge(n, batch), self.folder)
 
 
 class RequestStream:
@@ -77,4 +73,4 @@ class RequestStream:
             )
             self.served.commit(number, batch.where("status = 'served'"))
 
-        return start_stream(judge_requests(requests.dropDuplicates(["request_id"]), model), serve, self.folder)
+        return start_stream(judge_requests(without_copies(requests, "request_id"), model), serve, self.folder)

@@ -18,7 +18,7 @@ from tabweave.operators.margins import Margins, long_values
 from tabweave.operators.training_logs import EPOCH, latest_entries, saved_checks
 from tabweave.sources.commits import KeyedTable, MergedTable
 from tabweave.spec import TableSpec
-from tabweave.streaming.runner import start_stream
+from tabweave.streaming.runner import start_stream, without_copies
 from tabweave.workspace import concurrently, stage
 
 
@@ -39,7 +39,7 @@ class DailyDrift:
         There is no watermark: one placeholder date in the far future would push it past all real days.
         """
         values = self.fields.model_values(complete_values(rows, self.spec), [self.key])
-        return start_stream(values.dropDuplicates([self.key]), self._update, self.folder)
+        return start_stream(without_copies(values, self.key), self._update, self.folder)
 
     def _update(self, batch: DataFrame, number: int) -> None:
         time, level, measure = self.fields.names

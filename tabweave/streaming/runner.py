@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,20 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _BYTES_PER_TASK = 128 << 20
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The first of the streaming rows with each ``key``, however late a copy comes.
+
+    That rules out a watermark, so one small state entry per key is kept for good. Spark sends every
+    copy to its key's task, so copies that are read together are thinned out before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def start_stream(
     rows: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -50,16 +67,12 @@ def replay(
     """Feed a stored table to a streaming job, as for a backfill, in order of the number ``arrival``.
 
     The rows reach an inbox in ``deliveries`` parts of about equal size and are read from there with
-    their declared schema. Midway the job is stopped and started again from its checkpoint.
+    their declared schema. Midway the job is stopped and started again from its checkpoint. A replay
+    that was cut short continues with the deliveries still pending.
     """
     spark = rows.sparkSession
-    shares = doubles(part / deliveries for part in range(1, deliveries))
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).collect()[0][0] or []
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/pending")
-    if not cuts:
-        rows.limit(0).write.parquet(f"{folder}/pending/delivery={deliveries}")
-
+    if not files.exists(spark, f"{folder}/pending"):
+        _lay_out(rows, arrival, folder, deliveries)
     pending = files.matching(spark, f"{folder}/pending", "delivery=*")
     parts = sorted(pending, key=lambda name: int(name.partition("=")[2]))
     middle = (len(parts) + 1) // 2
@@ -70,5 +83,18 @@ def replay(
             for part in stretch:
                 files.move(spark, f"{folder}/pending/{part}", f"{folder}/inbox/{part.replace('=', '-')}")
                 query.processAllAvailable()
+            # Even with nothing to deliver, a run that was cut short may have left rows in the inbox.
+            query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _lay_out(rows: DataFrame, arrival: Column, folder: str, deliveries: int) -> None:
+    shares = doubles(part / deliveries for part in range(1, deliveries))
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).collect()[0][0] or []
+    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    rows.withColumn("delivery", F.coalesce(delivery, F.lit(0))).write.partitionBy("delivery").parquet(draft)
+    if not cuts:
+        rows.limit(0).write.parquet(f"{draft}/delivery={deliveries}")
+    files.move(rows.sparkSession, draft, f"{folder}/pending")

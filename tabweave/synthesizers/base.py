@@ -136,7 +136,7 @@ class Synthesizer(ABC):
 
     def save(self, path: str) -> None:
         """Write the model to a folder. The manifest comes last, so a cut-short save is never loaded."""
-        if files.exists(self.spark, f"{path}/{MANIFEST}"):
+        if self.is_saved(self.spark, path):
             raise FileExistsError(f"{path} already holds a model")
         tables = {}
         for name, table in {"margins": self.margins.table, **self.tables}.items():
@@ -158,6 +158,11 @@ class Synthesizer(ABC):
         """Make these the weights of the model saved at ``path``, without rewriting its tables."""
         add_arrays(self.spark, f"{path}/weights", self.weights)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a save to ``path`` has run to its end."""
+        return files.exists(spark, f"{path}/{MANIFEST}")
+
     @staticmethod
     def load(spark: SparkSession, path: str, providers: Mapping[str, Callable[..., str]] | None = None) -> Synthesizer:
         """Read a saved model of any kind. ``providers`` gives callable string providers by field name."""

@@ -30,7 +30,7 @@ from tabweave.operators.sampling import LOGVAR_LIMIT, numbered_rows
 from tabweave.operators.series import validation_plateau
 from tabweave.sources import files
 from tabweave.spec import TableSpec
-from tabweave.synthesizers.base import MANIFEST, Source, Synthesizer, Weights, add_arrays, fitted_fields, latest_arrays
+from tabweave.synthesizers.base import Source, Synthesizer, Weights, add_arrays, fitted_fields, latest_arrays
 from tabweave.synthesizers.network import Network, adam_step
 from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table
 from tabweave.workspace import new_folder, stage
@@ -39,6 +39,7 @@ LOG = logging.getLogger(__name__)
 
 _BETAS = (0.9, 0.999)
 _START_NOISE = 0.05
+_CALIBRATION_CODES, _CALIBRATION_LOGITS, _CALIBRATION_STEPS = 10_000, 10_000_000, 40
 _CHECKS = "round_no int, n_train bigint, n_holdout bigint, beta double, swd double, saved boolean, misses int"
 
 
@@ -160,6 +161,21 @@ class Autoencoder:
         loss = sum(weights[name] * value for name, (value, _) in terms.items())
         return loss, [encoder.backward(encoder_trace, to_posterior)[0], level_grad, score_grad]
 
+    def calibrated(self, state: Weights, shares: np.ndarray) -> Weights:
+        """The networks of a training state, with the level biases moved until random codes give the real ``shares``.
+
+        Encoded rows never fill the prior evenly, so the objective alone leaves the shares some points off.
+        """
+        weights = {name: state[name].copy() for name in self.sizes}
+        decoder = Network(self.sizes["level_decoder"], weights["level_decoder"])
+        n_codes = min(_CALIBRATION_CODES, _CALIBRATION_LOGITS // max(len(shares), 1))
+        logits = decoder.forward(np.random.default_rng(0).standard_normal((n_codes, decoder.sizes[0]), np.float32))[0]
+        for _ in range(_CALIBRATION_STEPS):
+            shift = np.log((shares + 1e-9) / (self.probabilities(logits).mean(axis=0) + 1e-9))
+            logits += shift
+            decoder.biases[-1] += shift
+        return weights
+
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         """The softmax within each block."""
         odds = np.exp(logits - self._per_block(np.maximum, logits))
@@ -296,7 +312,7 @@ class LatentTraining:
             state = data.run_round(round_no, work, config.batch_size, config.min_steps)
             if round_no % config.validate_every and round_no < config.rounds:
                 continue
-            model = replace(model, weights={name: state[name] for name in autoencoder.sizes})
+            model = replace(model, weights=autoencoder.calibrated(state, self.linear.shares))
             swd = self.validate(model)
             if saved := plateau.update(swd):
                 self._save_best(model)
@@ -337,7 +353,7 @@ class LatentTraining:
 
     def _save_best(self, model: LatentSynthesizer) -> None:
         best = f"{self.folder}/best"
-        if files.exists(self.spark, f"{best}/{MANIFEST}"):
+        if Synthesizer.is_saved(self.spark, best):
             model.save_weights(best)
         else:
             model.save(best)

@@ -14,6 +14,8 @@ from tabweave.sources import files
 from tabweave.sources.commits import CommitLog
 from tabweave.synthesizers.base import Synthesizer
 
+ROWS_PER_PART = 1 << 32
+
 
 def judge_requests(requests: DataFrame, model: Synthesizer) -> DataFrame:
     """Add ``status``: the first of ``bad_size``, ``bad_temperature`` and ``bad_list`` that applies, else ``served``.
@@ -50,7 +52,7 @@ def generate_into(
     model_path: str,
     folder: str,
     n_rows: int,
-    rows_per_part: int = 1 << 32,
+    rows_per_part: int = ROWS_PER_PART,
     temperature: float = 1.0,
     seed: int = 42,
     max_parts: int | None = None,

@@ -7,6 +7,7 @@ shared storage, where it outlives any executor, and measured in the same pass.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -28,6 +29,7 @@ BROADCAST_BYTES = "spark.tabweave.broadcastBytes"
 _CONCURRENT_ACTIONS = 8
 _FILE_BYTES_PER_CORE = 6 << 20
 _ROW_BYTES_PER_CORE = 8 << 20
+_FOLDER_LOCK = threading.Lock()
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -48,14 +50,15 @@ def parallelism(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or active
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tabweave-")
-    if active is None:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        active = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or active
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tabweave-")
+        if active is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

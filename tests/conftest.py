@@ -8,9 +8,8 @@ import pytest
 
 from tabweave.plans.catalog import SCHEMAS
 from tabweave.session import build_session
-from tabweave.workspace import BROADCAST_BYTES, TASK_ROWS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import LARGE_PLANS, settings
 
 # The tests are many short jobs, for which a quick start counts more than peak speed.
 SETTINGS = {
@@ -68,8 +67,7 @@ def any_dir(request):
 
 @pytest.fixture
 def large_plans(spark):
-    """Limits so low that small tables take the plans meant for huge ones: sliced, salted, never broadcast."""
-    with settings(spark, {TASK_ROWS: "40", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, LARGE_PLANS):
         yield
 
 

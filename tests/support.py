@@ -9,6 +9,10 @@ import pandas as pd
 
 from tabweave.plans.catalog import SCHEMAS
 from tabweave.plans.catalog_sql import CLEAN_PAYMENTS, LOANS_AND_CANDIDATES
+from tabweave.workspace import BROADCAST_BYTES, TASK_ROWS
+
+# Limits so low that small tables take the plans meant for huge ones: sliced, salted, never broadcast.
+LARGE_PLANS = {TASK_ROWS: "40", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager

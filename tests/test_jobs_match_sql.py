@@ -1,35 +1,42 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
-import importlib
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tabweave import plans
-from tests.support import assert_same_rows, run_sql
+from tabweave.plans import all_jobs
+from tests.support import LARGE_PLANS, assert_same_rows, run_sql, settings
 
+SETUPS = {"usual tables": ("data_dir", {}), "awkward tables, large plans": ("awkward_dir", LARGE_PLANS)}
 
-def exact_jobs():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and "catalog" not in module.name:
-            jobs = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, statement in vars(importlib.import_module(module.name)).items():
-                if name.isupper() and name.lower() in jobs:
-                    yield pytest.param(jobs[name.lower()], statement, id=name.lower())
 
+def statement_of(job):
+    beside = f"{job.__module__}_sql"
+    return importlib.util.find_spec(beside) and getattr(importlib.import_module(beside), job.__name__.upper(), None)
 
-def assert_matches(spark, folder, job, statement):
-    result, expected = job(spark, folder), run_sql(folder, statement)
-    assert result.columns == expected.columns
-    rows = expected.fetchall()
-    assert rows
-    assert_same_rows(result.collect(), rows)
 
+@pytest.fixture(scope="module", params=list(SETUPS))
+def runs(request, spark):
+    """The folder, and the selected jobs running on it side by side, since a small job leaves most cores idle."""
+
+    def run(job):
+        result = job(spark, folder)
+        return result.columns, result.collect()
 
-@pytest.mark.parametrize(("job", "statement"), list(exact_jobs()))
-class TestExactJobs:
-    def test_on_usual_tables(self, spark, data_dir, job, statement):
-        assert_matches(spark, data_dir, job, statement)
+    fixture, limits = SETUPS[request.param]
+    folder = request.getfixturevalue(fixture)
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with settings(spark, limits), ThreadPoolExecutor(4) as pool:
+        yield folder, {test["job"]: pool.submit(run, test["job"]) for test in own if test["runs"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
-    def test_on_awkward_tables_with_large_plans(self, spark, awkward_dir, large_plans, job, statement):
-        assert_matches(spark, awkward_dir, job, statement)
+
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
+def test_job_matches_its_sql(runs, job):
+    folder, results = runs
+    columns, rows = results.pop(job).result()
+    expected = run_sql(folder, statement_of(job))
+    assert columns == expected.columns
+    assert rows
+    assert_same_rows(rows, expected.fetchall())

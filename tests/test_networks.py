@@ -64,6 +64,16 @@ def test_autoencoder_gradients(rng):
         assert_is_gradient(gradient, lambda: objective()[0], network.weights, rng)
 
 
+def test_calibration_gives_the_real_shares_and_leaves_training_alone(rng):
+    autoencoder, shares = Autoencoder(LatentConfig(hidden_width=6), 3, BLOCKS), np.array([0.7, 0.3, 0.0, 0.1, 0.9])
+    state = {name: any_network(sizes, rng).weights for name, sizes in autoencoder.sizes.items()}
+    before = state["level_decoder"].copy()
+    decoder = Network(autoencoder.sizes["level_decoder"], autoencoder.calibrated(state, shares)["level_decoder"])
+    made = autoencoder.probabilities(decoder.forward(rng.standard_normal((50_000, 4)))[0])
+    np.testing.assert_allclose(made.mean(axis=0), shares, atol=0.01)
+    np.testing.assert_array_equal(state["level_decoder"], before)
+
+
 def test_schedules():
     config = LatentConfig(kl_max=0.5, beta_warmup=10)
     assert [config.beta(round_no) for round_no in (1, 5, 10, 11)] == [0.05, 0.25, 0.5, 0.5]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec
 from tabweave.operators.incremental import MetricHistory, StoredMargins
+from tabweave.plans import streams, synthesis
 from tabweave.sources.commits import CommitLog, KeyedTable, MergedTable
 from tabweave.sources.csv_files import read_csv
 from tabweave.sources.tables import write_table
@@ -66,6 +67,13 @@ def test_history_does_not_depend_on_the_order_of_loads(spark, tmp_path, order):
     assert sorted(history.read().collect()) == [(1, 1, "swd", 0.5, 1), (1, 1, "w_distance", 2.5, 2)]
 
 
+@pytest.mark.parametrize("job", [streams.stream_level_shares, synthesis.bulk_generation_restart])
+def test_a_finished_job_can_run_again_and_writes_no_rows(spark, small_dir, tmp_path, job):
+    rows, stored = job(spark, small_dir, str(tmp_path)).collect(), set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(job(spark, small_dir, str(tmp_path)).collect(), rows)
+    assert set(tmp_path.rglob("*.parquet")) == stored
+
+
 def test_a_micro_batch_that_fails_after_writing_is_not_written_twice(spark, tmp_path, monkeypatch):
     def deliver(*records):
         spark.createDataFrame(records, schema).write.mode("append").parquet(str(tmp_path / "inbox"))

@@ -143,7 +143,7 @@ def test_patience_ends_training_and_the_best_round_is_kept(real):
 
 
 def test_merging_shards_in_a_tree_gives_their_plain_mean(real, tmp_path, monkeypatch):
-    many = real.crossJoin(real.sparkSession.range(6).toDF("copy"))
+    many = real.withColumn("copy", F.expr("explode(sequence(1, 6))"))
     data = LatentTraining(many, NUMBERS, BRIEF_LATENT, ["id", "copy"], str(tmp_path)).data
     flat = data.linear_fit()
     monkeypatch.setattr(training, "FAN_IN", 2)
