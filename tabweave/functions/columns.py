@@ -1,9 +1,9 @@
-"""Column names and constants as expressions."""
+"""Column names and constants as expressions, and control over how expressions are compiled."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def code_break(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with what follows compiled apart from what came before.
+
+    Spark fuses a stage's steps into one method, and the JVM never compiles a very long one. A coalesce
+    to more partitions than there are moves nothing, but is not fused.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A constant ``array<double>``, handed to Spark in one piece rather than entry by entry."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
@@ -36,19 +45,3 @@ def doubles(values: Iterable[float]) -> Column:
 def texts(values: Iterable[str]) -> Column:
     """A constant ``array<string>``, handed to Spark in one piece."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
-def replace_by_cell(rows: DataFrame, edges: Mapping[str, Column], max_edges: int) -> DataFrame:
-    """Replace each named column by the number of its constant, ascending ``edges`` that are at most its value.
-
-    This is a binary search with one projection per step, which unlike a lambda stays in generated code.
-    """
-    names = list(edges)
-    rows = rows.withColumns({f"_edges{i}": edges[name] for i, name in enumerate(names)})
-    rows = rows.withColumns({f"_cell{i}": F.when(col(name).isNotNull(), 0) for i, name in enumerate(names)})
-    for step in (1 << power for power in reversed(range(max_edges.bit_length()))):
-        advance = "_cell{i} + if(get(_edges{i}, _cell{i} + ({step} - 1)) <= {value}, {step}, 0)"
-        moves = (advance.format(i=i, step=step, value=quote(name)) for i, name in enumerate(names))
-        rows = rows.withColumns({f"_cell{i}": F.expr(move) for i, move in enumerate(moves)})
-    cells = rows.withColumns({name: col(f"_cell{i}") for i, name in enumerate(names)})
-    return cells.drop(*(f"{helper}{i}" for helper in ("_edges", "_cell") for i in range(len(names))))

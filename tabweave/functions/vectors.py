@@ -74,7 +74,7 @@ def one_hot(code: Column, width: int) -> Column:
 def affine(column: str, matrix: Sequence[Sequence[float]], offset: Sequence[float]) -> Column:
     """``matrix @ vector + offset`` for a small constant matrix, as straight-line arithmetic."""
     entries = [
-        " + ".join([*(f"{weight:.17e} * {quote(column)}[{j}]" for j, weight in enumerate(row)), f"{shift:.17e}"])
+        " + ".join([*(f"{weight:.17e} * get({quote(column)}, {j})" for j, weight in enumerate(row)), f"{shift:.17e}"])
         for row, shift in zip(matrix, offset, strict=True)
     ]
     return F.expr(f"array({', '.join(entries)})")

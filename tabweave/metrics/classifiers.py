@@ -52,7 +52,7 @@ def encode_sides(real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: S
 
 def with_products(n_scores: int) -> Column:
     """``encoded`` followed by the squares and products of its scores, without which dependence is invisible."""
-    products = ", ".join(f"encoded[{i}] * encoded[{j}]" for i in range(n_scores) for j in range(i, n_scores))
+    products = ", ".join(f"get(encoded, {i}) * get(encoded, {j})" for i in range(n_scores) for j in range(i, n_scores))
     return computed_once(F.expr(f"concat(encoded, array({products}))"))
 
 

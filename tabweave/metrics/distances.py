@@ -17,7 +17,7 @@ from tabweave.functions.columns import col
 from tabweave.operators.lookups import at_position, index_runs, look_up
 from tabweave.operators.margins import long_values, value_counts
 from tabweave.operators.ordering import scan_ordered
-from tabweave.operators.sketches import QuantileGrid, cell_edges, with_cell_numbers
+from tabweave.operators.sketches import QuantileGrid, cell_edges, cell_number
 from tabweave.spec import TableSpec
 from tabweave.workspace import Staged, concurrently, stage
 
@@ -94,14 +94,12 @@ def sketched_column_distances(
     ``ks`` near 0.002; evenly spaced cuts keep cells narrow in long tails, which ``wasserstein`` feels.
     """
     grid = QuantileGrid.fit(real, spec)
-    edges, located = {}, []
-    sides = stack_sides(real.drop(*by), synthetic, grid.spec, by)
-    for i, (name, points) in enumerate(grid.points.items()):
+    located = []
+    for name, points in grid.points.items():
         even = np.linspace(points[0], points[-1], _EVEN_CUTS) if len(points) else []
-        edges[f"_in{i}"], sides = cell_edges(np.concatenate([points, even])), sides.withColumn(f"_in{i}", col(name))
-        located += [F.lit(name), col(f"_in{i}"), col(name)]
-    stacked = F.stack(F.lit(len(edges)), *located).alias("field_name", "cell", "x")
-    cells = with_cell_numbers(sides, edges).select(*map(col, by), "is_real", stacked)
+        located += [F.lit(name), cell_number(col(name), cell_edges(np.concatenate([points, even]))), col(name)]
+    stacked = F.stack(F.lit(len(grid.spec)), *located).alias("field_name", "cell", "x")
+    cells = stack_sides(real.drop(*by), synthetic, grid.spec, by).select(*map(col, by), "is_real", stacked)
     # A rounded mean could leave a cell of equal values, and so part ties that the two sides share.
     centre = F.expr("least(greatest(avg(x), min(x)), max(x)) AS x")
     counts = cells.groupBy(*map(col, by), "field_name", "is_real", "cell").agg(centre, F.count("*").alias("n"))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import code_break, col
 from tabweave.functions.normal import with_normal_cdf, with_normal_quantile
 from tabweave.functions.numeric import clip
 from tabweave.operators.lookups import at_position, index_runs, look_up, repeat_rows
@@ -30,6 +30,7 @@ Position = Callable[[Column], Column]
 """Gives a 0-based sorted position from the number of fitted rows."""
 
 _MEAN_RUN = "(n_total + n_levels - 1) div n_levels"
+_JOINS_PER_METHOD = 8
 
 
 def long_values(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -162,8 +163,8 @@ class Margins:
             for i, field in enumerate(fields)
         }
         found = values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
-        for name, table in _tables_by_field(self.table, columns).items():
-            found = look_up(found, table, [*self.by, name], probes=values)
+        for step, (name, table) in enumerate(_tables_by_field(self.table, columns).items()):
+            found = look_up(_ready_for_join(found, step), table, [*self.by, name], probes=values)
         new = {field.name: col(f"_new{i}").alias(field.name) for i, field in enumerate(fields)}
         return found.select(*(new.get(name, col(name)) for name in rows.columns))
 
@@ -179,9 +180,10 @@ class Margins:
         described, indexes = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._indexes)
         located = described.withColumns({f"_at{i}": positions[name](col("_n")) for name, i in numbers.items()})
         found, clipped = located, {}
-        for field, i in zip(fields, numbers.values(), strict=True):
+        for step, field in enumerate(fields):
+            i = numbers[field.name]
             on = {**{name: col(name) for name in self.by}, "_block": F.expr(f"_at{i} div _width{i}")}
-            found = at_position(found, indexes[field.name], on, f"_at{i}", probes=located)
+            found = at_position(_ready_for_join(found, step), indexes[field.name], on, f"_at{i}", probes=located)
             inside = f"CASE WHEN _new{i} IS NOT NULL THEN least(greatest(_new{i}, _lower{i}), _upper{i}) END"
             clipped[field.name] = F.expr(inside if field.is_continuous else f"_new{i}")
         declared = {field.name: field.declared_value(field.name).alias(field.name) for field in fields.continuous}
@@ -261,6 +263,10 @@ def _value(field: Field) -> Column:
     return col("field_value" if field.is_continuous else "level_text")
 
 
+def _ready_for_join(rows: DataFrame, step: int) -> DataFrame:
+    return rows if step % _JOINS_PER_METHOD else code_break(rows)
+
+
 def _tables_by_field(table: Staged, columns: Mapping[str, Sequence[Column | str]]) -> dict[str, Staged]:
     """The given columns of each field's rows. One field with very many values then costs the others no shuffle."""
     parts = [table.frame.where(col("field_name") == name).select(*own) for name, own in columns.items()]

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, computed_once, replace_by_cell
+from tabweave.functions.columns import col, computed_once
 from tabweave.workspace import Staged, stage, task_rows
 
 MAX_SLICES = 10_000
@@ -123,6 +123,11 @@ def _with_slices(staged: Staged, by: Sequence[str], order: Sequence[str], n_slic
     chosen = sample.selectExpr(f"filter(keys, (key, i) -> {starts_slice}) AS cuts")
     text, n_cuts = chosen.selectExpr("to_json(cuts)", "size(cuts)").collect()[0]
     cuts, number = F.from_json(F.lit(text), chosen.schema["cuts"].dataType), col("_slice")
-    sliced = replace_by_cell(staged.frame.withColumn("_slice", key), {"_slice": cuts}, n_cuts)
+
+    # A binary search with one projection per step, which unlike a lambda stays in generated code.
+    sliced = staged.frame.withColumns({"_key": key, "_slice": F.lit(0)})
+    for step in (1 << power for power in reversed(range(n_cuts.bit_length()))):
+        passed = F.get(cuts, number + (step - 1)) <= col("_key")
+        sliced = sliced.withColumn("_slice", number + F.when(passed, step).otherwise(0))
     before, after = (F.get(cuts, cut)["group"].eqNullSafe(group) for cut in (number - 1, number))
-    return sliced.withColumn("_at_edge", computed_once(before | after))
+    return sliced.withColumn("_at_edge", computed_once(before | after)).drop("_key")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import code_break, col
 from tabweave.functions.normal import with_normal_quantile
 from tabweave.operators.lookups import look_up
 from tabweave.operators.margins import Margins
@@ -44,5 +44,5 @@ def _scores_by_windows(rows: DataFrame, fields: TableSpec, by: Sequence[str]) ->
         ranks[name] = (F.rank().over(ordered) + F.count("*").over(ordered)) / 2
     scored = rows.withColumns({**ranks, "n_rows": F.count("*").over(group)})
     for name in fields.names:
-        scored = with_normal_quantile(scored, col(name) / F.expr("n_rows + 1"), name)
+        scored = with_normal_quantile(code_break(scored), col(name) / F.expr("n_rows + 1"), name)
     return scored

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, doubles, replace_by_cell
+from tabweave.functions.columns import col, doubles
 from tabweave.functions.normal import with_normal_cdf
 from tabweave.functions.numeric import clip
 from tabweave.operators.margins import LOWER_TAIL, UPPER_TAIL
@@ -55,9 +55,7 @@ class QuantileGrid:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Continuous values as normal scores, off by about one step in rank, also for heavy ties."""
         values = rows.withColumns({field.name: field.model_value(rows) for field in self.spec})
-        edges = {name: cell_edges(grid) for name, grid in self.points.items()}
-        scores = {name: F.get(self._cell_scores(name, edges[name]), col(name)) for name in edges}
-        return with_cell_numbers(values, edges).withColumns(scores)
+        return values.withColumns({name: self._score(name) for name in self.spec.names})
 
     def inverse(self, scores: DataFrame) -> DataFrame:
         """Normal scores as declared values: the grid point at or below each, away from the tails."""
@@ -71,11 +69,14 @@ class QuantileGrid:
         values = shares.withColumns({name: point(name) for name in self.spec.names})
         return values.withColumns({field.name: field.declared_value(field.name) for field in self.spec})
 
-    def _cell_scores(self, name: str, edges: np.ndarray) -> Column:
-        grid, members = self.points[name], np.concatenate([[-np.inf], edges])
+    def _score(self, name: str) -> Column:
+        grid = self.points[name]
+        edges = cell_edges(grid)
+        members = np.concatenate([[-np.inf], edges])
         middle = (np.searchsorted(grid, members, "left") + np.searchsorted(grid, members, "right") - 1) / 2
         ranks = np.clip(middle / max(len(grid) - 1, 1), 0, 1) * max(self.n_rows - 1, 0) + 1
-        return doubles(map(NormalDist().inv_cdf, ranks / (max(self.n_rows, 1) + 1)))
+        scores = map(NormalDist().inv_cdf, ranks / (max(self.n_rows, 1) + 1))
+        return F.get(doubles(scores), cell_number(col(name), edges))
 
 
 def cell_edges(points: np.ndarray) -> np.ndarray:
@@ -83,10 +84,15 @@ def cell_edges(points: np.ndarray) -> np.ndarray:
     return np.unique([points, np.nextafter(points, np.inf)])
 
 
-def with_cell_numbers(rows: DataFrame, edges: Mapping[str, np.ndarray]) -> DataFrame:
-    """Replace each named column by the cell that its value falls in; 0 is the one below all its ``edges``."""
-    longest = max(map(len, edges.values()), default=0)
-    return replace_by_cell(rows, {name: doubles(own) for name, own in edges.items()}, longest)
+def cell_number(value: Column, edges: np.ndarray) -> Column:
+    """The cell that ``value`` falls in; 0 is the one below all ``edges``. Spark SQL has no sorted search."""
+
+    @F.arrow_udf("int")
+    def search(values: pa.Array) -> pa.Array:
+        numbers = values.to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(edges, numbers, "right"), pa.int32(), mask=np.isnan(numbers))
+
+    return search(value)
 
 
 def estimate_level_counts(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tabweave.streaming.models import CountingStream, EncodingStream, RequestStr
 from tabweave.streaming.monitors import BinnedFidelity, CheckpointTracker, DailyDrift
 from tabweave.streaming.runner import replay
 from tabweave.synthesizers import CopulaSynthesizer
-from tabweave.workspace import new_folder
+from tabweave.workspace import new_folder, spread_scan
 
 # The column that tells in which order a table's rows arrived.
 _ARRIVAL = {
@@ -95,5 +95,5 @@ def stream_synth_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _feed(
     spark: SparkSession, data_dir: str, name: str, out_dir: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
-    rows = table(spark, data_dir, name)
+    rows = spread_scan(table(spark, data_dir, name))
     replay(rows, epoch_seconds(_ARRIVAL[name], rows.schema[_ARRIVAL[name]].dataType), f"{out_dir}/feed", start)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.arrow import from_matrix, to_matrix
-from tabweave.functions.columns import col, doubles
+from tabweave.functions.columns import code_break, col, doubles
 from tabweave.functions.draws import normal
 from tabweave.functions.normal import normal_density, with_normal_cdf, with_normal_quantile
 from tabweave.functions.vectors import vector_of
@@ -86,7 +86,7 @@ class CopulaSynthesizer(Synthesizer):
 
         noise = {f"_noise{i}": normal(bits, i) for i in range(len(joint))}
         scores = {name: hidden(i) for i, name in enumerate(joint)}
-        drawn = rows.withColumns(noise).withColumns(scores).drop("_factor", *noise)
+        drawn = code_break(rows.withColumns(noise)).withColumns(scores).drop("_factor", *noise)
         levels = self.spec.categorical.names
         if set(levels) <= set(joint):
             positions = {name: share_position(col(name)) for name in levels}

@@ -104,7 +104,8 @@ class Refinement:
         bits = row_seed(self.config.seed, f"refinement {round_no}", is_real, self.key)
         held_out = uniform(bits, "holdout") < HOLDOUT_SHARE
         examples = rows.withColumn("features", with_products(len(self.names)))
-        judged = examples.withColumn("log_odds", fit_log_odds(examples.where(~held_out), "features", is_real))
+        log_odds = fit_log_odds(examples.where(~held_out), "features", is_real)
+        judged = stage(examples.where(held_out | ~is_real).withColumn("log_odds", log_odds).drop("features")).frame
 
         def commit_survivors() -> None:
             candidates = judged.where(~is_real)

@@ -85,8 +85,8 @@ class TrainingSet:
         margins = Margins.fit(values.frame if margins_from_all else train, fields)
         blocks = LevelBlocks.from_margins(margins)
 
-        # Both the number of shards and their length grow with the square root of the table.
-        n_shards = math.ceil(math.sqrt(n_train) / 25)
+        # Shards grow in number and in length with the square root of the table; a power of two fills cores evenly.
+        n_shards = 2 ** max(0, round(math.log2(math.sqrt(n_train) / 25)))
         keyed = train.withColumn("_bits", row_seed(seed, "training", *key))
         encoded = margins.codes(margins.transform(keyed, seen=True)).select(
             "_bits",

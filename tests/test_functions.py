@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave.functions import draws, vectors
-from tabweave.functions.columns import col, doubles, replace_by_cell
+from tabweave.functions.columns import col
 from tabweave.functions.datetimes import epoch_seconds, format_seconds, parse_seconds, split_format
 from tabweave.functions.normal import with_normal_cdf, with_normal_quantile
 from tabweave.functions.numeric import clip, is_finite, round_places
 from tabweave.functions.providers import provided_text
+from tabweave.operators.sketches import cell_number
 from tests.support import ks_to_uniform, normal_cdf
 
 NAN, INF = math.nan, math.inf
@@ -93,8 +94,8 @@ def test_typed_times_round_down_to_seconds(spark, value, kind, seconds):
 @pytest.mark.parametrize("n_edges", [0, 1, 4, 7])
 def test_cells_are_those_of_a_sorted_search(spark, n_edges):
     edges, values = np.arange(n_edges) // 2 * 2.0, [step / 2 for step in range(-2, 16)]
-    cells = replace_by_cell(column_of(spark, [*values, None]), {"x": doubles(edges)}, n_edges)
-    assert cells.columns == ["x"] and evaluate(cells, "x") == [*np.searchsorted(edges, values, "right"), None]
+    cells = evaluate(column_of(spark, [*values, None]), cell_number(col("x"), edges))
+    assert cells == [*np.searchsorted(edges, values, "right"), None]
 
 
 def test_only_whole_finite_vectors_are_sound(spark):

@@ -146,8 +146,8 @@ def test_merging_shards_in_a_tree_gives_their_plain_mean(real, tmp_path, monkeyp
     many = real.withColumn("copy", F.expr("explode(sequence(1, 6))"))
     data = LatentTraining(many, NUMBERS, BRIEF_LATENT, ["id", "copy"], str(tmp_path)).data
     flat = data.linear_fit()
-    monkeypatch.setattr(training, "FAN_IN", 2)
-    assert data.n_shards == 5
+    monkeypatch.setattr(training, "FAN_IN", 3)
+    assert data.n_shards == 4
     np.testing.assert_allclose(data.linear_fit().correlation, flat.correlation, atol=1e-6)
 
 
