@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import quote
+from tabweave.functions.columns import computed_once, quote
 
 # Numerators and denominators of the quantile function, highest power first (Wichura 1988, AS 241).
 _CENTRE = (
@@ -39,6 +39,7 @@ _TAIL_AREA = (
 )
 
 _ROOT_TWO_PI = math.sqrt(2 * math.pi)
+_SHARES_PER_METHOD = 16
 
 
 def normal_quantile_sql(u: str) -> str:
@@ -58,12 +59,16 @@ def with_normal_quantile(rows: DataFrame, share: Column, name: str) -> DataFrame
 
 def with_normal_cdf(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each named score by the share of a standard normal below it. A score of 0 gives exactly one half."""
+    if len(names) > _SHARES_PER_METHOD:
+        # A loop over an array is slower per value, but its code does not grow with the number of scores.
+        shares = f"transform(array({', '.join(map(quote, names))}), z -> {_share('z', 'least(abs(z), 4e1)')})"
+        looped = rows.withColumn("_shares", computed_once(F.expr(shares)))
+        return looped.withColumns({name: F.expr(f"get(_shares, {i})") for i, name in enumerate(names)}).drop("_shares")
     sizes, shares = {}, {}
     for i, name in enumerate(names):
         z, a = quote(name), f"_size{i}"
         sizes[a] = F.expr(f"least(abs({z}), 4e1)")
-        tail = f"exp(-5e-1 * {a} * {a}) * {_rational(_TAIL_AREA, a)}"
-        shares[name] = F.expr(f"abs(double({z} > 0) - {tail})")
+        shares[name] = F.expr(_share(z, a))
     return rows.withColumns(sizes).withColumns(shares).drop(*sizes)
 
 
@@ -72,6 +77,10 @@ def normal_density(score: Column) -> Column:
     return F.exp(F.pow(score, 2) * -0.5) / _ROOT_TWO_PI
 
 
+def _share(z: str, size: str) -> str:
+    return f"abs(double({z} > 0) - exp(-5e-1 * {size} * {size}) * {_rational(_TAIL_AREA, size)})"
+
+
 def _by_region(u: str, centre: str, tail: str, far_tail: str) -> str:
     return (
         f"CASE WHEN abs({u} - 5e-1) <= 425e-3 THEN {centre}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -50,6 +50,20 @@ def look_up(
     )
 
 
+def map_cells(
+    rows: DataFrame, cells: Sequence[Column], keep: Sequence[str], attach: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the array ``_results``, with one entry for each of a row's ``cells``, however many there are.
+
+    The cells become rows of ``keep`` and ``_cell``, to which ``attach`` adds ``_result``, and are then
+    put together again. The row numbers that tie them are staged, so a lost task cannot change them.
+    """
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id())).frame
+    found = attach(numbered.select("_row", *map(col, keep), F.posexplode(F.array(*cells)).alias("_place", "_cell")))
+    in_order = F.sort_array(F.collect_list(F.struct("_place", "_result")))["_result"]
+    return numbered.join(found.groupBy("_row").agg(in_order.alias("_results")).hint("merge"), "_row")
+
+
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     """Each row ``times`` over, numbered from 0 as ``index``. Large counts are made by many tasks."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import code_break, col
 from tabweave.functions.normal import with_normal_cdf, with_normal_quantile
 from tabweave.functions.numeric import clip
-from tabweave.operators.lookups import at_position, index_runs, look_up, repeat_rows
+from tabweave.operators.lookups import at_position, index_runs, look_up, map_cells, repeat_rows
 from tabweave.operators.ordering import scan_ordered
 from tabweave.spec import Field, TableSpec
 from tabweave.workspace import Staged, concurrently, stage, stage_all
@@ -23,6 +23,9 @@ from tabweave.workspace import Staged, concurrently, stage, stage_all
 # Shares below which and above which continuous values are clipped before they are handed out.
 LOWER_TAIL, UPPER_TAIL = 0.0025, 0.9975
 
+# Up to this many fields get a join each, mostly a broadcast. More share one join, at the price of a shuffle.
+MANY_FIELDS = 16
+
 VALUE_KEY = ["field_name", "field_value", "level_text"]
 MEAN_RANK = "n_below + (n_rows + 1) / 2"
 
@@ -36,11 +39,7 @@ _JOINS_PER_METHOD = 8
 def long_values(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and field: ``keep``, ``field_name``, and ``field_value`` or ``level_text``."""
     values = rows.select(*map(col, keep), *(f.model_value(rows).alias(f"_v{i}") for i, f in enumerate(spec)))
-    no_number, no_text = F.expr("double(NULL)"), F.expr("string(NULL)")
-    cells = []
-    for i, field in enumerate(spec):
-        value = col(f"_v{i}")
-        cells += [F.lit(field.name), value, no_text] if field.is_continuous else [F.lit(field.name), no_number, value]
+    cells = [part for i, field in enumerate(spec) for part in _value_key(field, col(f"_v{i}"))]
     stacked = F.stack(F.lit(len(spec)), *cells).alias(*VALUE_KEY)
     return values.select(*map(col, keep), stacked).where("field_value IS NOT NULL OR level_text IS NOT NULL")
 
@@ -74,6 +73,7 @@ class Margins:
 
     def __init__(self, table: Staged, spec: TableSpec, by: Sequence[str] = ()) -> None:
         self.table, self.spec, self.by = table, spec, list(by)
+        self._field_indexes: dict[str, Staged] = {}
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), weight: Column | None = None) -> Margins:
@@ -158,15 +158,22 @@ class Margins:
         """Replace each value of ``fields`` by ``result``, a number worked out from the value's row of ``table``."""
         if not fields:
             return rows
-        columns = {
-            field.name: [*map(col, self.by), _value(field).alias(field.name), result.alias(f"_new{i}")]
-            for i, field in enumerate(fields)
-        }
-        found = values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
-        for step, (name, table) in enumerate(_tables_by_field(self.table, columns).items()):
-            found = look_up(_ready_for_join(found, step), table, [*self.by, name], probes=values)
-        new = {field.name: col(f"_new{i}").alias(field.name) for i, field in enumerate(fields)}
-        return found.select(*(new.get(name, col(name)) for name in rows.columns))
+        values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
+        if len(fields) > MANY_FIELDS:
+            columns = [*map(col, self.by), F.struct(*VALUE_KEY).alias("_cell"), result.alias("_result")]
+            table = self.table.view(lambda fitted: fitted.select(*columns))
+            cells = [F.struct(*_value_key(field, col(field.name))) for field in fields]
+            found = map_cells(values, cells, self.by, lambda long: look_up(long, table, [*self.by, "_cell"]))
+            new = {name: F.expr(f"_results[{i}]") for i, name in enumerate(fields.names)}
+        else:
+            columns = {
+                field.name: [*map(col, self.by), col(_value_column(field)).alias(field.name), result.alias(f"_new{i}")]
+                for i, field in enumerate(fields)
+            }
+            found, new = values, {name: col(f"_new{i}") for i, name in enumerate(fields.names)}
+            for i, (name, table) in enumerate(_tables_by_field(self.table, columns).items()):
+                found = look_up(_ready_for_join(found, i), table, [*self.by, name], probes=values)
+        return found.select(*(new[name].alias(name) if name in new else col(name) for name in rows.columns))
 
     def values_at(self, rows: DataFrame, positions: Mapping[str, Position]) -> DataFrame:
         """Set each named field to its fitted value at a sorted position.
@@ -176,20 +183,48 @@ class Margins:
         if not positions:
             return rows
         fields = self.spec.select(*positions)
-        numbers = {name: self.spec.names.index(name) for name in positions}
-        described, indexes = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._indexes)
-        located = described.withColumns({f"_at{i}": positions[name](col("_n")) for name, i in numbers.items()})
-        found, clipped = located, {}
-        for step, field in enumerate(fields):
-            i = numbers[field.name]
-            on = {**{name: col(name) for name in self.by}, "_block": F.expr(f"_at{i} div _width{i}")}
-            found = at_position(_ready_for_join(found, step), indexes[field.name], on, f"_at{i}", probes=located)
-            inside = f"CASE WHEN _new{i} IS NOT NULL THEN least(greatest(_new{i}, _lower{i}), _upper{i}) END"
-            clipped[field.name] = F.expr(inside if field.is_continuous else f"_new{i}")
+        numbers = {self.spec.names.index(field.name): field for field in fields}
+        described, _ = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._index)
+        located = described.withColumns({f"_at{i}": positions[field.name](col("_n")) for i, field in numbers.items()})
+        found = (self._find_together if len(fields) > MANY_FIELDS else self._find_in_turn)(located, numbers)
+
+        inside = "CASE WHEN _new{i} IS NOT NULL THEN least(greatest(_new{i}, _lower{i}), _upper{i}) END"
+        clipped = {f.name: F.expr((inside if f.is_continuous else "_new{i}").format(i=i)) for i, f in numbers.items()}
         declared = {field.name: field.declared_value(field.name).alias(field.name) for field in fields.continuous}
         names = dict.fromkeys([*rows.columns, *fields.names])
         return found.withColumns(clipped).select(*(declared.get(name, col(name)) for name in names))
 
+    def _find_in_turn(self, located: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
+        """For field number i, add the value ``_new<i>`` at position ``_at<i>``, by one join per field."""
+        groups = {name: col(name) for name in self.by}
+        columns = {
+            field.name: [*groups.values(), "_block", "_first", "_last", F.expr(f"{_value_column(field)} AS _new{i}")]
+            for i, field in fields.items()
+            if field.name not in self._field_indexes
+        }
+        self._field_indexes |= _tables_by_field(self._index, columns)
+        found = located
+        for step, (i, field) in enumerate(fields.items()):
+            on = {**groups, "_block": F.expr(f"_at{i} div _width{i}")}
+            found = at_position(_ready_for_join(found, step), self._field_indexes[field.name], on, f"_at{i}", located)
+        return found
+
+    def _find_together(self, located: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
+        """:meth:`_find_in_turn` by one join for all fields."""
+        cells = [
+            F.struct(F.lit(field.name).alias("name"), F.expr(f"_at{i} AS at"), F.expr(f"_at{i} div _width{i} AS block"))
+            for i, field in fields.items()
+        ]
+        on = {name: col(name) for name in self.by}
+        on |= {"field_name": F.expr("_cell.name"), "_block": F.expr("_cell.block")}
+
+        def attach(long: DataFrame) -> DataFrame:
+            runs = at_position(long, self._index, on, "_cell.at")
+            return runs.withColumn("_result", F.struct("field_value", "level_text"))
+
+        new = {f"_new{i}": F.expr(f"_results[{k}].{_value_column(f)}") for k, (i, f) in enumerate(fields.items())}
+        return map_cells(located, cells, self.by, attach).withColumns(new)
+
     def _covering(self, rows: DataFrame) -> Margins:
         """The same distribution, with an empty entry for each continuous value that only ``rows`` have."""
         fields = self.spec.continuous
@@ -202,14 +237,8 @@ class Margins:
         return Margins.from_cumulated(cumulate(counts, self.by), fields, self.by)
 
     @cached_property
-    def _indexes(self) -> dict[str, Staged]:
-        """For field number i, its values by position as ``_new<i>``."""
-        groups = [col(name) for name in self.by]
-        columns = {
-            field.name: [*groups, "_block", "_first", "_last", _value(field).alias(f"_new{i}")]
-            for i, field in enumerate(self.spec)
-        }
-        return _tables_by_field(index_runs(self.table, [*groups, *VALUE_KEY], "n_below", "n_rows", _MEAN_RUN), columns)
+    def _index(self) -> Staged:
+        return index_runs(self.table, [*map(col, self.by), *VALUE_KEY], "n_below", "n_rows", _MEAN_RUN)
 
     @cached_property
     def _field_summaries(self) -> dict[str, Row]:
@@ -259,8 +288,14 @@ def share_position(share: Column) -> Position:
     return lambda n: F.greatest(F.ceil(share * n) - 1, F.lit(0))
 
 
-def _value(field: Field) -> Column:
-    return col("field_value" if field.is_continuous else "level_text")
+def _value_column(field: Field) -> str:
+    return "field_value" if field.is_continuous else "level_text"
+
+
+def _value_key(field: Field, value: Column) -> list[Column]:
+    """The ``VALUE_KEY`` columns for a model value of ``field``."""
+    number, text = (value, F.expr("string(NULL)")) if field.is_continuous else (F.expr("double(NULL)"), value)
+    return [F.lit(field.name).alias("field_name"), number.alias("field_value"), text.alias("level_text")]
 
 
 def _ready_for_join(rows: DataFrame, step: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The Gaussian copula: exact margins, tied together by one correlation matrix.
 
-It is fitted by two aggregations, without iterating, and generates without leaving the JVM. Of the
+It is fitted by two aggregations, without iterating, and generates by projections and joins. Of the
 synthesizers it is the one for very large tables, very many levels and one model per group.
 """
 
@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.arrow import from_matrix, to_matrix
 from tabweave.functions.columns import code_break, col, doubles
-from tabweave.functions.draws import normal
+from tabweave.functions.draws import normal, normal_matrix
 from tabweave.functions.normal import normal_density, with_normal_cdf, with_normal_quantile
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.lookups import look_up, repeat_rows
-from tabweave.operators.margins import Margins, Position, cumulate, lower_position, share_position, value_counts
+from tabweave.operators.margins import (
+    MANY_FIELDS,
+    Margins,
+    Position,
+    cumulate,
+    lower_position,
+    share_position,
+    value_counts,
+)
 from tabweave.operators.moments import moments
 from tabweave.operators.sampling import draw_by_share
 from tabweave.spec import TableSpec
@@ -77,16 +85,9 @@ class CopulaSynthesizer(Synthesizer):
         joint, bits = self.settings["joint"], F.col("_bits")
         if "factors" in self.tables:
             rows = look_up(rows, self.tables["factors"], self.margins.by)
-        else:
-            rows = rows.withColumn("_factor", doubles(self.weights["factor"]))
-
-        def hidden(i: int) -> Column:
-            mixed = F.expr(" + ".join(f"_factor[{i * len(joint) + j}] * _noise{j}" for j in range(i + 1)))
-            return mixed * F.col("_temperature") if self.spec[joint[i]].is_continuous else mixed
-
-        noise = {f"_noise{i}": normal(bits, i) for i in range(len(joint))}
-        scores = {name: hidden(i) for i, name in enumerate(joint)}
-        drawn = code_break(rows.withColumns(noise)).withColumns(scores).drop("_factor", *noise)
+        correlate = _correlate_in_numpy if len(joint) > MANY_FIELDS else _correlate_in_sql
+        widened = {name: col(name) * col("_temperature") for name in self.spec.continuous.names}
+        drawn = correlate(rows, joint, self.weights.get("factor")).withColumns(widened).drop("_factor")
         levels = self.spec.categorical.names
         if set(levels) <= set(joint):
             positions = {name: share_position(col(name)) for name in levels}
@@ -117,6 +118,32 @@ def hidden_factors(covariances: np.ndarray, width: int) -> np.ndarray:
     return (factors / np.linalg.norm(factors, axis=2, keepdims=True)).reshape(-1, width * width)
 
 
+def _correlate_in_sql(rows: DataFrame, names: Sequence[str], factor: np.ndarray | None) -> DataFrame:
+    """Add the named hidden variables: noise times the one ``factor``, or without it times each row's ``_factor``."""
+    noise = {f"_noise{i}": normal(col("_bits"), i) for i in range(len(names))}
+    hidden = {
+        name: F.expr(" + ".join(f"get(_factor, {i * len(names) + j}) * _noise{j}" for j in range(i + 1)))
+        for i, name in enumerate(names)
+    }
+    rows = code_break(rows.withColumns(noise))
+    if factor is not None:
+        rows = rows.withColumn("_factor", doubles(factor))
+    return rows.withColumns(hidden).drop(*noise)
+
+
+def _correlate_in_numpy(rows: DataFrame, names: Sequence[str], factor: np.ndarray | None) -> DataFrame:
+    """:func:`_correlate_in_sql` for a matrix too large to write out term by term."""
+    width = len(names)
+
+    @F.arrow_udf("array<double>")
+    def multiply(seeds: pa.Array, own: pa.Array) -> pa.Array:
+        factors = (to_matrix(own, width * width) if factor is None else factor).reshape(-1, width, width)
+        return from_matrix((factors @ normal_matrix(seeds.to_numpy(), width)[:, :, None])[:, :, 0])
+
+    drawn = rows.withColumn("_hidden", multiply("_bits", col("_factor") if factor is None else doubles([])))
+    return drawn.withColumns({name: F.expr(f"get(_hidden, {i})") for i, name in enumerate(names)}).drop("_hidden")
+
+
 def _with_hidden_means(table: DataFrame) -> DataFrame:
     """Score each value by the mean of a standard normal over the stretch of it that the value stands for."""
     # The upper end is mirrored, which leaves its density alone; either end of the line has density 0.

@@ -26,6 +26,7 @@ from tabweave.metrics.losses import KL_MAX, PENALTY_WEIGHTS, RECONSTRUCTION_WEIG
 from tabweave.metrics.sliced import random_directions, sliced_distances
 from tabweave.operators.encoding import LevelBlocks, RowEncoder
 from tabweave.operators.moments import DAMPING
+from tabweave.operators.ranking import normal_scores
 from tabweave.operators.sampling import LOGVAR_LIMIT, numbered_rows
 from tabweave.operators.series import validation_plateau
 from tabweave.sources import files
@@ -33,7 +34,7 @@ from tabweave.spec import TableSpec
 from tabweave.synthesizers.base import Source, Synthesizer, Weights, add_arrays, fitted_fields, latest_arrays
 from tabweave.synthesizers.network import Network, adam_step
 from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table
-from tabweave.workspace import new_folder, stage
+from tabweave.workspace import Staged, concurrently, new_folder, stage
 
 LOG = logging.getLogger(__name__)
 
@@ -290,9 +291,7 @@ class LatentTraining:
         self.data = TrainingSet.prepare(
             source, values, fields, key, config.holdout_share, config.seed, config.margins_from_all
         )
-        self.linear = self.data.linear_fit()
-        scored = self.data.margins.transform(self.data.holdout, seen=config.margins_from_all)
-        self.holdout = stage(self._points(scored, is_real=True))
+        self.linear, self.holdout = concurrently(self.spark, self.data.linear_fit, self._holdout_points)
 
     def run(self, stop_after: int | None = None) -> LatentSynthesizer:
         """Train from the last check on, at most up to round ``stop_after``, and reload the best model."""
@@ -337,6 +336,10 @@ class LatentTraining:
         """One row per validation so far: ``swd``, whether the model was ``saved``, and the ``misses`` since."""
         return records_table(self.spark, self._progress()[1], _CHECKS)
 
+    def _holdout_points(self) -> Staged:
+        rows, spec = self.data.holdout, self.data.source.spec
+        return stage(self._points(normal_scores(rows, spec) if spec.continuous else rows, is_real=True))
+
     def _points(self, scored: DataFrame, is_real: bool) -> DataFrame:
         """What validation compares: the scores or, in a table without continuous fields, the one-hot blocks."""
         blocks, names = self.data.blocks, self.data.source.spec.continuous.names

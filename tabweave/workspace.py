@@ -116,6 +116,8 @@ def stage(rows: DataFrame | Staged) -> Staged:
 
 def stage_all(*tables: DataFrame | Staged) -> list[Staged]:
     """Stage several independent results side by side."""
+    if not tables:
+        return []
     first = tables[0].frame if isinstance(tables[0], Staged) else tables[0]
     return concurrently(first.sparkSession, *(partial(stage, rows) for rows in tables))
 

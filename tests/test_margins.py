@@ -11,7 +11,7 @@ from tabweave import Field, FieldType, TableSpec
 from tabweave.operators.encoding import RowEncoder
 from tabweave.operators.estimators import NormalScorer
 from tabweave.operators.incremental import StoredMargins
-from tabweave.operators.margins import Margins
+from tabweave.operators.margins import MANY_FIELDS, Margins
 from tabweave.operators.ranking import normal_scores_by
 from tests.support import assert_same_rows, normal_cdf
 
@@ -40,7 +40,9 @@ def inverse(z, fitted):
 
 
 @pytest.mark.parametrize("by", [[], ["sample"]])
-def test_scores_and_their_inverse(spark, either_plan, by):
+@pytest.mark.parametrize("many_fields", [0, MANY_FIELDS])
+def test_scores_and_their_inverse(spark, either_plan, by, many_fields, monkeypatch):
+    monkeypatch.setattr("tabweave.operators.margins.MANY_FIELDS", many_fields)
     everything = [value for values in SAMPLES.values() for value in values]
     fitted = SAMPLES if by else dict.fromkeys(SAMPLES, everything)
     probes = dict.fromkeys(SAMPLES, [-1e12, -3.1, -1.0, 0.0, 0.4, 3.25, 7.0, 1e12])

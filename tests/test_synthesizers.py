@@ -22,7 +22,7 @@ from tabweave.synthesizers import (
 from tabweave.synthesizers.latent import LatentTraining
 from tabweave.synthesizers.refinement import Refinement
 from tabweave.synthesizers.serving import generate_into
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, ks
 
 SPEC = TableSpec(
     [
@@ -106,6 +106,18 @@ def test_tiny_tables_with_one_kind_of_field(real, kind, names):
     assert len(made) == 5 and None not in {value for row in made for value in row}
 
 
+@pytest.mark.parametrize("by", [[], ["group"]])
+def test_a_wide_table_keeps_its_margins_and_correlations(spark, by):
+    walks = np.random.default_rng(0).standard_normal((3000, 20)).cumsum(axis=1).round(2) + 100 * np.arange(20)
+    numbers = pd.DataFrame(walks).add_prefix("step ")
+    wide = numbers.assign(rising=walks[:, 0] > 0, group=np.arange(3000) % 2)
+    spec = TableSpec(Field(name, FieldType.DECIMAL) for name in numbers) + [Field("rising", FieldType.BOOLEAN)]
+    model = CopulaSynthesizer.fit(spark.createDataFrame(wide), spec, by)
+    made = (model.generate_per_group() if by else model.generate(3000)).toPandas()
+    assert len(made) == 3000 and max(ks(made[name], wide[name]) for name in spec.names) < 0.05
+    np.testing.assert_allclose(made[spec.names].corr(), wide[spec.names].corr(), atol=0.08)
+
+
 def test_a_table_without_complete_rows_is_refused(real):
     with pytest.raises(ValueError, match="no complete row"):
         CopulaSynthesizer.fit(real.withColumn("x", F.lit(float("nan"))), SPEC)
