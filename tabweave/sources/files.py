@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of the file at ``uri``, as ``DataFrame.inputFiles`` spells it."""
     system, target = _locate(spark, unquote(uri))

@@ -44,7 +44,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def parallelism(spark: SparkSession) -> int:
     """Partitions to use for work that is much larger than its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shared_folder(spark: SparkSession) -> str:
