@@ -23,21 +23,23 @@ def look_up(
     matching: Column | None = None,
     probes: DataFrame | None = None,
     how: str = "left",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join the other columns of ``table`` to ``rows`` where the ``on`` columns are equal and ``matching`` holds.
 
     ``on`` names columns of both sides, or maps columns of ``table`` to expressions over ``rows``.
 
-    A table measured as small is broadcast. Otherwise the rows of each hot key are dealt out over
-    several tasks, and its table rows are repeated for each. Which keys are hot is estimated from
-    ``rows``, or from ``probes`` if that is a cheaper way to the same keys; the estimate moves work
-    between tasks and never changes the result.
+    A table measured as small is broadcast, if it ``may_broadcast``. Otherwise the rows of each hot key
+    are dealt out over several tasks, and its table rows are repeated for each. Which keys are hot is
+    estimated from ``rows``, or from ``probes`` if that is a cheaper way to the same keys; the estimate
+    moves work between tasks and never changes the result.
     """
     wanted = on if isinstance(on, Mapping) else {name: col(name) for name in on}
     keys = {f"_key{i}": value for i, value in enumerate(wanted.values())}
     table = stage(table).view(lambda frame: frame.withColumnsRenamed(dict(zip(wanted, keys, strict=True))))
-    right = table.for_join()
-    if not table.is_small and (hot := _hot_keys(rows if probes is None else probes, keys)).n_rows:
+    is_broadcast = may_broadcast and table.is_small
+    right = table.frame.hint("broadcast" if is_broadcast else "merge")
+    if not is_broadcast and (hot := _hot_keys(rows if probes is None else probes, keys)).n_rows:
         # A row and its partition are the same when a task runs again; the partition tells exact copies apart.
         salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), "_ways")
         rows = _with_ways(rows, keys, hot).withColumn("_salt", salt).drop("_ways")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +43,14 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has made no choice about, and take them back afterwards."""
+    applied = set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from tabweave.functions.columns import quote
+from tabweave.session import unless_set
 from tabweave.sources import files
 
 TASK_ROWS = "spark.tabweave.taskRows"
@@ -114,6 +115,12 @@ def stage(rows: DataFrame | Staged) -> Staged:
     return Staged(stored, totals["n_rows"], totals["n_bytes"] or 0)
 
 
+def stage_step(rows: DataFrame) -> Staged:
+    """:func:`stage` one step of a long job, and have Spark free its shuffle files at once rather than some day."""
+    with unless_set(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return stage(rows)
+
+
 def stage_all(*tables: DataFrame | Staged) -> list[Staged]:
     """Stage several independent results side by side."""
     if not tables:
