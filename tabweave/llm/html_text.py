@@ -98,7 +98,8 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> set[Block]:
 
     def is_furniture(block: Block) -> bool:
         is_reply = block.tag == "article" and block.parent in in_article
-        if block.tag in ("body", "main") or not (is_reply or block.tag in _FURNITURE_TAGS or _is_named_furniture(block)):
+        is_marked = is_reply or block.tag in _FURNITURE_TAGS or _is_named_furniture(block)
+        if not is_marked or block.tag in ("body", "main"):
             return False
         wraps_main = main_lines[block] and block not in in_main
         holds_headline = headlines[block] and (

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import computed_once
 from tabweave.llm import chat, sharding, warc
 from tabweave.llm.bpe import BytePairCodec
+from tabweave.llm.decontamination import contamination
 from tabweave.llm.html_text import main_text
+from tabweave.llm.jaccard import similarity_join
 from tabweave.llm.language import LanguageIdentifier
+from tabweave.llm.neighbours import NeighbourGraph
+from tabweave.llm.phrase_index import PhraseIndex
 from tabweave.llm.quality import QualityClassifier
 from tabweave.workspace import new_folder, spread_scan, stage
 
@@ -46,6 +50,11 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents whose five-word shingles overlap by 80% or more, and give each its component."""
+    return similarity_join(table(spark, data_dir, "documents"))
+
+
 def audit_conversations(turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCTION_TAGS) -> DataFrame:
     """Format conversations, then count and digest the turns and the masked text that the output holds.
 
@@ -93,6 +102,12 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return round_trip_tokens(spread_scan(table(spark, data_dir, "documents")), tokenizer_dir).drop("token_ids")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings and find the ten nearest others of each whose id is divisible by 100."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return NeighbourGraph.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Deal all documents into eight shards of nearly equal bytes; ``slot`` is a document's place in its shard.
 
@@ -117,6 +132,20 @@ def shard_documents(spark: SparkSession, data_dir: str, map_dir: str | None = No
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Index all documents, and count the words of each that lie in ten-word quotations of the benchmark."""
+    documents = spread_scan(table(spark, data_dir, "documents"))
+    index = PhraseIndex.build(documents, index_dir or new_folder(spark, "phrase-index"))
+    return contamination(index, table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = spread_scan(table(spark, data_dir, "pages"))
