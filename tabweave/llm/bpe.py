@@ -27,7 +27,7 @@ from tabweave.llm.arrays import Ragged, offsets_of, place_in_run, ragged, ranges
 from tabweave.llm.rank_queue import RankQueue
 from tabweave.llm.texts import BLOCK_BYTES, map_texts, text_bytes
 
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 6 << 20
 _BLOCK_TOKENS = 1 << 20
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The endings that the pattern joins to an apostrophe.
@@ -73,11 +73,21 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                for rows in slices_by_weight(lists.value_lengths().fill_null(0).to_numpy(), _BLOCK_TOKENS):
+                for rows in _token_slices(lists):
                     yield self.decode_block(lists[rows])
 
         return in_blocks(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and what they give when ``decoded``, from one Python worker rather than two."""
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_block(texts)
+            decoded = pa.concat_arrays([self.decode_block(ids[rows]) for rows in _token_slices(ids)])
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return map_texts(text, both_ways, "struct<ids: array<int>, decoded: binary>", _BLOCK_BYTES)
+
     def encode_block(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for the texts that a task holds."""
         data, offsets = text_bytes(texts)
@@ -174,6 +184,10 @@ class BytePairCodec:
         return Ragged(np.searchsorted(alive, separators), token[alive])
 
 
+def _token_slices(lists: pa.Array) -> Iterator[slice]:
+    return slices_by_weight(lists.value_lengths().fill_null(0).to_numpy(), _BLOCK_TOKENS)
+
+
 def _char_kinds() -> np.ndarray:
     """Whether each code point is a letter, a number, white space or anything else."""
     points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")

@@ -88,12 +88,12 @@ def round_trip_tokens(documents: DataFrame, tokenizer_dir: str | None = None) ->
     The rank file lies in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names.
     """
     codec = BytePairCodec.from_rank_file(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
-    return documents.select("doc_id", computed_once(codec.encode(F.col("text"))).alias("token_ids")).select(
+    return documents.select("doc_id", computed_once(codec.round_trip(F.col("text"))).alias("coded")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        F.col("coded.ids").alias("token_ids"),
     )
 
 
