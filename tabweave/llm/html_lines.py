@@ -21,8 +21,14 @@ _BLOCKS = PROSE | CONTAINERS | frozenset("ul ol dl table tr td th figure fieldse
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as the page's text.
 _UNSEEN = frozenset("title script style noscript template svg iframe object select textarea button label".split())
-# Elements that the next of their kind ends.
-_SELF_ENDING = frozenset("li dt dd td th tr".split())
+# The open elements that a start tag ends. Any other block ends just a paragraph.
+_ENDED_BY = {
+    "br": (),
+    "li": ("p", "li"),
+    **dict.fromkeys(("dt", "dd"), ("p", "dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("p", "td", "th")),
+    "tr": ("p", "td", "th", "tr"),
+}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FEED_CHARS = 1 << 20
 
@@ -70,8 +76,7 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
-            around = self._open[-1][1].tag
-            if (around == "p" and tag != "br") or (around == tag and tag in _SELF_ENDING):
+            while (around := self._open[-1][1].tag) in _ENDED_BY.get(tag, ("p",)):
                 self._close(around)
         self._n_tags += 1
         if tag in _VOID:
