@@ -16,6 +16,10 @@ from tabweave.functions.columns import col, quote
 
 _MONTHS = "January February March April May June July August September October November December"
 _MONTH_NAME = f"split_part('{_MONTHS}', ' ', month({{day}}))"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+_WEEKDAY_NAME = f"split_part('{_WEEKDAYS}', ' ', weekday({{day}}) + 1)"
+# As in POSIX, two-digit years from this one on lie in the 1900s and earlier ones in the 2000s.
+_FIRST_OLD_YEAR = "69"
 
 
 class _Code(NamedTuple):
@@ -25,9 +29,10 @@ class _Code(NamedTuple):
 
 
 # For each code: Spark's parse pattern, the exact shape of valid text, and the SQL that writes it
-# from a date (day) and the seconds since midnight (clock).
+# from a date (day) and the seconds since midnight (clock). A weekday adds nothing to a date and is not parsed.
 _CODES = {
     "%Y": _Code("yyyy", "[0-9]{4}", "lpad(year({day}), 4, '0')"),
+    "%y": _Code("yyyy", "[0-9]{2}", "lpad(year({day}) % 100, 2, '0')"),
     "%m": _Code("MM", "[0-9]{2}", "lpad(month({day}), 2, '0')"),
     "%d": _Code("dd", "[0-9]{2}", "lpad(day({day}), 2, '0')"),
     "%H": _Code("HH", "(?:[01][0-9]|2[0-3])", "lpad({clock} div 3600, 2, '0')"),
@@ -35,6 +40,8 @@ _CODES = {
     "%S": _Code("ss", "[0-5][0-9]", "lpad({clock} % 60, 2, '0')"),
     "%b": _Code("MMM", "[A-Za-z]{3}", f"left({_MONTH_NAME}, 3)"),
     "%B": _Code("MMMM", "[A-Za-z]{3,9}", _MONTH_NAME),
+    "%a": _Code("", f"(?i:{'|'.join(name[:3] for name in _WEEKDAYS.split())})", f"left({_WEEKDAY_NAME}, 3)"),
+    "%A": _Code("", f"(?i:{'|'.join(_WEEKDAYS.split())})", _WEEKDAY_NAME),
     "%j": _Code("DDD", "[0-9]{3}", "lpad(dayofyear({day}), 3, '0')"),
     "%I": _Code("hh", "(?:0[1-9]|1[0-2])", "lpad(({clock} div 3600 + 11) % 12 + 1, 2, '0')"),
     "%p": _Code("a", "[AP]M", "if({clock} < 43200, 'AM', 'PM')"),
@@ -56,21 +63,13 @@ def split_format(datetime_format: str) -> list[str]:
     return pieces
 
 
-def spark_pattern(datetime_format: str) -> str:
-    """The Spark datetime pattern that means the same as a format in % codes."""
-    return "".join(
-        _CODES[piece].pattern if piece in _CODES else "'" + piece.replace("'", "''") + "'"
-        for piece in split_format(datetime_format)
-    )
-
-
 def parse_seconds(column: str, datetime_format: str) -> Column:
     """Epoch seconds of a text column; null unless it is exactly a valid, zero-padded time of the format."""
     pieces = split_format(datetime_format)
-    shape = "".join(_CODES[piece].shape if piece in _CODES else re.escape(piece) for piece in pieces)
+    shape = "".join(f"({_CODES[piece].shape})" if piece in _CODES else re.escape(piece) for piece in pieces)
     codes = [piece for piece in pieces if piece in _CODES]
     only_digits = len(set(codes) & set(_DIGITS)) == len(codes)
-    seconds = _read_digits(column, pieces) if only_digits else _read_by_pattern(column, datetime_format)
+    seconds = _read_digits(column, pieces) if only_digits else _read_by_pattern(column, shape, codes)
     return F.when(col(column).rlike(rf"\A{shape}\z"), seconds)
 
 
@@ -114,8 +113,16 @@ def _read_digits(column: str, pieces: list[str]) -> Column:
     return F.expr(f"unix_date({date}) * 86400L + ({hours} * 3600 + {minutes} * 60 + {seconds})")
 
 
-def _read_by_pattern(column: str, datetime_format: str) -> Column:
-    text = col(column)
-    if "%z" not in split_format(datetime_format):
-        text, datetime_format = F.concat(text, F.lit(" Z")), datetime_format + " %z"
-    return F.unix_seconds(F.try_to_timestamp(text, F.lit(spark_pattern(datetime_format))))
+def _read_by_pattern(column: str, shape: str, codes: list[str]) -> Column:
+    """Hand Spark's parser just the text of each code, with whole years and a zone. ``shape`` has a group for each."""
+    parts, patterns, exactly = [], [], rf"\A{shape}\z"
+    for group, code in enumerate(codes, 1):
+        if _CODES[code].pattern:
+            part = F.regexp_extract(col(column), exactly, group)
+            century = F.when(part >= _FIRST_OLD_YEAR, "19").otherwise("20")
+            parts.append(F.concat(century, part) if code == "%y" else F.lit(f"${group}"))
+            patterns.append(_CODES[code].pattern)
+    if "%z" not in codes:
+        parts, patterns = [*parts, F.lit("Z")], [*patterns, _CODES["%z"].pattern]
+    text = F.regexp_replace(col(column), F.lit(exactly), F.concat_ws(" ", *parts))
+    return F.unix_seconds(F.try_to_timestamp(text, F.lit(" ".join(patterns))))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import inspect
 import random
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ WORDS = """
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfglmnprstvz" for vowel in "aeiou"]
 _PLACEHOLDERS = {"#": string.digits, "?": string.ascii_uppercase}
+# How many references away from a provider its generators are looked for, as in method, owner, helper, generator.
+_SEARCH_DEPTH = 4
 
 
 def word(bits: Column) -> Column:
@@ -55,8 +59,8 @@ def provided_text(
     """One string per row from the named built-in provider or from a callable.
 
     A callable is called once per row with ``arguments``. If it has a parameter ``rng`` it is handed
-    a ``random.Random`` seeded from the row's ``bits``; otherwise the ``random`` module is seeded.
-    Either way the text does not depend on partitioning, unless the callable has its own randomness.
+    a ``random.Random`` seeded from the row's ``bits``. Otherwise every generator that it can be seen to use
+    is seeded from them: see :func:`_seeders`. Either way the text does not depend on partitioning.
     """
     arguments = dict(arguments or {})
     if callable(provider):
@@ -77,12 +81,49 @@ def _called_per_row(provider: Callable[..., str], arguments: dict[str, Any]) ->
         takes_rng = False
 
     def call(seeds: pd.Series) -> pd.Series:
-        source = random.Random() if takes_rng else random
-        named = {**arguments, "rng": source} if takes_rng else arguments
-        values = []
+        named = {**arguments, "rng": random.Random()} if takes_rng else arguments
+        found = _seeders([provider, named], _SEARCH_DEPTH, set())
+        seeders, values = [named["rng"].seed] if takes_rng else [random.seed, *found], []
         for seed in seeds.tolist():
-            source.seed(seed)
+            for number, reseed in enumerate(seeders):
+                reseed(number << 64 | seed % 2**64)
             values.append(str(provider(**named)))
         return pd.Series(values, dtype=object)
 
     return F.pandas_udf(call, "string")
+
+
+def _seeders(holder: Any, depth: int, seen: set[int]) -> Iterator[Callable[[int], object]]:
+    """A way to seed each generator that ``holder`` is, or reaches through attributes, closures and arguments.
+
+    Generators are those of ``random`` and NumPy, and any object with a method ``seed_instance``.
+    """
+    if id(holder) in seen:
+        return
+    seen.add(id(holder))
+    if isinstance(holder, random.Random):
+        yield holder.seed
+    elif holder is np.random or isinstance(holder, np.random.RandomState):
+        yield lambda seed: holder.seed([seed >> shift & 0xFFFFFFFF for shift in (0, 32, 64)])
+    elif isinstance(holder, np.random.Generator):
+        yield lambda seed: setattr(holder.bit_generator, "state", type(holder.bit_generator)(seed).state)
+    elif inspect.ismethod(getattr(holder, "seed_instance", None)):
+        yield holder.seed_instance
+    elif depth:
+        for part in _references(holder):
+            yield from _seeders(part, depth - 1, seen)
+
+
+def _references(holder: Any) -> list[Any]:
+    if inspect.ismodule(holder):
+        return []
+    if inspect.isfunction(holder):
+        used = inspect.getclosurevars(holder)
+        return [np.random if part is np else part for _, part in sorted({**used.globals, **used.nonlocals}.items())]
+    if isinstance(holder, partial):
+        return [holder.func, *holder.args, *holder.keywords.values()]
+    if inspect.isroutine(holder):
+        return [getattr(holder, name, None) for name in ("__self__", "__func__")]
+    if isinstance(holder, (list, tuple, dict)):
+        return list(holder.values() if isinstance(holder, dict) else holder)
+    return [*getattr(holder, "__dict__", {}).values(), type(holder)]

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import col, quote
 from tabweave.operators.lookups import at_position, index_runs, look_up
 from tabweave.operators.margins import long_values, value_counts
 from tabweave.operators.ordering import scan_ordered
@@ -116,52 +116,77 @@ def distances_to_real(counts: DataFrame | Staged, by: Sequence[str], on: Sequenc
     Between two of its values a sample's distribution function is level. The area between that level
     and the real function follows from the real function's integral at both ends and at the one
     point where it may cross the level. The work thus grows with real plus synthetic values, not with
-    their product.
+    their product. Neither an offset nor a far outlier costs precision; see :func:`_real_curve`.
     """
     counts, keys = stage(counts), [*by, *on]
     curve = _real_curve(counts, on)
 
     def sample_steps() -> DataFrame:
         points = look_up(counts.frame.where("NOT is_real").drop("is_real"), curve, [*on, "x"])
-        following = ["x", "real_before", "area_left"]
+        following = ["x", "real_before", "to_x", "to_area"]
         steps = scan_ordered(points, keys, ["x"], {"n": col("n")}, following=following, at_most=counts.n_rows)
         return steps.withColumn("level", F.expr("double(n_before + n) * real_total / n_total"))
 
     def real_by_position() -> Staged:
-        keep = [*map(col, on), F.expr("x AS x_cross"), F.expr("area_left AS area_cross")]
+        keep = [*map(col, on), F.expr("x AS x_cross"), F.expr("area AS area_cross")]
         return index_runs(curve, keep, "real_before", "real", "block_width")
 
     crossed = _with_crossings(*concurrently(curve.frame.sparkSession, sample_steps, real_by_position), on)
-    area = f"""
-        if(n_before = 0, area_left, 0) + CASE
-            WHEN following_x IS NULL THEN if(real_before + real = real_total, 0, area_right)
-            WHEN following_real_before = real_before + real THEN abs(real_before + real - level) * (following_x - x)
-            WHEN {_CROSSES} THEN abs(level * (x_cross - x) - (area_cross - area_left))
-                + abs(following_area_left - area_cross - level * (following_x - x_cross))
-            ELSE abs(following_area_left - area_left - level * (following_x - x))
-        END"""
+    between_values = f"""CASE
+        WHEN following_x IS NULL THEN 0
+        WHEN following_real_before = real_before + real THEN abs(real_before + real - level) * (following_x - x)
+        ELSE abs(real_before + real - level) * (from_x - x)
+            + abs(following_real_before - level) * (following_x - following_to_x)
+            + if({_CROSSES},
+                abs(level * (x_cross - from_x) - (area_cross - from_area))
+                    + abs(following_to_area - area_cross - level * (following_to_x - x_cross)),
+                abs(following_to_area - from_area - level * (following_to_x - from_x)))
+    END"""
     gap = "greatest(abs(real_before + real - level), abs(real_before - double(n_before) * real_total / n_total))"
-    return crossed.groupBy(*map(col, keys)).agg(
+    samples = crossed.groupBy(*map(col, keys)).agg(
         F.expr("max(real_total) AS n_real"),
         F.expr("sum(n) AS n_synthetic"),
-        F.expr(f"try_divide(sum({area}), max(real_total)) AS wasserstein"),
+        F.expr(f"sum({between_values}) AS _inner"),
+        F.expr("if(min(real_before) > 0, min(area), NULL) AS _first"),
+        F.expr("if(max(real_before + real - real_total) < 0, max(lack), NULL) AS _last"),
         F.expr(f"try_divide(max({gap}), max(real_total)) AS ks"),
     )
+    # What is left are the real tails below a sample's first value and above its last, if there are any.
+    ends = curve.frame.groupBy(*map(col, on)).agg(F.expr("min(area) AS _lowest"), F.expr("max(lack) AS _highest"))
+    tails = "coalesce(_first - _lowest, 0) + coalesce(_highest - _last, 0)"
+    wasserstein = F.expr(f"try_divide(_inner + {tails}, n_real) AS wasserstein")
+    return samples.join(ends, list(on), "left").select(*map(col, keys), "n_real", "n_synthetic", wasserstein, "ks")
 
 
 def _real_curve(counts: Staged, on: Sequence[str]) -> Staged:
-    """The real counts at and below every value ``x`` of any sample.
+    """The real counts at and below every value ``x`` of any sample, and two integrals from the real median to ``x``.
 
-    ``area_left`` integrates the real count up to ``x``; ``area_right`` what it lacks of the total from there on.
+    ``area`` integrates the real count, and ``lack`` what that lacks of the total. Both add up strips between
+    neighbours, outwards. Only differences of values enter, and an outlier's strip comes after all others.
+
+    A stretch that begins or ends at ``x`` takes its outermost strip on its own, as that may be huge. The rest
+    runs from ``from_x`` or up to ``to_x``, where the integrals are ``from_area`` and ``to_area``.
     """
     real_counts = counts.frame.groupBy(*map(col, on), "x").agg(F.expr("sum(if(is_real, n, 0)) AS real"))
-    sums = {"real": col("real"), "mass": F.expr("real * x"), "values": F.expr("int(real > 0)")}
+    sums = {"real": col("real"), "values": F.expr("int(real > 0)")}
+    halves = scan_ordered(real_counts, on, ["x"], sums, ["x"], ["x"], counts.n_rows).selectExpr(
+        "*",
+        "if(2 * (real_before + real) >= real_total, 1, -1) AS side",
+        "side * x AS outwards",
+        "CASE WHEN side < 0 THEN following_x WHEN 2 * real_before >= real_total THEN previous_x ELSE x END AS inner_x",
+        "real_before + if(side < 0, real, 0) AS height",
+    )
+    strips = {"area": "height * (x - inner_x)", "lack": "(real_total - height) * (x - inner_x)"}
+    sums = {name: F.expr(strip) for name, strip in strips.items()}
     return stage(
-        scan_ordered(real_counts, on, ["x"], sums, at_most=counts.n_rows).select(
-            *map(col, [*on, "x", "real", "real_before", "real_total"]),
-            F.expr("x * real_before - mass_before AS area_left"),
-            F.expr("mass_total - (mass_before + real * x) - x * (real_total - real_before - real) AS area_right"),
-            F.expr("real_total div greatest(1, values_total) + 1 AS block_width"),
+        scan_ordered(halves, [*on, "side"], ["outwards"], sums, at_most=counts.n_rows).selectExpr(
+            *map(quote, [*on, "x", "real", "real_before", "real_total"]),
+            *(f"{name}_before + {strip} AS {name}" for name, strip in strips.items()),
+            "greatest(x, inner_x) AS from_x",
+            "greatest(area, area_before) AS from_area",
+            "least(x, inner_x) AS to_x",
+            "least(area, area_before) AS to_area",
+            "real_total div greatest(1, values_total) + 1 AS block_width",
         )
     )
 

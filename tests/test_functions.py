@@ -132,6 +132,39 @@ def test_draws_inside_tasks_do_not_depend_on_their_batch():
     assert ks_to_uniform(normal_cdf(noise.ravel())) < 0.01
 
 
+def test_a_provider_with_a_generator_of_its_own_is_seeded_for_each_row(spark):
+    class Owner:
+        def __init__(self):
+            self.helpers = {"plain": random.Random(1), "numpy": np.random.default_rng(1)}
+
+        def plain(self):
+            return self.helpers["plain"].random()
+
+        def numpy(self):
+            return self.helpers["numpy"].random()
+
+    class Hooked:
+        def seed_instance(self, seed):
+            self.seed = seed
+
+        def __call__(self):
+            return self.seed
+
+    closed_over = random.Random(2)
+    providers = [Owner().plain, Owner().numpy, Hooked(), lambda: closed_over.random(), lambda: np.random.rand()]
+    columns = [provided_text(draws.row_seed(0, "test", "id"), provider) for provider in providers]
+    one, four = (spark.range(0, 400, 1, n).select(*columns).collect() for n in (1, 4))
+    assert one == four and [len(set(texts)) for texts in zip(*four)] == [400] * len(providers)
+
+
+def test_short_years_and_weekday_names(spark):
+    texts = ["Wed 01/01/69", "Mon 31/12/68", "tue 29/02/00", "Wed 29/02/01", "Xyz 01/01/69", "Wed 01/01/1969"]
+    seconds = evaluate(column_of(spark, texts, "string"), parse_seconds("x", "%a %d/%m/%y"))
+    assert seconds == [-365 * 86400, 36159 * 86400, 11016 * 86400, None, None, None]
+    written = evaluate(column_of(spark, seconds[:3], "bigint"), format_seconds("x", "%A %a %y"))
+    assert written == ["Wednesday Wed 69", "Monday Mon 68", "Tuesday Tue 00"]
+
+
 def test_providers_get_their_arguments_and_repeat_themselves(spark):
     def own(prefix):
         return f"{prefix}{random.random()}"
