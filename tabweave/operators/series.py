@@ -1,38 +1,40 @@
-"""Rules that follow a metric step by step, and a way to run them over many series at once.
+"""Rules that follow a metric step by step, and a way to run such rules over many series at once.
 
-The trainers apply these rules live; :func:`fold_series` applies them to logs of any size.
+The trainers apply the rules live, one round at a time. :func:`fold_series` applies rules written in SQL
+to logs of any size, inside the JVM.
 """
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import count, groupby, islice
-from typing import Any
+from itertools import count
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import col, quote
 from tabweave.operators.ordering import number_rows
 from tabweave.sources.tables import write_table
 from tabweave.workspace import Staged, new_folder, stage, task_rows
 
-Record = dict[str, Any]
-_OUTPUT_BATCH = 10_000
+SMOOTHING_RATE = 0.1
+MIN_GAIN = 1e-4
+# The critic gets more steps while its smoothed distance is below the first value, and fewer above the second.
+LOW_SIGNAL, HIGH_SIGNAL = 0.015, 0.04
+# Validation stops after more than this many checks without a new best; a first check must beat this distance.
+MAX_MISSES, WORST_DISTANCE = 20, 1e9
+
+# Appending to an array copies it, so states are gathered in pieces of this length.
+_PIECE = 512
 
 
 @dataclass
 class Smoother:
     """An exponential moving average that starts at the first value."""
 
-    rate: float = 0.1
+    rate: float = SMOOTHING_RATE
     value: float | None = None
 
     def update(self, x: float) -> float:
@@ -47,7 +49,7 @@ class Plateau:
 
     patience: int
     best: float = math.inf
-    min_gain: float = 1e-4
+    min_gain: float = MIN_GAIN
     misses: int = 0
 
     def update(self, loss: float | None) -> bool:
@@ -62,9 +64,9 @@ class Plateau:
         return self.misses >= self.patience
 
 
-def validation_plateau(max_misses: int = 20) -> Plateau:
+def validation_plateau(max_misses: int = MAX_MISSES, min_gain: float = MIN_GAIN) -> Plateau:
     """The rule for hold-out distances: stop after more than ``max_misses`` checks without a new best."""
-    return Plateau(patience=max_misses + 1, best=1e9)
+    return Plateau(max_misses + 1, WORST_DISTANCE, min_gain)
 
 
 @dataclass
@@ -72,8 +74,8 @@ class Hysteresis:
     """A level from 1 to ``limit`` that rises while a signal is below ``low`` and falls above ``high``."""
 
     limit: int
-    low: float = 0.015
-    high: float = 0.04
+    low: float = LOW_SIGNAL
+    high: float = HIGH_SIGNAL
     level: int = field(init=False)
 
     def __post_init__(self) -> None:
@@ -85,102 +87,88 @@ class Hysteresis:
         return self.level
 
 
-class Follower(ABC):
-    """Goes through one series and keeps a state of fixed size. Setting ``stopped`` ends the series early."""
-
-    stopped = False
+def smoothed_sql(average: str, value: str, rate: float = SMOOTHING_RATE) -> str:
+    """One step of a :class:`Smoother` whose state, null at first, is ``average``."""
+    return f"coalesce({1 - rate!r}D * {average} + {rate!r}D * {value}, {value})"
 
-    @abstractmethod
-    def step(self, row: Record) -> Record | None:
-        """Take in the next row, and give an output row if there is one."""
 
-    def finish(self) -> Record | None:
-        """The output row at the end of the series, if there is one."""
-        return None
+def fold_series(rows: DataFrame | Staged, by: Sequence[str], order: Sequence[str], start: str, step: str) -> DataFrame:
+    """Add ``state``: what a rule has made of each ``by`` group's rows, in ``order``, up to and with this one.
 
-
-def fold_series(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], start: Callable[[Record], Follower], added: str
-) -> DataFrame:
-    """Pass each ``by`` group's rows, in ``order``, through the follower that ``start`` makes from the first.
-
-    Output rows have the columns of ``rows`` and those that ``added`` declares. Every step depends on
-    the one before, so reduce the rows to one per step first. A series too long for one task is run
-    as a relay: in legs of bounded length, each of which hands its follower on to the next.
+    ``start`` is SQL for the first state, and ``step`` for the next one, from ``state`` and the struct ``row``.
+    Every step depends on the one before, so reduce the rows to one per step first. A series too long for one
+    task is run as a relay: in legs of bounded length, each of which hands its state on to the next.
     """
-    steps, limit = stage(rows), task_rows(rows.sparkSession)
-    schema = StructType([*rows.schema, *StructType.fromDDL(f"{added}, _follower binary")]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def run_leg(leg: DataFrame, is_first: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            records = (record for batch in batches for record in batch.to_pylist())
-            groups = groupby(records, key=lambda record: [record[name] for name in by])
-            results = (row for _, series in groups for row in _follow(series, start if is_first else None) if row)
-            while chunk := list(islice(results, _OUTPUT_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
-
-        return leg.repartition(*map(col, by)).sortWithinPartitions(*map(col, [*by, *order])).mapInArrow(run, schema)
+    steps = stage(rows)
+    if _fits_tasks(steps, by):
+        return _fold(steps.frame, by, order, start, step)
 
-    if steps.n_rows <= limit or steps.frame.groupBy(*map(col, by)).count().where(F.col("count") > limit).isEmpty():
-        return run_leg(steps.frame, True).drop("_follower")
-    return _relay(steps, by, order, limit, run_leg)
+    spark = steps.frame.sparkSession
+    folder, legs = new_folder(spark, "relay"), _with_legs(steps, by, order)
+    legs.write.partitionBy("leg_no").parquet(f"{folder}/steps")
+    handed_on = None
+    for number in count():
+        leg = spark.read.schema(legs.drop("leg_no").schema).parquet(f"{folder}/steps/leg_no={number}")
+        results = write_table(_fold(leg, by, order, start, step, handed_on), f"{folder}/results/leg_no={number}")
+        handed_on = results.where("_hands_on").select(*map(col, by), "state")
+        if handed_on.isEmpty():
+            return spark.read.parquet(f"{folder}/results").drop("_hands_on", "leg_no")
 
 
 def with_smoothed(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, rate: float = 0.1
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, rate: float = SMOOTHING_RATE
 ) -> DataFrame:
-    """Add ``name``, the exponential moving average of ``value`` along each series."""
-    return fold_series(rows, by, order, lambda _: _Smoothing(value, name, Smoother(rate)), f"{name} double")
+    """Add ``name``, the exponential moving average of ``value`` along each series.
 
+    The average is linear, so the legs of a long series run side by side. Each finds its ``own`` share and the
+    ``weight`` of what came before it, and a short series over the legs then supplies that.
+    """
+    steps, entry = stage(rows), f"row.{quote(value)}"
+    if _fits_tasks(steps, by):
+        return _fold(steps.frame, by, order, "double(NULL)", smoothed_sql("state", entry, rate)).withColumnRenamed(
+            "state", name
+        )
+    leg, own = [*by, "leg_no"], smoothed_sql("coalesce(state.own, if(row.leg_no > 0, 0D, NULL))", entry, rate)
+    start, step = "(double(NULL) AS own, 1D AS weight)", f"({own} AS own, {1 - rate!r}D * state.weight AS weight)"
+    local = stage(_fold(_with_legs(steps, by, order), leg, order, start, step)).frame
+    ends = local.where("_hands_on").select(*map(col, by), F.expr("leg_no + 1 AS leg_no"), "state.*")
+    carried = fold_series(ends, by, ["leg_no"], "0D", "row.own + row.weight * state")
+    before = carried.select(F.struct(*map(col, leg)).alias("_leg"), F.col("state").alias("_before"))
+    joined = local.join(before, F.struct(*map(col, leg)) == F.col("_leg"), "left")
+    return joined.select(*map(col, rows.columns), F.expr("state.own + state.weight * coalesce(_before, 0)").alias(name))
+
+
+def _fits_tasks(steps: Staged, by: Sequence[str]) -> bool:
+    limit = task_rows(steps.frame.sparkSession)
+    return steps.n_rows <= limit or steps.frame.groupBy(*map(col, by)).count().where(F.col("count") > limit).isEmpty()
+
+
+def _with_legs(steps: Staged, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``leg_no``, and ``_hands_on`` for the last row of a leg that another follows."""
+    length = task_rows(steps.frame.sparkSession)
+    return number_rows(steps, by, order, "_step").select(
+        *map(col, steps.frame.columns),
+        F.expr(f"(_step + 1) % {length} = 0 AND _step + 1 < _step_total AS _hands_on"),
+        F.expr(f"_step div {length} AS leg_no"),
+    )
 
-@dataclass
-class _Smoothing(Follower):
-    value: str
-    name: str
-    average: Smoother
-
-    def step(self, row: Record) -> Record:
-        return {**row, self.name: self.average.update(row[self.value])}
-
-
-def _follow(series: Iterator[Record], start: Callable[[Record], Follower] | None) -> Iterator[Record | None]:
-    """One leg of one series. A later leg opens with the row that carries the follower, unless that has stopped."""
-    row = next(series)
-    if start:
-        follower = start(row)
-        yield follower.step(row)
-    elif row["_follower"]:
-        follower = cloudpickle.loads(row["_follower"])
-    else:
-        return
-    while not follower.stopped and (following := next(series, None)):
-        row = following
-        yield follower.step(row)
-    if row.get("_continues") and not follower.stopped:
-        yield {**row, "_follower": cloudpickle.dumps(follower)}
-    else:
-        yield follower.finish()
-
-
-def _relay(
-    steps: Staged, by: Sequence[str], order: Sequence[str], length: int, run_leg: Callable[[DataFrame, bool], DataFrame]
+
+def _fold(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], start: str, step: str, states: DataFrame | None = None
 ) -> DataFrame:
-    """Store the series by legs of ``length`` steps, and run leg after leg while any series goes on."""
-    spark = steps.frame.sparkSession
-    folder, columns = new_folder(spark, "relay"), [col(name) for name in steps.frame.columns]
-    legs = number_rows(steps, by, order, "_step").select(
-        *columns,
-        F.expr(f"_step div {length} < (_step_total - 1) div {length} AS _continues"),
-        F.expr(f"_step div {length} AS leg_no"),
+    """Fold groups that each fit a task, from the group's row in ``states`` if there is one."""
+    record = F.struct(*map(col, dict.fromkeys([*order, *rows.columns])))
+    packed = rows.select(*map(col, by), record.alias("_record"))
+    packed = packed.withColumn("state", F.expr(start)) if states is None else packed.unionByName(states, True)
+    series = packed.groupBy(*map(col, by)).agg(
+        F.sort_array(F.collect_list("_record")).alias("_rows"), F.first("state", ignorenulls=True).alias("_start")
     )
-    legs.write.partitionBy("leg_no").parquet(f"{folder}/steps")
-    handed_on = None
-    for number in count():
-        leg = spark.read.schema(legs.drop("leg_no").schema).parquet(f"{folder}/steps/leg_no={number}")
-        if number:
-            leg = leg.unionByName(handed_on, allowMissingColumns=True)
-        results = write_table(run_leg(leg, number == 0), f"{folder}/results/leg_no={number}")
-        handed_on = results.where("_follower IS NOT NULL").select(*columns, "_follower")
-        if handed_on.isEmpty():
-            return spark.read.parquet(f"{folder}/results").where("_follower IS NULL").drop("_follower", "leg_no")
+    following = f"transform(array(element_at(seen, -1)), state -> {step})"
+    piece = f"""slice(aggregate(
+        slice(_rows, first_row, {_PIECE}), array(element_at(element_at(pieces, -1), -1)),
+        (seen, row) -> concat(seen, {following})), 2, {_PIECE})"""
+    every_state = f"""slice(flatten(aggregate(
+        sequence(1, size(_rows), {_PIECE}), array(array(_start)),
+        (pieces, first_row) -> concat(pieces, array({piece})))), 2, size(_rows))"""
+    folded = series.withColumn("state", F.expr(every_state)).select(F.inline(F.arrays_zip("_rows", "state")))
+    return folded.select(*(F.col("_rows")[name].alias(name) for name in rows.columns), "state")

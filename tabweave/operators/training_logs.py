@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.numeric import finite_or_null
 from tabweave.operators.lookups import look_up
-from tabweave.operators.series import Follower, Hysteresis, Plateau, Record, Smoother, fold_series, validation_plateau
+from tabweave.operators.ordering import scan_ordered
+from tabweave.operators.series import (
+    HIGH_SIGNAL,
+    LOW_SIGNAL,
+    MAX_MISSES,
+    MIN_GAIN,
+    WORST_DISTANCE,
+    fold_series,
+    smoothed_sql,
+)
+from tabweave.workspace import stage
 
 EPOCH = ["run_id", "epoch"]
 
@@ -50,8 +60,12 @@ def replay_critic_schedule(steps: DataFrame, runs: DataFrame) -> DataFrame:
     history = epoch_history(steps).select(*EPOCH, "w_distance", "n_batches", "g_loss_sum").dropna()
     limit = F.when(F.col("n_critic_initial") >= 1, F.col("n_critic_initial"))
     epochs = _with_setting(history, runs, limit, DEFAULT_CRITIC_STEPS)
-    return fold_series(epochs, ["run_id"], ["epoch"], _CriticSchedule, "w_smooth double, n_critic int").select(
-        *EPOCH, "w_distance", "w_smooth", "n_critic", F.expr("g_loss_sum / greatest(1, n_batches / n_critic) AS g_loss")
+    signal = smoothed_sql("state.w_smooth", "row.w_distance")
+    moved = f"coalesce(state.n_critic, row.setting) + int({signal} < {LOW_SIGNAL}D) - int({signal} > {HIGH_SIGNAL}D)"
+    start = "(double(NULL) AS w_smooth, int(NULL) AS n_critic)"
+    step = f"({signal} AS w_smooth, least(row.setting, greatest(1, {moved})) AS n_critic)"
+    return fold_series(epochs, ["run_id"], ["epoch"], start, step).selectExpr(
+        *EPOCH, "w_distance", "state.*", "g_loss_sum / greatest(1, n_batches / state.n_critic) AS g_loss"
     )
 
 
@@ -59,81 +73,50 @@ def adversarial_stops(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: where the smoothed, negated critic loss stopped rising, and its best epoch."""
     history = epoch_history(steps).select(*EPOCH, "d_loss").dropna()
     epochs = _with_setting(history, runs, F.col("patience"), DEFAULT_PATIENCE)
-    return fold_series(epochs, ["run_id"], ["epoch"], _LossStop, _EarlyStop.added).selectExpr(
-        "run_id", "stopped", "epoch AS last_epoch", "misses", "best_epoch", "0D - best AS best_value"
+    followed = _follow_plateau(epochs, smoothed_sql("state.loss", "row.d_loss"), "row.setting", "double('inf')")
+    return _last_states(followed).selectExpr(
+        "run_id", "stopped", "last_epoch", "misses", "best_epoch", "0D - best AS best_value"
     )
 
 
 def validation_stops(checks: DataFrame) -> DataFrame:
     """Per run: where the hold-out distance stopped falling, and the checkpoint to reload."""
-    return fold_series(_latest_checks(checks), ["run_id"], ["epoch"], _ValidationStop, _EarlyStop.added).selectExpr(
-        "run_id", "stopped", "n_steps AS n_checks", "epoch AS last_epoch", "misses", "best_epoch", "best AS best_swd"
+    return _last_states(_follow_checks(checks)).selectExpr(
+        "run_id", "stopped", "n_steps AS n_checks", "last_epoch", "misses", "best_epoch", "best AS best_swd"
     )
 
 
 def saved_checks(checks: DataFrame) -> DataFrame:
     """The checks that set a new best before their run stopped; ``is_best`` marks each run's last."""
-    return fold_series(_latest_checks(checks), ["run_id"], ["epoch"], _SavedChecks, "is_best boolean")
-
-
-class _CriticSchedule(Follower):
-    def __init__(self, first: Record) -> None:
-        self.distance, self.pace = Smoother(), Hysteresis(first["setting"])
-
-    def step(self, row: Record) -> Record:
-        smoothed = self.distance.update(row["w_distance"])
-        return {**row, "w_smooth": smoothed, "n_critic": self.pace.update(smoothed)}
-
-
-class _EarlyStop(Follower):
-    """Follows a loss until its plateau is exhausted, and reports on the last epoch that counted."""
-
-    added = "stopped boolean, n_steps bigint, misses int, best_epoch int, best double"
-
-    def __init__(self, plateau: Plateau) -> None:
-        self.plateau, self.n_steps, self.last, self.best = plateau, 0, {}, {}
-
-    def judge(self, row: Record, loss: float | None) -> bool:
-        """Count the epoch in ``row`` and tell whether its ``loss`` is the new best."""
-        if improved := self.plateau.update(loss):
-            self.best = row
-        self.n_steps, self.last, self.stopped = self.n_steps + 1, row, self.plateau.exhausted
-        return improved
-
-    def finish(self) -> Record | None:
-        best = {"best_epoch": self.best["epoch"], "best": self.plateau.best} if self.best else {}
-        return {**self.last, **best, "stopped": self.stopped, "n_steps": self.n_steps, "misses": self.plateau.misses}
-
-
-class _LossStop(_EarlyStop):
-    def __init__(self, first: Record) -> None:
-        super().__init__(Plateau(first["setting"]))
-        self.loss = Smoother()
-
-    def step(self, row: Record) -> None:
-        self.judge(row, self.loss.update(row["d_loss"]))
-
-
-class _ValidationStop(_EarlyStop):
-    def __init__(self, _: Record) -> None:
-        super().__init__(validation_plateau())
-
-    def step(self, row: Record) -> Record | None:
-        self.judge(row, row["swd"])
-        return None
-
-
-class _SavedChecks(_ValidationStop):
-    def step(self, row: Record) -> Record | None:
-        beaten = self.best
-        return {**beaten, "is_best": False} if self.judge(row, row["swd"]) and beaten else None
-
-    def finish(self) -> Record | None:
-        return {**self.best, "is_best": True} if self.best else None
-
-
-def _latest_checks(checks: DataFrame) -> DataFrame:
-    return latest_entries(checks, EPOCH, ["swd"]).select(*EPOCH, "swd")
+    saved = stage(_follow_checks(checks).where("epoch = state.best_epoch").drop("state"))
+    marked = scan_ordered(saved, ["run_id"], ["epoch"], following=["epoch"])
+    return marked.selectExpr(*EPOCH, "swd", "following_epoch IS NULL AS is_best")
+
+
+def _follow_checks(checks: DataFrame) -> DataFrame:
+    latest = latest_entries(checks, EPOCH, ["swd"]).select(*EPOCH, "swd")
+    return _follow_plateau(latest, "row.swd", str(MAX_MISSES + 1), f"{WORST_DISTANCE}D")
+
+
+def _follow_plateau(epochs: DataFrame, loss: str, patience: str, worst: str) -> DataFrame:
+    """Follow a ``loss`` as :class:`~tabweave.operators.series.Plateau` does. Once ``stopped``, the state stays."""
+    improved = f"abs({loss}) < double('inf') AND {loss} < coalesce(state.best, {worst}) - {MIN_GAIN}D"
+    misses = f"if({improved}, 0, state.misses + 1)"
+    first_and_next = {
+        "loss": ("double(NULL)", loss),
+        "best": ("double(NULL)", f"if({improved}, {loss}, state.best)"),
+        "best_epoch": ("int(NULL)", f"if({improved}, row.epoch, state.best_epoch)"),
+        "last_epoch": ("int(NULL)", "row.epoch"),
+        "n_steps": ("0L", "state.n_steps + 1"),
+        "misses": ("0", misses),
+        "stopped": ("false", f"{misses} >= {patience}"),
+    }
+    start, step = (", ".join(f"{sql[i]} AS {name}" for name, sql in first_and_next.items()) for i in (0, 1))
+    return fold_series(epochs, ["run_id"], ["epoch"], f"({start})", f"if(state.stopped, state, ({step}))")
+
+
+def _last_states(followed: DataFrame) -> DataFrame:
+    return followed.groupBy("run_id").agg(F.max_by("state", "epoch").alias("state")).select("run_id", "state.*")
 
 
 def _with_setting(history: DataFrame, runs: DataFrame, setting: Column, default: int) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import pandas as pd
 
-from tabweave.operators.series import Hysteresis, Plateau, Smoother, validation_plateau, with_smoothed
+from tabweave.operators.series import Hysteresis, Plateau, Smoother, fold_series, validation_plateau, with_smoothed
 from tabweave.operators.training_logs import saved_checks, validation_stops
 from tests.support import assert_same_rows
 
@@ -40,6 +40,13 @@ def test_long_series_are_smoothed_like_short_ones(spark, either_plan):
     assert_same_rows(with_smoothed(rows, ["name"], ["step"], "x", "smoothed").collect(), expected)
 
 
+def test_a_series_of_a_whole_task_is_folded_without_python(spark):
+    rows = spark.range(200_000).selectExpr("0 AS name", "id AS step")
+    folded = fold_series(rows, ["name"], ["step"], "0L", "state + row.step")
+    assert folded.where("state = step * (step + 1) div 2").count() == 200_000
+    assert "Arrow" not in folded._jdf.queryExecution().toString()
+
+
 def test_a_stop_holds_in_all_later_legs(spark, either_plan):
     def distance(epoch, best_epoch):
         return 0.0 if epoch == 150 else 10 - min(epoch, best_epoch) / 100
