@@ -5,66 +5,31 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tabweave.metrics.report import compare_columns
-from tabweave.operators.cleaning import complete_rows
+from tabweave.commands import add_command, add_model_commands, session
 from tabweave.plans import all_jobs
-from tabweave.session import build_session
-from tabweave.sources.csv_files import read_declared_csv
-from tabweave.sources.files import read_json
-from tabweave.sources.tables import read_table, write_table
-from tabweave.spec import TableSpec
-from tabweave.synthesizers import (
-    AdversarialConfig,
-    AdversarialSynthesizer,
-    CopulaSynthesizer,
-    LatentConfig,
-    LatentSynthesizer,
-    Synthesizer,
-)
-
-_TRAINED = {"adversarial": (AdversarialSynthesizer, AdversarialConfig), "latent": (LatentSynthesizer, LatentConfig)}
+from tabweave.sources.tables import write_table
+from tabweave.sources.versions import write_version
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from ``spark-submit`` or Spark's defaults."""
-    args = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="tabweave", description=__doc__)
+    commands = add_model_commands(parser)
+    add_command(commands, "jobs", _jobs)
+    run = add_command(commands, "run", _run)
+    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    run.add_argument("data", help="folder that holds the tables")
+    run.add_argument("out")
+
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabweave").setLevel(logging.INFO)
     args.command(args)
 
 
-def _fit(args: argparse.Namespace) -> None:
-    """Fit a synthesizer to a table and save it."""
-    spark = _session()
-    spec = TableSpec.from_records(read_json(spark, args.spec))
-    rows = _read(spark, args.table, args.format, spec)
-    if args.kind in _TRAINED:
-        synthesizer, config = _TRAINED[args.kind]
-        model = synthesizer.fit(rows, spec, config(rounds=args.rounds), args.key)
-    else:
-        model = CopulaSynthesizer.fit(rows, spec)
-    model.save(args.model)
-
-
-def _generate(args: argparse.Namespace) -> None:
-    """Write synthetic rows from a saved model."""
-    model = Synthesizer.load(_session(), args.model)
-    rows = model.generate(args.rows, args.column_temperatures or args.temperature, args.seed)
-    write_table(rows, args.out, args.format)
-
-
-def _compare(args: argparse.Namespace) -> None:
-    """Print how far a synthetic table lies from the real one, field by field."""
-    spark = _session()
-    spec = TableSpec.from_records(read_json(spark, args.spec)).modelled
-    sides = (complete_rows(_read(spark, path, args.format, spec), spec) for path in (args.real, args.synthetic))
-    compare_columns(*sides, spec).orderBy("field_name").show(len(spec), truncate=False)
-
-
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in sorted(all_jobs().items()):
@@ -72,50 +37,7 @@ def _jobs(_: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    """Run a ready-made job; its result goes to OUT/result, beside whatever else it stores."""
-    job = all_jobs()[args.job]
+    """Run a ready-made job; its result is a new version of OUT/result, beside whatever else it stores."""
+    spark, job = session(args), all_jobs()[args.job]
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    write_table(job(_session(), args.data, **options), f"{args.out}/result").show()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tabweave", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    add("jobs", _jobs)
-    run, fit = add("run", _run), add("fit", _fit)
-    generate, compare = add("generate", _generate), add("compare", _compare)
-    fit.add_argument("table")
-    fit.add_argument("model", help="folder to save the model in")
-    fit.add_argument("--kind", choices=["copula", *_TRAINED], default="copula")
-    fit.add_argument("--rounds", type=int, default=50, help="passes over the table, for the trained kinds")
-    fit.add_argument("--key", nargs="+", default=[], help="columns that identify a row, if any")
-    generate.add_argument("model")
-    generate.add_argument("out")
-    generate.add_argument("--rows", type=int, required=True)
-    generate.add_argument("--seed", type=int, default=42)
-    generate.add_argument("--temperature", type=float, help="scales the noise")
-    generate.add_argument("--column-temperatures", type=float, nargs="+", help="one factor per continuous field")
-    compare.add_argument("real")
-    compare.add_argument("synthetic")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("data", help="folder that holds the tables")
-    run.add_argument("out")
-    for subparser in (fit, compare):
-        subparser.add_argument("--spec", required=True, help="JSON file with one record per field")
-    for subparser in (fit, generate, compare):
-        subparser.add_argument("--format", default="parquet", help="parquet, csv, orc, json, ...")
-    return parser
-
-
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
-
-
-def _read(spark: SparkSession, path: str, file_format: str, spec: TableSpec) -> DataFrame:
-    return read_declared_csv(spark, path, spec) if file_format == "csv" else read_table(spark, path, file_format)
+    write_version(spark, f"{args.out}/result", partial(write_table, job(spark, args.data, **options))).show()

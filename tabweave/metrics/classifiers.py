@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import islice
+from functools import partial
+from itertools import combinations_with_replacement, islice
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, computed_once
-from tabweave.functions.draws import row_seed, uniform
-from tabweave.functions.vectors import affine
+from tabweave.functions.columns import col, doubles
+from tabweave.functions.vectors import vector_sum
 from tabweave.metrics.distances import stack_sides
-from tabweave.operators.encoding import RowEncoder
 from tabweave.operators.margins import Margins
 from tabweave.operators.ordering import scan_ordered
+from tabweave.operators.sampling import with_group_holdouts
 from tabweave.spec import TableSpec
-from tabweave.workspace import concurrently, stage
+from tabweave.workspace import concurrently, new_folder, stage
 
 HOLDOUT_SHARE = 0.2
 MIN_JUDGED_ROWS = 100
 _CLASSIFIERS_AT_ONCE = 32
 
 
-def fit_log_odds(rows: DataFrame, features: str, label: Column) -> Column:
-    """Train a classifier with MLlib and return its log-odds as an expression over the vector column ``features``."""
-    examples = rows.select(array_to_vector(col(features)).alias("features"), label.cast("double").alias("label"))
-    model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30).fit(examples)
-    return affine(features, [model.coefficients.toArray()], [model.intercept])[0]
+def fit_log_odds(rows: DataFrame, label: Column) -> Column:
+    """Train a classifier with MLlib until it converges, and return its log-odds as an expression over ``features``."""
+    examples = rows.select("features", label.cast("double").alias("label"))
+    model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=2**31 - 1).fit(examples)
+    weights, vector = doubles(model.coefficients.toArray()), F.unwrap_udt("features")
+    # A dense vector lists no indices.
+    terms = F.transform(vector["values"], lambda x, i: x * weights[F.coalesce(vector["indices"][i], i)])
+    return vector_sum(terms) + model.intercept
 
 
 def area_under_curve(rows: DataFrame, score: Column, label: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -43,50 +45,61 @@ def area_under_curve(rows: DataFrame, score: Column, label: Column, by: Sequence
     return ranked.groupBy(*map(col, by)).agg(F.expr(f"try_divide({wins}, {pairs}) AS auc"))
 
 
-def encode_sides(real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
-    """Rows of both tables as ``keep``, ``is_real`` and ``encoded``, on the real table's scales and levels."""
+def encode_sides(
+    real: DataFrame, synthetic: DataFrame, spec: TableSpec, keep: Sequence[str], products: bool = False
+) -> DataFrame:
+    """Rows of both tables as ``keep``, ``is_real`` and ``features``, on the real table's scales and levels.
+
+    Features are the scores, with ``products`` also their squares and products, without which dependence is
+    invisible, and an indicator for each level. The vectors are sparse, so there may be any number of levels.
+    """
     sides = stage(stack_sides(real, synthetic, spec.modelled, keep)).frame
     margins = Margins.fit(sides, spec.modelled, weight=F.col("is_real").cast("int"))
-    return RowEncoder(margins).encode(sides, [*keep, "is_real"], seen=True)
-
-
-def with_products(n_scores: int) -> Column:
-    """``encoded`` followed by the squares and products of its scores, without which dependence is invisible."""
-    products = ", ".join(f"get(encoded, {i}) * get(encoded, {j})" for i in range(n_scores) for j in range(i, n_scores))
-    return computed_once(F.expr(f"concat(encoded, array({products}))"))
+    scores = [col(name) for name in spec.continuous.names]
+    numbers = scores + [one * other for one, other in combinations_with_replacement(scores if products else [], 2)]
+    parts = [number.alias(f"_part{i}") for i, number in enumerate(numbers)]
+    for name in spec.categorical.names:
+        # Levels that the real table lacks get one more code, which is the one that the encoder leaves out.
+        unseen = margins.n_levels(name)
+        described = {"ml_attr": {"type": "nominal", "num_vals": max(unseen, 1) + 1}}
+        code = F.coalesce(col(name), F.lit(unseen)).cast("double")
+        parts.append(code.alias(f"_code{len(parts)}", metadata=described))
+    rows = margins.codes(margins.transform(sides, seen=True)).select(*map(col, keep), "is_real", *parts)
+    names = [f"_part{i}" for i in range(len(parts))]
+    if codes := [f"_code{i}" for i in range(len(numbers), len(parts))]:
+        rows = OneHotEncoder(inputCols=codes, outputCols=names[len(numbers) :]).fit(rows).transform(rows)
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    return assembled.select(*map(col, keep), "is_real", "features")
 
 
 def detectability(real: DataFrame, synthetic: DataFrame, spec: TableSpec, key: str, by: str, seed: int) -> DataFrame:
     """Per synthetic table: ``n_real``, ``n_synthetic`` and the ``auc`` of telling it from the real one.
 
-    Each table gets a classifier of its own, tested on a random fifth of both sides that it never saw;
+    Each table gets a classifier of its own, tested on a random fifth of each side that it never saw;
     0.5 means indistinguishable. ``auc`` is null where a side has under ``MIN_JUDGED_ROWS`` rows.
     ``key`` identifies a side's rows.
     """
-    is_real, held_out = F.col("is_real"), F.col("held_out")
-    drawn = (uniform(row_seed(seed, "detection", "is_real", key)) < HOLDOUT_SHARE).alias("held_out")
-    encoded = stage(encode_sides(real.drop(by), synthetic, spec, [key, by]).select(col(by), is_real, drawn, "encoded"))
-    rows = encoded.frame.withColumn("features", with_products(len(spec.continuous)))
+    spark, is_real, held_out = real.sparkSession, F.col("is_real"), F.col("held_out")
+    encoded = encode_sides(real.drop(by), synthetic, spec, [key, by], products=True)
+    rows = stage(with_group_holdouts(encoded, ["is_real", by], [key], HOLDOUT_SHARE, seed)).frame
     sizes = stage(rows.groupBy(is_real, col(by)).agg(F.count("*").alias("n_rows"))).frame
     n_real = sum(side.n_rows for side in sizes.where(is_real).collect())
 
     def verdict(table: object) -> Column:
         involved = is_real | (col(by) == table)
-        log_odds = fit_log_odds(rows.where(involved & ~held_out), "features", is_real)
-        return F.struct(F.lit(table).alias(by), F.when(involved, log_odds).alias("log_odds"))
-
-    def areas(tables: Sequence[object]) -> DataFrame:
-        verdicts = concurrently(rows.sparkSession, *(partial(verdict, table) for table in tables))
-        tested = rows.where(held_out).select(is_real, F.inline(F.array(*verdicts))).where("log_odds IS NOT NULL")
-        return area_under_curve(tested, F.col("log_odds"), is_real, [by])
+        log_odds = F.when(involved, fit_log_odds(rows.where(involved & ~held_out), is_real))
+        return F.struct(F.lit(table).cast(sizes.schema[by].dataType).alias(by), log_odds.alias("log_odds"))
 
-    enough = F.least("n_rows", F.lit(n_real)) >= MIN_JUDGED_ROWS
+    # Results are stored a few tables at a time, so that no plan grows with their number.
+    enough, folder = F.least("n_rows", F.lit(n_real)) >= MIN_JUDGED_ROWS, new_folder(spark, "areas")
+    sizes.where(~is_real & ~enough).select(col(by), F.lit(None).cast("double").alias("auc")).write.parquet(folder)
     judged = (row[by] for row in sizes.where(~is_real & enough).toLocalIterator())
-    found = [sizes.where(~is_real & ~enough).select(col(by), F.lit(None).cast("double").alias("auc"))]
     while tables := list(islice(judged, _CLASSIFIERS_AT_ONCE)):
-        found.append(areas(tables))
+        verdicts = concurrently(spark, *(partial(verdict, table) for table in tables))
+        tested = rows.where(held_out).select(is_real, F.inline(F.array(*verdicts))).where("log_odds IS NOT NULL")
+        area_under_curve(tested, F.col("log_odds"), is_real, [by]).write.mode("append").parquet(folder)
     counted = sizes.where(~is_real).select(col(by), F.expr(f"{n_real}L AS n_real"), F.expr("n_rows AS n_synthetic"))
-    return counted.join(reduce(DataFrame.unionByName, found), by, "left")
+    return counted.join(spark.read.parquet(folder), by, "left")
 
 
 def utility_predictions(
@@ -105,7 +118,7 @@ def utility_predictions(
     is_test = col(key).isNotNull()
 
     def chance(source: Column) -> Column:
-        return 1 / (1 + F.exp(-fit_log_odds(rows.where(source), "encoded", col(label))))
+        return 1 / (1 + F.exp(-fit_log_odds(rows.where(source), col(label))))
 
     p_real, p_synthetic = concurrently(
         rows.sparkSession, partial(chance, F.col("is_real")), partial(chance, ~F.col("is_real") & ~is_test)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,8 @@ from tabweave.functions.columns import col
 from tabweave.functions.vectors import is_finite_vector
 from tabweave.workspace import Staged, parallelism, stage, task_rows
 
-MAX_DIRECTIONS = 10_000
-_MAX_CUTS = 4_000_000
-_MAX_TASKS = 100_000
+_DIRECTIONS_AT_ONCE = 1024
+_RANGES_AT_ONCE = 100_000
 _SAMPLES_PER_RANGE = 32
 _PROJECTIONS_PER_BLOCK = 8_000_000
 _RANGE = ["direction", "range"]
@@ -42,9 +42,7 @@ def random_directions(width: int, count: int = 128, seed: int = 0) -> Directions
 def stored_directions(table: DataFrame, width: int) -> Directions:
     """The rows (``direction_id``, ``weights``) that have ``width`` finite weights, not all 0, scaled to length 1."""
     usable = table.where(is_finite_vector(F.col("weights"), width) & F.exists("weights", lambda weight: weight != 0))
-    rows = usable.select("direction_id", "weights").orderBy("direction_id").take(MAX_DIRECTIONS + 1)
-    if len(rows) > MAX_DIRECTIONS:
-        raise ValueError(f"at most {MAX_DIRECTIONS} directions can be used at once")
+    rows = usable.select("direction_id", "weights").orderBy("direction_id").collect()
     return {row.direction_id: np.array(row.weights) / math.hypot(*row.weights) for row in rows}
 
 
@@ -55,13 +53,25 @@ def sliced_distances(
 
     ``points`` has the column ``is_real``; ``by`` may tell several synthetic samples apart. The real
     projections are shuffled once however many there are. There is no result without real rows.
+
+    Ranges grow in number with the rows, and directions are taken in blocks so that no job has too many tasks.
     """
-    points = stage(points)
+    points, ids = stage(points), list(directions)
+    # Packed doubles are far lighter than rows, so a task takes several times its usual share.
+    n_ranges = max(1, math.ceil(points.n_rows / (8 * task_rows(points.frame.sparkSession))))
+    size = min(_DIRECTIONS_AT_ONCE, max(1, _RANGES_AT_ONCE // n_ranges))
+    if len(ids) <= size:
+        return _distances_along(points, vector, directions, by, n_ranges)
+    blocks = ({number: directions[number] for number in ids[at : at + size]} for at in range(0, len(ids), size))
+    return reduce(DataFrame.union, (stage(_distances_along(points, vector, own, by, n_ranges)).frame for own in blocks))
+
+
+def _distances_along(points: Staged, vector: str, directions: Directions, by: str | None, n_ranges: int) -> DataFrame:
     spark = points.frame.sparkSession
     label = F.when(~F.col("is_real"), col(by).cast("string") if by else F.lit("")).alias("sample")
     samples = points.spread().select(label, col(vector).alias("vector")).where(F.lit(bool(directions)))
     weights = np.array(list(directions.values())).reshape(len(directions), -1 if directions else 0)
-    cuts = _choose_cuts(points, vector, weights)
+    cuts = _choose_cuts(points, vector, weights, n_ranges)
     shared = spark.sparkContext.broadcast((weights, cuts))
 
     def pieces(with_values: bool) -> DataFrame:
@@ -72,11 +82,11 @@ def sliced_distances(
         direction, number = (part.as_py() for part in key)
         return _areas_in_range(direction, shared.value[1][direction][max(number - 1, 0) : number + 1], parts)
 
-    n_ranges, parts = cuts.shape[1] + 1, pieces(with_values=True).withColumns({"before": F.lit(0), "after": F.lit(0)})
+    parts = pieces(with_values=True).withColumns({"before": F.lit(0), "after": F.lit(0)})
     if n_ranges > 1:
         outside = _counts_outside(pieces(with_values=False), n_ranges)
         parts = parts.unionByName(outside.withColumn("count", F.lit(0)), allowMissingColumns=True)
-    n_tasks = max(parallelism(spark), min(len(directions) * (n_ranges - 1), _MAX_TASKS))
+    n_tasks = max(parallelism(spark), len(directions) * (n_ranges - 1))
     ranges = parts.repartition(n_tasks, *_RANGE).groupBy(*_RANGE)
     totals = ranges.applyInArrow(measure, "direction int, sample string, area double").groupBy("sample", "direction")
     ids = F.from_json(F.lit(str([int(direction_id) for direction_id in directions])), "array<bigint>")
@@ -102,11 +112,8 @@ def _project(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return projected
 
 
-def _choose_cuts(points: Staged, vector: str, weights: np.ndarray) -> np.ndarray:
+def _choose_cuts(points: Staged, vector: str, weights: np.ndarray, n_ranges: int) -> np.ndarray:
     """For each direction, ascending values that cut the projections into ranges of about equal size."""
-    # Packed doubles are far lighter than rows, so a task takes several times its usual share.
-    wanted = math.ceil(points.n_rows / (8 * task_rows(points.frame.sparkSession)))
-    n_ranges = min(wanted, _MAX_CUTS // max(len(weights), 128))
     if n_ranges <= 1 or not len(weights):
         return np.empty((len(weights), 0))
     share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / points.n_rows)

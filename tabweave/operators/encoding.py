@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col, texts
@@ -14,8 +14,6 @@ from tabweave.functions.draws import gumbel_noise
 from tabweave.functions.vectors import argmax, one_hot, shifted, vector_of
 from tabweave.operators.margins import Margins
 
-MAX_ONE_HOT_WIDTH = 10_000
-
 
 @dataclass(frozen=True)
 class LevelBlocks:
@@ -25,12 +23,9 @@ class LevelBlocks:
 
     @classmethod
     def from_margins(cls, margins: Margins, names: Sequence[str] | None = None) -> LevelBlocks:
-        """The fitted levels in code order. Raises ``ValueError`` if there are too many to one-hot encode."""
+        """The fitted levels in code order, for a network that has weights for each of them anyway."""
         names = margins.spec.categorical.names if names is None else list(names)
         levels: dict[str, list[str]] = {name: [] for name in names}
-        sizes = {name: margins.n_levels(name) for name in names}
-        if sum(sizes.values()) > MAX_ONE_HOT_WIDTH:
-            raise ValueError(f"too many levels to one-hot encode: {sizes}; declare a string field or use the copula")
         if names:
             fitted = margins.table.frame.where(F.col("field_name").isin(names) & (F.col("n_rows") > 0))
             for _, name, text in sorted(fitted.select("code", "field_name", "level_text").collect()):
@@ -62,8 +57,7 @@ class LevelBlocks:
 
     def one_hot(self) -> Column:
         """All blocks as one ``array<int>``, from columns that hold the fields' codes."""
-        blocks = [one_hot(col(name).cast("int"), len(levels)) for name, levels in self.levels.items()]
-        return F.concat(F.array().cast("array<int>"), *blocks)
+        return _one_hot_blocks(dict(zip(self.levels, self.sizes, strict=True)))
 
     def likeliest(self, logits: Column, name: str) -> Column:
         """The level with the largest score in its block."""
@@ -77,16 +71,20 @@ class LevelBlocks:
 
 
 class RowEncoder:
-    """Encodes a row as its continuous fields' normal scores followed by one-hot blocks."""
+    """Encodes a row as its continuous fields' normal scores followed by one-hot blocks.
+
+    Codes come from joins and only the blocks' sizes reach the driver, so there may be any number of levels.
+    """
 
     def __init__(self, margins: Margins) -> None:
         self.margins = margins
-        self.blocks = LevelBlocks.from_margins(margins)
+        self.sizes = {name: margins.n_levels(name) for name in margins.spec.categorical.names}
 
     def encode(self, rows: DataFrame, keep: Sequence[str], seen: bool = False) -> DataFrame:
         """The ``keep`` columns and ``encoded``. For ``seen``, see :meth:`Margins.ranks`."""
         numbers = self.margins.codes(self.margins.transform(rows, seen))
-        encoded = F.concat(vector_of(self.margins.spec.continuous.names), self.blocks.one_hot().cast("array<double>"))
+        blocks = _one_hot_blocks(self.sizes).cast("array<double>")
+        encoded = F.concat(vector_of(self.margins.spec.continuous.names), blocks)
         return numbers.select(*map(col, keep), encoded.alias("encoded"))
 
     def encode_levels(self, rows: DataFrame, keep: Sequence[str], strict: bool = False) -> DataFrame:
@@ -95,7 +93,7 @@ class RowEncoder:
         A null or unseen level has no code and a block of zeros. With ``strict``, an unseen level
         fails the job instead.
         """
-        names = list(self.blocks.levels)
+        names = list(self.sizes)
         n_filled = sum((col(name).isNotNull().cast("int") for name in names), F.lit(0))
         coded = self.margins.codes(rows.withColumn("_given", n_filled))
         coded = coded.withColumn("n_unseen", F.col("_given") - n_filled)
@@ -103,15 +101,18 @@ class RowEncoder:
             message = F.concat_ws(" ", F.lit("unseen level in row"), *(col(name).cast("string") for name in keep))
             coded = coded.where(F.assert_true(F.col("n_unseen") == 0, message).isNull())
         codes = [col(name).cast("int").alias(f"{name}_code") for name in names]
-        return coded.select(*map(col, keep), *codes, self.blocks.one_hot().alias("one_hot"), "n_unseen")
+        return coded.select(*map(col, keep), *codes, _one_hot_blocks(self.sizes).alias("one_hot"), "n_unseen")
 
-    def layout(self, spark: SparkSession) -> DataFrame:
+    def layout(self) -> DataFrame:
         """``field_name`` and ``level_text`` (null for a score) of every ``position`` of an encoded row."""
-        entries = [(name, None) for name in self.margins.spec.continuous.names]
-        entries += [(name, level) for name, levels in self.blocks.levels.items() for level in levels]
-        columns = {
-            "position": pa.array(range(len(entries)), pa.int32()),
-            "field_name": pa.array([name for name, _ in entries], pa.string()),
-            "level_text": pa.array([level for _, level in entries], pa.string()),
-        }
-        return spark.createDataFrame(pa.table(columns))
+        table, scores = self.margins.table.frame, self.margins.spec.continuous.names
+        starts = zip(self.sizes, accumulate(self.sizes.values(), initial=len(scores)), strict=False)
+        start = F.coalesce(*(F.when(F.col("field_name") == name, first) for name, first in starts), F.lit(None))
+        levels = table.where("n_rows > 0").select((start + F.col("code")).cast("int"), "field_name", "level_text")
+        leading = table.sparkSession.range(1).select(F.posexplode(texts(scores)), F.lit(None).cast("string"))
+        return leading.union(levels).toDF("position", "field_name", "level_text").where("position IS NOT NULL")
+
+
+def _one_hot_blocks(sizes: Mapping[str, int]) -> Column:
+    blocks = [one_hot(col(name).cast("int"), size) for name, size in sizes.items()]
+    return F.concat(F.array().cast("array<int>"), *blocks)

@@ -1,36 +1,78 @@
-"""Normal scores as a stage of an MLlib workflow."""
+"""Normal scores as a stage of an MLlib pipeline, which is saved and loaded with it."""
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
+from tabweave.functions.numeric import finite_or_null
 from tabweave.operators.cleaning import complete_values
 from tabweave.operators.margins import Margins
+from tabweave.sources import files
+from tabweave.sources.tables import load_staged, save_staged
 from tabweave.spec import TableSpec
 
 
-class NormalScorerModel(Model):
-    """``transform`` replaces continuous values by their normal scores, and ``inverse`` goes back."""
+class _HasSpec(Params):
+    fields = Param(Params._dummy(), "fields", "the declared fields, as plain records", TypeConverters.toList)
 
-    def __init__(self, margins: Margins) -> None:
+    @property
+    def spec(self) -> TableSpec:
+        """The continuous fields that the stage scores."""
+        return TableSpec.from_records(self.getOrDefault(self.fields))
+
+
+class NormalScorer(Estimator, _HasSpec, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the distributions of the continuous fields of ``spec`` from the complete rows."""
+
+    def __init__(self, spec: TableSpec = TableSpec([])) -> None:
+        super().__init__()
+        self._set(fields=spec.continuous.to_records())
+
+    def _fit(self, dataset: DataFrame) -> NormalScorerModel:
+        return NormalScorerModel(Margins.fit(complete_values(dataset, self.spec), self.spec))
+
+
+class NormalScorerModel(Model, _HasSpec, DefaultParamsReadable, DefaultParamsWritable):
+    """``transform`` replaces continuous values by their normal scores, and ``inverse`` goes back.
+
+    A null, a non-finite number or an invalid datetime gives null in its own field and affects no other.
+    """
+
+    def __init__(self, margins: Margins | None = None) -> None:
         super().__init__()
         self.margins = margins
+        self._set(fields=margins.spec.to_records() if margins else [])
 
     def inverse(self, scores: DataFrame) -> DataFrame:
         """Normal scores as declared values."""
-        return self.margins.inverse(scores)
+        return self.margins.inverse(scores, of_ranks=True)
+
+    def write(self) -> DefaultParamsWriter:
+        """A writer that stores the fitted distributions beside the settings."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader of what :meth:`write` stored."""
+        return _ModelReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.margins.transform(dataset)
+        values = {field.name: finite_or_null(field.model_value(dataset)) for field in self.spec}
+        return self.margins.transform(dataset.withColumns(values))
 
 
-class NormalScorer(Estimator):
-    """Learns the distributions of the continuous fields of ``spec`` from the complete rows."""
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        stored = save_staged(self.instance.margins.table, path, "margins")
+        files.write_json(self.sparkSession, f"{path}/margins.json", stored)
 
-    def __init__(self, spec: TableSpec) -> None:
-        super().__init__()
-        self.spec = spec
 
-    def _fit(self, dataset: DataFrame) -> NormalScorerModel:
-        return NormalScorerModel(Margins.fit(complete_values(dataset, self.spec), self.spec.continuous))
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> NormalScorerModel:
+        model, stored = super().load(path), files.read_json(self.sparkSession, f"{path}/margins.json")
+        model.margins = Margins(load_staged(self.sparkSession, path, **stored), model.spec)
+        return model

@@ -52,6 +52,11 @@ def look_up(
     )
 
 
+def look_up_once(rows: DataFrame, table: Staged, on: Sequence[str]) -> DataFrame:
+    """:func:`look_up` for rows that are costly to compute: they are stored rather than run again to find hot keys."""
+    return look_up(rows if table.is_small else stage(rows).frame, table, on)
+
+
 def map_cells(
     rows: DataFrame, cells: Sequence[Column], keep: Sequence[str], attach: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -104,12 +109,10 @@ def index_runs(runs: Staged, keep: Sequence[str | Column], first: str, length: s
     return stage(blocks.drop("_width"))
 
 
-def at_position(
-    rows: DataFrame, index: Staged, on: Mapping[str, Column], position: str, probes: DataFrame | None = None
-) -> DataFrame:
+def at_position(rows: DataFrame, index: Staged, on: Mapping[str, Column], position: str) -> DataFrame:
     """Attach the run of :func:`index_runs` that covers the SQL ``position``. ``on`` includes its ``_block``."""
     covers = F.expr(f"_first <= {position} AND {position} <= _last")
-    return look_up(rows, index, on, covers, probes).drop("_first", "_last")
+    return look_up(rows, index, on, covers).drop("_first", "_last")
 
 
 def _hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> Staged:

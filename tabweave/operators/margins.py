@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import code_break, col
 from tabweave.functions.normal import with_normal_cdf, with_normal_quantile
 from tabweave.functions.numeric import clip
-from tabweave.operators.lookups import at_position, index_runs, look_up, map_cells, repeat_rows
+from tabweave.operators.lookups import at_position, index_runs, look_up, look_up_once, map_cells, repeat_rows
 from tabweave.operators.ordering import scan_ordered
 from tabweave.spec import Field, TableSpec
 from tabweave.workspace import Staged, concurrently, stage, stage_all
@@ -23,7 +23,7 @@ from tabweave.workspace import Staged, concurrently, stage, stage_all
 # Shares below which and above which continuous values are clipped before they are handed out.
 LOWER_TAIL, UPPER_TAIL = 0.0025, 0.9975
 
-# Up to this many fields get a join each, mostly a broadcast. More share one join, at the price of a shuffle.
+# Of up to this many fields, those with few values get a broadcast join each. All others share one narrow join.
 MANY_FIELDS = 16
 
 VALUE_KEY = ["field_name", "field_value", "level_text"]
@@ -34,6 +34,7 @@ Position = Callable[[Column], Column]
 
 _MEAN_RUN = "(n_total + n_levels - 1) div n_levels"
 _JOINS_PER_METHOD = 8
+_SHARE_ERROR = 1e-14
 
 
 def long_values(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +74,6 @@ class Margins:
 
     def __init__(self, table: Staged, spec: TableSpec, by: Sequence[str] = ()) -> None:
         self.table, self.spec, self.by = table, spec, list(by)
-        self._field_indexes: dict[str, Staged] = {}
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), weight: Column | None = None) -> Margins:
@@ -129,10 +129,6 @@ class Margins:
             *keys, F.expr("n_below + tie AS sorted_index"), F.expr("clipped_value AS field_value")
         )
 
-    def only(self, *names: str) -> Margins:
-        """The same model, for mapping just the named fields."""
-        return Margins(self.table, self.spec.select(*names), self.by)
-
     def ranks(self, rows: DataFrame, seen: bool = False) -> DataFrame:
         """Continuous values as their mean rank, from 1, among the fitted values.
 
@@ -145,48 +141,59 @@ class Margins:
         """Continuous values as normal scores. For ``seen``, see :meth:`ranks`."""
         return (self if seen else self._covering(rows)).replace(rows, self.spec.continuous, col("score"))
 
-    def inverse(self, scores: DataFrame) -> DataFrame:
-        """Normal scores as declared values: the clipped value at position ``floor(cdf(score) * (n - 1))``."""
-        names = self.spec.continuous.names
-        return self.values_at(with_normal_cdf(scores, names), {name: lower_position(col(name)) for name in names})
+    def inverse(self, scores: DataFrame, of_ranks: bool = False) -> DataFrame:
+        """Normal scores as declared values: the clipped value at position ``floor(cdf(score) * (n - 1))``.
+
+        Pass ``of_ranks`` if the scores may stem from :meth:`transform`; see :func:`restored_position`.
+        """
+        names, position = self.spec.continuous.names, restored_position if of_ranks else lower_position
+        return self.values_at(with_normal_cdf(scores, names), {name: position(col(name)) for name in names})
 
     def codes(self, rows: DataFrame) -> DataFrame:
         """Categorical values as their codes; null for a level that was not fitted."""
         return self.replace(rows, self.spec.categorical, F.expr("if(n_rows > 0, code, NULL)"))
 
     def replace(self, rows: DataFrame, fields: TableSpec, result: Column) -> DataFrame:
-        """Replace each value of ``fields`` by ``result``, a number worked out from the value's row of ``table``."""
+        """Replace each value of ``fields`` by ``result``, which is worked out from the value's row of ``table``.
+
+        ``rows`` are computed once, and shuffled at most once however many of the fields are large.
+        """
         if not fields:
             return rows
-        values = rows.withColumns({field.name: field.model_value(rows) for field in fields})
-        if len(fields) > MANY_FIELDS:
-            columns = [*map(col, self.by), F.struct(*VALUE_KEY).alias("_cell"), result.alias("_result")]
-            table = self.table.view(lambda fitted: fitted.select(*columns))
-            cells = [F.struct(*_value_key(field, col(field.name))) for field in fields]
-            found = map_cells(values, cells, self.by, lambda long: look_up(long, table, [*self.by, "_cell"]))
-            new = {name: F.expr(f"_results[{i}]") for i, name in enumerate(fields.names)}
-        else:
-            columns = {
-                field.name: [*map(col, self.by), col(_value_column(field)).alias(field.name), result.alias(f"_new{i}")]
-                for i, field in enumerate(fields)
-            }
-            found, new = values, {name: col(f"_new{i}") for i, name in enumerate(fields.names)}
-            for i, (name, table) in enumerate(_tables_by_field(self.table, columns).items()):
-                found = look_up(_ready_for_join(found, i), table, [*self.by, name], probes=values)
+        groups = [col(name) for name in self.by]
+        columns = {
+            field.name: [*groups, col(_value_column(field)).alias(field.name), result.alias(f"_new{i}")]
+            for i, field in enumerate(fields)
+        }
+        small = _small_tables(self.table, columns)
+        found = rows.withColumns({field.name: field.model_value(rows) for field in fields})
+        for step, (name, table) in enumerate(small.items()):
+            found = look_up(_ready_for_join(found, step), table, [*self.by, name])
+        new = {name: col(f"_new{i}") for i, name in enumerate(fields.names)}
+        if large := TableSpec(field for field in fields if field.name not in small):
+            entries = [*groups, F.struct(*VALUE_KEY).alias("_cell"), result.alias("_result")]
+            shared = self.table.view(lambda fitted: fitted.where(col("field_name").isin(large.names)).select(*entries))
+            cells = [F.struct(*_value_key(field, col(field.name))) for field in large]
+            found = map_cells(found, cells, self.by, lambda long: look_up(long, shared, [*self.by, "_cell"]))
+            new |= {name: F.expr(f"_results[{i}]") for i, name in enumerate(large.names)}
         return found.select(*(new[name].alias(name) if name in new else col(name) for name in rows.columns))
 
     def values_at(self, rows: DataFrame, positions: Mapping[str, Position]) -> DataFrame:
         """Set each named field to its fitted value at a sorted position.
 
-        Continuous values come clipped and in their declared form, all others as text.
+        Continuous values come clipped and in their declared form, all others as text. As in :meth:`replace`,
+        ``rows`` are computed once and all large fields share one join.
         """
         if not positions:
             return rows
         fields = self.spec.select(*positions)
         numbers = {self.spec.names.index(field.name): field for field in fields}
-        described, _ = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._index)
+        described, _ = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._small_indexes)
         located = described.withColumns({f"_at{i}": positions[field.name](col("_n")) for i, field in numbers.items()})
-        found = (self._find_together if len(fields) > MANY_FIELDS else self._find_in_turn)(located, numbers)
+        small = {i: field for i, field in numbers.items() if field.name in self._small_indexes}
+        found = self._find_in_turn(located, small)
+        if large := {i: field for i, field in numbers.items() if i not in small}:
+            found = self._find_together(found, large)
 
         inside = "CASE WHEN _new{i} IS NOT NULL THEN least(greatest(_new{i}, _lower{i}), _upper{i}) END"
         clipped = {f.name: F.expr((inside if f.is_continuous else "_new{i}").format(i=i)) for i, f in numbers.items()}
@@ -194,19 +201,11 @@ class Margins:
         names = dict.fromkeys([*rows.columns, *fields.names])
         return found.withColumns(clipped).select(*(declared.get(name, col(name)) for name in names))
 
-    def _find_in_turn(self, located: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
-        """For field number i, add the value ``_new<i>`` at position ``_at<i>``, by one join per field."""
-        groups = {name: col(name) for name in self.by}
-        columns = {
-            field.name: [*groups.values(), "_block", "_first", "_last", F.expr(f"{_value_column(field)} AS _new{i}")]
-            for i, field in fields.items()
-            if field.name not in self._field_indexes
-        }
-        self._field_indexes |= _tables_by_field(self._index, columns)
-        found = located
+    def _find_in_turn(self, found: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
+        """For field number i, add the value ``_new<i>`` at position ``_at<i>``, by one broadcast join per field."""
         for step, (i, field) in enumerate(fields.items()):
-            on = {**groups, "_block": F.expr(f"_at{i} div _width{i}")}
-            found = at_position(_ready_for_join(found, step), self._field_indexes[field.name], on, f"_at{i}", located)
+            on = {**{name: col(name) for name in self.by}, "_block": F.expr(f"_at{i} div _width{i}")}
+            found = at_position(_ready_for_join(found, step), self._small_indexes[field.name], on, f"_at{i}")
         return found
 
     def _find_together(self, located: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
@@ -217,9 +216,10 @@ class Margins:
         ]
         on = {name: col(name) for name in self.by}
         on |= {"field_name": F.expr("_cell.name"), "_block": F.expr("_cell.block")}
+        index = self._index.view(lambda runs: runs.where(col("field_name").isin([f.name for f in fields.values()])))
 
         def attach(long: DataFrame) -> DataFrame:
-            runs = at_position(long, self._index, on, "_cell.at")
+            runs = at_position(long, index, on, "_cell.at")
             return runs.withColumn("_result", F.struct("field_value", "level_text"))
 
         new = {f"_new{i}": F.expr(f"_results[{k}].{_value_column(f)}") for k, (i, f) in enumerate(fields.items())}
@@ -240,6 +240,12 @@ class Margins:
     def _index(self) -> Staged:
         return index_runs(self.table, [*map(col, self.by), *VALUE_KEY], "n_below", "n_rows", _MEAN_RUN)
 
+    @cached_property
+    def _small_indexes(self) -> dict[str, Staged]:
+        keys = [*map(col, self.by), "_block", "_first", "_last"]
+        columns = {f.name: [*keys, F.expr(f"{_value_column(f)} AS _new{i}")] for i, f in enumerate(self.spec)}
+        return _small_tables(self._index, columns)
+
     @cached_property
     def _field_summaries(self) -> dict[str, Row]:
         if self.by:
@@ -261,7 +267,7 @@ class Margins:
     def _with_summary(self, rows: DataFrame) -> DataFrame:
         """Add ``_n`` and, for field number i, its block ``_width<i>`` and bounds ``_lower<i>`` and ``_upper<i>``."""
         if self.by:
-            return look_up(rows, self._group_summaries, self.by)
+            return look_up_once(rows, self._group_summaries, self.by)
         constants = {"_n": F.expr(f"{self.n_rows}L")}
         for i, field in enumerate(self._field_summaries.values()):
             parts = {"_width": field.width, "_lower": field.lower_bound, "_upper": field.upper_bound}
@@ -274,15 +280,28 @@ def lower_position(share: Column) -> Position:
     return lambda n: F.floor(share * (n - 1))
 
 
-def rank_position(column: str) -> Position:
-    """Where the score of the mean rank in ``column`` falls: ``floor(rank * (n - 1) / (n + 1))``, exactly.
+def rank_position(rank: Column) -> Position:
+    """Where the score of a mean rank falls: ``floor(rank * (n - 1) / (n + 1))``, exactly.
 
     That is ``rank`` less ``2 * rank / (n + 1)``, which lies between 0 and 2, so no product can overflow.
     """
-    rank = col(column)
     return lambda n: F.floor(rank) - F.ceil(rank * 2 / (n + 1) - (rank - F.floor(rank)))
 
 
+def restored_position(share: Column) -> Position:
+    """:func:`lower_position`, except that a share within rounding error of a mean rank's counts as that rank's.
+
+    A value's score then leads back to the position that exact arithmetic gives, and never to the one before.
+    """
+
+    def position(n: Column) -> Column:
+        rank = F.rint(share * (n + 1) * 2) / 2
+        is_rank = F.abs(share - rank / (n + 1)) <= _SHARE_ERROR
+        return F.when(is_rank, rank_position(rank)(n)).otherwise(lower_position(share)(n))
+
+    return position
+
+
 def share_position(share: Column) -> Position:
     """The position of the ``share`` quantile. A uniform share gives every fitted row the same chance."""
     return lambda n: F.greatest(F.ceil(share * n) - 1, F.lit(0))
@@ -302,8 +321,10 @@ def _ready_for_join(rows: DataFrame, step: int) -> DataFrame:
     return rows if step % _JOINS_PER_METHOD else code_break(rows)
 
 
-def _tables_by_field(table: Staged, columns: Mapping[str, Sequence[Column | str]]) -> dict[str, Staged]:
-    """The given columns of each field's rows. One field with very many values then costs the others no shuffle."""
+def _small_tables(table: Staged, columns: Mapping[str, Sequence[Column | str]]) -> dict[str, Staged]:
+    """The given columns of each field that may be broadcast. A field with very many values costs the others nothing."""
+    if len(columns) > MANY_FIELDS:
+        return {}
     parts = [table.frame.where(col("field_name") == name).select(*own) for name, own in columns.items()]
     staged = [Staged(part, table.n_rows, table.n_bytes) for part in parts] if table.is_small else stage_all(*parts)
-    return dict(zip(columns, staged, strict=True))
+    return {name: part for name, part in zip(columns, staged, strict=True) if part.is_small}

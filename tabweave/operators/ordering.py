@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col, computed_once
-from tabweave.workspace import Staged, stage, task_rows
+from tabweave.workspace import Staged, broadcast_bytes, stage, task_rows
 
-MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 32
 
 
@@ -46,14 +45,14 @@ def scan_ordered(
     if by and at_most <= limit:
         return frame.repartition(cores, *map(col, by)).select("*", *_windows(by, order, sums, previous, following))
 
-    n_slices = min(max(math.ceil(at_most / limit), cores), MAX_SLICES)
+    n_slices = max(math.ceil(at_most / limit), cores)
     sliced, piece = _with_slices(rows, by, order, n_slices), [*by, "_slice"]
     in_tasks = sliced.drop("_at_edge").repartitionById(n_slices, "_slice")
     local = in_tasks.select("*", *_windows(piece, order, sums, previous, following))
 
-    # Structs compare null fields as equal, so a null group key joins like any other.
     carried = _carried_between_slices(sliced.where("_at_edge"), by, order, sums, previous, following)
-    joined = local.join(F.broadcast(carried), F.struct(*map(col, piece)) == F.col("_piece"), "left")
+    is_small = 4 * n_slices * rows.n_bytes / max(rows.n_rows, 1) <= broadcast_bytes(frame.sparkSession)
+    joined = local.join(carried.hint("broadcast" if is_small else "merge"), _is_piece(piece), "left")
     beyond = F.col("_carried")
     neighbours = [*(f"previous_{name}" for name in previous), *(f"following_{name}" for name in following)]
     merged = {name: F.coalesce(col(name), beyond[name]) for name in neighbours}
@@ -68,6 +67,11 @@ def number_rows(rows: DataFrame | Staged, by: Sequence[str], order: Sequence[str
     return scan_ordered(rows, by, order, {name: F.lit(1)}).withColumnRenamed(f"{name}_before", name)
 
 
+def _is_piece(piece: Sequence[str]) -> Column:
+    """Structs compare null fields as equal, so a null group key joins like any other."""
+    return F.struct(*map(col, piece)) == F.col("_piece")
+
+
 def _windows(
     by: Sequence[str],
     order: Sequence[str],
@@ -98,7 +102,7 @@ def _carried_between_slices(
 ) -> DataFrame:
     """What each ``_piece`` of a group needs from its other pieces, as the struct ``_carried``.
 
-    Only a slice's first and last group can reach beyond it, so this has at most ``2 * MAX_SLICES`` rows.
+    Only a slice's first and last group can reach beyond it, so this has at most two rows per slice.
     """
     place = col(order[0]) if len(order) == 1 else F.struct(*map(col, order))
     pieces = edges.groupBy(*map(col, by), "_slice").agg(
@@ -113,7 +117,7 @@ def _carried_between_slices(
 def _with_slices(staged: Staged, by: Sequence[str], order: Sequence[str], n_slices: int) -> DataFrame:
     """Add ``_slice``, which never falls along (group, order), and ``_at_edge`` for a slice's first and last group.
 
-    The cuts come from a bounded sample and are then constants, so a task that runs again cuts alike.
+    The cuts come from a few sampled keys per slice and are then constants, so a task that runs again cuts alike.
     """
     group = F.struct(F.lit(0).alias("g"), *(col(name).alias(f"g{i}") for i, name in enumerate(by)))
     key = F.struct(group.alias("group"), *(col(name).alias(f"o{i}") for i, name in enumerate(order)))

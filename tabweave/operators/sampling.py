@@ -58,6 +58,14 @@ def is_held_out(rows: Staged, key: Sequence[str], share: float, seed: int) -> Co
     return draw <= _kth_smallest(rows.frame.select(draw.alias("draw")), size, rows.n_rows)
 
 
+def with_group_holdouts(rows: DataFrame, by: Sequence[str], key: Sequence[str], share: float, seed: int) -> DataFrame:
+    """Add ``held_out``, true for a random :func:`holdout_size` of each ``by`` group exactly."""
+    exact = Fraction(share).limit_denominator(10**6)
+    placed = number_rows(rows.withColumn("_draw", row_seed(seed, "holdout", *key)), by, ["_draw", *key], "_place")
+    held_out = F.expr(f"_place * {exact.denominator} < _place_total * {exact.numerator} AS held_out")
+    return placed.select(*map(col, rows.columns), held_out)
+
+
 def shuffle_into_batches(
     rows: DataFrame, key: Sequence[str], epochs: int, batch_size: int, seed: int, drop_last: bool = False
 ) -> DataFrame:

@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 from tabweave.functions.vectors import is_finite_vector
 from tabweave.operators.cleaning import complete_values
 from tabweave.operators.encoding import LevelBlocks
-from tabweave.session import QUERY_SETTINGS, set_if_unset
 from tabweave.sources.tables import read_table
 from tabweave.spec import Field, FieldType, TableSpec
 from tabweave.workspace import spread_scan
 
+_CANDIDATE = (
+    "candidate_id bigint, maker string, age int, income double, principal double, rate double,"
+    " opened_on string, product string, grade string, defaulted boolean"
+)
+
 SCHEMAS = {
     "payments": "payment_id bigint, merchant_id bigint, paid_at string, amount double, fee double, units int,"
     " channel string, sector string, abroad boolean, memo string, received_at timestamp_ntz",
     "loans": "loan_id bigint, holder string, age int, income double, principal double, rate double,"
     " opened_on string, product string, grade string, defaulted boolean, remark string",
-    "loan_candidates": "candidate_id bigint, maker string, age int, income double, principal double, rate double,"
-    " opened_on string, product string, grade string, defaulted boolean",
+    "loan_candidates": _CANDIDATE,
+    "trial_candidates": _CANDIDATE,
+    "pump_readings": "reading_id bigint, air_temp double, power double, flow double, pressure double, setting string,"
+    " alarm boolean",
     "csv_lines": "line_id bigint, file_name string, line_no int, line_text string",
     "synth_requests": "request_id bigint, n_rows int, temperature double, column_temperatures array<double>,"
     " requested_at timestamp_ntz",
@@ -68,6 +74,17 @@ LOANS = TableSpec(
     ]
 )
 
+PUMP_READINGS = TableSpec(
+    [
+        Field("air_temp", FieldType.DECIMAL, decimal_places=1),
+        Field("power", FieldType.DECIMAL, decimal_places=2),
+        Field("flow", FieldType.DECIMAL, decimal_places=2),
+        Field("pressure", FieldType.DECIMAL, decimal_places=3),
+        Field("setting", FieldType.CATEGORICAL),
+        Field("alarm", FieldType.BOOLEAN),
+    ]
+)
+
 LEDGER = TableSpec(
     Field(name, FieldType.DECIMAL, decimal_places=2)
     for name in ("revenue", "cost", "stock", "payroll", "debt", "margin")
@@ -93,8 +110,7 @@ LATENT_SEED = 43
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a table. Every job starts here, so this also fills in the jobs' tuning where a session has none."""
-    set_if_unset(spark, QUERY_SETTINGS)
+    """All rows of a table."""
     return read_table(spark, f"{data_dir}/{name}.parquet", schema=SCHEMAS[name])
 
 
@@ -123,9 +139,9 @@ def complete_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_values(spread_scan(table(spark, data_dir, "loans")), LOANS)
 
 
-def complete_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_candidates(spark: SparkSession, data_dir: str, name: str = "loan_candidates") -> DataFrame:
     """Complete synthetic loans of all makers, with ``opened_on`` in epoch seconds."""
-    return complete_values(spread_scan(table(spark, data_dir, "loan_candidates")), LOANS.modelled)
+    return complete_values(spread_scan(table(spark, data_dir, name)), LOANS.modelled)
 
 
 def sound_rows(spark: SparkSession, data_dir: str, name: str, *vectors: str) -> DataFrame:

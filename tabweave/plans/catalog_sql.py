@@ -119,6 +119,7 @@ _CLEAN_LOAN_TABLE = f"""
       AND {OPENED_SECONDS} IS NOT NULL"""
 
 CLEAN_LOANS = f"clean_loans AS ({each(_CLEAN_LOAN_TABLE, ['loans'])})"
+CLEAN_TRIALS = f"clean_trials AS ({each(_CLEAN_LOAN_TABLE, ['trial_candidates'])})"
 
 # sides holds loans (maker null) and candidates; paired repeats the loans beside each maker's rows.
 LOANS_AND_CANDIDATES = f"""{CLEAN_LOANS},

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import texts
 from tabweave.functions.vectors import vector_of
+from tabweave.operators.estimators import NormalScorer
 from tabweave.operators.incremental import StoredMargins
-from tabweave.operators.margins import Margins, rank_position
+from tabweave.operators.margins import MEAN_RANK, Margins, rank_position
 from tabweave.operators.moments import consecutive_deltas, correlation, matrix_cells, moments
 from tabweave.operators.ranking import normal_scores, normal_scores_by
 from tabweave.operators.sketches import QuantileGrid
@@ -21,8 +24,10 @@ from tabweave.plans.catalog import (
     distinct_payments,
     received_before,
     suffixed,
+    table,
 )
 from tabweave.sources.tables import write_table
+from tabweave.sources.versions import versioned
 from tabweave.workspace import Staged, new_folder, stage
 
 _MEASURES = PAYMENTS.continuous
@@ -42,19 +47,18 @@ def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@versioned
 def empirical_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sorted, tail-clipped values of each continuous payment field, addressable by position."""
-    out_dir = out_dir or new_folder(spark, "empirical_distribution")
     return write_table(Margins.fit(complete_payments(spark, data_dir), _MEASURES).sorted_values(), f"{out_dir}/values")
 
 
 def rank_gauss_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every continuous payment field to normal scores by its exact rank in the whole table."""
     payments = _payment_values(spark, data_dir, "payment_id").frame
-    margins = Margins.fit(payments, _MEASURES)
-    scored = margins.transform(payments.withColumn("raw_amount", F.col("amount")), seen=True)
-    named = scored.select("payment_id", F.col("raw_amount").alias("amount"), *suffixed(_MEASURES.names, "score"))
-    return margins.only("amount").ranks(named, seen=True).withColumnRenamed("amount", "amount_rank")
+    ranked = Margins.fit(payments, _MEASURES).replace(payments, _MEASURES, F.expr(f"({MEAN_RANK} AS rank, score)"))
+    scores = [F.col(name)["score"].alias(f"{name}_score") for name in _MEASURES.names]
+    return ranked.select("payment_id", F.col("amount.rank").alias("amount_rank"), *scores)
 
 
 def rank_gauss_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,20 @@ def gauss_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     names = LOANS.continuous.names
     loans = complete_loans(spark, data_dir).select("loan_id", *names)
     margins = Margins.fit(loans, LOANS.continuous)
-    return margins.values_at(margins.ranks(loans, seen=True), {name: rank_position(name) for name in names})
+    return margins.values_at(margins.ranks(loans, seen=True), {name: rank_position(F.col(name)) for name in names})
+
+
+@versioned
+def saved_transformer_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save a fitted chain of stages, load it without the loans, score all candidates and turn the scores back."""
+    names = LOANS.continuous.names
+    keep_scores = SQLTransformer(statement=f"SELECT *, {', '.join(f'{n} AS {n}_score' for n in names)} FROM __THIS__")
+    chain = Pipeline(stages=[NormalScorer(LOANS), keep_scores])
+    chain.fit(table(spark, data_dir, "loans")).save(f"{out_dir}/chain")
+
+    loaded = PipelineModel.load(f"{out_dir}/chain")
+    scored = loaded.transform(table(spark, data_dir, "loan_candidates").select("candidate_id", *names))
+    return loaded.stages[0].inverse(scored).select("candidate_id", *(f"{name}_score" for name in names), *names)
 
 
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +126,9 @@ def refresh_fitted_counts(
     return stored.table().select("field_name", "field_value", "n_before", F.col("n_rows").alias("n_after"), "n_below")
 
 
+@versioned
 def approx_quantile_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store 1,001 quantiles of each continuous payment field, a compact stand-in for its sorted values."""
-    out_dir = out_dir or new_folder(spark, "approx_quantile_grid")
     return write_table(QuantileGrid.fit(complete_payments(spark, data_dir), PAYMENTS).table(spark), f"{out_dir}/grid")
 
 

@@ -1,11 +1,13 @@
 """DuckDB statements of the exact jobs in :mod:`tabweave.plans.distributions`."""
 
+from tabweave.functions.normal import normal_quantile_sql
 from tabweave.plans.catalog_sql import (
     CLEAN_LOANS,
     CLEAN_PAYMENTS,
     DECLARED_LOAN_VALUES,
     LOAN_MEASURES,
     LOANS_AND_CANDIDATES,
+    OPENED_SECONDS,
     PAYMENT_MEASURES,
     each,
     fitted_scores,
@@ -71,3 +73,19 @@ WITH {CLEAN_PAYMENTS}
 SELECT field_name, x AS field_value, count(*) FILTER (received_at < '2024-10-01') AS n_before, count(*) AS n_after,
        CAST(sum(count(*)) OVER (PARTITION BY field_name ORDER BY x) - count(*) AS BIGINT) AS n_below
 FROM ({stacked("single_payments", ["amount", "fee", "units"], "DOUBLE", "received_at,")}) GROUP BY field_name, x"""
+
+SAVED_TRANSFORMER_ROUND_TRIP = f"""
+WITH {CLEAN_LOANS},
+given AS (
+    SELECT * REPLACE ({OPENED_SECONDS} AS opened_on) FROM loan_candidates, (SELECT count(*) AS total FROM clean_loans)),
+fitted AS MATERIALIZED ({sorted_clipped("clean_loans", LOAN_MEASURES)}),
+runs AS (SELECT field_name, x, min(sorted_index) AS below, count(*) AS equal FROM fitted GROUP BY ALL),
+ranked AS (
+    SELECT candidate_id, cells.field_name,
+           if(isfinite(cells.x), coalesce(2 * below + if(cells.x = runs.x, equal, 2 * equal), 0) + 1, NULL) AS doubled,
+           doubled / 2 / (total + 1) AS share, doubled * (total - 1) // (2 * (total + 1)) AS sorted_index
+    FROM ({stacked("given", LOAN_MEASURES, "DOUBLE", "candidate_id, total,")}) cells
+    ASOF LEFT JOIN runs ON cells.field_name = runs.field_name AND cells.x >= runs.x)
+SELECT candidate_id, {each("max(score) FILTER (field_name = '@') AS @_score", LOAN_MEASURES)}, {DECLARED_LOAN_VALUES}
+FROM (SELECT *, {normal_quantile_sql("share")} AS score FROM ranked) LEFT JOIN fitted USING (field_name, sorted_index)
+GROUP BY candidate_id"""

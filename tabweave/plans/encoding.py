@@ -22,29 +22,30 @@ from tabweave.plans.catalog import (
 )
 from tabweave.sources.files import write_json
 from tabweave.sources.tables import write_table
+from tabweave.sources.versions import versioned
 from tabweave.spec import Field, FieldType
 from tabweave.synthesizers.base import checked_temperatures
-from tabweave.workspace import concurrently, new_folder, stage
+from tabweave.workspace import concurrently, stage
 
 
+@versioned
 def category_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the levels, codes and shares of the payments' categorical fields and of their merchants."""
-    out_dir = out_dir or new_folder(spark, "category_shares")
     fields = PAYMENTS.categorical + [Field("merchant_id", FieldType.CATEGORICAL)]
     levels = cumulate(value_counts(complete_payments(spark, data_dir), fields))
     shares = levels.selectExpr("field_name", "level_text", "code", "n_rows", "n_rows / n_total AS share", "n_levels")
     return write_table(shares, f"{out_dir}/levels")
 
 
+@versioned
 def encode_training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the loans as the matrix a synthesizer trains on, and the field and level of every position."""
-    out_dir = out_dir or new_folder(spark, "encode_training_matrix")
     loans = complete_loans(spark, data_dir)
     encoder = RowEncoder(Margins.fit(loans, LOANS.modelled))
     matrix, _ = concurrently(
         spark,
         lambda: write_table(encoder.encode(loans, ["loan_id"], seen=True), f"{out_dir}/matrix"),
-        lambda: write_table(encoder.layout(spark), f"{out_dir}/layout"),
+        lambda: write_table(encoder.layout(), f"{out_dir}/layout"),
     )
     return matrix
 
@@ -55,9 +56,9 @@ def encode_with_fitted_levels(spark: SparkSession, data_dir: str, strict: bool =
     return encoder.encode_levels(table(spark, data_dir, "loan_candidates"), ["candidate_id"], strict)
 
 
+@versioned
 def decode_model_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw network outputs into typed loans through the real distributions, counting malformed outputs."""
-    out_dir = out_dir or new_folder(spark, "decode_model_outputs")
     sound, counts = are_sound("recon", "logits"), Observation()
     outputs = table(spark, data_dir, "autoencoder_rows").observe(counts, F.count_if(~sound).alias("n_malformed"))
     loans = complete_loans(spark, data_dir)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabweave.functions.vectors import mean_squared_gap
 from tabweave.operators.moments import damped_correlation, matrix_cells, moments, standardise, with_batch_spread
 from tabweave.plans.catalog import BATCH, WIDTHS, sound_rows
+from tabweave.sources.versions import versioned
 from tabweave.synthesizers.factors import FactorModel
-from tabweave.workspace import new_folder
 
 _WIDTH = WIDTHS["features"]
 _SIDE_OF_BATCH = [*BATCH, "is_real"]
@@ -42,11 +42,11 @@ def batch_std_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "batch_std", extended.alias("extended_features"))
 
 
+@versioned
 def latent_factor_encoding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_factors: int = 4
 ) -> DataFrame:
     """Learn and save a few factors of the real rows; encode, decode and score each row by its error."""
-    out_dir = out_dir or new_folder(spark, "latent_factor_encoding")
     real = _rows(spark, data_dir).where("is_real")
     model = FactorModel.fit(real, "features", _WIDTH, n_factors)
     model.save(spark, f"{out_dir}/factors.json")

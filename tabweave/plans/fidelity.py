@@ -25,6 +25,7 @@ from tabweave.plans.catalog import (
 )
 from tabweave.sources.files import write_json
 from tabweave.sources.tables import write_table
+from tabweave.sources.versions import versioned
 from tabweave.synthesizers import CopulaSynthesizer
 from tabweave.workspace import new_folder, stage
 
@@ -112,9 +113,9 @@ def discriminator_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectability(loans, keyed_alike, LOANS, "loan_id", "maker", SEED)
 
 
+@versioned
 def synthetic_utility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict defaults of held-out loans twice, having learnt from real and from synthetic rows; report both AUCs."""
-    out_dir = out_dir or new_folder(spark, "synthetic_utility")
     loans = stage(complete_loans(spark, data_dir).select("loan_id", *LOANS.modelled.names))
     held_out = is_held_out(loans, ["loan_id"], 0.2, SEED)
     train, test = loans.frame.where(~held_out), loans.frame.where(held_out)

@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.vectors import vector_mean
 from tabweave.metrics.losses import divergence_from_prior
+from tabweave.operators.series import MAX_MISSES, MIN_GAIN
+from tabweave.operators.training_logs import DEFAULT_PATIENCE
 from tabweave.plans.catalog import LATENT_SEED, LOANS, SEED, complete_loans, table
 from tabweave.sources.tables import write_table
+from tabweave.sources.versions import versioned
 from tabweave.synthesizers import AdversarialConfig, AdversarialSynthesizer, LatentConfig, LatentSynthesizer
 from tabweave.synthesizers.latent import LatentTraining
 from tabweave.synthesizers.network import Network
 from tabweave.synthesizers.training import records_table
 from tabweave.workspace import concurrently, new_folder
 
+_TWELVE_ROUNDS = LatentConfig(
+    rounds=12, max_misses=MAX_MISSES, min_gain=MIN_GAIN, seed=LATENT_SEED, validation_temperature=0.5
+)
 
+
+@versioned
 def adversarial_fit_history(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    config: AdversarialConfig = AdversarialConfig(rounds=10, seed=SEED),
+    config: AdversarialConfig = AdversarialConfig(rounds=10, patience=DEFAULT_PATIENCE, seed=SEED),
 ) -> DataFrame:
     """Train the adversarial synthesizer; store its best model, and its losses and hold-out distances by round."""
-    out_dir = out_dir or new_folder(spark, "adversarial_fit_history")
     model = AdversarialSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled, config, key=["loan_id"])
     history, _ = concurrently(
         spark,
@@ -39,45 +46,45 @@ def latent_fit_checkpoint(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    config: LatentConfig = LatentConfig(rounds=12, seed=LATENT_SEED),
+    config: LatentConfig = _TWELVE_ROUNDS,
 ) -> DataFrame:
     """Train the latent synthesizer with a stop after its first check; list the checks and repeat the best on reload."""
     out_dir = out_dir or new_folder(spark, "latent_fit_checkpoint")
     training = LatentTraining(table(spark, data_dir, "loans"), LOANS.modelled, config, ["loan_id"], out_dir)
     training.run(stop_after=config.validate_every)
-    reloaded_swd = training.validate(training.run())
-    checks = training.checks().drop("beta")
+    model = training.run()
+    reloaded_swd, checks = training.validate(model), model.history().drop("beta")
     best_round = checks.where("saved").agg(F.max("round_no")).scalar()
     return checks.withColumn("reloaded_swd", F.when(F.col("round_no") == best_round, reloaded_swd))
 
 
+@versioned
 def neural_adversarial_training(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    config: AdversarialConfig = AdversarialConfig(rounds=15, seed=SEED, feature_weight=1.0, covariance_weight=1.0),
+    config: AdversarialConfig = AdversarialConfig(seed=SEED, feature_weight=1.0, covariance_weight=1.0),
 ) -> DataFrame:
     """Train generator and critic across the cluster, save the model and deliver its weights layer by layer."""
-    out_dir = out_dir or new_folder(spark, "neural_adversarial_training")
     model = AdversarialSynthesizer.fit(table(spark, data_dir, "loans"), LOANS, config, key=["loan_id"])
     model.save(f"{out_dir}/model")
     return write_table(_layers(spark, model.networks()), f"{out_dir}/layers")
 
 
+@versioned
 def neural_autoencoder_training(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    config: LatentConfig = LatentConfig(rounds=15, seed=LATENT_SEED),
+    config: LatentConfig = LatentConfig(seed=LATENT_SEED),
 ) -> DataFrame:
     """Train the autoencoder across the cluster and deliver the best encoder and decoders layer by layer."""
-    out_dir = out_dir or new_folder(spark, "neural_autoencoder_training")
     model = LatentTraining(table(spark, data_dir, "loans"), LOANS, config, ["loan_id"], f"{out_dir}/training").run()
     return write_table(_layers(spark, model.networks()), f"{out_dir}/layers")
 
 
 def encode_latent_codes(
-    spark: SparkSession, data_dir: str, config: LatentConfig = LatentConfig(rounds=5, seed=LATENT_SEED)
+    spark: SparkSession, data_dir: str, config: LatentConfig = LatentConfig(seed=LATENT_SEED)
 ) -> DataFrame:
     """Train the autoencoder and give every loan its latent code; a large ``kl`` marks an unusual loan."""
     model = LatentSynthesizer.fit(table(spark, data_dir, "loans"), LOANS.modelled, config, ["loan_id"])

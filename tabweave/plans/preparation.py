@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tabweave.functions.columns import computed_once
 from tabweave.functions.datetimes import epoch_seconds, format_seconds, parse_seconds
 from tabweave.operators.cleaning import complete_rows, complete_rows_counted, fault_report
 from tabweave.operators.sketches import estimate_level_counts
@@ -13,14 +16,16 @@ from tabweave.sources.csv_files import parse_decimal_lines
 from tabweave.sources.files import write_json
 from tabweave.sources.stored_specs import check_specs
 from tabweave.sources.tables import write_table
-from tabweave.workspace import concurrently, new_folder, spread_scan, stage
+from tabweave.sources.versions import versioned
+from tabweave.workspace import concurrently, spread_scan, stage
 
 ISO_SECONDS = "%Y-%m-%dT%H:%M:%S"
+EVERYDAY_FORMATS = ("%d/%m/%y", "%a, %d %b %Y %H:%M:%S", "%A %d %B %Y %I:%M %p", "%Y-%jT%H%M")
 
 
+@versioned
 def ingest_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw ledger exports into a typed table, set bad lines aside, and give every line's status and values."""
-    out_dir = out_dir or new_folder(spark, "ingest_csv_lines")
     lines = spread_scan(table(spark, data_dir, "csv_lines"), from_bytes=0)
     parsed = stage(parse_decimal_lines(lines, "line_text", LEDGER.names)).frame
     typed = parsed.where("status = 'ok'").select("line_id", *LEDGER.names)
@@ -37,9 +42,9 @@ def validate_field_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_specs(table(spark, data_dir, "field_specs"), sources)
 
 
+@versioned
 def clean_real_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the complete payments in declared field order, with a report of what was dropped and why."""
-    out_dir = out_dir or new_folder(spark, "clean_real_table")
     complete, counts = complete_rows_counted(table(spark, data_dir, "payments"), PAYMENTS)
     stored = write_table(complete.select("payment_id", *PAYMENTS.names), f"{out_dir}/payments")
     write_json(spark, f"{out_dir}/report.json", counts.get)
@@ -68,16 +73,16 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.unionByName(loans)
 
 
+@versioned
 def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the complete loans as CSV and return what a recipient reads back: the same rows, unharmed."""
-    out_dir = out_dir or new_folder(spark, "csv_export_round_trip")
     loans = complete_rows(table(spark, data_dir, "loans"), LOANS)
     return write_table(loans.select("loan_id", *LOANS.names), f"{out_dir}/loans", "csv")
 
 
+@versioned
 def datetime_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give both times of every payment as UTC epoch seconds and as ISO text, and report the unparsable ones."""
-    out_dir = out_dir or new_folder(spark, "datetime_seconds")
     payments, counts = table(spark, data_dir, "payments"), Observation()
     seconds = payments.withColumns(
         {
@@ -92,5 +97,19 @@ def datetime_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return converted.frame.withColumns(texts)
 
 
+def datetime_format_round_trip(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = EVERYDAY_FORMATS
+) -> DataFrame:
+    """Write each payment's time in several formats and read every text back, which shows what a format loses."""
+    paid = computed_once(parse_seconds("paid_at", PAYMENTS["paid_at"].datetime_format)).alias("seconds")
+    times = table(spark, data_dir, "payments").select("payment_id", paid).dropna().distinct()
+    texts = F.array(*(format_seconds("seconds", layout) for layout in formats))
+    written = times.select("payment_id", F.posexplode(texts).alias("place", "paid_text"))
+    read = (F.when(F.col("place") == place, parse_seconds("paid_text", layout)) for place, layout in enumerate(formats))
+    return written.select(
+        "payment_id", F.expr("place + 1 AS format_no"), "paid_text", F.coalesce(*read).alias("parsed_seconds")
+    )
+
+
 def _about(source: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(source).alias("source_table"), "*")

@@ -1,6 +1,7 @@
 """DuckDB statements of the exact jobs in :mod:`tabweave.plans.preparation`."""
 
 from tabweave.plans.catalog_sql import CLEAN_LOANS, CLEAN_PAYMENTS, OPENED_SECONDS, PAID_SECONDS, each
+from tabweave.plans.preparation import EVERYDAY_FORMATS
 
 _LEDGER = ("revenue", "cost", "stock", "payroll", "debt", "margin")
 
@@ -85,3 +86,15 @@ SELECT payment_id, CAST({PAID_SECONDS} AS BIGINT) AS paid_seconds,
        CAST(floor(epoch(received_at)) AS BIGINT) AS received_seconds,
        {each("strftime(make_timestamp(@_seconds * 1000000), '%Y-%m-%dT%H:%M:%S') AS @_text", ["paid", "received"])}
 FROM payments"""
+
+_FORMATTED = " UNION ALL ".join(
+    f"SELECT payment_id, {number} AS format_no, strftime(moment, '{layout}') AS paid_text,"
+    f" CAST(epoch(strptime(paid_text, '{layout}')) AS BIGINT) AS parsed_seconds FROM times"
+    for number, layout in enumerate(EVERYDAY_FORMATS, 1)
+)
+
+DATETIME_FORMAT_ROUND_TRIP = f"""
+WITH times AS (
+    SELECT DISTINCT payment_id, make_timestamp(CAST({PAID_SECONDS} AS BIGINT) * 1000000) AS moment
+    FROM payments WHERE moment IS NOT NULL)
+{_FORMATTED}"""

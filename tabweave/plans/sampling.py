@@ -14,6 +14,7 @@ from tabweave.functions.draws import normal_vector, row_seed
 from tabweave.functions.providers import provided_text
 from tabweave.functions.vectors import softmax
 from tabweave.operators.cleaning import complete_rows
+from tabweave.operators.free_text import keyed_texts, restored_texts, text_pool
 from tabweave.operators.margins import Margins
 from tabweave.operators.sampling import (
     draw_by_share,
@@ -36,12 +37,13 @@ from tabweave.plans.catalog import (
     table,
 )
 from tabweave.sources.tables import write_table
-from tabweave.workspace import concurrently, new_folder, spread_scan, stage
+from tabweave.sources.versions import versioned
+from tabweave.workspace import concurrently, spread_scan, stage
 
 
+@versioned
 def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out exactly a fifth and, independently, a tenth of the payments; store both sides of the first split."""
-    out_dir = out_dir or new_folder(spark, "holdout_split")
     payments = stage(complete_rows(table(spark, data_dir, "payments"), PAYMENTS).distinct())
     fifth, tenth = concurrently(
         spark,
@@ -90,9 +92,12 @@ def draw_levels_from_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a free-text column as long as the payments table by drawing real memos with replacement."""
-    margins = Margins.fit(complete_payments(spark, data_dir), PAYMENTS.strings)
+    payments, names = complete_payments(spark, data_dir), PAYMENTS.strings.names
+    margins, pool = concurrently(
+        spark, lambda: Margins.fit(keyed_texts(payments, names), PAYMENTS.strings), lambda: text_pool(payments, names)
+    )
     bits = row_seed(LATENT_SEED, "bootstrap", "row_no")
-    return draw_by_share(numbered_rows(spark, margins.n_rows), margins, margins.spec.names, bits)
+    return restored_texts(draw_by_share(numbered_rows(spark, margins.n_rows), margins, names, bits), pool, names)
 
 
 def provider_strings(

@@ -9,6 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tabweave.commands import run_command
+from tabweave.functions.columns import doubles
 from tabweave.metrics.report import compare_columns
 from tabweave.operators.sampling import is_held_out, numbered_rows
 from tabweave.plans.catalog import (
@@ -16,16 +18,18 @@ from tabweave.plans.catalog import (
     LEDGER,
     LOANS,
     PAYMENTS,
+    PUMP_READINGS,
     SEED,
     complete_candidates,
     complete_loans,
     distinct_payments,
     table,
 )
-from tabweave.sources.csv_files import read_decimal_csv
-from tabweave.sources.files import write_json
+from tabweave.sources.csv_files import parse_decimal_lines, read_numbered_lines, write_numbered_lines
+from tabweave.sources.files import pin_settings, write_json
 from tabweave.sources.stored_specs import load_spec
 from tabweave.sources.tables import read_table, write_table
+from tabweave.sources.versions import current_version, versioned
 from tabweave.spec import TableSpec
 from tabweave.synthesizers import (
     AdversarialConfig,
@@ -40,13 +44,14 @@ from tabweave.synthesizers.serving import ROWS_PER_PART, generate_into, judge_re
 from tabweave.workspace import concurrently, new_folder, stage
 
 # Delivered tables take their values from all real rows; only the networks train on a part.
-ADVERSARIAL_DELIVERY = AdversarialConfig(rounds=10, seed=SEED, margins_from_all=True)
-LATENT_DELIVERY = LatentConfig(rounds=10, seed=LATENT_SEED, margins_from_all=True)
+ADVERSARIAL_DELIVERY = AdversarialConfig(seed=SEED, margins_from_all=True)
+LATENT_DELIVERY = LatentConfig(seed=LATENT_SEED, margins_from_all=True)
 
 SCENARIOS = {"cool": 0.5, "plain": 1.0, "hot": 1.5}
 _BULK_BATCH = 1024
 
 
+@versioned
 def adversarial_synthesis(
     spark: SparkSession,
     data_dir: str,
@@ -55,50 +60,92 @@ def adversarial_synthesis(
     use_best_round: bool = False,
 ) -> DataFrame:
     """Train a generator against a critic on the loans and write a synthetic table of equal size."""
-    out_dir = out_dir or new_folder(spark, "adversarial_synthesis")
     model = AdversarialSynthesizer.fit(table(spark, data_dir, "loans"), LOANS, config, key=["loan_id"])
     write_table(model.history(), f"{out_dir}/history")
     chosen = model.at_best_round() if use_best_round else model
     return _deliver(model, chosen.generate(model.n_fitted, seed=config.seed), out_dir)
 
 
+@versioned
 def latent_synthesis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: LatentConfig = LATENT_DELIVERY
 ) -> DataFrame:
     """Train an autoencoder on the loans and write a synthetic table of equal size from the reloaded best model."""
-    out_dir = out_dir or new_folder(spark, "latent_synthesis")
     model = LatentSynthesizer.fit(table(spark, data_dir, "loans"), LOANS, config, ["loan_id"], f"{out_dir}/training")
     return _deliver(model, model.generate(model.n_fitted, seed=config.seed), out_dir)
 
 
+def command_line_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit to the pump readings by command line, with a stop and a restart, and generate from the best and last round.
+
+    Row 0 of each snapshot lists the mean critic loss of every round.
+    """
+    out_dir = out_dir or new_folder(spark, "command_line_synthesis")
+    spec, model_dir = f"{out_dir}/spec.json", f"{out_dir}/model"
+    pin_settings(spark, spec, PUMP_READINGS.to_records())
+    options = f"--kind adversarial --key reading_id --seed {SEED} --batch-size 64 --rounds 100 --patience 20"
+    fit = ["fit", f"{data_dir}/pump_readings.parquet", model_dir, "--spec", spec, *options.split()]
+    run_command(spark, [*fit, "--stop-after", "7"])
+    run_command(spark, fit)
+    model = Synthesizer.load(spark, model_dir)
+
+    def snapshot(name: str, round_no: int) -> DataFrame:
+        run_command(spark, ["generate", model_dir, f"{out_dir}/{name}", "--round", name, "--seed", str(SEED)])
+        return read_table(spark, current_version(spark, f"{out_dir}/{name}")).select(
+            F.lit(name).alias("snapshot"),
+            "row_no",
+            F.lit(round_no).alias("round_no"),
+            F.when(F.col("row_no") == 0, doubles(record["d_loss"] for record in model.records)).alias("d_losses"),
+            *PUMP_READINGS.names,
+        )
+
+    best, last = concurrently(
+        spark, partial(snapshot, "best", model.best_round), partial(snapshot, "last", len(model.records))
+    )
+    return best.union(last)
+
+
+@versioned
+def latent_scores_and_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: LatentConfig = LATENT_DELIVERY
+) -> DataFrame:
+    """Train an autoencoder on the pump readings to a plateau; write its history, and rows with their scores."""
+    readings = table(spark, data_dir, "pump_readings")
+    model = LatentSynthesizer.fit(readings, PUMP_READINGS, config, ["reading_id"], f"{out_dir}/training")
+    write_table(model.history(), f"{out_dir}/history")
+    return _deliver(model, model.generate(model.n_fitted, seed=config.seed, with_scores=True), out_dir)
+
+
+@versioned
 def csv_adversarial_synthesis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000
 ) -> DataFrame:
     """Quick start: from all-decimal CSV files to a CSV of synthetic rows, by the adversarial synthesizer."""
-    out_dir = out_dir or new_folder(spark, "csv_adversarial_synthesis")
     model = AdversarialSynthesizer.fit(_ledger_from_files(spark, data_dir, out_dir), LEDGER, ADVERSARIAL_DELIVERY)
     write_table(model.history(), f"{out_dir}/history")
     return write_table(model.generate(n_rows, seed=SEED), f"{out_dir}/synthetic", "csv")
 
 
+@versioned
 def csv_latent_synthesis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000
 ) -> DataFrame:
     """Quick start: from all-decimal CSV files to a CSV of synthetic rows, by the latent synthesizer."""
-    out_dir = out_dir or new_folder(spark, "csv_latent_synthesis")
     ledger = _ledger_from_files(spark, data_dir, out_dir)
     model = LatentSynthesizer.fit(ledger, LEDGER, LATENT_DELIVERY, folder=f"{out_dir}/training")
     return write_table(model.generate(n_rows, seed=LATENT_SEED), f"{out_dir}/synthetic", "csv")
 
 
+@versioned
 def copula_synthesis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, joint_levels: bool = True
 ) -> DataFrame:
     """Synthesize the large, heavily tied payments table from its exact margins and one joint dependence."""
     model = CopulaSynthesizer.fit(table(spark, data_dir, "payments"), PAYMENTS, joint_levels=joint_levels)
-    return _deliver(model, model.generate(model.n_fitted, seed=SEED), out_dir or new_folder(spark, "copula_synthesis"))
+    return _deliver(model, model.generate(model.n_fitted, seed=SEED), out_dir)
 
 
+@versioned
 def stored_spec_synthesis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec_name: str = "loans", source: str = "loans"
 ) -> DataFrame:
@@ -106,23 +153,25 @@ def stored_spec_synthesis(
     spec = load_spec(table(spark, data_dir, "field_specs"), spec_name)
     model = CopulaSynthesizer.fit(read_table(spark, f"{data_dir}/{source}.parquet"), spec)
     rows = model.generate(model.n_fitted, seed=SEED)
-    return _deliver(model, rows, out_dir or new_folder(spark, "stored_spec_synthesis"))
+    return _deliver(model, rows, out_dir)
 
 
+@versioned
 def conditional_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Balance the loans: as many synthetic rows for each value of ``defaulted`` as there are loans."""
     fields = TableSpec(field for field in LOANS.modelled if field.name != "defaulted")
     model = CopulaSynthesizer.fit(table(spark, data_dir, "loans"), fields, by=["defaulted"])
     balanced = model.generate_per_group(model.n_fitted, seed=SEED)
-    return _deliver(model, balanced, out_dir or new_folder(spark, "conditional_synthesis"))
+    return _deliver(model, balanced, out_dir)
 
 
+@versioned
 def merchant_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit one small synthesizer per merchant, all at once, and draw as many rows as each merchant has."""
     fields = PAYMENTS.select("amount", "fee", "units", "channel")
     payments = distinct_payments(spark, data_dir, fields.names, ["merchant_id"])
     model = CopulaSynthesizer.fit(payments, fields, ["merchant_id"])
-    return _deliver(model, model.generate_per_group(seed=SEED), out_dir or new_folder(spark, "merchant_synthesis"))
+    return _deliver(model, model.generate_per_group(seed=SEED), out_dir)
 
 
 def temperature_sweep(spark: SparkSession, data_dir: str, scenarios: Mapping[str, float] = SCENARIOS) -> DataFrame:
@@ -133,9 +182,10 @@ def temperature_sweep(spark: SparkSession, data_dir: str, scenarios: Mapping[str
     return model.fill(rows, ["scenario", "row_no"], SEED, F.col("temperature"))
 
 
+@versioned
 def saved_model_generation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generate from a fitted model and from its saved copy, which gives the same rows without the real table."""
-    path = f"{out_dir or new_folder(spark, 'saved_model_generation')}/model"
+    path = f"{out_dir}/model"
     fitted = _loan_copula(spark, data_dir)
     fitted.save(path)
 
@@ -165,9 +215,9 @@ def bulk_generation_restart(
     return written.read().select("row_no", F.expr(f"row_no div {_BULK_BATCH} AS batch_no"), *model.spec.names)
 
 
+@versioned
 def serve_synth_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate all generation requests, store the rejected ones with the reason, and serve the rest from one model."""
-    out_dir = out_dir or new_folder(spark, "serve_synth_requests")
     model = _loan_copula(spark, data_dir)
     requests = judge_requests(table(spark, data_dir, "synth_requests").distinct(), model)
     rows, _ = concurrently(
@@ -186,14 +236,14 @@ def adversarial_refine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return kept.select("candidate_id", "maker")
 
 
-def compare_synthesizers(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+def compare_synthesizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all three synthesizers to the same loans and judge each, column by column, on loans none has seen."""
     loans, key = stage(complete_loans(spark, data_dir).select("loan_id", *LOANS.modelled.names)), ["loan_id"]
     held_out = is_held_out(loans, key, 0.2, seed=0)
     fits = {
         "copula": CopulaSynthesizer.fit,
-        "adversarial": partial(AdversarialSynthesizer.fit, config=AdversarialConfig(rounds=rounds), key=key),
-        "latent": partial(LatentSynthesizer.fit, config=LatentConfig(rounds=rounds), key=key),
+        "adversarial": partial(AdversarialSynthesizer.fit, key=key),
+        "latent": partial(LatentSynthesizer.fit, key=key),
     }
 
     def generated(name: str) -> DataFrame:
@@ -215,12 +265,11 @@ def _deliver(model: Synthesizer, rows: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _ledger_from_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Restore the archived lines as CSV files, read those, and report the lines that had to be dropped."""
-    table(spark, data_dir, "csv_lines").select("line_text").write.text(f"{out_dir}/exports", lineSep="\n")
-    lines, counts = read_decimal_csv(spark, f"{out_dir}/exports", LEDGER.names, line_end="\n"), Observation()
-    tallies = [
-        F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("ok", "incomplete", "malformed")
-    ]
-    ledger = stage(lines.observe(counts, *tallies).where("status = 'ok'").select(*LEDGER.names))
+    """Restore the archived lines as CSV files and read those. Dropped lines are counted and stored with their place."""
+    write_numbered_lines(table(spark, data_dir, "csv_lines"), f"{out_dir}/exports")
+    parsed = parse_decimal_lines(read_numbered_lines(spark, f"{out_dir}/exports"), "line_text", LEDGER.names)
+    counts, statuses = Observation(), ("ok", "incomplete", "malformed")
+    lines = stage(parsed.observe(counts, *(F.expr(f"count_if(status = '{s}') AS n_{s}") for s in statuses))).frame
     write_json(spark, f"{out_dir}/report.json", counts.get)
-    return ledger.frame
+    write_table(lines.where("status != 'ok'").drop(*LEDGER.names), f"{out_dir}/dropped")
+    return lines.where("status = 'ok'").select(*LEDGER.names)

@@ -89,9 +89,21 @@ def parse_decimal_lines(lines: DataFrame, text: str, names: Sequence[str]) -> Da
     return parsed.select(*map(col, lines.columns), "status", *values)
 
 
-def read_decimal_csv(spark: SparkSession, path: str, names: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """Read all-decimal CSV files with the declared columns, as :func:`parse_decimal_lines` does."""
-    lines = spark.read.text(path, lineSep=line_end).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text")
+def write_numbered_lines(lines: DataFrame, path: str) -> None:
+    """Lay out each ``line_text`` in a folder for its ``file_name``, in order, with ``line_no`` as a first field."""
+    ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    numbered = ordered.select("file_name", F.concat_ws(",", "line_no", "line_text"))
+    numbered.write.partitionBy("file_name").text(path, lineSep="\n")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` that :func:`write_numbered_lines` laid out."""
+    return (
+        spark.read.schema("value string, file_name string")
+        .text(path, lineSep="\n")
+        .selectExpr(
+            "file_name",
+            "try_cast(substring_index(value, ',', 1) AS int) AS line_no",
+            "substr(value, instr(value, ',') + 1) AS line_text",
+        )
     )
-    return parse_decimal_lines(lines, "line_text", names)

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from tabweave.operators.cleaning import missing_counts
 from tabweave.spec import DEFAULT_PLACES, ROLES, Field, FieldType, TableSpec
 
-MAX_FIELDS = 10_000
-
 # Stored specs are shared with other tools, so their formats keep to the numeric codes.
 _UNPORTABLE_CODE = "%(?![YmdHMS])"
 
@@ -69,9 +67,9 @@ def check_specs(specs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def load_spec(specs: DataFrame, name: str) -> TableSpec:
     """The stored spec called ``name``. Raises ``ValueError`` if it is absent or unsound."""
-    rows = specs.where(F.col("spec_name") == name).orderBy("field_no", "field_id").take(MAX_FIELDS + 1)
-    if not 0 < len(rows) <= MAX_FIELDS:
-        raise ValueError(f"spec {name!r} must have between 1 and {MAX_FIELDS} fields")
+    rows = specs.where(F.col("spec_name") == name).orderBy("field_no", "field_id").collect()
+    if not rows:
+        raise ValueError(f"there is no spec {name!r}")
     return TableSpec(
         Field(
             row.field_name,

@@ -1,11 +1,19 @@
-"""Whole tables in any format Spark knows."""
+"""Whole tables in any format Spark knows, and the measured tables of saved models."""
 
 from __future__ import annotations
 
+import uuid
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabweave.sources.csv_files import read_csv, write_csv
+from tabweave.workspace import Staged
+
+
+class IncompleteModelError(ValueError):
+    """A model folder lacks part of what was saved."""
 
 
 def read_table(
@@ -24,3 +32,19 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     else:
         rows.write.save(path, format=file_format)
     return read_table(rows.sparkSession, path, file_format, rows.schema)
+
+
+def save_staged(table: Staged, path: str, name: str) -> dict[str, Any]:
+    """Write a table to a new folder below ``path``, and return what :func:`load_staged` needs, as plain data."""
+    folder = f"{name}-{uuid.uuid4().hex[:12]}"
+    table.frame.write.parquet(f"{path}/{folder}")
+    schema = table.frame.schema.jsonValue()
+    return {"folder": folder, "n_rows": table.n_rows, "n_bytes": table.n_bytes, "schema": schema}
+
+
+def load_staged(spark: SparkSession, path: str, folder: str, n_rows: int, n_bytes: int, schema: dict) -> Staged:
+    """The table that :func:`save_staged` wrote. Raises :class:`IncompleteModelError` if rows are missing."""
+    frame = spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{folder}")
+    if (found := frame.count()) != n_rows:
+        raise IncompleteModelError(f"{path}/{folder} has {found} of its {n_rows} rows")
+    return Staged(frame, n_rows, n_bytes)

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabweave.operators.cleaning import complete_values, is_complete
 from tabweave.operators.incremental import StoredMargins
+from tabweave.operators.intervals import ValueIntervals
+from tabweave.operators.margins import Margins
 from tabweave.sources.commits import CommitLog
 from tabweave.spec import TableSpec
 from tabweave.streaming.runner import start_stream, without_copies
@@ -24,8 +26,10 @@ class EncodingStream:
         self.quarantine = CommitLog(spark, f"{folder}/quarantine")
 
     def start(self, rows: DataFrame) -> StreamingQuery:
-        """Load the stored model and start, or resume, on the streaming ``rows``."""
+        """Load and index the stored model, and start, or resume, on the streaming ``rows``."""
         margins = self.model.margins()
+        intervals = ValueIntervals(margins)
+        levels = Margins(margins.table.part(lambda table: table.where("level_text IS NOT NULL")), margins.spec)
 
         def encode(batch: DataFrame, number: int) -> None:
             complete = is_complete(batch, self.spec)
@@ -33,7 +37,7 @@ class EncodingStream:
             concurrently(
                 batch.sparkSession,
                 lambda: self.quarantine.commit(number, batch.where(~complete)),
-                lambda: self.encoded.commit(number, margins.codes(margins.transform(values))),
+                lambda: self.encoded.commit(number, levels.codes(intervals.transform(values))),
             )
 
         return start_stream(without_copies(rows, self.key), encode, self.folder)

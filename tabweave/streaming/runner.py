@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabweave.functions.columns import doubles
-from tabweave.session import set_if_unset
+from tabweave.session import unless_set
 from tabweave.sources import files
 from tabweave.workspace import parallelism, stage
 
@@ -53,12 +53,8 @@ def start_stream(
     }
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     # A stream copies the session's settings as it starts, so they need to hold only until then.
-    applied = set_if_unset(spark, defaults)
-    try:
+    with unless_set(spark, defaults):
         return writer.foreachBatch(lambda batch, number: handle(stage(batch).frame, number)).start()
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
 
 
 def replay(

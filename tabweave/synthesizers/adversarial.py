@@ -8,7 +8,8 @@ give usable rows and further ones add what a linear model cannot.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -25,11 +26,12 @@ from tabweave.metrics.losses import DELTA_WARMUP, DRIFT_WEIGHT
 from tabweave.operators.encoding import LevelBlocks
 from tabweave.operators.sampling import draw_by_share
 from tabweave.operators.series import Hysteresis, Plateau, Smoother
-from tabweave.operators.training_logs import DEFAULT_CRITIC_STEPS, DEFAULT_PATIENCE
+from tabweave.operators.training_logs import DEFAULT_CRITIC_STEPS
+from tabweave.sources import files
 from tabweave.spec import Field, FieldType, TableSpec
-from tabweave.synthesizers.base import Source, Synthesizer, Weights
+from tabweave.synthesizers.base import Source, Synthesizer, Weights, latest_arrays
 from tabweave.synthesizers.network import Network, adam_step
-from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table
+from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table, row_blocks
 from tabweave.workspace import Staged, background
 
 LOG = logging.getLogger(__name__)
@@ -37,6 +39,7 @@ LOG = logging.getLogger(__name__)
 # All levels of a row as one value, so that their joint distribution is fitted and drawn like any other.
 _COMBINATION = Field("_combination", FieldType.STRING)
 _BETAS = (0.0, 0.9)
+_NETWORKS = ("critic", "generator", "averaged", "best")
 _HISTORY = (
     "round_no int, n_train bigint, n_holdout bigint, w_distance double, d_loss double, g_loss double, "
     "n_critic int, val_wd array<double>, critic_rate double, generator_rate double"
@@ -45,11 +48,17 @@ _HISTORY = (
 
 @dataclass(frozen=True)
 class AdversarialConfig:
-    """Settings of :meth:`AdversarialSynthesizer.fit`. A weight of 0 turns its term off."""
+    """Settings of :meth:`AdversarialSynthesizer.fit`. A weight of 0 turns its term off.
 
-    rounds: int = 50
-    batch_size: int = 256
-    min_steps: int = 48
+    Training ends ``patience`` rounds after the best one, at the latest after ``rounds``. In a round, each shard
+    of about ``shard_rows`` rows is gone through ``passes`` times before the shards' weights are averaged.
+    """
+
+    rounds: int = 100
+    patience: int = 20
+    shard_rows: int = 6_000
+    passes: int = 1
+    batch_size: int = 128
     seed: int = 42
     holdout_share: float = 0.2
     margins_from_all: bool = False
@@ -57,13 +66,12 @@ class AdversarialConfig:
 
     noise_width: int = 16
     hidden_width: int = 64
-    generator_rate: float = 5e-4
-    critic_rate: float = 2e-3
+    generator_rate: float = 2e-3
+    critic_rate: float = 4e-3
     final_rate_share: float = 0.05
     averaging: float = 0.999
 
     critic_steps: int = DEFAULT_CRITIC_STEPS
-    patience: int = DEFAULT_PATIENCE
     validate_every: int = 5
 
     hinge: bool = False
@@ -106,12 +114,12 @@ class Game:
     def play(
         self, start: Weights, round_no: int, critic_steps: int, batches: Iterator[np.ndarray], rng: np.random.Generator
     ) -> Weights:
-        """One shard's round: a critic step per batch and a generator step after every ``critic_steps``."""
+        """One shard's round: a critic step per batch and a generator step for every ``critic_steps``."""
         config, state = self.config, {name: array.copy() for name, array in start.items()}
         generator, critic = (Network(self.sizes(name), state[name]) for name in ("generator", "critic"))
         decay = cosine_decay(round_no, config.rounds, config.final_rate_share)
         sums, counts = np.zeros(3), np.zeros(3)
-        for step, real in enumerate(batches, 1):
+        for step, real in enumerate(batches):
             levels = real[:, self.n_scores :]
             noise = rng.standard_normal((len(real), self.noise_width), np.float32)
             scores, trace = generator.forward(np.hstack([noise, levels]))
@@ -173,26 +181,45 @@ class AdversarialSynthesizer(Synthesizer):
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, spec: TableSpec, config: AdversarialConfig = AdversarialConfig(), key: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        spec: TableSpec,
+        config: AdversarialConfig = AdversarialConfig(),
+        key: Sequence[str] = (),
+        folder: str | None = None,
+        stop_after: int | None = None,
     ) -> AdversarialSynthesizer:
-        """Clean, split and train afresh. ``key`` names columns that identify a row, if there are any.
+        """Clean, split and train, at most up to round ``stop_after``. ``key`` names columns that identify a row.
 
-        Training ends after ``config.rounds``, or once the smoothed critic loss has not fallen for
-        ``config.patience`` rounds.
+        Without a ``folder`` training starts afresh. With one, the model is saved there after every round, and
+        training resumes after the last round saved; it then ends exactly as if it had never been stopped.
         """
-        data = _training_set(rows, spec, config, key)
+        spark, data = rows.sparkSession, _training_set(rows, spec, config, key)
         model = cls(data.source, data.margins, {"config": asdict(config), "levels": data.blocks.levels})
-        history, validations = [], {}
-        # Validation does not steer training, so it runs beside the following rounds.
-        with background(rows.sparkSession) as start:
-            for record, weights in _train(data, model._game):
-                model = replace(model, weights=weights)
-                history.append(record)
+        if folder:
+            settings = {"config": asdict(config), "spec": spec.to_records(), "rows": data.source.row_counts}
+            files.pin_settings(spark, f"{folder}/settings.json", settings)
+            if cls.is_saved(spark, folder):
+                weights, records = latest_arrays(spark, f"{folder}/weights")
+                model = replace(model, weights=weights, records=records)
+
+        # Validation does not steer training, so it runs beside the following rounds unless it must be saved.
+        with background(spark) as start:
+            validations = {}
+            for record, weights in _train(data, model._game, model.weights, model.records, stop_after):
+                model = replace(model, weights=weights, records=[*model.records, record])
                 if record["round_no"] % config.validate_every == 0:
-                    validations[record["round_no"]] = start(partial(model._validate, data, record["round_no"]))
-        found = {round_no: validation.result() for round_no, validation in validations.items()}
-        history = [{**record, "val_wd": found.get(record["round_no"])} for record in history]
-        return replace(model, settings={**model.settings, "history": history})
+                    validations[start(partial(model._validate, data, record["round_no"]))] = record
+                if folder:
+                    _record_validations(validations)
+                    model.save_progress(folder)
+            _record_validations(validations)
+        return model
+
+    @property
+    def best_round(self) -> int:
+        """The round with the lowest smoothed critic loss."""
+        return self.records[-1]["best_round"]
 
     def at_best_round(self) -> AdversarialSynthesizer:
         """The model as it was in its best round rather than its last."""
@@ -200,11 +227,11 @@ class AdversarialSynthesizer(Synthesizer):
 
     def history(self) -> DataFrame:
         """One row per round. ``val_wd`` lists each continuous field's hold-out distance, where validated."""
-        return records_table(self.spark, self.settings["history"], _HISTORY)
+        return records_table(self.spark, self.records, _HISTORY)
 
     def networks(self) -> dict[str, Network]:
         """The ``critic``, the last ``generator``, its ``averaged`` weights and those of the ``best`` round."""
-        return {name: Network(self._game.sizes(name), weights.astype(float)) for name, weights in self.weights.items()}
+        return {name: Network(self._game.sizes(name), self.weights[name].astype(float)) for name in _NETWORKS}
 
     def draw(self, rows: DataFrame) -> DataFrame:
         """Draw levels, then run the generator on them and on noise scaled by the temperature."""
@@ -220,8 +247,9 @@ class AdversarialSynthesizer(Synthesizer):
         @F.arrow_udf("array<double>")
         def generate_scores(seeds: pa.Array, temperatures: pa.Array, codes: pa.Array) -> pa.Array:
             noise = normal_matrix(seeds.to_numpy(), noise_width) * temperatures.to_numpy()[:, None]
-            levels = expand_codes(to_matrix(codes, len(sizes)), sizes)
-            return from_matrix(generator.forward(np.hstack([noise, levels]))[0])
+            codes, parts = to_matrix(codes, len(sizes)), row_blocks(len(noise), sum(sizes))
+            inputs = (np.hstack([noise[part], expand_codes(codes[part], sizes)]) for part in parts)
+            return from_matrix(np.vstack([generator.forward(part)[0] for part in inputs]))
 
         codes = F.array(*(blocks.code(name, col(name)) for name in blocks.levels)).cast("array<int>")
         scored = rows.withColumn("_scores", generate_scores(bits, F.col("_temperature"), codes))
@@ -243,19 +271,27 @@ class AdversarialSynthesizer(Synthesizer):
         return [found[name] for name in self.spec.continuous.names]
 
 
-def _train(data: TrainingSet, game: Game) -> Iterator[tuple[dict, Weights]]:
-    """Each round's history record and the weights after it, until the rounds or the patience run out."""
+def _train(
+    data: TrainingSet, game: Game, weights: Weights, done: Sequence[Mapping], stop_after: int | None
+) -> Iterator[tuple[dict, Weights]]:
+    """The record of each round after those ``done``, and the weights after it, until rounds or patience run out."""
     config = game.config
-    state = game.start(data.linear_fit(), np.random.default_rng(config.seed % 2**64))
+    state = dict(weights) or game.start(data.linear_fit(), np.random.default_rng(config.seed % 2**64))
+    best, best_round = state.pop("best", state["averaged"]), done[-1]["best_round"] if done else 0
     distance, critic_loss = Smoother(), Smoother()
     pace, plateau = Hysteresis(config.critic_steps), Plateau(config.patience)
-    best = state["averaged"]
-    for round_no in range(1, config.rounds + 1):
+    for record in done:
+        plateau.update(critic_loss.update(record["d_loss"]))
+        pace.update(distance.update(record["w_distance"]))
+
+    for round_no in range(len(done) + 1, min(config.rounds, stop_after or config.rounds) + 1):
+        if round_no > 1 and plateau.exhausted:
+            return
         work = partial(game.play, state, round_no, pace.level)
-        state = data.run_round(round_no, work, config.batch_size, max(config.min_steps, pace.level))
+        state = data.run_round(round_no, work, config.batch_size, config.passes)
         w_distance, d_loss, g_loss = state.pop("losses").tolist()
         if plateau.update(critic_loss.update(d_loss)):
-            best = state["averaged"]
+            best, best_round = state["averaged"], round_no
         decay = cosine_decay(round_no, config.rounds, config.final_rate_share)
         record = {
             "round_no": round_no,
@@ -267,11 +303,15 @@ def _train(data: TrainingSet, game: Game) -> Iterator[tuple[dict, Weights]]:
             "n_critic": pace.update(distance.update(w_distance)),
             "critic_rate": config.critic_rate * decay,
             "generator_rate": config.generator_rate * decay,
+            "best_round": best_round,
         }
         LOG.info("trained: %s", record)
-        yield record, {"best": best, **{name: state[name] for name in ("generator", "averaged", "critic")}}
-        if plateau.exhausted:
-            return
+        yield record, {**state, "best": best}
+
+
+def _record_validations(validations: Mapping[Future, dict]) -> None:
+    for validation, record in validations.items():
+        record["val_wd"] = validation.result()
 
 
 def _training_set(rows: DataFrame, spec: TableSpec, config: AdversarialConfig, key: Sequence[str]) -> TrainingSet:
@@ -280,4 +320,4 @@ def _training_set(rows: DataFrame, spec: TableSpec, config: AdversarialConfig, k
     if config.joint_levels and len(spec.categorical) > 1:
         combined = values.frame.withColumn(_COMBINATION.name, F.to_json(F.array(*map(col, spec.categorical.names))))
         values, fields = Staged(combined, values.n_rows, 2 * values.n_bytes), fields + [_COMBINATION]
-    return TrainingSet.prepare(source, values, fields, key, config.holdout_share, config.seed, config.margins_from_all)
+    return TrainingSet.prepare(source, values, fields, key, config)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import io
+import json
 import logging
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,16 +15,18 @@ import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabweave.functions.columns import col
 from tabweave.functions.draws import row_seed, uniform
 from tabweave.functions.normal import with_normal_cdf
 from tabweave.functions.providers import provided_text
+from tabweave.functions.vectors import vector_of
 from tabweave.operators.cleaning import stage_complete
+from tabweave.operators.free_text import KEY_BYTES, keyed_texts, restored_texts, text_pool
 from tabweave.operators.margins import Margins, Position, lower_position, share_position
 from tabweave.operators.sampling import numbered_rows
 from tabweave.sources import files
+from tabweave.sources.tables import IncompleteModelError, load_staged, save_staged
 from tabweave.spec import TableSpec
 from tabweave.workspace import Staged
 
@@ -34,10 +36,6 @@ MANIFEST = "model.json"
 Weights = dict[str, np.ndarray]
 
 
-class IncompleteModelError(ValueError):
-    """A model folder lacks part of what was saved."""
-
-
 @dataclass(frozen=True)
 class Source:
     """What a model remembers of the table it was fitted on."""
@@ -62,7 +60,7 @@ class Synthesizer(ABC):
     """A fitted model. Its rows depend on the model, the seed and the row's key, and on nothing else.
 
     What grows with the data stays distributed, in ``margins`` and ``tables``. ``settings`` and
-    ``weights`` are sized by the spec and configuration alone.
+    ``weights`` are sized by the spec, its levels and the configuration. ``records`` tell how training went.
     """
 
     source: Source
@@ -70,6 +68,7 @@ class Synthesizer(ABC):
     settings: Mapping[str, Any] = field(default_factory=dict)
     weights: Weights = field(default_factory=dict)
     tables: Mapping[str, Staged] = field(default_factory=dict)
+    records: Sequence[Mapping[str, Any]] = ()
 
     default_temperature: ClassVar[float] = 1.0
 
@@ -89,19 +88,25 @@ class Synthesizer(ABC):
         return self.margins.table.frame.sparkSession
 
     def generate(
-        self, n_rows: int, temperature: float | Sequence[float] | None = None, seed: int = 42, start: int = 0
+        self,
+        n_rows: int,
+        temperature: float | Sequence[float] | None = None,
+        seed: int = 42,
+        start: int = 0,
+        with_scores: bool = False,
     ) -> DataFrame:
         """``row_no``, from ``start``, and the declared fields of ``n_rows`` synthetic rows.
 
         One ``temperature`` scales the noise. A list, with one factor per continuous field (numbers,
-        then datetimes), scales those fields' normal scores instead.
+        then datetimes), scales those fields' normal scores instead. ``with_scores`` adds ``scores``, the
+        normal scores behind each row's continuous values, and changes nothing else.
         """
         temperature = self.default_temperature if temperature is None else temperature
         rows = numbered_rows(self.spark, n_rows, start)
         if np.ndim(temperature):
             factors = checked_temperatures(temperature, len(self.spec.continuous))
-            return self.fill(rows, ["row_no"], seed, factors=factors)
-        return self.fill(rows, ["row_no"], seed, checked_temperatures([temperature], 1)[0])
+            return self.fill(rows, ["row_no"], seed, factors=factors, with_scores=with_scores)
+        return self.fill(rows, ["row_no"], seed, checked_temperatures([temperature], 1)[0], with_scores=with_scores)
 
     def fill(
         self,
@@ -110,6 +115,7 @@ class Synthesizer(ABC):
         seed: int,
         temperature: Column | float = 1.0,
         factors: Sequence[Column | float] = (),
+        with_scores: bool = False,
     ) -> DataFrame:
         """The ``key`` columns and one synthetic row for each of ``rows``. Temperatures may vary by row."""
         seeded = rows.withColumns({"_bits": row_seed(seed, "synthesis", *key), "_temperature": F.lit(temperature)})
@@ -124,8 +130,13 @@ class Synthesizer(ABC):
             if text.name not in bootstrapped:
                 own_bits = F.xxhash64(bits, F.lit(text.name))
                 finished[text.name] = provided_text(own_bits, text.provider or "word", text.provider_args)
-        values = self.margins.values_at(with_normal_cdf(scores, continuous), positions)
-        return values.select(*map(col, key), *(finished.get(name, col(name)).alias(name) for name in self.spec.names))
+        kept = {"_scores": vector_of(continuous)} if with_scores else {}
+        values = self.margins.values_at(with_normal_cdf(scores.withColumns(kept), continuous), positions)
+        return restored_texts(values, self.tables.get("texts"), [n for n in bootstrapped if n in positions]).select(
+            *map(col, key),
+            *(finished.get(name, col(name)).alias(name) for name in self.spec.names),
+            *(col(name).alias("scores") for name in kept),
+        )
 
     @abstractmethod
     def draw(self, rows: DataFrame) -> DataFrame:
@@ -138,13 +149,9 @@ class Synthesizer(ABC):
         """Write the model to a folder. The manifest comes last, so a cut-short save is never loaded."""
         if self.is_saved(self.spark, path):
             raise FileExistsError(f"{path} already holds a model")
-        tables = {}
-        for name, table in {"margins": self.margins.table, **self.tables}.items():
-            folder = f"{name}-{uuid.uuid4().hex[:12]}"
-            table.frame.write.parquet(f"{path}/{folder}")
-            schema = table.frame.schema.jsonValue()
-            tables[name] = {"folder": folder, "n_rows": table.n_rows, "n_bytes": table.n_bytes, "schema": schema}
-        self.save_weights(path)
+        named = {"margins": self.margins.table, **self.tables}
+        tables = {name: save_staged(table, path, name) for name, table in named.items()}
+        add_arrays(self.spark, f"{path}/weights", self.weights, self.records)
         manifest = {
             "kind": type(self).__name__,
             "source": {**vars(self.source), "spec": self.spec.to_records()},
@@ -154,9 +161,12 @@ class Synthesizer(ABC):
         }
         files.write_json(self.spark, f"{path}/{MANIFEST}", manifest)
 
-    def save_weights(self, path: str) -> None:
-        """Make these the weights of the model saved at ``path``, without rewriting its tables."""
-        add_arrays(self.spark, f"{path}/weights", self.weights)
+    def save_progress(self, path: str) -> None:
+        """Save a model in training. If it was saved there before, only its weights and records are written anew."""
+        if self.is_saved(self.spark, path):
+            add_arrays(self.spark, f"{path}/weights", self.weights, self.records)
+        else:
+            self.save(path)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -168,15 +178,15 @@ class Synthesizer(ABC):
         """Read a saved model of any kind. ``providers`` gives callable string providers by field name."""
         try:
             manifest = files.read_json(spark, f"{path}/{MANIFEST}")
-            tables = {name: _read_table(spark, path, **entry) for name, entry in manifest["tables"].items()}
-            weights = latest_arrays(spark, f"{path}/weights")
+            tables = {name: load_staged(spark, path, **entry) for name, entry in manifest["tables"].items()}
+            weights, records = latest_arrays(spark, f"{path}/weights")
         except (FileNotFoundError, AnalysisException) as error:
             raise IncompleteModelError(f"{path} is not a whole model: {error}") from error
         source = Source(**{**manifest["source"], "spec": TableSpec.from_records(manifest["source"]["spec"], providers)})
         fitted = manifest["margins"]
         margins = Margins(tables.pop("margins"), TableSpec.from_records(fitted["spec"]), fitted["by"])
         kinds = {kind.__name__: kind for kind in Synthesizer.__subclasses__()}
-        return kinds[manifest["kind"]](source, margins, manifest["settings"], weights, tables)
+        return kinds[manifest["kind"]](source, margins, manifest["settings"], weights, tables, records)
 
 
 def fitted_fields(spec: TableSpec) -> TableSpec:
@@ -184,6 +194,14 @@ def fitted_fields(spec: TableSpec) -> TableSpec:
     return spec.modelled + (text for text in spec.strings if text.provider is None)
 
 
+def without_free_text(values: Staged, fields: TableSpec) -> tuple[Staged, dict[str, Staged]]:
+    """The values with keys in place of their free text, and the model table that turns those back, if any."""
+    names = fields.strings.names
+    pool = {"texts": text_pool(values.frame, names)} if names else {}
+    n_bytes = values.n_bytes + KEY_BYTES * len(names) * values.n_rows
+    return Staged(keyed_texts(values.frame, names), values.n_rows, n_bytes), pool
+
+
 def checked_temperatures(temperatures: Sequence[float], expected: int) -> list[float]:
     """``temperatures`` as floats. Raises ``ValueError`` unless there are ``expected``, finite and not negative."""
     if len(temperatures) != expected:
@@ -193,23 +211,17 @@ def checked_temperatures(temperatures: Sequence[float], expected: int) -> list[f
     return [float(value) for value in temperatures]
 
 
-def add_arrays(spark: SparkSession, folder: str, arrays: Weights) -> None:
-    """Add the next version of some named arrays to a folder. Earlier versions stay whole whatever happens."""
+def add_arrays(spark: SparkSession, folder: str, arrays: Weights, records: Sequence[Mapping[str, Any]]) -> None:
+    """Add the next version of some named arrays and records. Earlier versions stay whole whatever happens."""
     content = io.BytesIO()
-    np.savez(content, **arrays)
+    np.savez(content, records=np.array(json.dumps(list(records)).encode()), **arrays)
     files.write_bytes(spark, f"{folder}/{len(files.matching(spark, folder, '*.npz')):06d}.npz", content.getvalue())
 
 
-def latest_arrays(spark: SparkSession, folder: str) -> Weights:
+def latest_arrays(spark: SparkSession, folder: str) -> tuple[Weights, list[dict[str, Any]]]:
     """The last version written by :func:`add_arrays`."""
     versions = files.matching(spark, folder, "*.npz")
     if not versions:
         raise FileNotFoundError(folder)
-    return dict(np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/{versions[-1]}"))))
-
-
-def _read_table(spark: SparkSession, path: str, folder: str, n_rows: int, n_bytes: int, schema: dict) -> Staged:
-    frame = spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{folder}")
-    if (found := frame.count()) != n_rows:
-        raise IncompleteModelError(f"{path}/{folder} has {found} of its {n_rows} rows")
-    return Staged(frame, n_rows, n_bytes)
+    arrays = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/{versions[-1]}"))))
+    return arrays, json.loads(arrays.pop("records").item())

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.arrow import from_matrix, to_matrix
-from tabweave.functions.columns import code_break, col, doubles
-from tabweave.functions.draws import normal, normal_matrix
+from tabweave.functions.columns import code_break, col, computed_once, doubles
+from tabweave.functions.draws import normal
 from tabweave.functions.normal import normal_density, with_normal_cdf, with_normal_quantile
 from tabweave.functions.vectors import vector_of
-from tabweave.operators.lookups import look_up, repeat_rows
+from tabweave.operators.lookups import look_up_once, repeat_rows
 from tabweave.operators.margins import (
     MANY_FIELDS,
     Margins,
@@ -31,7 +31,7 @@ from tabweave.operators.margins import (
 from tabweave.operators.moments import moments
 from tabweave.operators.sampling import draw_by_share
 from tabweave.spec import TableSpec
-from tabweave.synthesizers.base import Source, Synthesizer, fitted_fields
+from tabweave.synthesizers.base import Source, Synthesizer, fitted_fields, without_free_text
 from tabweave.workspace import stage
 
 
@@ -51,19 +51,20 @@ class CopulaSynthesizer(Synthesizer):
             raise ValueError("a column cannot be both a group key and a generated field")
         fields = fitted_fields(spec)
         source, values = Source.clean(rows, spec, fields, by)
+        values, tables = without_free_text(values, fields)
         cumulated = cumulate(value_counts(values.frame, fields, by), by)
         margins = Margins(stage(_with_hidden_means(cumulated)), fields, by)
         joint = spec.modelled if joint_levels else spec.continuous
         settings, width = {"joint": joint.names}, len(joint)
         if not joint:
-            return cls(source, margins, settings, {"factor": np.empty(0)})
+            return cls(source, margins, settings, {"factor": np.empty(0)}, tables)
 
         hidden = margins.replace(values.frame.select(*map(col, [*by, *joint.names])), joint, col("score"))
         fitted = moments(hidden, vector_of(joint.names), width, by)
         covariance = F.transform(F.flatten("covariance"), lambda cell: F.coalesce(cell, F.lit(0.0)))
         if not by:
             factor = hidden_factors(np.array(fitted.select(covariance).collect()[0]), width)[0]
-            return cls(source, margins, settings, {"factor": factor})
+            return cls(source, margins, settings, {"factor": factor}, tables)
 
         @F.arrow_udf("array<double>")
         def factorise(cells: pa.Array) -> pa.Array:
@@ -72,7 +73,7 @@ class CopulaSynthesizer(Synthesizer):
         # Spark cannot plan a Python function whose argument holds nested lambdas, so that is staged first.
         groups = stage(fitted.select(*map(col, by), covariance.alias("_factor"))).frame
         factors = stage(groups.withColumn("_factor", factorise("_factor")))
-        return cls(source, margins, settings, tables={"factors": factors})
+        return cls(source, margins, settings, tables={**tables, "factors": factors})
 
     def generate_per_group(self, n_rows: int | None = None, temperature: float = 1.0, seed: int = 42) -> DataFrame:
         """The group key, ``row_no`` and the fields of ``n_rows`` rows per group; by default as many as it has."""
@@ -84,7 +85,7 @@ class CopulaSynthesizer(Synthesizer):
         """Correlate independent noise. Temperature widens continuous fields and leaves shares alone."""
         joint, bits = self.settings["joint"], F.col("_bits")
         if "factors" in self.tables:
-            rows = look_up(rows, self.tables["factors"], self.margins.by)
+            rows = look_up_once(rows, self.tables["factors"], self.margins.by)
         correlate = _correlate_in_numpy if len(joint) > MANY_FIELDS else _correlate_in_sql
         widened = {name: col(name) * col("_temperature") for name in self.spec.continuous.names}
         drawn = correlate(rows, joint, self.weights.get("factor")).withColumns(widened).drop("_factor")
@@ -132,15 +133,17 @@ def _correlate_in_sql(rows: DataFrame, names: Sequence[str], factor: np.ndarray
 
 
 def _correlate_in_numpy(rows: DataFrame, names: Sequence[str], factor: np.ndarray | None) -> DataFrame:
-    """:func:`_correlate_in_sql` for a matrix too large to write out term by term."""
+    """:func:`_correlate_in_sql` on the same noise, for a matrix too large to write out term by term."""
     width = len(names)
 
     @F.arrow_udf("array<double>")
-    def multiply(seeds: pa.Array, own: pa.Array) -> pa.Array:
+    def multiply(noise: pa.Array, own: pa.Array) -> pa.Array:
         factors = (to_matrix(own, width * width) if factor is None else factor).reshape(-1, width, width)
-        return from_matrix((factors @ normal_matrix(seeds.to_numpy(), width)[:, :, None])[:, :, 0])
+        return from_matrix((factors @ to_matrix(noise, width)[:, :, None])[:, :, 0])
 
-    drawn = rows.withColumn("_hidden", multiply("_bits", col("_factor") if factor is None else doubles([])))
+    noise = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: normal(col("_bits"), i))
+    hidden = multiply("_hidden", col("_factor") if factor is None else doubles([]))
+    drawn = rows.withColumn("_hidden", computed_once(noise)).withColumn("_hidden", hidden)
     return drawn.withColumns({name: F.expr(f"get(_hidden, {i})") for i, name in enumerate(names)}).drop("_hidden")
 
 

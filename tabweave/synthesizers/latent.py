@@ -7,8 +7,8 @@ already give usable rows.
 
 from __future__ import annotations
 
-import json
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -31,43 +31,60 @@ from tabweave.operators.sampling import LOGVAR_LIMIT, numbered_rows
 from tabweave.operators.series import validation_plateau
 from tabweave.sources import files
 from tabweave.spec import TableSpec
-from tabweave.synthesizers.base import Source, Synthesizer, Weights, add_arrays, fitted_fields, latest_arrays
+from tabweave.synthesizers.base import (
+    Source,
+    Synthesizer,
+    Weights,
+    add_arrays,
+    fitted_fields,
+    latest_arrays,
+    without_free_text,
+)
 from tabweave.synthesizers.network import Network, adam_step
-from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table
+from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table, row_blocks
 from tabweave.workspace import Staged, concurrently, new_folder, stage
 
 LOG = logging.getLogger(__name__)
 
 _BETAS = (0.9, 0.999)
 _START_NOISE = 0.05
-_CALIBRATION_CODES, _CALIBRATION_LOGITS, _CALIBRATION_STEPS = 10_000, 10_000_000, 40
+_CALIBRATION_CODES, _CALIBRATION_TOLERANCE = 10_000, 1e-3
 _CHECKS = "round_no int, n_train bigint, n_holdout bigint, beta double, swd double, saved boolean, misses int"
 
 
 @dataclass(frozen=True)
 class LatentConfig:
-    """Settings of :meth:`LatentSynthesizer.fit`."""
+    """Settings of :meth:`LatentSynthesizer.fit`.
 
-    rounds: int = 50
-    batch_size: int = 512
-    min_steps: int = 32
+    Training ends after more than ``max_misses`` hold-out checks in a row that gain less than ``min_gain`` on the
+    best, at the latest after ``rounds``. In a round, each shard of about ``shard_rows`` rows is gone through
+    ``passes`` times before the shards' weights are averaged.
+    """
+
+    rounds: int = 400
+    max_misses: int = 1
+    min_gain: float = 0.002
+    shard_rows: int = 6_000
+    passes: int = 2
+    batch_size: int = 256
     seed: int = 43
     holdout_share: float = 0.1
     margins_from_all: bool = False
 
     level_code_width: int = 4
     hidden_width: int = 64
-    rate: float = 2e-3
+    rate: float = 5e-3
     weight_decay: float = 1e-4
     max_gradient: float = 5.0
 
     kl_max: float = KL_MAX
     beta_warmup: int = 3
     training_directions: int = 32
+    # The only term that sees curved dependence. At its usual weight, the noise of the others drowns it.
+    sliced_weight: float = 100.0
 
     validate_every: int = 5
-    validation_temperature: float = 0.5
-    max_misses: int = 20
+    validation_temperature: float = 1.0
 
     def beta(self, round_no: int) -> float:
         """The weight of the penalty terms, which rises to ``kl_max`` over the warm-up."""
@@ -108,16 +125,18 @@ class Autoencoder:
     def train(
         self, start: Weights, real: LinearFit, round_no: int, batches: Iterator[np.ndarray], rng: np.random.Generator
     ) -> Weights:
-        """One shard's round: a clipped AdamW step per batch."""
+        """One shard's round: a clipped AdamW step per batch. ``mean_<network>`` averages out the steps' jitter."""
         config, state = self.config, {name: array.copy() for name, array in start.items()}
         networks = [Network(sizes, state[name]) for name, sizes in self.sizes.items()]
         rate = config.rate * cosine_decay(round_no, config.rounds, 0.0)
-        for batch in batches:
+        means = {f"mean_{name}": np.zeros_like(state[name]) for name in self.sizes}
+        for step, batch in enumerate(batches, 1):
             grads = self.objective(networks, batch, real, config.beta(round_no), rng)[1]
             scale = config.max_gradient / max(config.max_gradient, float(np.linalg.norm(np.concatenate(grads))))
             for name, grad in zip(self.sizes, grads, strict=True):
                 adam_step(state, name, scale * grad, rate, _BETAS, config.weight_decay)
-        return state
+                means[f"mean_{name}"] += (state[name] - means[f"mean_{name}"]) / step
+        return state | means
 
     def objective(
         self, networks: Sequence[Network], rows: np.ndarray, real: LinearFit, beta: float, rng: np.random.Generator
@@ -150,7 +169,8 @@ class Autoencoder:
             "corr_gap": _correlation_gap(decoded[n:], real.correlation),
             "share_kl": self._share_gap(shares[n:], real.shares.astype(rows.dtype)),
         }
-        weights = {**RECONSTRUCTION_WEIGHTS, **{name: beta * weight for name, weight in PENALTY_WEIGHTS.items()}}
+        penalties = {**PENALTY_WEIGHTS, "sliced": self.config.sliced_weight}
+        weights = {**RECONSTRUCTION_WEIGHTS, **{name: beta * weight for name, weight in penalties.items()}}
         pull = {name: (weights[name] * grad).astype(rows.dtype) for name, (_, grad) in terms.items()}
 
         to_decoded = np.vstack([pull["mse"], pull["sliced"] + pull["corr_gap"]])
@@ -169,13 +189,13 @@ class Autoencoder:
         """
         weights = {name: state[name].copy() for name in self.sizes}
         decoder = Network(self.sizes["level_decoder"], weights["level_decoder"])
-        n_codes = min(_CALIBRATION_CODES, _CALIBRATION_LOGITS // max(len(shares), 1))
-        logits = decoder.forward(np.random.default_rng(0).standard_normal((n_codes, decoder.sizes[0]), np.float32))[0]
-        for _ in range(_CALIBRATION_STEPS):
-            shift = np.log((shares + 1e-9) / (self.probabilities(logits).mean(axis=0) + 1e-9))
-            logits += shift
-            decoder.biases[-1] += shift
-        return weights
+        codes = np.random.default_rng(0).standard_normal((_CALIBRATION_CODES, decoder.sizes[0]), np.float32)
+        while True:
+            logits = (decoder.forward(codes[part])[0] for part in row_blocks(len(codes), len(shares)))
+            made = sum(self.probabilities(part).sum(axis=0, dtype=float) for part in logits) / len(codes)
+            if not np.abs(made - shares).max(initial=0) > _CALIBRATION_TOLERANCE:
+                return weights
+            decoder.biases[-1] += np.log((shares + 1e-9) / (made + 1e-9))
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         """The softmax within each block."""
@@ -229,9 +249,15 @@ class LatentSynthesizer(Synthesizer):
         config: LatentConfig = LatentConfig(),
         key: Sequence[str] = (),
         folder: str | None = None,
+        stop_after: int | None = None,
     ) -> LatentSynthesizer:
         """Train, or resume the training in ``folder``, and return the best model as reloaded from there."""
-        return LatentTraining(rows, spec, config, key, folder or new_folder(rows.sparkSession, "latent")).run()
+        folder = folder or new_folder(rows.sparkSession, "latent")
+        return LatentTraining(rows, spec, config, key, folder).run(stop_after)
+
+    def history(self) -> DataFrame:
+        """One row per hold-out check: the KL weight ``beta``, ``swd``, whether it was ``saved``, and the ``misses``."""
+        return records_table(self.spark, self.records, _CHECKS)
 
     def networks(self) -> dict[str, Network]:
         """The ``encoder``, the ``level_decoder`` and the ``score_decoder``."""
@@ -256,13 +282,17 @@ class LatentSynthesizer(Synthesizer):
         autoencoder, networks, bits = self._autoencoder, self.networks(), F.col("_bits")
         d, sizes, level_width = autoencoder.n_scores, autoencoder.blocks, autoencoder.config.level_code_width
 
+        def decode_block(seeds: np.ndarray, temperatures: np.ndarray) -> np.ndarray:
+            for_scores, for_levels = np.hsplit(normal_matrix(seeds, d + level_width), [d])
+            logits = networks["level_decoder"].forward(for_levels)[0]
+            codes = autoencoder.pick(autoencoder.probabilities(logits), uniform_matrix(~seeds, len(sizes)))
+            inputs = np.hstack([for_scores * temperatures[:, None], expand_codes(codes, sizes)])
+            return np.hstack([networks["score_decoder"].forward(inputs)[0], codes])
+
         @F.arrow_udf("array<double>")
         def decode(seeds: pa.Array, temperatures: pa.Array) -> pa.Array:
-            for_scores, for_levels = np.hsplit(normal_matrix(seeds.to_numpy(), d + level_width), [d])
-            logits = networks["level_decoder"].forward(for_levels)[0]
-            codes = autoencoder.pick(autoencoder.probabilities(logits), uniform_matrix(~seeds.to_numpy(), len(sizes)))
-            inputs = np.hstack([for_scores * temperatures.to_numpy()[:, None], expand_codes(codes, sizes)])
-            return from_matrix(np.hstack([networks["score_decoder"].forward(inputs)[0], codes]))
+            seeds, temperatures, parts = seeds.to_numpy(), temperatures.to_numpy(), row_blocks(len(seeds), sum(sizes))
+            return from_matrix(np.vstack([decode_block(seeds[part], temperatures[part]) for part in parts]))
 
         blocks, decoded = LevelBlocks(self.settings["levels"]), F.col("_decoded")
         fields = {name: decoded[i] for i, name in enumerate(self.spec.continuous.names)}
@@ -276,7 +306,7 @@ class LatentSynthesizer(Synthesizer):
 
 
 class LatentTraining:
-    """One training run, kept in a folder: ``best`` holds the best model and ``progress`` every check.
+    """One training run, kept in a folder: it holds the best model, and ``progress`` the state at every check.
 
     The split and every round follow from the seed, so a run that resumes from its last check ends
     exactly as one that was never stopped.
@@ -288,39 +318,43 @@ class LatentTraining:
         source, values = Source.clean(rows, spec, fields, key)
         settings = {"config": asdict(config), "spec": spec.to_records(), "rows": source.row_counts}
         files.pin_settings(self.spark, f"{folder}/settings.json", settings)
-        self.data = TrainingSet.prepare(
-            source, values, fields, key, config.holdout_share, config.seed, config.margins_from_all
-        )
+        values, self.tables = without_free_text(values, fields)
+        self.data = TrainingSet.prepare(source, values, fields, key, config)
         self.linear, self.holdout = concurrently(self.spark, self.data.linear_fit, self._holdout_points)
 
     def run(self, stop_after: int | None = None) -> LatentSynthesizer:
-        """Train from the last check on, at most up to round ``stop_after``, and reload the best model."""
+        """Train from the last check on, at most to the first from round ``stop_after``, and reload the best model."""
         config, data = self.config, self.data
         autoencoder = Autoencoder(config, len(data.source.spec.continuous), data.blocks.sizes)
-        model = LatentSynthesizer(data.source, data.margins, {"config": asdict(config), "levels": data.blocks.levels})
+        settings = {"config": asdict(config), "levels": data.blocks.levels}
+        model = LatentSynthesizer(data.source, data.margins, settings, tables=self.tables)
         state, checks = self._progress()
+        best = latest_arrays(self.spark, f"{self.folder}/weights")[0] if checks else None
         state = state or autoencoder.start(self.linear, np.random.default_rng(config.seed % 2**64))
-        plateau = validation_plateau(config.max_misses)
+        plateau = validation_plateau(config.max_misses, config.min_gain)
         for check in checks:
             plateau.update(check["swd"])
 
         round_no = checks[-1]["round_no"] if checks else 0
-        while round_no < min(config.rounds, stop_after or config.rounds) and not plateau.exhausted:
+        pause = math.ceil((stop_after or config.rounds) / config.validate_every) * config.validate_every
+        while round_no < min(config.rounds, pause) and not plateau.exhausted:
             round_no += 1
             work = partial(autoencoder.train, state, self.linear, round_no)
-            state = data.run_round(round_no, work, config.batch_size, config.min_steps)
+            state = data.run_round(round_no, work, config.batch_size, config.passes)
             if round_no % config.validate_every and round_no < config.rounds:
                 continue
-            model = replace(model, weights=autoencoder.calibrated(state, self.linear.shares))
+            means = {name: state[f"mean_{name}"] for name in autoencoder.sizes}
+            model = replace(model, weights=autoencoder.calibrated(means, self.linear.shares))
             swd = self.validate(model)
-            if saved := plateau.update(swd):
-                self._save_best(model)
+            if (saved := plateau.update(swd)) or best is None:
+                best = model.weights
             check = {"round_no": round_no, "n_train": data.n_train, "n_holdout": data.n_holdout}
             check |= {"beta": config.beta(round_no), "swd": swd, "saved": saved, "misses": plateau.misses}
             checks.append(check)
-            add_arrays(self.spark, f"{self.folder}/progress", {**state, "checks": np.array(json.dumps(checks))})
+            replace(model, weights=best, records=checks).save_progress(self.folder)
+            add_arrays(self.spark, f"{self.folder}/progress", state, checks)
             LOG.info("checked: %s", checks[-1])
-        return Synthesizer.load(self.spark, f"{self.folder}/best", {f.name: f.provider for f in data.source.spec})
+        return Synthesizer.load(self.spark, self.folder, {f.name: f.provider for f in data.source.spec})
 
     def validate(self, model: LatentSynthesizer) -> float:
         """The sliced Wasserstein distance between the hold-out and as many generated rows, from fixed draws."""
@@ -332,10 +366,6 @@ class LatentTraining:
         directions = random_directions(len(model.spec.continuous) or self.data.blocks.width, seed=seed % 2**64)
         return float(np.mean(sorted(row.distance for row in sliced_distances(points, "point", directions).collect())))
 
-    def checks(self) -> DataFrame:
-        """One row per validation so far: ``swd``, whether the model was ``saved``, and the ``misses`` since."""
-        return records_table(self.spark, self._progress()[1], _CHECKS)
-
     def _holdout_points(self) -> Staged:
         rows, spec = self.data.holdout, self.data.source.spec
         return stage(self._points(normal_scores(rows, spec) if spec.continuous else rows, is_real=True))
@@ -349,14 +379,6 @@ class LatentTraining:
 
     def _progress(self) -> tuple[Weights, list[dict]]:
         try:
-            state = latest_arrays(self.spark, f"{self.folder}/progress")
+            return latest_arrays(self.spark, f"{self.folder}/progress")
         except FileNotFoundError:
             return {}, []
-        return state, json.loads(str(state.pop("checks")))
-
-    def _save_best(self, model: LatentSynthesizer) -> None:
-        best = f"{self.folder}/best"
-        if Synthesizer.is_saved(self.spark, best):
-            model.save_weights(best)
-        else:
-            model.save(best)

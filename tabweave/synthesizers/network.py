@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -19,9 +19,9 @@ class Network:
     def __init__(self, sizes: Sequence[int], weights: np.ndarray | None = None) -> None:
         self.sizes = sizes
         shapes = [*pairwise(sizes), (sizes[0], sizes[-1]), *((1, size) for size in sizes[1:])]
-        ends = np.cumsum([n_in * n_out for n_in, n_out in shapes])
+        ends = [0, *accumulate(n_in * n_out for n_in, n_out in shapes)]
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
-        views = [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), shapes, strict=True)]
+        views = [self.weights[start:stop].reshape(shape) for (start, stop), shape in zip(pairwise(ends), shapes)]
         depth = len(sizes) - 1
         self.matrices, self.shortcut, self.biases = views[:depth], views[depth], views[depth + 1 :]
 
@@ -62,7 +62,10 @@ class Network:
     def slope_penalty(self, x: np.ndarray, n_free: int) -> tuple[float, np.ndarray]:
         """The mean squared excess over 1 of the slope along the first ``n_free`` inputs, and its gradient."""
         out, inputs = self.forward(x)
-        slope = self.backward(inputs, np.ones_like(out))[1]
+        slope = self.matrices[-1].T
+        for matrix, activated in zip(self.matrices[-2::-1], inputs[:0:-1], strict=True):
+            slope = (slope * _slopes(activated)) @ matrix.T
+        slope += self.shortcut.T
         slope[:, n_free:] = 0
         size = np.linalg.norm(slope, axis=1, keepdims=True).clip(min=1)
         tangents = [2 * (size - 1) / len(x) * slope / size]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import col, doubles
 from tabweave.functions.draws import row_seed, uniform
 from tabweave.functions.vectors import vector_of
-from tabweave.metrics.classifiers import HOLDOUT_SHARE, area_under_curve, encode_sides, fit_log_odds, with_products
-from tabweave.metrics.dependence import moment_gaps
+from tabweave.metrics.classifiers import HOLDOUT_SHARE, area_under_curve, encode_sides, fit_log_odds
+from tabweave.metrics.dependence import spearman_gap
 from tabweave.metrics.distances import paired_distances
 from tabweave.operators.series import Plateau
 from tabweave.sources import files
@@ -38,7 +38,7 @@ class Refinement:
 
     A round trains a critic on real against remaining rows and keeps each row with a chance
     proportional to its odds of being real. Rounds are compared by their ``gap``: the mean
-    Kolmogorov-Smirnov distance plus the mean difference of score correlations. Round 0 is the pool.
+    Kolmogorov-Smirnov distance plus the mean difference of Spearman correlations. Round 0 is the pool.
     """
 
     def __init__(
@@ -56,7 +56,7 @@ class Refinement:
         self.kept = CommitLog(self.spark, f"{folder}/kept")
         raw = vector_of(self.names)
         sides = (spec.modelled.model_values(rows, [key]).withColumn("_values", raw) for rows in (real, pool))
-        self.rows = stage(encode_sides(*sides, spec, [key, "_values"])).frame
+        self.rows = stage(encode_sides(*sides, spec, [key, "_values"], products=True)).frame
 
     def run(self, stop_after: int | None = None) -> DataFrame:
         """Play the remaining rounds, at most up to ``stop_after``, and return the best round's pool rows."""
@@ -82,18 +82,17 @@ class Refinement:
         auc = self._thin(round_no) if round_no else None
         rows = self._after(round_no)
         values = rows.select("is_real", F.posexplode("_values").alias("i", "value"))
-        scored = rows.withColumn("scores", F.slice("encoded", 1, len(self.names)))
         distances, dependence = concurrently(
             self.spark,
             lambda: paired_distances(values, ["i"], F.col("value"), F.col("is_real")).collect(),
-            lambda: moment_gaps(scored, len(self.names)).collect(),
+            lambda: spearman_gap(rows, "_values", len(self.names)),
         )
         report = {
             "round_no": round_no,
-            "n_rows": dependence[0].n_synthetic if dependence else 0,
+            "n_rows": distances[0].n_right if distances else 0,
             "auc": auc,
             "columns": {self.names[row.i]: {"wasserstein": row.wasserstein, "ks": row.ks} for row in sorted(distances)},
-            "gap": np.mean([row.ks for row in distances]) + dependence[0].pearson_gap if distances else None,
+            "gap": np.mean([row.ks for row in distances]) + dependence if distances else None,
         }
         files.write_json(self.spark, f"{self.folder}/reports/{round_no:04d}.json", report)
         return report
@@ -103,9 +102,8 @@ class Refinement:
         rows, is_real = self._after(round_no - 1), F.col("is_real")
         bits = row_seed(self.config.seed, f"refinement {round_no}", is_real, self.key)
         held_out = uniform(bits, "holdout") < HOLDOUT_SHARE
-        examples = rows.withColumn("features", with_products(len(self.names)))
-        log_odds = fit_log_odds(examples.where(~held_out), "features", is_real)
-        judged = stage(examples.where(held_out | ~is_real).withColumn("log_odds", log_odds).drop("features")).frame
+        log_odds = fit_log_odds(rows.where(~held_out), is_real)
+        judged = stage(rows.where(held_out | ~is_real).withColumn("log_odds", log_odds)).frame
 
         def commit_survivors() -> None:
             candidates = judged.where(~is_real)

@@ -1,8 +1,8 @@
 """Data-parallel training by rounds: every shard improves the same weights, and Spark averages the results.
 
-A round is one job that reads every training row once. Shards are fixed by a hash of the row's key
-and their number by the row count, so the weights do not depend on the cluster or the input's
-partitioning, and a task that is lost gives the same result when it runs again.
+A round is one job. Each task takes a shard of about ``shard_rows`` rows and goes through it ``passes``
+times, at every size of table. Shards are fixed by a hash of the row's key, so the weights do not
+depend on the cluster or the input's partitioning, and a lost task gives the same result again.
 """
 
 from __future__ import annotations
@@ -10,17 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
-from typing import Any, NamedTuple
+from itertools import pairwise
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabweave.functions.arrow import in_blocks, to_matrix
+from tabweave.functions.arrow import to_matrix
 from tabweave.functions.draws import below, row_seed
 from tabweave.functions.vectors import vector_of
 from tabweave.operators.encoding import LevelBlocks
@@ -33,12 +33,31 @@ from tabweave.workspace import Staged, stage
 # No task, and no collect, receives more shard results than this.
 FAN_IN = 32
 
-_RESULT = "shard int, n_rows bigint, name string, shape array<int>, entries array<double>"
+_ENTRIES_AT_ONCE = 1 << 22
+_LINEAR_BATCH = 512
+_RESULT = pa.schema(
+    {
+        "shard": pa.int32(),
+        "n_rows": pa.int64(),
+        "name": pa.string(),
+        "shape": pa.list_(pa.int32()),
+        "entries": pa.list_(pa.float64()),
+    }
+)
 
 Work = Callable[[Iterator[np.ndarray], np.random.Generator], Weights]
 """What a shard does with its minibatches and its own random generator."""
 
 
+class Schedule(Protocol):
+    """The settings that all trained synthesizers share."""
+
+    seed: int
+    holdout_share: float
+    margins_from_all: bool
+    shard_rows: int
+
+
 class LinearFit(NamedTuple):
     """Scores as ``[one-hot, 1] @ effects`` plus normal noise ``z @ loadings``: where the networks start."""
 
@@ -62,19 +81,13 @@ class TrainingSet:
 
     @classmethod
     def prepare(
-        cls,
-        source: Source,
-        values: Staged,
-        fields: TableSpec,
-        key: Sequence[str],
-        holdout_share: float,
-        seed: int,
-        margins_from_all: bool,
+        cls, source: Source, values: Staged, fields: TableSpec, key: Sequence[str], config: Schedule
     ) -> TrainingSet:
         """Split, encode and shard the result of :meth:`Source.clean`. Without a ``key`` one is derived.
 
         The networks never see a hold-out row. The value distributions do only with ``margins_from_all``.
         """
+        holdout_share, seed = config.holdout_share, config.seed
         if not key:
             values, key = stage(with_row_key(values.frame, "_key")), ["_key"]
         n_train = values.n_rows - holdout_size(values.n_rows, holdout_share)
@@ -82,18 +95,17 @@ class TrainingSet:
             raise ValueError(f"cannot hold out {holdout_share} of {values.n_rows} rows and train on the rest")
         held_out = is_held_out(values, key, holdout_share, seed)
         train = values.frame.where(~held_out)
-        margins = Margins.fit(values.frame if margins_from_all else train, fields)
+        margins = Margins.fit(values.frame if config.margins_from_all else train, fields)
         blocks = LevelBlocks.from_margins(margins)
 
-        # Shards grow in number and in length with the square root of the table; a power of two fills cores evenly.
-        n_shards = 2 ** max(0, round(math.log2(math.sqrt(n_train) / 25)))
+        n_shards = math.ceil(n_train / config.shard_rows)
         keyed = train.withColumn("_bits", row_seed(seed, "training", *key))
         encoded = margins.codes(margins.transform(keyed, seen=True)).select(
             "_bits",
             below(n_shards, F.col("_bits"), "shard").cast("int").alias("shard"),
             vector_of(source.spec.modelled.names).cast("array<float>").alias("row"),
         )
-        shards = stage(encoded.repartitionById(n_shards, "shard"))
+        shards = stage(encoded.repartitionById(n_shards, "shard").sortWithinPartitions("_bits").drop("_bits"))
         return cls(source, margins, blocks, shards, n_shards, values.frame.where(held_out), seed)
 
     @property
@@ -106,61 +118,64 @@ class TrainingSet:
         """The number of hold-out rows."""
         return self.source.row_counts["n_complete"] - self.n_train
 
-    def run_round(self, round_no: int, work: Work, batch_size: int, min_steps: int = 1) -> Weights:
+    def run_round(self, round_no: int, work: Work, batch_size: int, passes: int = 1) -> Weights:
         """Run ``work`` on every shard, in a new row order, and average its arrays by the shards' sizes.
 
-        A minibatch holds scores and then one-hot blocks. A shard too short for ``min_steps`` of them
-        is gone through repeatedly.
+        A minibatch holds scores and then one-hot blocks. Each of the ``passes`` has every row in one of them.
         """
         n_scores, sizes, seed = len(self.source.spec.continuous), self.blocks.sizes, self.seed
-        schema = to_arrow_schema(StructType.fromDDL(_RESULT))
+        schema = from_arrow_schema(_RESULT)
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = in_blocks(batches, batch_size * max(min_steps, 64))
-            if (first := next(blocks, None)) is None:
+            if not (received := list(batches)):
                 return
-            shard, lengths = first["shard"][0].as_py(), []
+            table = pa.Table.from_batches(received)
+            shard, rows = table["shard"][0].as_py(), to_matrix(table["row"], n_scores + len(sizes))
             rng = np.random.default_rng([seed % 2**64, round_no, shard])
-
-            def minibatches() -> Iterator[np.ndarray]:
-                for block in chain([first], blocks):
-                    rows = to_matrix(block["row"], n_scores + len(sizes))
-                    n_batches = max(1, len(rows) // batch_size)
-                    for _ in range(1 if lengths else math.ceil(min_steps / n_batches)):
-                        for batch in np.array_split(rng.permutation(rows), n_batches):
-                            yield np.hstack([batch[:, :n_scores], expand_codes(batch[:, n_scores:], sizes)])
-                    lengths.append(len(rows))
-
-            arrays = work(minibatches(), rng)
-            yield from _as_table(shard, sum(lengths), arrays, schema).to_batches()
+            minibatches = (
+                np.hstack([batch[:, :n_scores], expand_codes(batch[:, n_scores:], sizes)])
+                for _ in range(passes)
+                for batch in np.array_split(rng.permutation(rows), math.ceil(len(rows) / batch_size))
+            )
+            yield from _as_table(shard, len(rows), work(minibatches, rng)).to_batches()
 
         def merge(key: tuple, results: pa.Table) -> pa.Table:
-            return _as_table(key[0].as_py(), *_weighted_mean(results), schema)
+            return _as_table(key[0].as_py(), *_weighted_mean(results))
 
-        shuffled = self.shards.frame.sortWithinPartitions(F.xxhash64("_bits", F.lit(round_no)))
-        results, remaining = shuffled.select("shard", "row").mapInArrow(on_shard, _RESULT), self.n_shards
+        results, remaining = self.shards.frame.mapInArrow(on_shard, schema), self.n_shards
         while remaining > FAN_IN:
             parents = results.withColumn("parent", F.expr(f"shard div {FAN_IN}")).groupBy("parent")
-            results, remaining = parents.applyInArrow(merge, _RESULT), math.ceil(remaining / FAN_IN)
+            results, remaining = parents.applyInArrow(merge, schema), math.ceil(remaining / FAN_IN)
         return {name: mean.astype(np.float32) for name, mean in _weighted_mean(results.toArrow())[1].items()}
 
     def linear_fit(self) -> LinearFit:
-        """Regress the scores on the levels, from one pass that averages the rows' outer products."""
+        """Regress the scores on what each level alone predicts of them: two passes, and no matrix of level pairs."""
+        d, ends = len(self.source.spec.continuous), np.cumsum([0, *self.blocks.sizes])
+
+        def level_sums(batches: Iterator[np.ndarray], _: np.random.Generator) -> Weights:
+            total = sum(_with_ones(batch[:, d:]).T @ _with_ones(batch[:, :d]) for batch in batches)
+            return {"sums": total / total[-1, -1]}
+
+        sums = self.run_round(0, level_sums, _LINEAR_BATCH)["sums"][:-1].astype(float)
+        shares, means = sums[:, -1], sums[:, :-1] / sums[:, -1:].clip(min=1e-30)
+        predictions = np.zeros((len(means), d * (len(ends) - 1)))
+        for field, (start, stop) in enumerate(pairwise(ends)):
+            predictions[start:stop, d * field : d * field + d] = means[start:stop]
 
         def products(batches: Iterator[np.ndarray], _: np.random.Generator) -> Weights:
-            padded = (np.column_stack([batch, np.ones(len(batch))]) for batch in batches)
-            total = sum(batch.T @ batch for batch in padded)
+            rows = (_with_ones(np.hstack([batch[:, :d], batch[:, d:] @ predictions])) for batch in batches)
+            total = sum(batch.T @ batch for batch in rows)
             return {"products": total / total[-1, -1]}
 
-        d = len(self.source.spec.continuous)
-        gram = self.run_round(0, products, batch_size=4096)["products"].astype(float)
-        ridge = np.diag(np.append(np.full(self.blocks.width, 1e-5), 0))
-        effects = np.linalg.solve(gram[d:, d:] + ridge, gram[d:, :d])
-        variances, axes = np.linalg.eigh(gram[:d, :d] - gram[:d, d:] @ effects)
+        gram = self.run_round(0, products, _LINEAR_BATCH)["products"].astype(float)
+        ridge = np.diag(np.append(np.full(predictions.shape[1], 1e-5), 0))
+        slopes = np.linalg.solve(gram[d:, d:] + ridge, gram[d:, :d])
+        effects = np.vstack([predictions @ slopes[:-1], slopes[-1:]])
+        variances, axes = np.linalg.eigh(gram[:d, :d] - gram[:d, d:] @ slopes)
         covariance = gram[:d, :d] - np.outer(gram[-1, :d], gram[-1, :d])
         spread = np.sqrt(np.diag(covariance).clip(min=1e-12))
         loadings = np.sqrt(variances.clip(min=0))[:, None] * axes.T
-        return LinearFit(effects, loadings, covariance / np.outer(spread, spread), gram[-1, d:-1])
+        return LinearFit(effects, loadings, covariance / np.outer(spread, spread), shares)
 
 
 def expand_codes(codes: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
@@ -170,6 +185,12 @@ def expand_codes(codes: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
     return blocks
 
 
+def row_blocks(n_rows: int, width: int) -> list[slice]:
+    """Slices of rows so short that a matrix of that ``width`` stays small, however many levels it holds."""
+    length = max(1, _ENTRIES_AT_ONCE // max(width, 1))
+    return [slice(start, start + length) for start in range(0, n_rows, length)]
+
+
 def cosine_decay(round_no: int, rounds: int, floor: float) -> float:
     """A learning-rate factor that falls from 1 in the first round towards ``floor``."""
     return floor + (1 - floor) * math.cos(math.pi / 2 * (round_no - 1) / rounds) ** 2
@@ -180,7 +201,11 @@ def records_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sch
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))
 
 
-def _as_table(shard: int, n_rows: int, arrays: Weights, schema: pa.Schema) -> pa.Table:
+def _with_ones(matrix: np.ndarray) -> np.ndarray:
+    return np.column_stack([matrix, np.ones(len(matrix))])
+
+
+def _as_table(shard: int, n_rows: int, arrays: Weights) -> pa.Table:
     columns = {
         "shard": [shard] * len(arrays),
         "n_rows": [n_rows] * len(arrays),
@@ -188,7 +213,7 @@ def _as_table(shard: int, n_rows: int, arrays: Weights, schema: pa.Schema) -> pa
         "shape": [array.shape for array in arrays.values()],
         "entries": [array.ravel().astype(float) for array in arrays.values()],
     }
-    return pa.table(columns, schema)
+    return pa.table(columns, _RESULT)
 
 
 def _weighted_mean(results: pa.Table) -> tuple[int, Weights]:

@@ -19,7 +19,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructType,
+    UserDefinedType,
+)
 
 from tabweave.functions.columns import quote
 from tabweave.session import unless_set
@@ -30,6 +39,8 @@ BROADCAST_BYTES = "spark.tabweave.broadcastBytes"
 _CONCURRENT_ACTIONS = 8
 _FILE_BYTES_PER_CORE = 6 << 20
 _ROW_BYTES_PER_CORE = 8 << 20
+# What a value that SQL cannot look into, such as an MLlib vector, is taken to weigh.
+_OPAQUE_BYTES = 1024
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -161,6 +172,8 @@ def _size_sql(path: str, kind: DataType, depth: int = 0) -> str:
         return f"16L + coalesce(octet_length({path}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_size_sql(f"{path}.{quote(part.name)}", part.dataType, depth) for part in kind)])
+    if isinstance(kind, UserDefinedType):
+        return f"{_OPAQUE_BYTES}L"
     if isinstance(kind, MapType):
         keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
         return f"{_size_sql(f'map_keys({path})', keys, depth)} + {_size_sql(f'map_values({path})', values, depth)}"

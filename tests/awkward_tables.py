@@ -70,6 +70,13 @@ def _candidates():
     yield from ({**_LOAN, "maker": "", "age": 200 * i, "product": "only synthetic", "rate": -i / 3} for i in range(4))
 
 
+def _trials():
+    yield from _candidates()
+    yield from ({**_LOAN, "maker": "m", "opened_on": text} for text in ("2020-1-01", "1960-06-01", "1960-05-31", None))
+    yield from ({**_LOAN, "maker": "m", "grade": text, "age": -1} for text in ("a", "A ", "A", None))
+    yield from ({**_LOAN, "maker": "near", "income": 1e4 + i} for i in range(90))
+
+
 def _csv_lines():
     return ({"file_name": "odd.csv", "line_no": i + 1, "line_text": text} for i, text in enumerate(ODD_LINES))
 
@@ -152,6 +159,8 @@ _ADDED = {
     "payments": _payments,
     "loans": _loans,
     "loan_candidates": _candidates,
+    "trial_candidates": _trials,
+    "pump_readings": lambda: [{"air_temp": INF}],
     "csv_lines": _csv_lines,
     "synth_requests": _requests,
     "train_runs": _runs,

@@ -2,6 +2,8 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
+from statistics import NormalDist
 
 import duckdb
 import numpy as np
@@ -9,6 +11,7 @@ import pandas as pd
 
 from tabweave.plans.catalog import SCHEMAS
 from tabweave.plans.catalog_sql import CLEAN_PAYMENTS, LOANS_AND_CANDIDATES
+from tabweave.sources.versions import current_version
 from tabweave.workspace import BROADCAST_BYTES, TASK_ROWS
 
 # Limits so low that small tables take the plans meant for huge ones: sliced, salted, never broadcast.
@@ -30,6 +33,11 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def current(spark, folder):
+    """The folder of a job's last finished run."""
+    return Path(current_version(spark, str(folder)))
+
+
 def run_sql(folder, statement):
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -84,6 +92,13 @@ def normal_cdf(scores):
     return np.vectorize(math.erfc)(-np.asarray(scores, float) / math.sqrt(2)) / 2
 
 
+def scores_by(fitted, values):
+    """The normal scores of ``values`` by their mean ranks among ``fitted``."""
+    fitted = np.sort(np.asarray(fitted, float))
+    ranks = (np.searchsorted(fitted, values, "left") + np.searchsorted(fitted, values, "right") + 1) / 2
+    return np.vectorize(NormalDist().inv_cdf)(ranks / (len(fitted) + 1))
+
+
 def spearman_gaps(left, right, names):
     """Absolute differences of the Spearman correlations of each pair of columns; undefined ones count 0."""
     gaps = (left[names].astype(float).rank().corr() - right[names].astype(float).rank().corr()).abs().fillna(0)

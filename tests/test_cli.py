@@ -6,6 +6,7 @@ import pandas as pd
 
 from tabweave.cli import main
 from tabweave.plans import all_jobs
+from tests.support import current
 
 
 def test_fit_generate_and_compare(spark, tmp_path, capsys):
@@ -18,7 +19,7 @@ def test_fit_generate_and_compare(spark, tmp_path, capsys):
     main(["fit", real, model, "--spec", spec, "--format", "csv"])
     main(["generate", model, made, "--rows", "77", "--format", "csv"])
     main(["compare", real, made, "--spec", spec, "--format", "csv"])
-    rows = pd.concat(map(pd.read_csv, (tmp_path / "made").glob("*.csv")))
+    rows = pd.concat(map(pd.read_csv, current(spark, made).glob("*.csv")))
     assert len(rows) == 77 and rows.price.between(0, 50).all() and set(rows.kind) == {"k0", "k1", "k2"}
     assert "|price|200|77|" in capsys.readouterr().out.replace(" ", "")
 
@@ -26,6 +27,7 @@ def test_fit_generate_and_compare(spark, tmp_path, capsys):
 def test_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
-    main(["run", "clean_real_table", small_dir, str(tmp_path)])
-    report = json.loads((tmp_path / "report.json").read_text())
-    assert len(pd.read_parquet(tmp_path / "result")) == report["n_complete"] < report["n_rows"]
+    for _ in range(2):
+        main(["run", "clean_real_table", small_dir, str(tmp_path)])
+    report = json.loads((current(spark, tmp_path) / "report.json").read_text())
+    assert len(pd.read_parquet(current(spark, tmp_path / "result"))) == report["n_complete"] < report["n_rows"]

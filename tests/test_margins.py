@@ -4,16 +4,18 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from tabweave import Field, FieldType, TableSpec
 from tabweave.operators.encoding import RowEncoder
 from tabweave.operators.estimators import NormalScorer
 from tabweave.operators.incremental import StoredMargins
+from tabweave.operators.intervals import ValueIntervals
 from tabweave.operators.margins import MANY_FIELDS, Margins
 from tabweave.operators.ranking import normal_scores_by
-from tests.support import assert_same_rows, normal_cdf
+from tabweave.workspace import BROADCAST_BYTES
+from tests.support import assert_same_rows, normal_cdf, settings
 
 SAMPLES = {
     "even": list(np.linspace(-1, 1, 100)),
@@ -91,6 +93,44 @@ def test_unseen_levels_are_marked_or_refused(spark):
         encoder.encode_levels(rows, ["id"], strict=True).collect()
 
 
+def test_any_number_of_levels_is_encoded(spark):
+    rows, spec = spark.range(10_500).selectExpr("id", "id + 10000 AS kind"), TableSpec([Field("kind", "categorical")])
+    encoder, last = RowEncoder(Margins.fit(rows, spec)), rows.where("id = 10499")
+    expected = [0] * 10_499 + [1]
+    assert encoder.encode(last, []).first().encoded == encoder.encode_levels(last, []).first().one_hot == expected
+    assert max(encoder.layout().collect()) == (10_499, "kind", "20499")
+
+
+def test_shuffles_do_not_grow_with_the_number_of_large_fields(spark):
+    def n_exchanges(n_fields):
+        spec = TableSpec(Field(f"x{i}", FieldType.DECIMAL) for i in range(n_fields))
+        rows = spark.range(50).selectExpr(*(f"sin(id + {i}) AS x{i}" for i in range(n_fields)))
+        return Margins.fit(rows, spec).transform(rows, seen=True)._jdf.queryExecution().toString().count("Exchange")
+
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        assert 0 < n_exchanges(2) == n_exchanges(7)
+
+
+def test_indexed_intervals_score_like_the_model_without_sorting_it_again(spark, either_plan, monkeypatch):
+    monkeypatch.setattr("tabweave.operators.intervals._QUANTILES", 7)
+    fitted = SAMPLES["tied"] + SAMPLES["even"]
+    intervals = ValueIntervals(Margins.fit(grouped(spark, {"": fitted}), SPEC))
+    for module in ("intervals", "margins"):
+        monkeypatch.delattr(f"tabweave.operators.{module}.scan_ordered")
+    probes = [-1e300, *fitted, *(value + 0.004 for value in fitted), 5e8, 1e300]
+    expected = [("", float(value), score(value, fitted)) for value in probes]
+    assert_same_rows(intervals.transform(grouped(spark, {"": probes})).collect(), expected)
+
+
+def test_a_loaded_pipeline_turns_scores_back_into_the_exact_positions(spark, tmp_path):
+    values = [float(i) for i in range(999)]
+    Pipeline(stages=[NormalScorer(SPEC)]).save(f"{tmp_path}/unfitted")
+    Pipeline.load(f"{tmp_path}/unfitted").fit(grouped(spark, {"": values})).save(f"{tmp_path}/fitted")
+    [model] = PipelineModel.load(f"{tmp_path}/fitted").stages
+    rows = model.inverse(model.transform(grouped(spark, {"": [3.0, 499.0, 500.0, float("inf")]}))).collect()
+    assert model.spec == SPEC and [row[2] for row in sorted(rows)] == [3.0, 499.0, 499.0, None]
+
+
 def test_loads_add_up_to_one_fit_and_count_once(spark, tmp_path):
     for name in [*SAMPLES, "tied"]:
         StoredMargins(spark, str(tmp_path), SPEC).merge(name, grouped(spark, {name: SAMPLES[name]}))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec
 from tabweave.metrics.classifiers import area_under_curve, detectability
+from tabweave.metrics.closeness import closest_real
 from tabweave.metrics.dependence import moment_gaps, score_sides
 from tabweave.metrics.report import StoredReport, compare_columns
 from tabweave.metrics.sliced import random_directions, sliced_distances
 from tabweave.operators.moments import correlation, moments
-from tests.support import assert_same_rows, distances
+from tests.support import assert_same_rows, distances, scores_by
 
 SPEC = TableSpec([Field("x", FieldType.DECIMAL), Field("y", FieldType.DECIMAL), Field("kind", FieldType.CATEGORICAL)])
 
@@ -41,7 +42,38 @@ def test_column_distances(spark, either_plan):
     assert not any(row.wasserstein or row.ks or row.jsd for row in report if row.maker == "same")
 
 
-def test_sliced_distances(spark, either_plan):
+@pytest.mark.parametrize(("offset", "outliers"), [(1e12, []), (0, [-1e18]), (1e9, [-1e18, 1e17])])
+def test_distances_hold_far_from_zero_and_beside_far_outliers(spark, offset, outliers):
+    rng, far = np.random.default_rng(1), np.repeat(outliers, 2).reshape(-1, 2)
+    real, near = (np.vstack([offset + rng.standard_normal((n_rows, 2)), far]) for n_rows in (500, 500))
+    made = {"near": near, "tame": near[:300], "wild": np.vstack([near[:9], [[-3e18, 3e18]]])}
+    report = compare_columns(table_of(spark, {"": real}), table_of(spark, made), SPEC.continuous, ["maker"]).collect()
+    expected = [(name, "xy"[i], distances(real[:, i], own[:, i])[0]) for name, own in made.items() for i in (0, 1)]
+    assert_same_rows([(row.maker, row.field_name, row.wasserstein) for row in report], expected)
+
+
+def test_the_closest_real_rows_are_those_of_all_pairs(spark, either_plan):
+    real, made = samples(200)
+    loans, rows = table_of(spark, {"": real}), table_of(spark, made).withColumnRenamed("id", "row")
+    rows = rows.withColumn("kind", F.expr("if(row % 7 = 0, 'unseen', kind)"))
+    ours, theirs = rows.toPandas(), loans.toPandas()
+    squares = 2.0 * (ours.kind.to_numpy()[:, None] != theirs.kind.to_numpy())
+    for name in "xy":
+        squares += (scores_by(theirs[name], ours[name])[:, None] - scores_by(theirs[name], theirs[name])) ** 2
+    lengths = np.sqrt(np.sort(squares)).tolist()
+    expected = [(row, int(own.argmin()), *two[:2]) for row, own, two in zip(ours.row.tolist(), squares, lengths)]
+    assert_same_rows(closest_real(loans, rows, SPEC, "id", ["row"]).collect(), expected)
+
+
+def test_closeness_to_one_real_row_or_none(spark):
+    rows = table_of(spark, {"": samples(3)[0]}).withColumn("row", F.col("id"))
+    found = closest_real(rows.where("id = 1"), rows, SPEC, "id", ["row"]).collect()
+    assert {(row.id, row.second_distance) for row in found} == {(1, None)} and len(found) == 3
+    assert closest_real(rows.where("id < 0"), rows, SPEC, "id", ["row"]).collect() == []
+
+
+def test_sliced_distances(spark, either_plan, monkeypatch):
+    monkeypatch.setattr("tabweave.metrics.sliced._DIRECTIONS_AT_ONCE", 3)
     (real, made), directions = samples(400), random_directions(2, count=5)
     points = table_of(spark, {"real": real, **made}).selectExpr(
         "maker", "maker = 'real' AS is_real", "array(x, y) AS v"
@@ -88,6 +120,12 @@ def test_a_classifier_sees_shifts_and_lost_dependence(spark):
     assert 0.4 < auc["other half"] < 0.6 and auc["independent"] > 0.7 and auc["shifted"] > 0.9 and auc["sparse"] is None
 
 
+def test_a_classifier_takes_very_many_levels(spark):
+    real = spark.range(63_000).selectExpr("id", "'m' AS maker", "sin(id) AS x", "1D AS y", "id % 10500 AS kind")
+    [verdict] = detectability(real, real.where("kind % 2 = 0"), SPEC, "id", "maker", seed=1).collect()
+    assert verdict.n_synthetic == 31_500 and 0.7 < verdict.auc < 0.8
+
+
 def test_judging_a_maker_again_replaces_only_its_rows(spark, tmp_path):
     real, made = samples(50)
     report = StoredReport(spark, str(tmp_path), SPEC.select("x"), "maker")

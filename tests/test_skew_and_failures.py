@@ -12,7 +12,7 @@ from tabweave import Field, FieldType, TableSpec
 from tabweave.operators.cleaning import stage_complete
 from tabweave.operators.lookups import look_up, repeat_rows
 from tabweave.operators.ordering import number_rows, scan_ordered
-from tabweave.operators.sampling import holdout_size, is_held_out, with_row_key
+from tabweave.operators.sampling import holdout_size, is_held_out, with_group_holdouts, with_row_key
 from tabweave.workspace import BROADCAST_BYTES, TASK_ROWS, stage
 from tests.support import assert_same_rows, settings
 
@@ -98,6 +98,12 @@ def test_holdouts_have_exact_sizes(spark, n_rows, share, size):
     assert rows.frame.where(is_held_out(rows, ["id"], share, seed=1)).count() == holdout_size(n_rows, share) == size
 
 
+def test_each_group_has_a_holdout_of_exact_size(spark, either_plan):
+    rows = spark.range(116).selectExpr("id", "CASE WHEN id < 100 THEN 'even' WHEN id < 101 THEN 'one' END AS side")
+    held_out = with_group_holdouts(rows, ["side"], ["id"], 0.2, seed=1).where("held_out")
+    assert dict(held_out.groupBy("side").count().collect()) == {"even": 20, "one": 1, None: 3}
+
+
 def test_copies_get_keys_of_their_own(spark):
     keyed = with_row_key(spark.range(1000).selectExpr("id % 2 AS x"), "key")
     assert keyed.groupBy("x").agg(F.count_distinct("key")).orderBy("x").collect() == [(0, 500), (1, 500)]

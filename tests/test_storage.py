@@ -1,18 +1,20 @@
 """Stored tables and streams take in everything exactly once, whatever is repeated or cut short."""
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec
 from tabweave.operators.incremental import MetricHistory, StoredMargins
-from tabweave.plans import streams, synthesis
+from tabweave.plans import release, streams, synthesis
+from tabweave.plans.catalog import LOANS
 from tabweave.sources.commits import CommitLog, KeyedTable, MergedTable
 from tabweave.sources.csv_files import read_csv
 from tabweave.sources.tables import write_table
 from tabweave.streaming.models import EncodingStream
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, current
 
 
 def test_csv_keeps_odd_text_apart_from_null_and_checks_its_header(spark, tmp_path):
@@ -74,6 +76,27 @@ def test_a_finished_job_can_run_again_and_writes_no_rows(spark, small_dir, tmp_p
     assert set(tmp_path.rglob("*.parquet")) == stored
 
 
+def test_a_release_is_replaced_only_by_a_run_that_finishes(spark, small_dir, tmp_path, monkeypatch):
+    def write_and_fail(rows, path):
+        write_table(rows.limit(1), path)
+        raise OSError("a failure made up for the test")
+
+    verdicts = release.release_synthetic_rows(spark, small_dir, str(tmp_path)).toPandas()
+    first = current(spark, tmp_path)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(release, "write_table", write_and_fail)
+        release.release_synthetic_rows(spark, small_dir, str(tmp_path))
+    assert current(spark, tmp_path) == first
+
+    release.release_synthetic_rows(spark, small_dir, str(tmp_path))
+    last = current(spark, tmp_path)
+    released, quarantine, counts = (pd.read_parquet(last / name) for name in ("released", "quarantine", "counts"))
+    assert last != first and list(released.columns[3:]) == LOANS.modelled.names
+    assert len(released) == (verdicts.status == "released").sum() == len(verdicts) - len(quarantine)
+    expected = verdicts.value_counts(["maker", "status"]).to_dict()
+    assert counts.set_index(["maker", "status"]).n_rows.to_dict() == expected
+
+
 def test_a_micro_batch_that_fails_after_writing_is_not_written_twice(spark, tmp_path, monkeypatch):
     def deliver(*records):
         spark.createDataFrame(records, schema).write.mode("append").parquet(str(tmp_path / "inbox"))

@@ -2,18 +2,29 @@
 
 import json
 import math
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabweave.plans import fitting, synthesis
-from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS, table
+from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS, PUMP_READINGS, table
 from tabweave.plans.preparation_sql import INGEST_CSV_LINES
 from tabweave.plans.streams_sql import STREAM_SYNTH_REQUESTS
 from tabweave.spec import FieldType
-from tabweave.synthesizers import CopulaSynthesizer
-from tests.support import as_numbers, assert_same_rows, clean_table, ks, run_sql, share_gap, spearman_gaps
+from tabweave.synthesizers import CopulaSynthesizer, Synthesizer
+from tests.support import (
+    as_numbers,
+    assert_same_rows,
+    clean_table,
+    current,
+    ks,
+    normal_cdf,
+    run_sql,
+    share_gap,
+    spearman_gaps,
+)
 
 
 def assert_resembles(made, real, spec, max_ks, max_spearman, max_share=0.0):
@@ -61,7 +72,7 @@ def test_adversarial_synthesis(spark, data_dir, loans, tmp_path):
     assert_faithful_loans(made, loans)
     assert_new_rows_of_clipped_real_values(made, loans, LOANS)
     assert set(made.holder).isdisjoint(loans.holder) and set(made.remark).isdisjoint(loans.remark)
-    assert json.loads((tmp_path / "report.json").read_text())["n_complete"] == len(loans)
+    assert json.loads((current(spark, tmp_path) / "report.json").read_text())["n_complete"] == len(loans)
 
 
 def test_latent_synthesis(spark, data_dir, loans):
@@ -72,6 +83,44 @@ def test_latent_synthesis(spark, data_dir, loans):
     assert set(made.holder).isdisjoint(loans.holder) and set(made.remark) <= set(loans.remark)
 
 
+def complete_readings(folder):
+    return run_sql(folder, "FROM pump_readings").df().replace([np.inf, -np.inf], np.nan).dropna()
+
+
+def test_the_command_line_job_stops_by_its_rule_and_can_run_again(spark, small_dir, tmp_path):
+    made = synthesis.command_line_synthesis(spark, small_dir, str(tmp_path)).collect()
+    firsts = {row.snapshot: row for row in made if row.d_losses is not None}
+    smoothed, best = pd.Series(firsts["last"].d_losses).ewm(alpha=0.1, adjust=False).mean(), 0
+    for place, loss in enumerate(smoothed):
+        best = place if loss < smoothed[best] - 1e-4 else best
+    assert (firsts["best"].round_no, firsts["last"].round_no) == (best + 1, min(best + 21, 100))
+    assert len(made) == 2 * len(complete_readings(small_dir)) and {row.row_no for row in firsts.values()} == {0}
+
+    assert_same_rows(synthesis.command_line_synthesis(spark, small_dir, str(tmp_path)).collect(), made)
+    history = pd.read_parquet(current(spark, tmp_path / "model/history"))
+    assert len(history) == len(smoothed) == len(list(tmp_path.glob("model/weights/*.npz")))
+
+
+def test_latent_rows_invert_their_scores_and_follow_the_curve(spark, data_dir, tmp_path):
+    real, names = complete_readings(data_dir), PUMP_READINGS.continuous.names
+    made = synthesis.latent_scores_and_history(spark, data_dir, str(tmp_path)).toPandas().sort_values("row_no")
+    for field, scores in zip(PUMP_READINGS.continuous, np.stack(made.scores).T, strict=True):
+        clipped = np.sort(real[field.name].clip(*real[field.name].quantile([0.0025, 0.9975])))
+        expected = clipped[(normal_cdf(scores) * (len(real) - 1)).astype(int)].round(field.decimal_places)
+        np.testing.assert_array_equal(made[field.name], expected)
+    quartiles = real[names].quantile([0.25, 0.5, 0.75]).to_numpy().T
+    ours, theirs = (pd.DataFrame((rows[names].to_numpy()[:, :, None] > quartiles).sum(axis=2)) for rows in (made, real))
+    for pair in map(list, combinations(range(len(names)), 2)):
+        gaps = ours[pair].value_counts(normalize=True).sub(theirs[pair].value_counts(normalize=True), fill_value=0)
+        assert gaps.abs().sum() / 2 <= 0.3
+
+    model = Synthesizer.load(spark, str(current(spark, tmp_path) / "training"))
+    history = model.history().toPandas()
+    assert history.equals(pd.read_parquet(current(spark, tmp_path) / "history"))
+    assert list(history.round_no) == list(range(5, 5 * len(history) + 1, 5)) and history.misses.iloc[-1] == 2
+    assert model.generate(len(made), seed=43).toPandas().equals(made.drop(columns="scores").reset_index(drop=True))
+
+
 @pytest.mark.parametrize(
     ("job", "max_ks", "max_spearman"),
     [(synthesis.csv_adversarial_synthesis, 0.12, 0.2), (synthesis.csv_latent_synthesis, 0.16, 0.25)],
@@ -83,8 +132,11 @@ def test_csv_quick_starts(spark, data_dir, tmp_path, job, max_ks, max_spearman):
     assert_numbered(made, 1000)
     assert_resembles(made, real, LEDGER, max_ks + noise, max_spearman + 2 * noise)
     assert_new_rows_of_clipped_real_values(made, real, LEDGER)
-    assert json.loads((tmp_path / "report.json").read_text()) == lines.status.value_counts().add_prefix("n_").to_dict()
-    assert sum(len(pd.read_csv(part)) for part in (tmp_path / "synthetic").glob("*.csv")) == 1000
+    out = current(spark, tmp_path)
+    assert json.loads((out / "report.json").read_text()) == lines.status.value_counts().add_prefix("n_").to_dict()
+    assert sum(len(pd.read_csv(part)) for part in (out / "synthetic").glob("*.csv")) == 1000
+    traced = pd.read_parquet(out / "dropped").merge(run_sql(data_dir, "FROM csv_lines").df())
+    assert sorted(traced.line_id) == sorted(lines.line_id[lines.status != "ok"])
 
 
 @pytest.mark.parametrize("joint_levels", [True, False])
@@ -105,6 +157,8 @@ def test_conditional_synthesis_is_faithful_to_each_class(spark, data_dir, loans)
     for label, real in loans.groupby("defaulted"):
         assert_numbered(made[made.defaulted == label], len(loans))
         assert_faithful_loans(made[made.defaulted == label], real)
+    names = LOANS.continuous.names
+    assert len(made[names].astype(float).merge(loans[names].astype(float).drop_duplicates())) <= 0.01 * len(made)
 
 
 def test_merchant_synthesis_is_faithful_to_each_merchant(spark, any_dir):
@@ -154,19 +208,22 @@ def test_requests_get_their_sizes_and_temperatures(spark, any_dir, tmp_path):
             assert factor or (own[name] == np.sort(loans[name])[(len(loans) - 1) // 2]).all()
     plain = made.merge(requests[(requests.temperature.fillna(1) == 1) & requests.column_temperatures.isna()])
     assert max(ks(plain[name], loans[name]) for name in names) <= 0.05 + 3 / math.sqrt(min(len(plain), len(loans)))
-    rejected, expected = pd.read_parquet(tmp_path / "rejected"), requests[requests.status != "served"]
+    rejected, expected = pd.read_parquet(current(spark, tmp_path) / "rejected"), requests[requests.status != "served"]
     assert sorted(zip(rejected.request_id, rejected.status)) == sorted(zip(expected.request_id, expected.status))
 
 
-def test_refinement_halves_the_gap(spark, data_dir, loans):
+def test_refinement_halves_the_gap(spark, data_dir, loans, tmp_path):
     pool, names = clean_table(data_dir, "clean_candidates"), LOANS.continuous.names
-    kept = synthesis.adversarial_refine(spark, data_dir).toPandas().merge(pool, how="left", validate="1:1")
+    kept = synthesis.adversarial_refine(spark, data_dir, str(tmp_path)).toPandas()
+    kept = kept.merge(pool, how="left", validate="1:1")
 
     def gap(rows):
         return np.mean([ks(rows[name], loans[name]) for name in names]) + spearman_gaps(rows, loans, names).mean()
 
     assert len(kept) >= 0.05 * len(pool)
     assert gap(kept) <= gap(pool) / 2 + 2 / math.sqrt(min(len(kept), len(loans)))
+    reports = [json.loads(path.read_text()) for path in tmp_path.glob("reports/*.json")]
+    assert gap(kept) == pytest.approx(min(report["gap"] for report in reports if report["n_rows"] >= len(kept)))
 
 
 def test_a_stored_spec_gives_the_rows_of_the_declared_one(spark, small_dir):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec
+from tabweave.plans.synthesis import ADVERSARIAL_DELIVERY, LATENT_DELIVERY
 from tabweave.synthesizers import (
     AdversarialConfig,
     AdversarialSynthesizer,
@@ -21,8 +22,9 @@ from tabweave.synthesizers import (
 )
 from tabweave.synthesizers.latent import LatentTraining
 from tabweave.synthesizers.refinement import Refinement
-from tabweave.synthesizers.serving import generate_into
-from tests.support import assert_same_rows, ks
+from tabweave.synthesizers.serving import generate_into, judge_requests, serve_requests
+from tabweave.workspace import BROADCAST_BYTES
+from tests.support import assert_same_rows, ks, settings
 
 SPEC = TableSpec(
     [
@@ -35,7 +37,7 @@ SPEC = TableSpec(
     ]
 )
 NUMBERS = SPEC.select("x", "y")
-BRIEF_LATENT = LatentConfig(rounds=4, validate_every=2, min_steps=4)
+BRIEF_LATENT = LatentConfig(rounds=4, validate_every=2, shard_rows=3000)
 FITS = {
     "copula": CopulaSynthesizer.fit,
     "adversarial": partial(AdversarialSynthesizer.fit, config=AdversarialConfig(rounds=2, validate_every=2)),
@@ -99,6 +101,20 @@ def test_a_saved_model_gives_the_same_rows_unless_it_is_incomplete(spark, model,
         Synthesizer.load(spark, str(tmp_path))
 
 
+def test_without_broadcasts_the_same_rows_come_from_one_pass(spark, model, tmp_path):
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read, expected = spark.sparkContext.accumulator(0), model.generate(90, temperature=1.0).collect()
+    model.save(str(tmp_path))
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        numbers = spark.range(90).mapInArrow(counting, "id bigint").toDF("row_no")
+        assert_same_rows(Synthesizer.load(spark, str(tmp_path)).fill(numbers, ["row_no"], 42).collect(), expected)
+    assert n_read.value == 90
+
+
 @pytest.mark.parametrize("kind", list(FITS))
 @pytest.mark.parametrize("names", [["y"], ["size.class", "high"]])
 def test_tiny_tables_with_one_kind_of_field(real, kind, names):
@@ -124,15 +140,19 @@ def test_a_table_without_complete_rows_is_refused(real):
 
 
 @pytest.mark.parametrize(
-    ("kind", "config"),
+    ("kind", "config", "frozen"),
     [
-        (AdversarialSynthesizer, AdversarialConfig(rounds=12, min_steps=200, validate_every=100)),
-        (LatentSynthesizer, LatentConfig(rounds=8, min_steps=100, validate_every=100)),
+        (AdversarialSynthesizer, ADVERSARIAL_DELIVERY, {"generator_rate": 0.0}),
+        (LatentSynthesizer, LATENT_DELIVERY, {"rate": 0.0}),
     ],
 )
-def test_training_learns_what_a_linear_model_cannot(real, kind, config):
-    made = kind.fit(real, NUMBERS, config, ["id"]).generate(2000, temperature=1.0).toPandas()
-    assert made.x.abs().corr(made.y) > 0.6
+def test_the_jobs_settings_learn_a_curve_and_stop_on_a_plateau(spark, kind, config, frozen):
+    x, noise = np.random.default_rng(0).standard_normal((2, 50_000))
+    rows = spark.createDataFrame(pd.DataFrame({"id": range(len(x)), "x": x, "y": 1000 * np.abs(x) + 100 * noise}))
+    trained, idle = (kind.fit(rows, NUMBERS, own, ["id"]) for own in (config, replace(config, rounds=1, **frozen)))
+    curved, straight = (model.generate(5000, temperature=1.0).toPandas() for model in (trained, idle))
+    assert curved.x.abs().corr(curved.y) > 0.9 and straight.x.abs().corr(straight.y) < 0.1
+    assert trained.records[-1]["round_no"] < config.rounds
 
 
 def test_held_out_rows_do_not_shape_the_model(real):
@@ -147,7 +167,7 @@ def test_held_out_rows_do_not_shape_the_model(real):
 
 
 def test_patience_ends_training_and_the_best_round_is_kept(real):
-    config = AdversarialConfig(rounds=40, patience=2, min_steps=4, critic_rate=1e-7, validate_every=100)
+    config = AdversarialConfig(rounds=40, patience=2, critic_rate=1e-7, validate_every=100)
     model = AdversarialSynthesizer.fit(real, NUMBERS, config, ["id"])
     assert [row.round_no for row in model.history().collect()] == [1, 2, 3]
     best = model.at_best_round().weights["averaged"]
@@ -167,18 +187,44 @@ def test_resumed_training_ends_like_unbroken_training(real, tmp_path):
     def start(folder, config=BRIEF_LATENT):
         return LatentTraining(real, NUMBERS, config, ["id"], str(tmp_path / folder))
 
-    unbroken = start("unbroken")
-    expected = unbroken.run().weights
+    unbroken = start("unbroken").run()
     start("resumed").run(stop_after=2)
     # A checkpoint that was cut short, made up for the test.
-    (tmp_path / "resumed/best/weights/_000001.npz.0.draft").write_bytes(b"PK")
-    resumed = start("resumed")
-    np.testing.assert_equal(resumed.run().weights, expected)
-    assert resumed.checks().collect() == unbroken.checks().collect()
+    (tmp_path / "resumed/weights/_000001.npz.0.draft").write_bytes(b"PK")
+    resumed = start("resumed").run()
+    np.testing.assert_equal(resumed.weights, unbroken.weights)
+    assert resumed.history().collect() == unbroken.history().collect() and len(resumed.records) == 2
     with pytest.raises(ValueError, match="other settings"):
         start("resumed", replace(BRIEF_LATENT, seed=1))
 
 
+def test_resumed_adversarial_training_ends_like_unbroken_training(real, tmp_path):
+    fit = partial(AdversarialSynthesizer.fit, real, NUMBERS, AdversarialConfig(rounds=4, validate_every=4), ["id"])
+    assert len(fit(str(tmp_path), stop_after=3).records) == 3
+    resumed, unbroken = fit(str(tmp_path)), fit()
+    np.testing.assert_equal(resumed.weights, unbroken.weights)
+    assert_same_rows(resumed.history().collect(), unbroken.history().collect())
+
+
+def test_both_ways_of_correlating_give_the_same_rows(real, monkeypatch):
+    model = CopulaSynthesizer.fit(real, SPEC)
+    written_out = model.generate(200).collect()
+    monkeypatch.setattr("tabweave.synthesizers.copula.MANY_FIELDS", 0)
+    assert_same_rows(model.generate(200).collect(), written_out)
+
+
+def test_a_group_or_request_gets_the_same_rows_whatever_the_others(spark, real):
+    fields, one_group = SPEC.select("x", "y", "high"), "`size.class` = 9"
+    together, alone = (CopulaSynthesizer.fit(rows, fields, ["size.class"]) for rows in (real, real.where(one_group)))
+    assert_same_rows(together.generate_per_group().where(one_group).collect(), alone.generate_per_group().collect())
+
+    model, schema = CopulaSynthesizer.fit(real, fields), "request_id long, n_rows int, temperature double"
+    requests = spark.createDataFrame([(1, 30, 0.5), (2, 50, 2.0)], schema)
+    judged = judge_requests(requests.withColumn("column_temperatures", F.lit(None).cast("array<double>")), model)
+    alone = serve_requests(judged.where("request_id = 2"), model, 0).collect()
+    assert_same_rows(serve_requests(judged, model, 0).where("request_id = 2").collect(), alone)
+
+
 def test_bulk_generation_writes_only_what_is_missing(spark, real, tmp_path):
     def written():
         return {part: part.stat().st_mtime_ns for part in tmp_path.glob("rows/*/*.parquet")}
