@@ -51,14 +51,14 @@ def measure(documents: DataFrame) -> DataFrame:
 def plan_shards(records: DataFrame, n_shards: int, previous: SlotMap | None = None, n_slots: int = 4096) -> SlotMap:
     """The next version of the map for :func:`measure`-d records. It keeps the slots of ``previous``, if given.
 
-    Equal texts share a slot. The exception is a group above half a shard's fair bytes, which is spread by
-    ``doc_id``; there are fewer than ``2 * n_shards`` of those. Without records, slots are dealt out evenly.
+    Equal texts share a slot. The exception is a group that outweighs a whole shard, which is spread by
+    ``doc_id``; there are fewer than ``n_shards`` of those. Without records, slots are dealt out evenly.
     """
     n_slots = len(previous.shards) if previous else n_slots
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"the number of shards must be from 1 to {n_slots}")
     total = records.agg(F.sum("size")).first()[0] or 0
-    heavy = records.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / (2 * n_shards))
+    heavy = records.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / n_shards)
     split_groups = sorted(row.group for row in heavy.collect())
     filled = dict(records.groupBy(_slot(n_slots, split_groups)).agg(F.sum("size")).collect())
     slot_bytes = [filled.get(slot, 0) for slot in range(n_slots)]

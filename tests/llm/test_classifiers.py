@@ -71,7 +71,8 @@ def graded(rng, count):
 def test_quality_is_learnt_and_does_not_depend_on_partitioning(spark, tmp_path):
     labels, texts = graded(random.Random(0), 600)
     documents = numbered(spark, [*texts, None, ""]).withColumn("quality", F.lit(1))
-    known = spark.createDataFrame([*enumerate(labels), (0, labels[0]), (600, 0), (601, None), (None, 1), (9999, 0)], LABELS)
+    odd = [(0, labels[0]), (600, 0), (601, None), (None, 1), (9999, 0)]
+    known = spark.createDataFrame([*enumerate(labels), *odd], LABELS)
     config = FtrlConfig(max_rows=500, shard_rows=200)
     QualityClassifier.fit(documents, known, config).save(spark, f"{tmp_path}/weights")
     model = QualityClassifier.load(spark, f"{tmp_path}/weights")

@@ -35,7 +35,8 @@ def all_pairs(texts, percent):
 
 @pytest.fixture(scope="module")
 def texts():
-    rng, found = random.Random(0), [None, "", " \t\n", "One two", "one\x0bTWO ", "ÉTÉ", "été", "a\xa0b", "a b", "x " * 900]
+    rng = random.Random(0)
+    found = [None, "", " \t\n", "One two", "one\x0bTWO ", "ÉTÉ", "été", "a\xa0b", "a b", "x " * 900]
     boilerplate = made_up_words(rng, 60)
     for length in (1, 5, 8, 9, 13, 14, 24, 50, 90, 150, 400):
         original = made_up_words(rng, length)
@@ -75,7 +76,8 @@ def test_sets_right_at_the_threshold_share_the_promised_signatures(scheme):
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
-    rows = [(4, "a b c", 1), (4, "a b c", 1), (4, "z", 2), (7, "A B C", 3), (None, "a b c", 4), (8, None, 5), (9, "", 6)]
+    rows = [(4, "a b c", 1), (4, "a b c", 1), (4, "z", 2), (7, "A B C", 3), (None, "a b c", 4)]
+    rows += [(8, None, 5), (9, "", 6)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, f"{DOCUMENTS}, component_id int"))
     assert kept.columns == ["doc_id", "text", "component_id"]
     assert sorted(row.component_id for row in kept.collect()) == [1, 4, 5, 6]

@@ -27,7 +27,8 @@ def test_recall_among_scattered_clustered_and_copied_vectors(spark, tmp_path):
     rows = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
     NeighbourGraph.build(rows, degree=16).save(f"{tmp_path}/graph")
     graph = NeighbourGraph.load(spark, f"{tmp_path}/graph")
-    found = {(row.query_id, row.vec_id): row.score for row in graph.search(rows.where("vec_id % 20 = 0"), beam=64).collect()}
+    nearest = graph.search(rows.where("vec_id % 20 = 0"), beam=64).collect()
+    found = {(row.query_id, row.vec_id): row.score for row in nearest}
     truth = {(query_id, vec_id): score for query_id, _, vec_id, score in brute_force(vectors, range(0, 6000, 20))}
     assert graph.n_nodes == 4001 and len(found) == len(truth)
     assert len(found.keys() & truth.keys()) >= 0.95 * len(truth)

@@ -19,7 +19,7 @@ SMALL_FRAMES = warc.BundleConfig(frame_bytes=2000, bundle_bytes=3000)
 def pages():
     rng, nested = random.Random(0), "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     rows = [(1, None, None), (2, "", ""), (3, "http://a.example/é b%20\r\nX: y", nested), (None, "u", "é" * 50)]
-    rows += [(4, "u", "x" * 99), (5, "u", "x" * 99), (-6, "u", "é" * 50), (-6, "u", "é" * 50), (7, "u", "z" * 3_000_000)]
+    rows += [(4, "u", "x" * 99), (5, "u", "x" * 99), *[(-6, "u", "é" * 50)] * 2, (7, "u", "z" * 3_000_000)]
     rows += [(page_id, f"http://a.example/{page_id}", "é" * 50) for page_id in range(100, 200)]
     return rows + [(page_id, "u", rng.randbytes(200).hex()) for page_id in range(200, 300)]
 
