@@ -73,7 +73,7 @@ class LevelBlocks:
 class RowEncoder:
     """Encodes a row as its continuous fields' normal scores followed by one-hot blocks.
 
-    Codes come from joins and only the blocks' sizes reach the driver, so there may be any number of levels.
+    Codes come from joins and only the blocks' sizes are collected, so there may be any number of levels.
     """
 
     def __init__(self, margins: Margins) -> None:

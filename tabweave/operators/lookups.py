@@ -117,10 +117,10 @@ def at_position(rows: DataFrame, index: Staged, on: Mapping[str, Column], positi
 
 def _hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> Staged:
     """Each key that has more rows than suits one task, as ``_hot<key>``, with the ``_ways`` to split it."""
-    limit, most = task_rows(rows.sparkSession), 4 * parallelism(rows.sparkSession)
+    limit = task_rows(rows.sparkSession)
     share = min(1.0, _SAMPLES_PER_TASK / limit)
     sample = rows.select(*(value.alias(f"_hot{name}") for name, value in keys.items())).sample(share, seed=0)
-    ways = F.expr(f"int(least(ceil(count(*) / {share * limit}), {most})) AS _ways")
+    ways = F.expr(f"int(ceil(count(*) / {share * limit})) AS _ways")
     return stage(sample.groupBy(*sample.columns).agg(ways).where("_ways > 1"))
 
 

@@ -45,10 +45,11 @@ from tabweave.workspace import concurrently, spread_scan, stage
 def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out exactly a fifth and, independently, a tenth of the payments; store both sides of the first split."""
     payments = stage(complete_rows(table(spark, data_dir, "payments"), PAYMENTS).distinct())
+    ids = payments.part(lambda rows: rows.select("payment_id"))
     fifth, tenth = concurrently(
         spark,
-        lambda: is_held_out(payments, ["payment_id"], 0.2, SEED),
-        lambda: is_held_out(payments, ["payment_id"], 0.1, LATENT_SEED),
+        lambda: is_held_out(ids, ["payment_id"], 0.2, SEED),
+        lambda: is_held_out(ids, ["payment_id"], 0.1, LATENT_SEED),
     )
     concurrently(
         spark,

@@ -118,22 +118,30 @@ def latent_scores_and_history(
 
 @versioned
 def csv_adversarial_synthesis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_rows: int = 1000,
+    config: AdversarialConfig = ADVERSARIAL_DELIVERY,
 ) -> DataFrame:
     """Quick start: from all-decimal CSV files to a CSV of synthetic rows, by the adversarial synthesizer."""
-    model = AdversarialSynthesizer.fit(_ledger_from_files(spark, data_dir, out_dir), LEDGER, ADVERSARIAL_DELIVERY)
+    model = AdversarialSynthesizer.fit(_ledger_from_files(spark, data_dir, out_dir), LEDGER, config)
     write_table(model.history(), f"{out_dir}/history")
-    return write_table(model.generate(n_rows, seed=SEED), f"{out_dir}/synthetic", "csv")
+    return write_table(model.generate(n_rows, seed=config.seed), f"{out_dir}/synthetic", "csv")
 
 
 @versioned
 def csv_latent_synthesis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rows: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_rows: int = 1000,
+    config: LatentConfig = LATENT_DELIVERY,
 ) -> DataFrame:
     """Quick start: from all-decimal CSV files to a CSV of synthetic rows, by the latent synthesizer."""
     ledger = _ledger_from_files(spark, data_dir, out_dir)
-    model = LatentSynthesizer.fit(ledger, LEDGER, LATENT_DELIVERY, folder=f"{out_dir}/training")
-    return write_table(model.generate(n_rows, seed=LATENT_SEED), f"{out_dir}/synthetic", "csv")
+    model = LatentSynthesizer.fit(ledger, LEDGER, config, folder=f"{out_dir}/training")
+    return write_table(model.generate(n_rows, seed=config.seed), f"{out_dir}/synthetic", "csv")
 
 
 @versioned

@@ -20,6 +20,9 @@ from tabweave.operators.lookups import look_up
 from tabweave.sources import files
 from tabweave.workspace import Staged
 
+# Up to this many wanted keys are handed to the Parquet scan as a filter.
+_PUSHED_KEYS = 500
+
 
 class CommitLog:
     """An append-only table. Its commits are folders named ``<number>.<label>.<attempt>``."""
@@ -71,7 +74,8 @@ class MergedTable:
     """A table whose content is ``merge`` of all rows ever added, such as their sums or their latest versions.
 
     Adding writes only the new rows. Every ``snapshot_every``-th commit holds the merged whole instead,
-    so a read never meets more commits than that, however long the table has been in use.
+    so a read never meets more commits than that, however long the table has been in use. A snapshot is sorted
+    by its first column, so that a read of a few keys skips most of it.
     """
 
     snapshot_every = 32
@@ -84,12 +88,18 @@ class MergedTable:
         labels = self.log.labels()
         if labels and len(labels) % self.snapshot_every == 0 and str(label) not in labels:
             rows = self.merge(self._since_snapshot().unionByName(rows)).select(*map(col, rows.columns))
+            rows = rows.orderBy(col(rows.columns[0]))
         return self.log.commit(label, rows)
 
     def read(self, only: Staged | None = None) -> DataFrame:
         """The table's current rows, or just those that agree with one of the distinct rows of ``only``."""
         rows = self._since_snapshot()
-        return self.merge(rows if only is None else look_up(rows, only, only.frame.columns, how="inner"))
+        if only is None:
+            return self.merge(rows)
+        if only.n_rows <= _PUSHED_KEYS:
+            leading = col(only.frame.columns[0])
+            rows = rows.where(leading.isin([row[0] for row in only.frame.select(leading).collect()]))
+        return self.merge(look_up(rows, only, only.frame.columns, how="inner"))
 
     def _since_snapshot(self) -> DataFrame:
         labels = self.log.labels()

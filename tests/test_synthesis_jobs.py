@@ -2,6 +2,8 @@
 
 import json
 import math
+from dataclasses import replace
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +15,7 @@ from tabweave.plans.catalog import LEDGER, LOANS, PAYMENTS, PUMP_READINGS, table
 from tabweave.plans.preparation_sql import INGEST_CSV_LINES
 from tabweave.plans.streams_sql import STREAM_SYNTH_REQUESTS
 from tabweave.spec import FieldType
-from tabweave.synthesizers import CopulaSynthesizer, Synthesizer
+from tabweave.synthesizers import AdversarialConfig, CopulaSynthesizer, Synthesizer
 from tests.support import (
     as_numbers,
     assert_same_rows,
@@ -26,6 +28,8 @@ from tests.support import (
     spearman_gaps,
 )
 
+TEN_ROUNDS = {"rounds": 10, "shard_rows": 100}
+
 
 def assert_resembles(made, real, spec, max_ks, max_spearman, max_share=0.0):
     """``made`` holds numbers for datetimes, like ``real``."""
@@ -277,7 +281,10 @@ def test_latent_checks(spark, data_dir, loans):
 @pytest.mark.parametrize(
     ("job", "networks"),
     [
-        (fitting.neural_adversarial_training, {"generator", "averaged", "best", "critic"}),
+        (
+            partial(fitting.neural_adversarial_training, config=AdversarialConfig(rounds=15, covariance_weight=1.0)),
+            {"generator", "averaged", "best", "critic"},
+        ),
         (fitting.neural_autoencoder_training, {"encoder", "level_decoder", "score_decoder"}),
     ],
 )
@@ -292,8 +299,8 @@ def test_trained_weights_are_delivered_whole(spark, small_dir, job, networks):
 @pytest.mark.parametrize(
     "job",
     [
-        synthesis.adversarial_synthesis,
-        synthesis.csv_latent_synthesis,
+        partial(synthesis.adversarial_synthesis, config=replace(synthesis.ADVERSARIAL_DELIVERY, **TEN_ROUNDS)),
+        partial(synthesis.csv_latent_synthesis, config=replace(synthesis.LATENT_DELIVERY, **TEN_ROUNDS)),
         synthesis.copula_synthesis,
         synthesis.merchant_synthesis,
     ],
