@@ -27,7 +27,7 @@ from tabweave.llm.arrays import Ragged, offsets_of, place_in_run, ragged, ranges
 from tabweave.llm.rank_queue import RankQueue
 from tabweave.llm.texts import BLOCK_BYTES, map_texts, text_bytes
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 4 << 20
 _BLOCK_TOKENS = 1 << 20
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The endings that the pattern joins to an apostrophe.

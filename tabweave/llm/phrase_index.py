@@ -43,7 +43,7 @@ class PhraseIndex:
     segments: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str, segment_bytes: int = 4 << 20) -> PhraseIndex:
+    def build(cls, documents: DataFrame, path: str, segment_bytes: int = 3 << 20) -> PhraseIndex:
         """Index every word of every ``text`` under its ``doc_id``, in a new table. A null text has no words."""
         texts = documents.select(F.col("doc_id").cast("bigint"), "text")
         segments = texts.mapInArrow(partial(_build_segments, segment_bytes), _SEGMENT)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.llm.arrays import Ragged, mix, starts_run
-from tabweave.llm.texts import text_blocks
+from tabweave.llm.texts import text_blocks, text_bytes
 
-_KEYS_PER_BUCKET = 2_000_000
-_TEXT_BYTES_PER_PACK = 16 << 20
+_KEYS_PER_BUCKET = 1_000_000
+_TEXT_BYTES_PER_PACK = 8 << 20
 _PACKED = {"marks": np.uint32, "doc_ids": np.int64, "quotas": np.int32}
 
 
@@ -73,7 +73,7 @@ def _count_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     received = {name: bytearray() for name in _PACKED}
     for batch in batches:
         for name, content in received.items():
-            content += b"".join(batch[name].to_pylist())
+            content += text_bytes(batch[name])[0]
     marks, doc_ids, quotas = (np.frombuffer(received[name], kind) for name, kind in _PACKED.items())
     is_shared = _repeats(marks >> 1)[0] | (marks & 1).astype(bool)
     doc_ids, quotas = doc_ids[is_shared], quotas[is_shared]

@@ -30,8 +30,13 @@ def byte_kinds(*classes: bytes) -> bytes:
 
 
 def text_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``block_bytes`` at most. A longer text is a run of its own."""
-    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, block_bytes)
+    """Runs of whole texts of about ``block_bytes`` at most. A longer text is a run of its own.
+
+    Python workers outlive their tasks, so what the work on the runs has freed then goes back to the system.
+    """
+    yield from slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, block_bytes)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
