@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.llm.arrays import Ragged, place_in_run, ragged, starts_run
 
 LISTS = "owner bigint, near array<bigint>, distance array<float>, is_new array<boolean>"
 _NODE_BITS = 39
+_BLOCK_ENTRIES = 2_500_000
+_BLOCK_BYTES = 128 << 20
 
 
 class Links(NamedTuple):
@@ -70,6 +73,15 @@ class Vectors:
         return pc.index_in(nodes, self.rows["node"]).to_numpy()
 
 
+def count_blocks(spark: SparkSession, n_entries: int, n_requests: int, n_nodes: int, node_bytes: float) -> int:
+    """The fewest blocks for which a task holds neither too many entries nor too many bytes of vectors.
+
+    Each further block needs its own copy of the vectors that it names, though never more than all of them.
+    """
+    by_vectors = n_requests * node_bytes / _BLOCK_BYTES if n_nodes * node_bytes > _BLOCK_BYTES else 1
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_entries / _BLOCK_ENTRIES), math.ceil(by_vectors))
+
+
 def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
     """Rows grouped by the block of their ``owner``, one block to a task."""
     return _in_tasks(_with_block(rows, n_blocks), n_blocks)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by Euclidean distance: greedy search in a graph that NN-descent built.
 
 The graph stays a table. All queries walk it together: each step joins the nodes that they want to
-expand to those nodes' links, and the links to their vectors. No task or driver holds the whole graph.
+expand to those nodes' links, and the links to their vectors. No machine needs to hold the whole graph.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabweave.llm.arrays import ragged, starts_run
-from tabweave.llm.neighbour_lists import Links, Vectors, with_vectors
+from tabweave.llm.neighbour_lists import Links, Vectors, count_blocks, with_vectors
 from tabweave.llm.nn_descent import descend
 from tabweave.operators.ordering import number_rows
 from tabweave.sources import files
 from tabweave.workspace import stage, stage_step
 
-_BLOCK_BYTES = 256 << 20
 _PAIRS_AT_ONCE = 2048
 
 
@@ -99,8 +98,8 @@ class NeighbourGraph:
 
     def _walk(self, queries: DataFrame, n_queries: int, beam: int) -> DataFrame:
         """Each query's final beam."""
-        most_bytes = n_queries * beam * 2 * self.degree * 4 * self.width
-        n_blocks = max(queries.sparkSession.sparkContext.defaultParallelism, math.ceil(most_bytes / _BLOCK_BYTES))
+        n_tries = n_queries * beam * 2 * self.degree
+        n_blocks = count_blocks(queries.sparkSession, n_tries, n_tries, self.n_nodes, 8 * self.width)
         stride, n_starts = self.n_nodes // beam or 1, min(beam, self.n_nodes)
         scattered = F.transform(
             F.array_repeat(F.hash("owner"), n_starts),

@@ -7,7 +7,6 @@ that it has met. Every step is checkpointed, and a task only ever holds one bloc
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -16,10 +15,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabweave.llm.arrays import ragged, ranges
-from tabweave.llm.neighbour_lists import LISTS, Links, Vectors, by_block, with_vectors
+from tabweave.llm.neighbour_lists import LISTS, Links, Vectors, by_block, count_blocks, with_vectors
 from tabweave.workspace import Staged, stage_step
 
-_BLOCK_BYTES = 96 << 20
 _LISTS_AT_ONCE = 32
 # A member hears of this many others from each list. It is in dozens of lists, so it misses next to nothing.
 _INTRODUCTIONS = 4
@@ -32,8 +30,8 @@ def descend(nodes: Staged, degree: int, tolerance: float, seed: int) -> DataFram
     ends once a step renews at most the share ``tolerance`` of all entries.
     """
     vectors, n_nodes = nodes.frame.select("node", "vector"), nodes.n_rows
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(cores, math.ceil(2 * degree * nodes.n_bytes / _BLOCK_BYTES))
+    n_members, node_bytes = 2 * degree * n_nodes, nodes.n_bytes / max(n_nodes, 1)
+    n_blocks = count_blocks(vectors.sparkSession, _INTRODUCTIONS * n_members, n_members, n_nodes, node_bytes)
     lists = vectors.selectExpr(
         "node AS owner",
         f"transform(sequence(1, {2 * degree}), draw -> pmod(xxhash64(node, draw, {seed}), {max(n_nodes, 1)})) AS near",
