@@ -13,7 +13,7 @@ from tabweave.plans import distributions, encoding, features, fidelity, preparat
 from tabweave.plans.catalog import LOANS, PAYMENTS
 from tabweave.plans.catalog_sql import LOAN_MEASURES, LOANS_AND_CANDIDATES, fitted_scores, sound
 from tabweave.synthesizers.factors import FactorModel
-from tests.support import as_numbers, clean_table, distances, normal_cdf, run_sql
+from tests.support import as_numbers, clean_table, current, distances, normal_cdf, run_sql
 
 
 def auc(scores, labels):
@@ -108,7 +108,7 @@ def test_factors_span_the_best_subspace(spark, any_dir, tmp_path):
     x, rebuilt = np.stack(rows.features), np.stack(rows.reconstruction)
     np.testing.assert_allclose(rows.mse, np.mean((x - rebuilt) ** 2, axis=1))
     assert rows.mse.mean() == pytest.approx(np.linalg.eigvalsh(np.cov(x.T, bias=True))[:-4].sum() / 16)
-    model = FactorModel.load(spark, str(tmp_path / "factors.json"))
+    model = FactorModel.load(spark, str(current(spark, tmp_path) / "factors.json"))
     np.testing.assert_allclose(np.stack(rows.latent) @ model.axes + model.mean, rebuilt, atol=1e-9)
 
 
@@ -141,4 +141,4 @@ def test_synthetic_rows_teach_almost_as_well_as_real_ones(spark, data_dir, tmp_p
     noise = 1 / math.sqrt(rows.defaulted.value_counts().min())
     assert areas["p_real"] >= auc(rows.rate, rows.defaulted) - 0.01 - 0.6 * noise
     assert areas["p_synthetic"] >= areas["p_real"] - 0.05 - 1.5 * noise
-    assert json.loads((tmp_path / "auc.json").read_text()) == pytest.approx(areas)
+    assert json.loads((current(spark, tmp_path) / "auc.json").read_text()) == pytest.approx(areas)

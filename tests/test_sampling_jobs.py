@@ -10,7 +10,7 @@ import pytest
 from tabweave.plans import sampling
 from tabweave.plans.catalog import LOGIT_BLOCKS
 from tabweave.plans.catalog_sql import sound
-from tests.support import assert_count_near, assert_same_rows, clean_table, ks_to_uniform, normal_cdf, run_sql
+from tests.support import assert_count_near, assert_same_rows, clean_table, current, ks_to_uniform, normal_cdf, run_sql
 
 
 def assert_independent_normals(matrix):
@@ -28,7 +28,8 @@ def test_holdout_split_has_exact_sizes_and_no_bias(spark, any_dir, tmp_path):
     for groups in (flags.groupby("channel"), flags.groupby(flags.paid_at // (30 * 86400))):
         assert_count_near(groups.gan_holdout.sum(), groups.size() / 5)
     for name, members in (("holdout", flags.gan_holdout), ("train", ~flags.gan_holdout)):
-        assert sorted(pd.read_parquet(tmp_path / name).payment_id) == sorted(flags.payment_id[members])
+        stored = pd.read_parquet(current(spark, tmp_path) / name)
+        assert sorted(stored.payment_id) == sorted(flags.payment_id[members])
 
 
 def test_shuffled_batches_are_fresh_permutations(spark, any_dir):
