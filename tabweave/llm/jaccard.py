@@ -33,7 +33,7 @@ _MATRIX_CELLS = 1 << 22
 
 
 def similarity_join(
-    documents: DataFrame, scheme: PartEnum = PartEnum(), shingle_words: int = 5, block_rows: int = 1024
+    documents: DataFrame, scheme: PartEnum = PartEnum(), shingle_words: int = 5, block_rows: int = 256
 ) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``, the number of similar documents.
 
@@ -93,7 +93,7 @@ def _one_row_per_id(documents: DataFrame) -> DataFrame:
 
 
 def _attach(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
-    """A join that splits hot keys and sends nothing through the driver."""
+    """A join that splits hot keys and never gathers the table in one place."""
     return look_up(rows, stage_step(table), on, how=how, may_broadcast=False)
 
 
@@ -127,7 +127,7 @@ def _compare_in_tiles(sets: DataFrame, groups: DataFrame, percent: int, block_ro
     sized = groups.groupBy("group").agg(F.when(n_rows > 1, n_blocks).alias("n_blocks")).dropna()
     own_groups = F.sort_array(F.collect_list(F.struct("group", "n_blocks"))).alias("groups")
     by_document = _attach(groups, sized, "group", how="inner").groupBy("doc_id").agg(own_groups)
-    tile = ["group", "low", "high"]
+    n_tasks = parallelism(sets.sparkSession)
     return (
         sets.join(by_document.hint("shuffle_hash"), "doc_id")
         .selectExpr("*", "posexplode(groups) AS (place, own)")
@@ -137,12 +137,14 @@ def _compare_in_tiles(sets: DataFrame, groups: DataFrame, percent: int, block_ro
             "own.group",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
+            # A group's tiles go to consecutive tasks, where a hash would give some tasks several of them.
+            f"int(pmod(hash(own.group) + high * (high + 1) div 2 + low, {n_tasks})) AS task",
             "block",
             "slice(groups.group, 1, place) AS earlier_groups",
             *sets.columns,
         )
-        .repartition(parallelism(sets.sparkSession), *tile)
-        .groupBy(*tile)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "group", "low", "high")
         .applyInArrow(lambda rows: _compare_tile(rows, percent), "doc_id bigint, root bigint, n_links bigint")
     )
 
