@@ -2,7 +2,8 @@
 
 Every job takes a session and the folder that holds the tables, and returns a DataFrame. Jobs that
 store something also take ``out_dir``; without it they write to a new folder under
-``spark.checkpoint.dir``. A ``*_sql`` module states the exact jobs beside it in DuckDB SQL.
+``spark.checkpoint.dir``. Run again into the same folder, a job resumes or, if it is ``versioned``,
+adds a version. A ``*_sql`` module states the exact jobs beside it in DuckDB SQL.
 """
 
 from __future__ import annotations
