@@ -44,7 +44,8 @@ def similarity_join(
     Rows with a null id are left out. Rows with the same id are one document, with the smallest of their texts.
     Other columns are ignored.
     """
-    texts = spread_scan(_one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text")))
+    unique = _one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    texts = spread_scan(unique)
     printing = partial(_fingerprints, shingle_words)
     prints = stage_step(texts.mapInArrow(printing, "doc_id bigint, size bigint, high bigint, low bigint")).frame
     equal_sets = prints.where("size > 0").groupBy("high", "low")
@@ -58,6 +59,9 @@ def similarity_join(
     later_copies = stage_step(members.where("first != doc_id").select("doc_id"))
     n_shingles = members.where("first = doc_id").agg(F.sum("size")).first()[0] or 0
     firsts = texts.join(later_copies.for_join(), "doc_id", "left_anti")
+    if texts is not unique:
+        # Scans and merge joins give a task its rows in the same order each time it runs; a plain shuffle does not.
+        firsts = firsts.sortWithinPartitions("doc_id")
     screened = screen(firsts, partial(_signature_lists, scheme, shingle_words), n_shingles)
     suspects = stage_step(members.select("doc_id", "copies").join(screened.hint("merge"), "doc_id"))
     listing = partial(_shingle_lists, shingle_words)

@@ -1,7 +1,10 @@
 """Find the few documents that share keys with others, among very many whose keys are almost all unique.
 
-Keys travel packed, about five bytes each, to buckets of bounded size. Only 31 bits of a key are
+Keys travel in packed *parcels*, about five bytes each, to buckets of bounded size. Only 31 bits of a key are
 compared inside its bucket, so a unique key is now and then taken for shared, but never the reverse.
+
+With millions of buckets, a parcel for each would hold a single key. Parcels are then made for runs of
+buckets, and a second shuffle hands their keys on, so that no task fills more than a few thousand at a time.
 """
 
 from __future__ import annotations
@@ -13,15 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.llm.arrays import Ragged, mix, starts_run
+from tabweave.llm.arrays import Ragged, mix, starts_run, whole
 from tabweave.llm.texts import text_blocks, text_bytes
 
 _KEYS_PER_BUCKET = 1_000_000
+_DIRECT_BUCKETS = 8192
+_BUCKETS_PER_TASK = 16
 _TEXT_BYTES_PER_PACK = 8 << 20
-_PACKED = {"marks": np.uint32, "doc_ids": np.int64, "quotas": np.int32}
+# A key's place is the distance of its bucket from the first bucket of its parcel.
+_PACKED = {"marks": np.uint32, "doc_ids": np.int64, "quotas": np.int32, "places": np.uint16}
+_PARCEL = "bucket int, " + ", ".join(f"{name} binary" for name in _PACKED)
 
 
 class KeyLists(NamedTuple):
@@ -33,20 +41,30 @@ class KeyLists(NamedTuple):
 
 
 def screen(documents: DataFrame, keys_of: Callable[[pa.RecordBatch], KeyLists], n_keys: int) -> DataFrame:
-    """The ``doc_id`` of at least every document with a list that meets its quota, of about ``n_keys`` in all."""
+    """The ``doc_id`` of at least every document with a list that meets its quota, of about ``n_keys`` in all.
+
+    Where a repeated key goes depends on its neighbours, so a task that runs again must get its documents
+    in the same order.
+    """
     n_buckets = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(n_keys / _KEYS_PER_BUCKET))
-    packed_schema = "bucket int, " + ", ".join(f"{name} binary" for name in _PACKED)
-    counts = (
-        documents.mapInArrow(partial(_pack, keys_of, n_buckets), packed_schema)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(_count_shared, "doc_id bigint, quota int, n_shared bigint")
-    )
+    per_task = min(_BUCKETS_PER_TASK, math.ceil(n_buckets / _DIRECT_BUCKETS))
+    run = math.isqrt(n_buckets) if n_buckets > _DIRECT_BUCKETS else 1
+
+    def send(parcels: DataFrame, bucket: str) -> DataFrame:
+        addressed = parcels.withColumn("task", F.expr(f"int(({bucket}) div {per_task})"))
+        return addressed.repartitionById(math.ceil(n_buckets / per_task), "task")
+
+    parcels = documents.mapInArrow(partial(_pack, keys_of, n_buckets, run), _PARCEL)
+    if run > 1:
+        parcels = send(parcels, f"bucket + spark_partition_id() % {run}").mapInArrow(_repack, _PARCEL)
+    buckets = send(parcels, "bucket").groupBy("task", "bucket")
+    counts = buckets.applyInArrow(_count_shared, "doc_id bigint, quota int, n_shared bigint")
     totals = counts.groupBy("doc_id", "quota").agg(F.sum("n_shared").alias("n_shared"))
     return totals.where("n_shared >= quota").select("doc_id").distinct()
 
 
 def _pack(
-    keys_of: Callable[[pa.RecordBatch], KeyLists], n_buckets: int, batches: Iterable[pa.RecordBatch]
+    keys_of: Callable[[pa.RecordBatch], KeyLists], n_buckets: int, run: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each key to its bucket once. Its repeats are marked as shared here and dealt out by document."""
     for pack in text_blocks(batches, _TEXT_BYTES_PER_PACK):
@@ -59,27 +77,38 @@ def _pack(
         is_shared, is_repeat = _repeats(keys)
         home = (keys >> np.uint64(32)).astype(np.uint32)
         home[is_repeat] = mix(doc_ids)[owner[is_repeat]]
-        bucket = (home % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, owner = bucket[order], owner[order]
-        marks = (keys.astype(np.uint32) << 1 | is_shared)[order]
-
-        firsts = np.flatnonzero(starts_run(bucket))
-        blobs = [_blobs(column, firsts) for column in (marks, doc_ids[owner], quotas[owner])]
-        yield pa.record_batch([bucket[firsts].astype(np.int32), *blobs], ["bucket", *_PACKED])
-
-
-def _count_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = {name: bytearray() for name in _PACKED}
-    for batch in batches:
-        for name, content in received.items():
-            content += text_bytes(batch[name])[0]
-    marks, doc_ids, quotas = (np.frombuffer(received[name], kind) for name, kind in _PACKED.items())
+        marks = keys.astype(np.uint32) << 1 | is_shared
+        yield _parcels(home % n_buckets, run, marks, doc_ids[owner], quotas[owner])
+
+
+def _repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn parcels for runs of buckets into parcels for single buckets."""
+    for parcels in batches:
+        *contents, places = _unpack(parcels)
+        sizes = pc.binary_length(parcels["places"]).to_numpy() // places.itemsize
+        yield _parcels(np.repeat(parcels["bucket"].to_numpy(), sizes) + places, 1, *contents)
+
+
+def _count_shared(parcels: pa.Table) -> pa.Table:
+    marks, doc_ids, quotas, _ = _unpack(parcels)
     is_shared = _repeats(marks >> 1)[0] | (marks & 1).astype(bool)
     doc_ids, quotas = doc_ids[is_shared], quotas[is_shared]
     firsts = np.flatnonzero(starts_run(doc_ids, quotas))
     counts = np.diff(firsts, append=len(doc_ids))
-    yield pa.record_batch([doc_ids[firsts], quotas[firsts], counts], ["doc_id", "quota", "n_shared"])
+    return pa.table({"doc_id": doc_ids[firsts], "quota": quotas[firsts], "n_shared": counts})
+
+
+def _parcels(buckets: np.ndarray, run: int, *contents: np.ndarray) -> pa.RecordBatch:
+    """A parcel for each ``run`` of buckets that has keys."""
+    numbers, places = np.divmod(buckets, run)
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(starts_run(numbers[order]))
+    blobs = [_blobs(column[order], firsts) for column in (*contents, places.astype(_PACKED["places"]))]
+    return pa.record_batch([(numbers[order[firsts]] * run).astype(np.int32), *blobs], ["bucket", *_PACKED])
+
+
+def _unpack(parcels: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(text_bytes(whole(parcels[name]))[0], kind) for name, kind in _PACKED.items()]
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,13 @@ def test_the_join_finds_exactly_the_links_of_all_pairs(spark, texts, scheme, blo
     assert sorted(map(tuple, joined)) == all_pairs(texts, scheme.percent)
 
 
+def test_no_link_is_lost_when_signatures_reach_their_buckets_in_two_shuffles(spark, texts, monkeypatch):
+    monkeypatch.setattr("tabweave.llm.screening._KEYS_PER_BUCKET", 700)
+    monkeypatch.setattr("tabweave.llm.screening._DIRECT_BUCKETS", 12)
+    monkeypatch.setattr("tabweave.llm.jaccard.spread_scan", lambda rows: rows.repartition(5))
+    assert sorted(map(tuple, similarity_join(numbered(spark, texts)).collect())) == all_pairs(texts, 80)
+
+
 @pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(50, 2, 1), PartEnum(95, 5, 1), PartEnum(100)])
 def test_sets_right_at_the_threshold_share_the_promised_signatures(scheme):
     rng = np.random.default_rng(1)
