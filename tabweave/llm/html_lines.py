@@ -11,6 +11,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from tabweave.llm.html_hints import names_advert
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text.
 PROSE = HEADINGS | frozenset("p pre blockquote li dt dd figcaption caption address summary".split())
@@ -53,7 +55,10 @@ class Line:
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
-    """A page's lines that hold text, and its blocks, each after the block that holds it."""
+    """A page's lines that hold text, and its blocks, each after the block that holds it.
+
+    Hidden text, and adverts inside a line, are left out.
+    """
     reader = _LineReader()
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
@@ -83,11 +88,14 @@ class _LineReader(HTMLParser):
             return
         _, block, is_seen, is_link = self._open[-1]
         given = {name: value or "" for name, value in attrs}
+        names = " ".join(given[name] for name in ("class", "id", "role") if name in given) if given else ""
         if tag in _UNSEEN or (given and _is_hidden(given)):
             is_seen = False
         if tag in _BLOCKS:
-            block = Block(tag, " ".join(given[name] for name in ("class", "id", "role") if name in given), block)
+            block = Block(tag, names, block)
             self.blocks.append(block)
+        elif names and tag != "html" and names_advert(names):
+            is_seen = False
         self._open.append((tag, block, is_seen, is_link or (tag == "a" and "href" in given)))
         self._n_open[tag] += 1
 

@@ -12,7 +12,6 @@ A page is one row's work, so Spark needs no shuffle.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable
 
@@ -20,20 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
+from tabweave.llm.html_hints import FURNITURE_TAGS, heads_furniture, names_furniture
 from tabweave.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Block, Line, read_lines
 from tabweave.llm.texts import map_texts
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe toolbar widget""".split()
-)
-# Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADLINE_WEIGHT = 4
 
 
@@ -73,7 +62,7 @@ def _content(lines: list[Line], blocks: list[Block], kernel: np.ndarray) -> list
         tag = line.block.tag
         if line.block not in inside:
             return tag == "h1" and any(region.parent is region_of[line.block] for region in chosen)
-        if line.link_chars > 0.8 * len(line.text):
+        if _is_links(line):
             return tag == "p" or tag in HEADINGS
         return tag in PROSE or region_of[line.block].tag == "article" or dense[0] <= number <= dense[-1]
 
@@ -95,10 +84,11 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> set[Block]:
     in_article = _within(blocks, lambda block: block.tag == "article")
     in_main = _within(blocks, lambda block: block.tag == "main")
     main_lines = _totals(lines, blocks, lambda line: line.block in in_main) if in_main else Counter()
+    announced = _announced_furniture(lines)
 
     def is_furniture(block: Block) -> bool:
         is_reply = block.tag == "article" and block.parent in in_article
-        is_marked = is_reply or block.tag in _FURNITURE_TAGS or _is_named_furniture(block)
+        is_marked = is_reply or block.tag in FURNITURE_TAGS or block in announced or names_furniture(block.names)
         if not is_marked or block.tag in ("body", "main"):
             return False
         wraps_main = main_lines[block] and block not in in_main
@@ -116,9 +106,19 @@ def _eligible(lines: list[Line], blocks: list[Block]) -> set[Block]:
     return eligible
 
 
-def _is_named_furniture(block: Block) -> bool:
-    words = _WORD.findall(_DESCRIPTIVE_NAME.sub("", block.names)) if block.names else ()
-    return any(word.lower() in _FURNITURE_WORDS for word in words)
+def _announced_furniture(lines: list[Line]) -> set[Block]:
+    """The blocks whose first line is a heading such as "Comments"."""
+    begun: set[Block] = set()
+    found: set[Block] = set()
+    for line in lines:
+        is_announcement = line.block.tag in HEADINGS and line.block.tag != "h1" and heads_furniture(line.text)
+        block = line.block
+        while block is not None and block not in begun:
+            begun.add(block)
+            if is_announcement:
+                found.add(block)
+            block = block.parent
+    return found
 
 
 def _regions(lines: list[Line], blocks: list[Block]) -> dict[Block, Block]:
@@ -146,7 +146,27 @@ def _best_regions(dense: list[Line], eligible: list[Line], region_of: dict[Block
             return True
         return bool(best.names) and (region.tag, region.names) == (best.tag, best.names)
 
-    return {region for region, score in scores.items() if 2 * score >= top or is_alike(region)}
+    chosen = {region for region, score in scores.items() if 2 * score >= top or is_alike(region)}
+    if best.parent is not None and _is_sectioned(outer := region_of[best.parent], best, eligible, region_of):
+        chosen.add(outer)
+    return chosen
+
+
+def _is_sectioned(outer: Block, section: Block, eligible: list[Line], region_of: dict[Block, Block]) -> bool:
+    """Whether ``outer`` is a headline over sections with the markup of ``section``, and holds no line of links."""
+    inside = _within(list(region_of), lambda block: block is outer)
+    lines = [line for line in eligible if line.block in inside]
+    parts = {region_of[line.block] for line in lines} - {outer}
+    return (
+        outer.tag != "body"
+        and any(line.block.tag == "h1" and region_of[line.block] is outer for line in lines)
+        and all((part.tag, part.names, part.parent) == (section.tag, section.names, section.parent) for part in parts)
+        and not any(_is_links(line) for line in lines)
+    )
+
+
+def _is_links(line: Line) -> bool:
+    return line.link_chars > 0.8 * len(line.text)
 
 
 def _totals(lines: list[Line], blocks: list[Block], amount: Callable[[Line], int]) -> dict[Block, int]:

@@ -37,6 +37,24 @@ PAGES = {
         f"<div class=text>{BODY}{BODY}</div><div class=promo>{LONG}</div><div class=text><p>{LONG}<p>End.</div>",
         f"{TEXT}\n{TEXT}\n{LONG}\nEnd.",
     ),
+    "sections under one headline": (
+        f"<div><ul>{MENU}</ul></div><div><h1>Flood</h1><div>{f'<p>{LONG}' * 5}</div><div><h2>Later</h2><p>Yes.</div>"
+        f"<div><p>End.</div></div><div>All rights reserved.</div>",
+        "\n".join(["Flood", *[LONG] * 5, "Later", "Yes.", "End."]),
+    ),
+    "comments that only their heading marks": (
+        f"<article>{BODY}<section><h2>Comments on the flood</h2><p>Few.</section>"
+        f"<section><div><h2>Comments (3)</h2></div>{COMMENTS}</section></article>",
+        f"{TEXT}\nComments on the flood\nFew.",
+    ),
+    "names without separators": (
+        f"<div id=cookiebar>{COMMENTS}</div><div id=download>{BODY}<div class=commentlist>{COMMENTS}</div></div>",
+        TEXT,
+    ),
+    "adverts inside a line": (
+        f"<html class=ads><p>{LONG} <a class=sponsored>Buy boots.</a><pre>x = 1 <span class=comment># one</span></pre>",
+        f"{LONG}\nx = 1 # one",
+    ),
     "a tiny article": (f"<div>{LONG}</div><article><h1>Hi</h1><p><b>Hi<br></article><footer>{LONG}", "Hi\nHi"),
     "references and white space": ("<p> a&amp;b \n\t &lt;i&gt; &#233;<b>t</b>&eacute; </p>", "a&b <i> été"),
     "hidden and broken markup": ("</div><![x y><!-- c --><p>seen <i hidden>un</i></b>text<p hidden>no", "seen text"),
@@ -60,5 +78,12 @@ def test_the_article_and_nothing_else(extracted, name):
     assert extracted[name] == PAGES[name][1]
 
 
+def test_ratios_find_the_article_once_telling_tags_and_classes_are_gone(spark, data_dir):
+    plain_tags = F.regexp_replace("html", r"<(/?)(?:article|aside|footer|header|main|nav)\b", "<$1div")
+    bare = F.regexp_replace(plain_tags, r' (?:class|id|role)="[^"]*"', "")
+    is_same = (main_text(bare) == main_text(F.col("html"))).cast("int").alias("is_same")
+    assert spark.read.parquet(f"{data_dir}/pages.parquet").select(is_same).agg(F.avg("is_same")).first()[0] > 0.97
+
+
 def test_an_empty_table(spark):
     assert spark.createDataFrame([], "html string").select(main_text(F.col("html"))).collect() == []
