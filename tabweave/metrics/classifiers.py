@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import col, doubles
 from tabweave.functions.vectors import vector_sum
 from tabweave.metrics.distances import stack_sides
+from tabweave.metrics.logistic import fit_together
 from tabweave.operators.margins import Margins
 from tabweave.operators.ordering import scan_ordered
 from tabweave.operators.sampling import with_group_holdouts
@@ -29,10 +30,14 @@ def fit_log_odds(rows: DataFrame, label: Column) -> Column:
     """Train a classifier with MLlib until it converges, and return its log-odds as an expression over ``features``."""
     examples = rows.select("features", label.cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=2**31 - 1).fit(examples)
-    weights, vector = doubles(model.coefficients.toArray()), F.unwrap_udt("features")
+    return _log_odds(model.intercept, model.coefficients.toArray())
+
+
+def _log_odds(intercept: float, coefficients: Sequence[float]) -> Column:
+    weights, vector = doubles(coefficients), F.unwrap_udt("features")
     # A dense vector lists no indices.
     terms = F.transform(vector["values"], lambda x, i: x * weights[F.coalesce(vector["indices"][i], i)])
-    return vector_sum(terms) + model.intercept
+    return vector_sum(terms) + float(intercept)
 
 
 def area_under_curve(rows: DataFrame, score: Column, label: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +82,7 @@ def detectability(real: DataFrame, synthetic: DataFrame, spec: TableSpec, key: s
 
     Each table gets a classifier of its own, tested on a random fifth of each side that it never saw;
     0.5 means indistinguishable. ``auc`` is null where a side has under ``MIN_JUDGED_ROWS`` rows.
-    ``key`` identifies a side's rows.
+    ``key`` identifies a side's rows. The classifiers of many tables share each pass over the real rows.
     """
     spark, is_real, held_out = real.sparkSession, F.col("is_real"), F.col("held_out")
     encoded = encode_sides(real.drop(by), synthetic, spec, [key, by], products=True)
@@ -85,18 +90,21 @@ def detectability(real: DataFrame, synthetic: DataFrame, spec: TableSpec, key: s
     sizes = stage(rows.groupBy(is_real, col(by)).agg(F.count("*").alias("n_rows"))).frame
     n_real = sum(side.n_rows for side in sizes.where(is_real).collect())
 
-    def verdict(table: object) -> Column:
-        involved = is_real | (col(by) == table)
-        log_odds = F.when(involved, fit_log_odds(rows.where(involved & ~held_out), is_real))
-        return F.struct(F.lit(table).cast(sizes.schema[by].dataType).alias(by), log_odds.alias("log_odds"))
+    def verdicts(tables: Sequence[object]) -> Iterator[Column]:
+        names = F.array(*(F.lit(table).cast(sizes.schema[by].dataType) for table in tables))
+        own = F.array_position(F.transform(names, col(by).eqNullSafe), True) - 1
+        training = rows.where(~held_out & (is_real | (own >= 0)))
+        for number, weights in enumerate(fit_together(training, is_real, F.when(~is_real, own), len(tables))):
+            log_odds = F.when(is_real | col(by).eqNullSafe(names[number]), _log_odds(weights[0], weights[1:]))
+            yield F.struct(names[number].alias(by), log_odds.alias("log_odds"))
 
     # Results are stored a few tables at a time, so that no plan grows with their number.
     enough, folder = F.least("n_rows", F.lit(n_real)) >= MIN_JUDGED_ROWS, new_folder(spark, "areas")
     sizes.where(~is_real & ~enough).select(col(by), F.lit(None).cast("double").alias("auc")).write.parquet(folder)
     judged = (row[by] for row in sizes.where(~is_real & enough).toLocalIterator())
     while tables := list(islice(judged, _CLASSIFIERS_AT_ONCE)):
-        verdicts = concurrently(spark, *(partial(verdict, table) for table in tables))
-        tested = rows.where(held_out).select(is_real, F.inline(F.array(*verdicts))).where("log_odds IS NOT NULL")
+        scored = rows.where(held_out).select(is_real, F.inline(F.array(*verdicts(tables))))
+        tested = scored.where("log_odds IS NOT NULL")
         area_under_curve(tested, F.col("log_odds"), is_real, [by]).write.mode("append").parquet(folder)
     counted = sizes.where(~is_real).select(col(by), F.expr(f"{n_real}L AS n_real"), F.expr("n_rows AS n_synthetic"))
     return counted.join(spark.read.parquet(folder), by, "left")

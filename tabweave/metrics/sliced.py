@@ -4,13 +4,16 @@ With 128 directions there are 128 projections per row, too many to shuffle as ro
 project a block of rows, sort each projection, cut it into ranges and shuffle the pieces as arrays.
 Each (direction, range) is then finished by one task, given how many values of each sample lie
 before it. Values equal to a cut travel only as a count, so heavy ties cannot swell a range.
+
+Among very many ranges a block would leave only a value or two in each piece. It is then cut coarsely
+first, and the pieces of many blocks are brought together before they are cut again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,11 @@ from tabweave.workspace import Staged, parallelism, stage, task_rows
 
 _DIRECTIONS_AT_ONCE = 1024
 _RANGES_AT_ONCE = 100_000
+_DIRECT_RANGES = 1024
 _SAMPLES_PER_RANGE = 32
 _PROJECTIONS_PER_BLOCK = 8_000_000
 _RANGE = ["direction", "range"]
+_PIECE = "direction int, range int, sample string, count bigint, values array<double>"
 
 Directions = Mapping[int, np.ndarray]
 """Unit vectors by direction id."""
@@ -73,20 +78,28 @@ def _distances_along(points: Staged, vector: str, directions: Directions, by: st
     weights = np.array(list(directions.values())).reshape(len(directions), -1 if directions else 0)
     cuts = _choose_cuts(points, vector, weights, n_ranges)
     shared = spark.sparkContext.broadcast((weights, cuts))
+    n_tasks = max(parallelism(spark), len(directions) * (n_ranges - 1))
+    stride = math.isqrt(n_ranges) if n_ranges > _DIRECT_RANGES else 1
 
-    def pieces(with_values: bool) -> DataFrame:
-        schema = "direction int, range int, sample string, count bigint, values array<double>"
-        return samples.mapInArrow(lambda batches: _cut_projections(batches, shared, with_values), schema)
+    def cut_again(key: tuple, parts: pa.Table) -> pa.Table:
+        direction, number, sample, _ = (part.as_py() for part in key)
+        return _cut_finely(direction, shared.value[1][direction], (number + 1) * stride - 1, sample, parts)
 
     def measure(key: tuple, parts: pa.Table) -> pa.Table:
         direction, number = (part.as_py() for part in key)
         return _areas_in_range(direction, shared.value[1][direction][max(number - 1, 0) : number + 1], parts)
 
-    parts = pieces(with_values=True).withColumns({"before": F.lit(0), "after": F.lit(0)})
+    parts = samples.mapInArrow(partial(_cut_projections, shared, stride, True), _PIECE)
+    if stride > 1:
+        # A coarse range is shared out over as many lanes as it has ranges, so that none is larger than those.
+        lane = [*_RANGE, "sample", "lane"]
+        lanes = parts.withColumn("lane", F.spark_partition_id() % stride).repartition(n_tasks, *lane)
+        parts = lanes.groupBy(*lane).applyInArrow(cut_again, _PIECE)
+    parts = parts.withColumns({"before": F.lit(0), "after": F.lit(0)})
     if n_ranges > 1:
-        outside = _counts_outside(pieces(with_values=False), n_ranges)
+        # Projecting a second time for the counts costs less than storing every projection would.
+        outside = _counts_outside(samples.mapInArrow(partial(_cut_projections, shared, 1, False), _PIECE), n_ranges)
         parts = parts.unionByName(outside.withColumn("count", F.lit(0)), allowMissingColumns=True)
-    n_tasks = max(parallelism(spark), len(directions) * (n_ranges - 1))
     ranges = parts.repartition(n_tasks, *_RANGE).groupBy(*_RANGE)
     totals = ranges.applyInArrow(measure, "direction int, sample string, area double").groupBy("sample", "direction")
     ids = F.from_json(F.lit(str([int(direction_id) for direction_id in directions])), "array<bigint>")
@@ -123,30 +136,47 @@ def _choose_cuts(points: Staged, vector: str, weights: np.ndarray, n_ranges: int
 
 
 def _cut_projections(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, with_values: bool
+    shared: Broadcast, stride: int, with_values: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block, sample, direction and range. A range includes its upper cut, but only in ``count``."""
+    """One row per block, sample, direction and run of ``stride`` ranges."""
     weights, cuts = shared.value
+    cuts = cuts[:, stride - 1 :: stride]
     for block in in_blocks(batches, _PROJECTIONS_PER_BLOCK // max(len(weights), 32)):
         vectors = to_matrix(block["vector"], weights.shape[1])
         for sample, members in _members_by_sample(block).items():
-            pieces = []
-            for direction, line in enumerate(_project(vectors[members], weights)):
-                numbers = np.searchsorted(cuts[direction], line)
-                listed = (line != np.append(cuts[direction], np.inf)[numbers]) & with_values
-                firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-                counts, lengths = np.diff(firsts, append=len(line)), np.add.reduceat(listed, firsts)
-                pieces.append((np.full(len(firsts), direction), numbers[firsts], counts, lengths, line[listed]))
-            directions, ranges, counts, lengths, values = map(np.concatenate, zip(*pieces, strict=True))
-            yield pa.record_batch(
-                {
-                    "direction": pa.array(directions, pa.int32()),
-                    "range": pa.array(ranges, pa.int32()),
-                    "sample": pa.repeat(pa.scalar(sample, pa.string()), len(counts)),
-                    "count": pa.array(counts, pa.int64()),
-                    "values": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values),
-                }
-            )
+            lines = enumerate(_project(vectors[members], weights))
+            yield _as_rows(sample, [_cut(direction, cuts[direction], line, with_values) for direction, line in lines])
+
+
+def _cut_finely(direction: int, cuts: np.ndarray, upper_cut: int, sample: str | None, parts: pa.Table) -> pa.Table:
+    """Cut the pieces of the coarse range that ends at cut number ``upper_cut`` into single ranges."""
+    line = np.sort(parts["values"].combine_chunks().flatten().to_numpy())
+    pieces = [_cut(direction, cuts, line, True)]
+    if n_ties := parts["count"].to_numpy().sum() - len(line):
+        pieces.append(([direction], [np.searchsorted(cuts, cuts[upper_cut])], [n_ties], [0], []))
+    return pa.Table.from_batches([_as_rows(sample, pieces)])
+
+
+def _cut(direction: int, cuts: np.ndarray, line: np.ndarray, with_values: bool) -> tuple[np.ndarray, ...]:
+    """The pieces of a sorted projection. A range includes its upper cut, but only in its count."""
+    numbers = np.searchsorted(cuts, line)
+    listed = (line != np.append(cuts, np.inf)[numbers]) & with_values
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    counts, lengths = np.diff(firsts, append=len(line)), np.add.reduceat(listed, firsts)
+    return np.full(len(firsts), direction), numbers[firsts], counts, lengths, line[listed]
+
+
+def _as_rows(sample: str | None, pieces: list[tuple]) -> pa.RecordBatch:
+    directions, ranges, counts, lengths, values = map(np.concatenate, zip(*pieces, strict=True))
+    return pa.record_batch(
+        {
+            "direction": pa.array(directions, pa.int32()),
+            "range": pa.array(ranges, pa.int32()),
+            "sample": pa.repeat(pa.scalar(sample, pa.string()), len(counts)),
+            "count": pa.array(counts, pa.int64()),
+            "values": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values),
+        }
+    )
 
 
 def _counts_outside(pieces: DataFrame, n_ranges: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec
+from tabweave.metrics import logistic
 from tabweave.metrics.classifiers import area_under_curve, detectability
 from tabweave.metrics.closeness import closest_real
 from tabweave.metrics.dependence import moment_gaps, score_sides
@@ -72,8 +74,10 @@ def test_closeness_to_one_real_row_or_none(spark):
     assert closest_real(rows.where("id < 0"), rows, SPEC, "id", ["row"]).collect() == []
 
 
-def test_sliced_distances(spark, either_plan, monkeypatch):
+@pytest.mark.parametrize("direct_ranges", [1024, 2])
+def test_sliced_distances(spark, either_plan, monkeypatch, direct_ranges):
     monkeypatch.setattr("tabweave.metrics.sliced._DIRECTIONS_AT_ONCE", 3)
+    monkeypatch.setattr("tabweave.metrics.sliced._DIRECT_RANGES", direct_ranges)
     (real, made), directions = samples(400), random_directions(2, count=5)
     points = table_of(spark, {"real": real, **made}).selectExpr(
         "maker", "maker = 'real' AS is_real", "array(x, y) AS v"
@@ -112,6 +116,28 @@ def test_ties_count_half_under_the_curve(spark):
     assert area_under_curve(rows.where("label"), F.col("s"), F.col("label")).first().auc is None
 
 
+@pytest.mark.parametrize(("width", "most_passes"), [(6, 10), (90, 30)])
+def test_classifiers_that_share_their_passes_each_reach_their_own_optimum(spark, monkeypatch, width, most_passes):
+    rng, owner = np.random.default_rng(0), np.repeat([-1, 0, 1, 2], [900, 500, 300, 100])
+    x = (rng.standard_normal((len(owner), width)) + 0.2 * owner[:, None]) * (rng.random((len(owner), width)) < 0.5)
+    sparse = [Vectors.sparse(width, np.flatnonzero(row), row[row != 0]) for row in x]
+    vectors = [Vectors.dense(x[i]) if i % 2 else vector for i, vector in enumerate(sparse)]
+    rows = spark.createDataFrame(list(zip(owner.tolist(), vectors)), ["owner", "features"])
+    passes, measure = [], logistic._measure
+    monkeypatch.setattr(logistic, "_measure", lambda *given: passes.append(1) or measure(*given))
+    fitted = logistic.fit_together(rows, F.col("owner") < 0, F.nullif("owner", F.lit(-1)), 3)
+
+    assert len(passes) <= most_passes
+    for number, found in enumerate(fitted):
+        own = np.isin(owner, [-1, number])
+        design, best = np.column_stack([np.ones(own.sum()), x[own]]), np.zeros(width + 1)
+        for _ in range(30):
+            chance = 1 / (1 + np.exp(-design @ best))
+            curvature = (design.T * chance * (1 - chance)) @ design + np.eye(width + 1)
+            best -= np.linalg.solve(curvature, design.T @ (chance - (owner[own] < 0)) + best)
+        np.testing.assert_allclose(found, best, atol=0.01)
+
+
 def test_a_classifier_sees_shifts_and_lost_dependence(spark):
     real, made = samples(4000)
     made = {"other half": real[2000:], **{name: made[name] for name in ("shifted", "independent", "sparse")}}
