@@ -68,12 +68,13 @@ class PhraseIndex:
         ``stop`` that overlapping occurrences of that item cover. Items without words match nothing.
 
         Items are sent to the segments in blocks of about ``block_bytes``, with a pass over the index for each.
+        Different texts under one id, or under none, are items of their own, so no id can swell a block.
         """
         item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
         staged = stage(items.select(item_id, "text").distinct())
         n_blocks, found = max(1, math.ceil(staged.n_bytes / block_bytes)), []
         for block in range(n_blocks):
-            own = staged.frame.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).toArrow()
+            own = staged.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
             searching = partial(_search_segments, _Windows(own, window), slop)
             found.append(stage(self.segments.mapInArrow(searching, _MATCHES)).frame)
         return reduce(DataFrame.union, found)
@@ -84,12 +85,12 @@ class _Windows:
 
     def __init__(self, items: pa.Table, width: int) -> None:
         data, offsets = text_bytes(whole(items["text"]))
-        words, ids = hash_words(data.lower(), offsets, _WORD_BYTES), whole(items["item_id"]).dictionary_encode()
+        words = hash_words(data.lower(), offsets, _WORD_BYTES)
         counts = np.minimum(words.lengths, np.maximum(words.lengths - width + 1, 1))
-        self.width, self.words, self.item_ids = width, words.values, ids.dictionary
+        self.width, self.words, self.item_ids = width, words.values, whole(items["item_id"])
         self.first = ranges(words.offsets[:-1], counts)
         self.length = np.repeat(np.minimum(words.lengths, width), counts)
-        self.item = np.repeat(ids.indices.to_numpy().astype(np.int64), counts)
+        self.item = np.repeat(np.arange(len(items)), counts)
 
 
 class _Postings:

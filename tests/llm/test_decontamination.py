@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave.llm.decontamination import contamination, drop_contaminated
-from tabweave.llm.phrase_index import PhraseIndex
+from tabweave.llm.phrase_index import PhraseIndex, _Windows
 from tests.llm.corpora import DOCUMENTS, edited, made_up_words, numbered
 
 ITEMS = "item_id bigint, text string"
@@ -61,6 +61,19 @@ def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark, corpus):
     assert set(index.search(benchmark, block_bytes=500).collect()) == set(index.search(benchmark).collect())
 
 
+def test_items_without_ids_are_still_dealt_over_the_blocks(spark, corpus, monkeypatch):
+    block_sizes, prepare = [], _Windows.__init__
+
+    def count_and_prepare(windows, items, width):
+        block_sizes.append(len(items))
+        prepare(windows, items, width)
+
+    monkeypatch.setattr(_Windows, "__init__", count_and_prepare)
+    benchmark = spark.range(60).selectExpr("bigint(null) AS item_id", "concat('other words ', id) AS text")
+    corpus[3].search(benchmark, block_bytes=1200)
+    assert sum(block_sizes) == 60 and max(block_sizes) < 35
+
+
 def test_only_documents_with_a_hit_are_dropped(spark, corpus, either_plan):
     rows, items, documents, index = corpus
     kept = drop_contaminated(documents, index, spark.createDataFrame(items, ITEMS))
