@@ -3,9 +3,11 @@
 1. Documents with equal sets are one class, and only its first document goes on.
 2. Screening drops the documents that share too few signatures to have any partner: nearly all of them.
 3. Each remaining set keeps its rarest signatures, just enough that every similar pair still shares one.
-4. Sets that share a kept signature meet in a group. Groups are cut into tiles of bounded size, in which
-   the sets are compared exactly. A tile returns a row for each document, never one for each pair.
-5. The tiles' local components are joined up into those of the whole corpus.
+4. Sets that share a kept signature meet in a group. In a large group, those close to a common centre are a
+   core (see :mod:`~tabweave.llm.cores`), whose links are certain without any comparison of pairs.
+5. All other pairs of a group are cut into tiles of bounded size, in which the sets are compared exactly.
+   A tile returns a row for each document, never one for each pair.
+6. The cores and the tiles' local components are joined up into those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col
 from tabweave.llm.arrays import Ragged, mix, offsets_of, ragged, ranges, slices_by_weight, starts_run
 from tabweave.llm.components import connected_components
+from tabweave.llm.cores import find_cores
 from tabweave.llm.partenum import PartEnum
 from tabweave.llm.screening import KeyLists, screen
 from tabweave.llm.texts import byte_kinds, hash_ngrams, hash_words, text_blocks, text_bytes
@@ -33,13 +36,18 @@ _MATRIX_CELLS = 1 << 22
 
 
 def similarity_join(
-    documents: DataFrame, scheme: PartEnum = PartEnum(), shingle_words: int = 5, block_rows: int = 256
+    documents: DataFrame,
+    scheme: PartEnum = PartEnum(),
+    shingle_words: int = 5,
+    block_rows: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``, the number of similar documents.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text shorter than a shingle
     is one shingle; a null text, or one without words, has none and no links. ``component_id`` is the smallest
-    id that links lead to. ``block_rows`` documents are compared with as many at a time.
+    id that links lead to. ``block_rows`` documents are compared with as many at a time. Without ``count_links``
+    there is no ``n_links``, and the same components take fewer comparisons.
 
     Rows with a null id are left out. Rows with the same id are one document, with the smallest of their texts.
     Other columns are ignored.
@@ -69,20 +77,22 @@ def similarity_join(
         texts.join(suspects.for_join(), "doc_id").mapInArrow(listing, "doc_id bigint, copies bigint, set array<bigint>")
     ).frame
 
-    found = stage_step(_compare_in_tiles(sets, _candidate_groups(sets, scheme), scheme.percent, block_rows)).frame
-    components = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "first")
-    degrees = found.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
-    return _attach(members, degrees.join(components.hint("merge"), "first", "left"), "first").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(component, first) AS component_id",
-        "coalesce(n_links, 0) + copies - 1 AS n_links",
-    )
+    groups = stage_step(_candidate_groups(sets, scheme)).frame
+    cores = find_cores(sets, groups, scheme.percent, block_rows, all_linked=count_links)
+    placed = groups.join(cores.selectExpr("doc_id", "root AS core").hint("merge"), "doc_id", "left")
+    found = stage_step(_compare_in_tiles(sets, placed, scheme.percent, block_rows).union(cores)).frame
+    links = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "first")
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component, first) AS component_id"]
+    if count_links:
+        degrees = found.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
+        links = degrees.join(links.hint("merge"), "first", "left")
+        columns.append("coalesce(n_links, 0) + copies - 1 AS n_links")
+    return _attach(members, links, "first").selectExpr(*columns)
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: PartEnum = PartEnum(), shingle_words: int = 5) -> DataFrame:
     """Keep the first document of each component, once and with all its columns, and all rows with a null id."""
-    joined = similarity_join(documents, scheme, shingle_words)
+    joined = similarity_join(documents, scheme, shingle_words, count_links=False)
     surplus = stage_step(joined.where("component_id != doc_id").select("doc_id"))
     kept = _one_row_per_id(documents).join(surplus.for_join(), "doc_id", "left_anti")
     return documents.where("doc_id IS NULL").unionByName(kept)
@@ -123,27 +133,45 @@ def _candidate_groups(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return _attach(kept, hubs, "leader").selectExpr("coalesce(hub, leader) AS group", "doc_id", "size").distinct()
 
 
+def _layouts(groups: DataFrame, block_rows: int) -> DataFrame:
+    """The ``layout`` of each group that has pairs to compare.
+
+    Its largest ``core`` fills ``n_closed`` blocks, which need not meet one another, and the rest ``n_open``.
+    """
+
+    def n_blocks(n_rows: Column, n_shingles: Column) -> Column:
+        return F.least(n_rows, F.ceil(F.greatest(n_rows / block_rows, n_shingles / _BLOCK_SHINGLES)))
+
+    by_core = groups.groupBy("group", "core").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "size", "core"))).alias("largest")
+    totals = by_core.groupBy("group").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), largest).where("n > 1")
+    core_rows, core_size = F.zeroifnull("largest.n"), F.zeroifnull("largest.size")
+    n_open = n_blocks(F.col("n") - core_rows, F.col("size") - core_size).alias("n_open")
+    layout = F.struct("group", "largest.core", n_open, n_blocks(core_rows, core_size).alias("n_closed"))
+    return totals.select("group", layout.alias("layout")).where("layout.n_open > 0")
+
+
 def _compare_in_tiles(sets: DataFrame, groups: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """For each tile and linked ``doc_id`` in it, the ``root`` of its component there and its ``n_links``."""
-    groups = stage_step(groups).frame
-    n_rows = F.count("*")
-    n_blocks = F.least(n_rows, F.ceil(F.greatest(n_rows / block_rows, F.sum("size") / _BLOCK_SHINGLES)))
-    sized = groups.groupBy("group").agg(F.when(n_rows > 1, n_blocks).alias("n_blocks")).dropna()
-    own_groups = F.sort_array(F.collect_list(F.struct("group", "n_blocks"))).alias("groups")
-    by_document = _attach(groups, sized, "group", how="inner").groupBy("doc_id").agg(own_groups)
+    own_groups = F.sort_array(F.collect_list("layout")).alias("groups")
+    laid_out = _attach(groups, _layouts(groups, block_rows), "group", how="inner")
+    by_document = laid_out.groupBy("doc_id").agg(own_groups, F.coalesce(F.min("core"), "doc_id").alias("core"))
     n_tasks = parallelism(sets.sparkSession)
+    closed_block, open_block = "n_open + pmod(xxhash64(doc_id), n_closed)", "pmod(xxhash64(doc_id), n_open)"
     return (
         sets.join(by_document.hint("shuffle_hash"), "doc_id")
         .selectExpr("*", "posexplode(groups) AS (place, own)")
-        .selectExpr("*", "pmod(xxhash64(doc_id), own.n_blocks) AS block")
-        .selectExpr("*", "explode(sequence(0L, own.n_blocks - 1)) AS other")
+        .selectExpr("*", "own.group", "own.n_open", "own.n_closed", "core <=> own.core AS is_closed")
+        .selectExpr("*", f"if(is_closed, {closed_block}, {open_block}) AS block")
+        .selectExpr("*", "explode(sequence(0L, n_open + if(is_closed, 0, n_closed) - 1)) AS other")
         .selectExpr(
-            "own.group",
+            "group",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
             # A group's tiles go to consecutive tasks, where a hash would give some tasks several of them.
-            f"int(pmod(hash(own.group) + high * (high + 1) div 2 + low, {n_tasks})) AS task",
+            f"int(pmod(hash(group) + low * (n_open + n_closed) - low * (low + 1) div 2 + high, {n_tasks})) AS task",
             "block",
+            "core",
             "slice(groups.group, 1, place) AS earlier_groups",
             *sets.columns,
         )
@@ -204,14 +232,14 @@ def _signature_rows(scheme: PartEnum, batches: Iterable[pa.RecordBatch]) -> Iter
 
 
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Link one block's sets with the other's. A pair that is in several groups counts in the first of them."""
+    """Link one block's sets with the other's. A pair counts in its core if it has one, else in its first group."""
     tile = tile.sort_by("doc_id")
-    doc_ids, copies, block = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
+    doc_ids, copies, block, core = (tile[name].to_numpy() for name in ("doc_id", "copies", "block", "core"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right, sets = np.flatnonzero(block == low), np.flatnonzero(block == high), ragged(tile["set"])
     summed_sizes = sets.lengths[left, None] + sets.lengths[right]
     linked = (100 + percent) * _overlaps(sets, left, right) >= percent * summed_sizes
-    linked &= _overlaps(ragged(tile["earlier_groups"]), left, right) == 0
+    linked &= (core[left, None] != core[right]) & (_overlaps(ragged(tile["earlier_groups"]), left, right) == 0)
     one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
     one, other = np.concatenate([left[one], right[other]]), np.concatenate([right[other], left[one]])
 

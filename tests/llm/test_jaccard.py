@@ -1,12 +1,14 @@
 """The similarity join against all pairs, its signatures against their guarantee, and components against a walk."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabweave.llm import jaccard
 from tabweave.llm.arrays import Ragged, mix, offsets_of
 from tabweave.llm.components import connected_components
 from tabweave.llm.jaccard import drop_near_duplicates, similarity_join
@@ -29,8 +31,8 @@ def all_pairs(texts, percent):
     links = [
         (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= percent * len(a | b)
     ]
-    label = smallest_reachable(range(len(sets)), links)
-    return [(i, len(own), label[i], sum(i in link for link in links)) for i, own in enumerate(sets)]
+    label, n_links = smallest_reachable(range(len(sets)), links), Counter(i for link in links for i in link)
+    return [(i, len(own), label[i], n_links[i]) for i, own in enumerate(sets)]
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,29 @@ def test_no_link_is_lost_when_signatures_reach_their_buckets_in_two_shuffles(spa
     assert sorted(map(tuple, similarity_join(numbered(spark, texts)).collect())) == all_pairs(texts, 80)
 
 
+@pytest.mark.parametrize(("count_links", "n_changes"), [(True, 2), (False, 4)])
+def test_a_large_family_is_linked_exactly_with_few_comparisons(spark, monkeypatch, count_links, n_changes):
+    def variant(number, changes):
+        places = rng.sample(range(len(original)), changes)
+        return " ".join(f"new{number}" if place in places else word for place, word in enumerate(original))
+
+    def counting(tile, percent):
+        blocks = tile["block"].to_pylist()
+        n_pairs.add(blocks.count(tile["low"][0].as_py()) * blocks.count(tile["high"][0].as_py()))
+        return compare(tile, percent)
+
+    rng, compare, n_pairs = random.Random(3), jaccard._compare_tile, spark.sparkContext.accumulator(0)
+    # With 180 shingles, a text with four changed words is just linked to the original, and so are two with two.
+    original = made_up_words(rng, 184)
+    family = [variant(number, changes) for number, changes in enumerate([0, *[n_changes] * 600, *[3, 5, 6, 9] * 4])]
+    family += family[:30]
+    rng.shuffle(family)
+    monkeypatch.setattr(jaccard, "_compare_tile", counting)
+    joined = similarity_join(numbered(spark, family), block_rows=32, count_links=count_links).collect()
+    assert sorted(map(tuple, joined)) == [row if count_links else row[:3] for row in all_pairs(family, 80)]
+    assert 0 < n_pairs.value < 50 * len(family)
+
+
 @pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(50, 2, 1), PartEnum(95, 5, 1), PartEnum(100)])
 def test_sets_right_at_the_threshold_share_the_promised_signatures(scheme):
     rng = np.random.default_rng(1)
