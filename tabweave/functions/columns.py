@@ -45,3 +45,8 @@ def doubles(values: Iterable[float]) -> Column:
 def texts(values: Iterable[str]) -> Column:
     """A constant ``array<string>``, handed to Spark in one piece."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns but those that hold a map, which Spark refuses to hash."""
+    return [col(name) for name, kind in rows.dtypes if "map<" not in kind]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabweave.functions.numeric import finite_or_null
 from tabweave.operators.margins import VALUE_KEY, Margins, cumulate, value_counts
 from tabweave.operators.training_logs import EPOCH, latest_entries
-from tabweave.sources.commits import CommitLog, KeyedTable, MergedTable
+from tabweave.sources.commits import KeyedTable, MergedTable
 from tabweave.spec import TableSpec
 from tabweave.workspace import concurrently, stage
 
@@ -16,32 +16,37 @@ _METRICS = ("w_distance", "d_loss", "swd")
 
 
 class StoredMargins:
-    """Value distributions kept in a folder. After any loads they equal a fit on all of them at once."""
+    """Value distributions kept in a folder. After any loads they equal a fit on all of them at once.
+
+    A load writes the counts of its own values only. One new value moves the rank of every larger one,
+    so ranks are worked out when the table is read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.versions, self.spec = CommitLog(spark, path), spec
+        self.counts, self.spec = MergedTable(spark, path, self._summed), spec
 
     def merge(self, load: str | int, rows: DataFrame) -> None:
         """Add the complete ``rows`` of the load called ``load``."""
-        merged = self.versions.labels()
-        if str(load) in merged:
-            return
-        counts = value_counts(rows, self.spec).withColumn("n_before", F.lit(0).cast("bigint"))
-        if merged:
-            stored = self.table().select(*VALUE_KEY, "n_rows", F.col("n_rows").alias("n_before"))
-            both = counts.unionByName(stored).groupBy(*VALUE_KEY)
-            counts = both.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_before").alias("n_before"))
-        # One new value moves the rank of every larger one, so each load writes a whole version.
-        self.versions.commit(load, cumulate(counts))
+        added = F.struct(F.lit(self._n_loads + 1).alias("load"), "n_rows")
+        self.counts.add(load, value_counts(rows, self.spec).withColumn("last_added", added))
 
     def table(self) -> DataFrame:
         """The columns of ``Margins.table`` and ``n_before``, each value's count before the last load."""
-        return self.versions.latest()
+        n_before = F.expr(f"n_rows - if(last_added.load = {self._n_loads}, last_added.n_rows, 0)")
+        return cumulate(self.counts.read().withColumn("n_before", n_before).drop("last_added"))
 
     def margins(self) -> Margins:
         """The current distributions as a model."""
         return Margins.from_cumulated(self.table().drop("n_before"), self.spec)
 
+    @property
+    def _n_loads(self) -> int:
+        return len(self.counts.log.labels())
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*VALUE_KEY).agg(F.sum("n_rows").alias("n_rows"), F.max("last_added").alias("last_added"))
+
 
 class MetricHistory:
     """One row per run, epoch and metric, kept current as log entries arrive in any order."""

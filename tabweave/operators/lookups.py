@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import col, hashable_columns
 from tabweave.workspace import Staged, parallelism, stage, task_rows
 
 _CHUNK = 8192
@@ -41,7 +41,7 @@ def look_up(
     right = table.frame.hint("broadcast" if is_broadcast else "merge")
     if not is_broadcast and (hot := _hot_keys(rows if probes is None else probes, keys)).n_rows:
         # A row and its partition are the same when a task runs again; the partition tells exact copies apart.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), "_ways")
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), "_ways")
         rows = _with_ways(rows, keys, hot).withColumn("_salt", salt).drop("_ways")
         repeated = _with_ways(table.frame, {name: F.col(name) for name in keys}, hot)
         right = repeated.withColumn("_way", F.expr("explode(sequence(0, _ways - 1))")).drop("_ways").hint("merge")
@@ -82,7 +82,7 @@ def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
         .where("_times > 0")
         .withColumn("_stretch", steps("0L", "_times", _CHUNK**2))
         .withColumn("_chunk", steps("_stretch", str(_CHUNK**2), _CHUNK))
-        .repartition(parallelism(rows.sparkSession), *_hashable_columns(rows), "_chunk")
+        .repartition(parallelism(rows.sparkSession), *hashable_columns(rows), "_chunk")
     )
     return chunks.withColumn(index, steps("_chunk", str(_CHUNK), 1)).drop("_times", "_stretch", "_chunk")
 
@@ -128,7 +128,3 @@ def _with_ways(rows: DataFrame, keys: Mapping[str, Column], hot: Staged) -> Data
     same_key = reduce(and_, (value.eqNullSafe(F.col(f"_hot{name}")) for name, value in keys.items()))
     joined = rows.join(hot.for_join(), same_key, "left")
     return joined.select(*map(col, rows.columns), F.expr("coalesce(_ways, 1) AS _ways"))
-
-
-def _hashable_columns(rows: DataFrame) -> list[Column]:
-    return [col(name) for name, kind in rows.dtypes if "map<" not in kind]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabweave.functions.columns import col
+from tabweave.functions.columns import col, hashable_columns
 from tabweave.operators.lookups import look_up
 from tabweave.sources import files
 from tabweave.workspace import Staged
@@ -56,10 +56,6 @@ class CommitLog:
         paths = [f"{self.path}/{folders[str(label)]}" for label in (folders if labels is None else labels)]
         return self.spark.read.load(paths, format="parquet", schema=self._schema)
 
-    def latest(self) -> DataFrame:
-        """The rows of the last commit, for logs in which each commit is a whole new version."""
-        return self.read(self.labels()[-1:])
-
     def _folders(self) -> dict[str, str]:
         """The folder of each label. The one writer knows them all, so only readers and a new writer list them."""
         if self._written is not None:
@@ -88,7 +84,8 @@ class MergedTable:
         labels = self.log.labels()
         if labels and len(labels) % self.snapshot_every == 0 and str(label) not in labels:
             rows = self.merge(self._since_snapshot().unionByName(rows)).select(*map(col, rows.columns))
-            rows = rows.orderBy(col(rows.columns[0]))
+            # The hash lets a frequent value of the first column spread over many tasks.
+            rows = rows.orderBy(col(rows.columns[0]), F.hash(*hashable_columns(rows)))
         return self.log.commit(label, rows)
 
     def read(self, only: Staged | None = None) -> DataFrame:

@@ -58,6 +58,20 @@ def test_sums_survive_snapshots_and_repeated_loads(spark, tmp_path, monkeypatch)
     assert total.read().collect() == [(15,)]
 
 
+def test_a_load_stores_its_own_values_only_and_counts_survive_a_snapshot(spark, tmp_path, monkeypatch):
+    def after(load, values):
+        stored = StoredMargins(spark, str(tmp_path), TableSpec([Field("x", FieldType.INTEGER)]))
+        stored.merge(load, spark.createDataFrame([(x,) for x in values], "x int"))
+        return sorted(stored.table().select("field_value", "n_before", "n_rows", "n_below").collect())
+
+    monkeypatch.setattr(MergedTable, "snapshot_every", 2)
+    assert after("a", [1, 3, 3, 5]) == [(1, 0, 1, 0), (3, 0, 2, 1), (5, 0, 1, 3)]
+    assert after("b", [2, 3]) == [(1, 1, 1, 0), (2, 0, 1, 1), (3, 2, 3, 2), (5, 1, 1, 5)]
+    assert CommitLog(spark, str(tmp_path)).read(["b"]).count() == 2
+    assert after("c", [1]) == after("b", [2, 3]) == [(1, 1, 2, 0), (2, 1, 1, 2), (3, 3, 3, 3), (5, 1, 1, 6)]
+    assert after("d", []) == [(1, 2, 2, 0), (2, 1, 1, 2), (3, 3, 3, 3), (5, 1, 1, 6)]
+
+
 @pytest.mark.parametrize("order", ["aab", "ba"])
 def test_history_does_not_depend_on_the_order_of_loads(spark, tmp_path, order):
     steps = {"a": [(1, 1, 1, 1, 1.0, 5.0), (2, 1, 1, 2, 3.0, None)], "b": [(3, 1, 1, 1, 2.0, None)]}
