@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.operators.lookups import look_up
-from tabweave.workspace import stage_step
+from tabweave.workspace import stage_afresh
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges. A step is a minimum by node and a salted join, so a hub's edges never meet in one task.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links = stage_step(ends.where("node != parent").distinct()).frame
+    links = stage_afresh(ends.where("node != parent").distinct()).frame
     while not _are_stars(links):
         lifted = _with_lowest(links, "parent").select("node", F.coalesce("lowest", "parent").alias("parent"))
-        merged = _with_lowest(stage_step(lifted).frame, "node").selectExpr(
+        merged = _with_lowest(stage_afresh(lifted).frame, "node").selectExpr(
             "if(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
-        links = stage_step(merged.distinct()).frame
+        links = stage_afresh(merged.distinct()).frame
     return links.withColumnRenamed("parent", "component")
 
 

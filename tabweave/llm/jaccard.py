@@ -17,18 +17,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import col
-from tabweave.llm.arrays import Ragged, mix, offsets_of, ragged, ranges, slices_by_weight, starts_run
+from tabweave.llm.arrays import Ragged, mix, offsets_of, ragged, starts_run
 from tabweave.llm.components import connected_components
 from tabweave.llm.cores import find_cores
 from tabweave.llm.partenum import PartEnum
+from tabweave.llm.rarest import rarest_shared
 from tabweave.llm.screening import KeyLists, screen
 from tabweave.llm.texts import byte_kinds, hash_ngrams, hash_words, text_blocks, text_bytes
 from tabweave.operators.lookups import look_up
-from tabweave.workspace import parallelism, spread_scan, stage_step
+from tabweave.workspace import Staged, parallelism, spread_scan, stage_afresh, stage_step
 
 _NOT_WHITE_SPACE = byte_kinds(rb"[^\x20\x09-\x0D]")
 _BLOCK_SHINGLES = 500_000
@@ -73,11 +74,11 @@ def similarity_join(
     screened = screen(firsts, partial(_signature_lists, scheme, shingle_words), n_shingles)
     suspects = stage_step(members.select("doc_id", "copies").join(screened.hint("merge"), "doc_id"))
     listing = partial(_shingle_lists, shingle_words)
-    sets = stage_step(
+    listed = stage_step(
         texts.join(suspects.for_join(), "doc_id").mapInArrow(listing, "doc_id bigint, copies bigint, set array<bigint>")
-    ).frame
+    )
 
-    groups = stage_step(_candidate_groups(sets, scheme)).frame
+    sets, groups = listed.frame, stage_afresh(_candidate_groups(listed, scheme)).frame
     cores = find_cores(sets, groups, scheme.percent, block_rows, all_linked=count_links)
     placed = groups.join(cores.selectExpr("doc_id", "root AS core").hint("merge"), "doc_id", "left")
     found = stage_step(_compare_in_tiles(sets, placed, scheme.percent, block_rows).union(cores)).frame
@@ -111,21 +112,9 @@ def _attach(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> D
     return look_up(rows, stage_step(table), on, how=how, may_broadcast=False)
 
 
-def _candidate_groups(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+def _candidate_groups(sets: Staged, scheme: PartEnum) -> DataFrame:
     """Rows of ``group``, ``doc_id`` and ``size`` such that any two similar sets are in some group together."""
-    schema = "doc_id bigint, size int, band int, reach int, part int, signature bigint"
-    signed = sets.select("doc_id", "set").mapInArrow(partial(_signature_rows, scheme), schema)
-    shared = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
-    counted = _attach(signed, shared, "signature").repartition("doc_id")
-
-    # Of two similar sets, take the rarest signature that they share. Differences must have spoilt all rarer
-    # ones: one for a part's first signature, and another for its last. Beyond a set's reach that cannot be.
-    rarest_first = [F.col("n").asc_nulls_first(), "signature"]
-    place = F.row_number().over(Window.partitionBy("doc_id", "band", "part").orderBy(*rarest_first))
-    rarer = Window.partitionBy("doc_id", "band").orderBy(*rarest_first).rowsBetween(Window.unboundedPreceding, -1)
-    priced = counted.withColumn("cost", place.isin(1, scheme.cells).cast("int"))
-    within_reach = priced.withColumn("spent", F.sum("cost").over(rarer)).where("n > 1 AND coalesce(spent, 0) <= reach")
-    kept = stage_step(within_reach.select("doc_id", "size", "leader").distinct()).frame
+    kept = stage_step(rarest_shared(sets, scheme)).frame
 
     # Any function of the signature may name its group. Its leader's leader puts a family of near copies in one
     # or two groups, not in one for each signature, and cannot chain unrelated documents together.
@@ -210,27 +199,6 @@ def _shingle_lists(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch([block["doc_id"], block["copies"], sets], ["doc_id", "copies", "set"])
 
 
-def _signature_rows(scheme: PartEnum, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices_by_weight(batch["set"].value_lengths().to_numpy(), _BLOCK_SHINGLES):
-            sets = ragged(batch["set"][rows])
-            signed = scheme.sign(sets)
-            entry = signed.hashes.owners
-            numbers = {
-                "size": sets.lengths[signed.row][entry],
-                "band": signed.band[entry],
-                "reach": signed.reach[entry],
-                "part": ranges(0, signed.hashes.lengths) // scheme.cells,
-            }
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows].to_numpy()[signed.row][entry],
-                    **{name: column.astype(np.int32) for name, column in numbers.items()},
-                    "signature": signed.hashes.values.view(np.int64),
-                }
-            )
-
-
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Link one block's sets with the other's. A pair counts in its core if it has one, else in its first group."""
     tile = tile.sort_by("doc_id")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.llm.arrays import Ragged, mix, starts_run, whole
+from tabweave.llm.arrays import Ragged, blobs, mix, starts_run, whole
 from tabweave.llm.texts import text_blocks, text_bytes
 
 _KEYS_PER_BUCKET = 1_000_000
@@ -103,8 +103,8 @@ def _parcels(buckets: np.ndarray, run: int, *contents: np.ndarray) -> pa.RecordB
     numbers, places = np.divmod(buckets, run)
     order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(starts_run(numbers[order]))
-    blobs = [_blobs(column[order], firsts) for column in (*contents, places.astype(_PACKED["places"]))]
-    return pa.record_batch([(numbers[order[firsts]] * run).astype(np.int32), *blobs], ["bucket", *_PACKED])
+    packed = [blobs(column[order], firsts) for column in (*contents, places.astype(_PACKED["places"]))]
+    return pa.record_batch([(numbers[order[firsts]] * run).astype(np.int32), *packed], ["bucket", *_PACKED])
 
 
 def _unpack(parcels: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
@@ -121,8 +121,3 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_shared = is_repeat.copy()
     is_shared[order[later - 1]] = True
     return is_shared, is_repeat
-
-
-def _blobs(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])

@@ -132,6 +132,21 @@ def stage_step(rows: DataFrame) -> Staged:
         return stage(rows)
 
 
+def stage_afresh(rows: DataFrame) -> Staged:
+    """:func:`stage_step` for rows that are joined to themselves over and over, as in a loop.
+
+    A checkpoint inherits its plan's size estimate, and a join's estimate is the product of its sides'. That number
+    would get several times more digits with each turn, until the driver did nothing but multiply. A table made
+    from the stored rows starts without one.
+    """
+    spark = rows.sparkSession
+
+    def anew(stored: DataFrame) -> DataFrame:
+        return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.javaRDD(), stored._jdf.schema()), spark)
+
+    return stage_step(rows).view(anew)
+
+
 def stage_all(*tables: DataFrame | Staged) -> list[Staged]:
     """Stage several independent results side by side."""
     if not tables:

@@ -14,7 +14,7 @@ from tabweave.llm.components import connected_components
 from tabweave.llm.jaccard import drop_near_duplicates, similarity_join
 from tabweave.llm.partenum import PartEnum
 from tests.llm.corpora import DOCUMENTS, edited, made_up_words, numbered
-from tests.support import LARGE_PLANS, settings
+from tests.support import LARGE_PLANS, estimate_digits, settings
 
 
 def smallest_reachable(nodes, links):
@@ -125,3 +125,9 @@ def test_components_of_a_shuffled_path_a_hub_and_a_loop(spark):
     found = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert found == {node: first for node, first in expected.items() if node != first}
+
+
+def test_planning_does_not_get_harder_with_each_step_towards_the_components(spark):
+    found = connected_components(spark.range(12).selectExpr("id", "id + 1 AS next"))
+    assert dict(found.collect()) == dict.fromkeys(range(1, 13), 0)
+    assert estimate_digits(found) < 30

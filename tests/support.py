@@ -38,6 +38,12 @@ def current(spark, folder):
     return Path(current_version(spark, str(folder)))
 
 
+def estimate_digits(rows):
+    """The length of the number that Spark's planner takes for the size of ``rows``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    return int(size.partition("E+")[2].partition(" ")[0] or 0)
+
+
 def run_sql(folder, statement):
     connection = duckdb.connect()
     for name in SCHEMAS:
