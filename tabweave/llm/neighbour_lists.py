@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabweave.llm.arrays import Ragged, place_in_run, ragged, starts_run
 
@@ -73,13 +75,17 @@ class Vectors:
         return pc.index_in(nodes, self.rows["node"]).to_numpy()
 
 
-def count_blocks(spark: SparkSession, n_entries: int, n_requests: int, n_nodes: int, node_bytes: float) -> int:
+def count_blocks(
+    spark: SparkSession, n_entries: int, n_requests: int, n_vectors: int, vector_bytes: float, n_resident: int = 0
+) -> int:
     """The fewest blocks for which a task holds neither too many entries nor too many bytes of vectors.
 
-    Each further block needs its own copy of the vectors that it names, though never more than all of them.
+    Each further block needs its own copy of the vectors that it names, though never more than all ``n_vectors``.
+    Another ``n_resident`` vectors are dealt out over the blocks.
     """
-    by_vectors = n_requests * node_bytes / _BLOCK_BYTES if n_nodes * node_bytes > _BLOCK_BYTES else 1
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_entries / _BLOCK_ENTRIES), math.ceil(by_vectors))
+    n_held = n_resident + (n_requests if n_vectors * vector_bytes > _BLOCK_BYTES else 0)
+    by_vectors = math.ceil(n_held * vector_bytes / _BLOCK_BYTES)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_entries / _BLOCK_ENTRIES), by_vectors)
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
@@ -92,13 +98,48 @@ def with_vectors(
 ) -> DataFrame:
     """The lists that ``work`` makes of each block of rows and the ``nodes`` named in their array ``wanted``.
 
-    A block gets each vector once, however many of its rows name it.
+    A block gets each vector once, however many of its rows name it. Requests and vectors travel in parcels.
     """
     rows = _with_block(rows, n_blocks)
-    requests = rows.select("block", F.explode(wanted).alias("node")).distinct()
-    sent = requests.join(nodes.hint("merge"), "node")
+    requests = _in_tasks(rows.select("block", wanted), n_blocks).applyInArrow(
+        lambda own: _request(own, wanted, n_blocks), "block int, asker int, nodes array<bigint>"
+    )
+    sent = at_nodes(requests, nodes, n_blocks, _answer, "block int, parcel binary")
     pairs = _in_tasks(rows, n_blocks).cogroup(_in_tasks(sent, n_blocks))
-    return pairs.applyInArrow(lambda own, vectors: work(own, Vectors(vectors)), LISTS)
+    return pairs.applyInArrow(lambda own, parcels: work(own, _unpack(parcels)), LISTS)
+
+
+def at_nodes(
+    rows: DataFrame, nodes: DataFrame, n_blocks: int, work: Callable[[pa.Table, Vectors], pa.Table], schema: str
+) -> DataFrame:
+    """What ``work`` makes of the rows sent to each ``block`` and the ``nodes`` whose numbers leave that remainder."""
+    homes = nodes.withColumn("block", F.pmod("node", F.lit(n_blocks)).cast("int"))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    pairs = _in_tasks(rows, n_blocks).cogroup(_in_tasks(homes, n_blocks))
+    return pairs.applyInArrow(lambda own, vectors: work(own, Vectors(vectors)) if len(own) else nothing, schema)
+
+
+def _request(rows: pa.Table, wanted: str, n_blocks: int) -> pa.Table:
+    nodes = np.sort(pc.unique(pc.list_flatten(rows[wanted])).to_numpy())
+    nodes = nodes[np.argsort(nodes % n_blocks, kind="stable")]
+    homes = (nodes % n_blocks).astype(np.int32)
+    firsts = np.flatnonzero(starts_run(homes))
+    lists = Ragged(np.append(firsts, len(nodes)), nodes).to_arrow()
+    return pa.table({"block": homes[firsts], "asker": pa.repeat(rows["block"][0], len(firsts)), "nodes": lists})
+
+
+def _answer(requests: pa.Table, vectors: Vectors) -> pa.Table:
+    asked, held, parcels = ragged(requests["nodes"]), vectors.rows.combine_chunks(), []
+    for rows in np.split(vectors.find(asked.values), asked.offsets[1:-1]):
+        parcel = pa.BufferOutputStream()
+        with pa.ipc.new_stream(parcel, held.schema) as stream:
+            stream.write_table(held.take(rows))
+        parcels.append(pa.array([parcel.getvalue().to_pybytes()]))
+    return pa.table({"block": requests["asker"], "parcel": pa.chunked_array(parcels)})
+
+
+def _unpack(parcels: pa.Table) -> Vectors:
+    return Vectors(pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"]))
 
 
 def _with_block(rows: DataFrame, n_blocks: int) -> DataFrame:

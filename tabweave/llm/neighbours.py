@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance: greedy search in a graph that NN-descent built.
 
 The graph stays a table. All queries walk it together: each step joins the nodes that they want to
-expand to those nodes' links, and the links to their vectors. No machine needs to hold the whole graph.
+expand to those nodes' links, and takes the queries to the blocks that hold the links' vectors. No machine
+needs to hold the whole graph.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabweave.llm.arrays import ragged, starts_run
-from tabweave.llm.neighbour_lists import Links, Vectors, count_blocks, with_vectors
+from tabweave.llm.arrays import Ragged, ragged, starts_run
+from tabweave.llm.neighbour_lists import LISTS, Links, Vectors, at_nodes, by_block, count_blocks
 from tabweave.llm.nn_descent import descend
 from tabweave.operators.ordering import number_rows
 from tabweave.sources import files
-from tabweave.workspace import stage, stage_step
+from tabweave.workspace import stage, stage_afresh, stage_step
 
 _PAIRS_AT_ONCE = 2048
 
@@ -99,7 +100,7 @@ class NeighbourGraph:
     def _walk(self, queries: DataFrame, n_queries: int, beam: int) -> DataFrame:
         """Each query's final beam."""
         n_tries = n_queries * beam * 2 * self.degree
-        n_blocks = count_blocks(queries.sparkSession, n_tries, n_tries, self.n_nodes, 8 * self.width)
+        n_blocks = count_blocks(queries.sparkSession, n_tries, n_tries, n_queries, 8 * self.width, self.n_nodes)
         stride, n_starts = self.n_nodes // beam or 1, min(beam, self.n_nodes)
         scattered = F.transform(
             F.array_repeat(F.hash("owner"), n_starts),
@@ -107,17 +108,22 @@ class NeighbourGraph:
         )
         at_home = queries.join(self.nodes.hint("merge"), F.col("query") == F.col("vector"))
         tries = queries.select("owner", scattered.alias("links")).union(at_home.select("owner", "links"))
-        rows, vectors = _stack(queries, tries), self.nodes.select("node", "vector")
+        rows, vectors, known = _stack(queries, tries), self.nodes.select("node", "vector"), []
+        visit = f"block int, owner bigint, query {dict(queries.dtypes)['query']}, radius float, links array<bigint>"
         while True:
-            stepped = with_vectors(rows, "links", vectors, n_blocks, partial(_advance, beam))
+            visits = by_block(rows, n_blocks).applyInArrow(lambda own: _plan_visits(own, n_blocks), visit)
+            met = _stack(at_nodes(visits, vectors, n_blocks, partial(_measure, beam), LISTS), *known)
+            stepped = by_block(met, n_blocks).applyInArrow(lambda own: Links.of(own).nearest(beam).to_lists(), LISTS)
             progress = Observation()
             is_moving = F.array_contains(F.slice("is_new", 1, beam // 4), True)
-            beams = stage_step(stepped.observe(progress, F.count_if(is_moving).alias("moving"))).frame
+            beams = stage_afresh(stepped.observe(progress, F.count_if(is_moving).alias("moving"))).frame
             if not progress.get["moving"]:
                 return beams
             entries = beams.where(is_moving).select("owner", F.inline(F.arrays_zip("near", "is_new")))
             tries = entries.where("is_new").join(self.nodes.hint("merge"), F.col("near") == F.col("node"))
-            rows = _stack(queries, tries.select("owner", "links"), beams)
+            radii = beams.select("owner", F.get("distance", beam - 1).alias("radius"))
+            rows = _stack(queries, tries.select("owner", "links"), radii)
+            known = [beams.withColumn("is_new", F.array_repeat(F.lit(False), F.size("near")))]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -133,22 +139,39 @@ def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def _advance(beam: int, rows: pa.Table, vectors: Vectors) -> pa.Table:
-    """Measure the links that a block of queries tries, and merge them into the beams, whose entries are now old."""
-    queries = rows.filter(rows["query"].is_valid()).sort_by("owner")
-    owners, points = queries["owner"].to_numpy(), ragged(queries["query"]).values.reshape(len(queries), -1)
-    links = ragged(rows["links"])
-    askers = np.repeat(owners.searchsorted(rows["owner"].to_numpy()), links.lengths)
-    pairs = np.sort(askers << 32 | vectors.find(links.values))
-    query, row = np.divmod(pairs[starts_run(pairs)], 1 << 32)
-
+def _plan_visits(rows: pa.Table, n_blocks: int) -> pa.Table:
+    """A row for each query and each block of nodes in which it tries links, with the ``radius`` of its beam."""
+    queries, links = rows.filter(rows["query"].is_valid()).sort_by("owner"), ragged(rows["links"])
+    askers = queries["owner"].to_numpy().searchsorted(rows["owner"].to_numpy())
+    radii = np.full(len(queries), np.inf, np.float32)
+    if "radius" in rows.column_names:
+        np.minimum.at(radii, askers, rows["radius"].fill_null(np.inf).to_numpy())
+
+    place, block = np.divmod(links.values, n_blocks)
+    n_places = place.max(initial=0) + 1
+    tries = np.sort((np.repeat(askers, links.lengths) * n_blocks + block) * n_places + place)
+    visit, place = np.divmod(tries[starts_run(tries)], n_places)
+    firsts = np.flatnonzero(starts_run(visit))
+    query, block = np.divmod(visit[firsts], n_blocks)
+    return pa.table(
+        {
+            "block": block.astype(np.int32),
+            "owner": queries["owner"].take(query),
+            "query": queries["query"].take(query),
+            "radius": radii[query],
+            "links": Ragged(np.append(firsts, len(visit)), place * n_blocks + visit % n_blocks).to_arrow(),
+        }
+    )
+
+
+def _measure(beam: int, visits: pa.Table, vectors: Vectors) -> pa.Table:
+    """Measure the links that queries try in one block of nodes, and keep those that may enter their beams."""
+    points, links = ragged(visits["query"]).values.reshape(len(visits), -1), ragged(visits["links"])
+    query, row = links.owners, vectors.find(links.values)
     distance = np.empty(len(query), np.float32)
     for start in range(0, len(query), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
         gaps = np.subtract(points[query[some]], vectors.matrix[row[some]], dtype=np.float64)
         distance[some] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-    met = [Links(owners[query], vectors.rows["node"].to_numpy()[row], distance, np.ones(len(row), bool))]
-    if "near" in rows.column_names:
-        known = Links.of(rows)
-        met.append(known._replace(is_new=np.zeros(len(known.near), bool)))
-    return Links.concatenate(met).nearest(beam).to_lists()
+    met = Links(visits["owner"].to_numpy()[query], links.values, distance, np.ones(len(row), bool))
+    return met.take(distance <= visits["radius"].to_numpy()[query]).nearest(beam).to_lists()

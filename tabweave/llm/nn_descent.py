@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabweave.llm.arrays import ragged, ranges
 from tabweave.llm.neighbour_lists import LISTS, Links, Vectors, by_block, count_blocks, with_vectors
-from tabweave.workspace import Staged, stage_step
+from tabweave.workspace import Staged, stage_afresh
 
 _LISTS_AT_ONCE = 32
 # A member hears of this many others from each list. It is in dozens of lists, so it misses next to nothing.
@@ -48,7 +48,7 @@ def descend(nodes: Staged, degree: int, tolerance: float, seed: int) -> DataFram
 
         progress = Observation()
         counts = F.expr("sum(size(array_remove(is_new, false))) AS renewed"), F.expr("sum(size(near)) AS entries")
-        lists = stage_step(merged.observe(progress, *counts)).frame
+        lists = stage_afresh(merged.observe(progress, *counts)).frame
         if (progress.get["renewed"] or 0) <= tolerance * (progress.get["entries"] or 0):
             return lists.select("owner", "near")
 

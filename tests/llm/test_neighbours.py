@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave.llm.neighbours import NeighbourGraph
+from tests.support import estimate_digits
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
@@ -48,3 +49,12 @@ def test_few_rows_with_ties_and_unusable_vectors_are_exact(spark):
 def test_without_other_rows_nothing_is_found(spark, rows):
     table = spark.createDataFrame(rows, EMBEDDINGS)
     assert NeighbourGraph.build(table).search(table).collect() == []
+
+
+def test_planning_does_not_get_harder_with_each_step_of_descent_and_search(spark):
+    vectors = dict(enumerate(np.random.default_rng(1).standard_normal((400, 4)).tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
+    graph = NeighbourGraph.build(rows, degree=8)
+    found = graph.search(rows.where("vec_id < 3"), beam=32)
+    assert sorted(found.collect()) == [(*row[:3], pytest.approx(row[3])) for row in brute_force(vectors, range(3))]
+    assert estimate_digits(graph.nodes) < 100 and estimate_digits(found) < 150
