@@ -1,6 +1,6 @@
 """Data-parallel training by rounds: every shard improves the same weights, and Spark averages the results.
 
-A round is one job. Each task takes a shard of about ``shard_rows`` rows and goes through it ``passes``
+A round is one job. Each task takes some shards of about ``shard_rows`` rows and goes through each ``passes``
 times, at every size of table. Shards are fixed by a hash of the row's key, so the weights do not
 depend on the cluster or the input's partitioning, and a lost task gives the same result again.
 """
@@ -8,16 +8,18 @@ depend on the cluster or the input's partitioning, and a lost task gives the sam
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabweave.functions.arrow import to_matrix
@@ -35,15 +37,7 @@ FAN_IN = 32
 
 _ENTRIES_AT_ONCE = 1 << 22
 _LINEAR_BATCH = 512
-_RESULT = pa.schema(
-    {
-        "shard": pa.int32(),
-        "n_rows": pa.int64(),
-        "name": pa.string(),
-        "shape": pa.list_(pa.int32()),
-        "entries": pa.list_(pa.float64()),
-    }
-)
+_RESULT = "shard int, n_rows bigint, arrays binary"
 
 Work = Callable[[Iterator[np.ndarray], np.random.Generator], Weights]
 """What a shard does with its minibatches and its own random generator."""
@@ -67,15 +61,28 @@ class LinearFit(NamedTuple):
     shares: np.ndarray
 
 
+class _Result(NamedTuple):
+    """The arrays that a shard gives, or the mean of those of several."""
+
+    shard: int
+    n_rows: int
+    arrays: Weights
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """A cleaned table, split into encoded training shards and untouched hold-out rows."""
+    """A cleaned table, split into encoded training shards and untouched hold-out rows.
+
+    ``shards`` has one row for each shard, with its rows as a packed matrix, and ``per_task`` of them to a partition.
+    """
 
     source: Source
     margins: Margins
     blocks: LevelBlocks
     shards: Staged
     n_shards: int
+    per_task: int
+    n_train: int
     holdout: DataFrame
     seed: int
 
@@ -105,13 +112,11 @@ class TrainingSet:
             below(n_shards, F.col("_bits"), "shard").cast("int").alias("shard"),
             vector_of(source.spec.modelled.names).cast("array<float>").alias("row"),
         )
-        shards = stage(encoded.repartitionById(n_shards, "shard").sortWithinPartitions("_bits").drop("_bits"))
-        return cls(source, margins, blocks, shards, n_shards, values.frame.where(held_out), seed)
-
-    @property
-    def n_train(self) -> int:
-        """The number of training rows."""
-        return self.shards.n_rows
+        per_task = _shards_per_task(n_shards, train.sparkSession.sparkContext.defaultParallelism)
+        in_tasks = encoded.withColumn("task", F.expr(f"int(shard div {per_task})"))
+        by_shard = in_tasks.repartitionById(math.ceil(n_shards / per_task), "task").groupBy("task", "shard")
+        shards = stage(by_shard.applyInArrow(_pack_shard, "shard int, n_rows bigint, matrix binary"))
+        return cls(source, margins, blocks, shards, n_shards, per_task, n_train, values.frame.where(held_out), seed)
 
     @property
     def n_holdout(self) -> int:
@@ -124,29 +129,35 @@ class TrainingSet:
         A minibatch holds scores and then one-hot blocks. Each of the ``passes`` has every row in one of them.
         """
         n_scores, sizes, seed = len(self.source.spec.continuous), self.blocks.sizes, self.seed
-        schema = from_arrow_schema(_RESULT)
+        merges_in_task = self.per_task == FAN_IN < self.n_shards
 
-        def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (received := list(batches)):
-                return
-            table = pa.Table.from_batches(received)
-            shard, rows = table["shard"][0].as_py(), to_matrix(table["row"], n_scores + len(sizes))
+        def on_shard(shard: int, n_rows: int, matrix: bytes) -> _Result:
+            rows = np.frombuffer(matrix, np.float32).reshape(n_rows, n_scores + len(sizes))
             rng = np.random.default_rng([seed % 2**64, round_no, shard])
             minibatches = (
                 np.hstack([batch[:, :n_scores], expand_codes(batch[:, n_scores:], sizes)])
                 for _ in range(passes)
                 for batch in np.array_split(rng.permutation(rows), math.ceil(len(rows) / batch_size))
             )
-            yield from _as_table(shard, len(rows), work(minibatches, rng)).to_batches()
+            return _Result(shard, n_rows, work(minibatches, rng))
+
+        def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = sorted((shard for batch in batches for shard in batch.to_pylist()), key=itemgetter("shard"))
+            results = (on_shard(**shard) for shard in shards)
+            if merges_in_task and shards:
+                results = [_weighted_mean(shards[0]["shard"] // FAN_IN, results)]
+            yield from map(_as_batch, results)
 
         def merge(key: tuple, results: pa.Table) -> pa.Table:
-            return _as_table(key[0].as_py(), *_weighted_mean(results))
+            return pa.Table.from_batches([_as_batch(_weighted_mean(key[0].as_py(), _in_order(results)))])
 
-        results, remaining = self.shards.frame.mapInArrow(on_shard, schema), self.n_shards
+        results = self.shards.frame.mapInArrow(on_task, _RESULT)
+        remaining = math.ceil(self.n_shards / FAN_IN) if merges_in_task else self.n_shards
         while remaining > FAN_IN:
             parents = results.withColumn("parent", F.expr(f"shard div {FAN_IN}")).groupBy("parent")
-            results, remaining = parents.applyInArrow(merge, schema), math.ceil(remaining / FAN_IN)
-        return {name: mean.astype(np.float32) for name, mean in _weighted_mean(results.toArrow())[1].items()}
+            results, remaining = parents.applyInArrow(merge, _RESULT), math.ceil(remaining / FAN_IN)
+        means = _weighted_mean(0, _in_order(results.toArrow())).arrays
+        return {name: mean.astype(np.float32) for name, mean in means.items()}
 
     def linear_fit(self) -> LinearFit:
         """Regress the scores on what each level alone predicts of them: two passes, and no matrix of level pairs."""
@@ -205,24 +216,32 @@ def _with_ones(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([matrix, np.ones(len(matrix))])
 
 
-def _as_table(shard: int, n_rows: int, arrays: Weights) -> pa.Table:
-    columns = {
-        "shard": [shard] * len(arrays),
-        "n_rows": [n_rows] * len(arrays),
-        "name": list(arrays),
-        "shape": [array.shape for array in arrays.values()],
-        "entries": [array.ravel().astype(float) for array in arrays.values()],
-    }
-    return pa.table(columns, _RESULT)
-
-
-def _weighted_mean(results: pa.Table) -> tuple[int, Weights]:
-    """The rows behind some shard results and their mean, always added up in shard order."""
-    results = results.sort_by("shard")
-    sizes, totals = {}, {}
-    for row, entries in zip(results.drop_columns("entries").to_pylist(), results["entries"], strict=True):
-        sizes[row["shard"]] = row["n_rows"]
-        array = entries.values.to_numpy().reshape(row["shape"])
-        totals[row["name"]] = totals.get(row["name"], 0) + row["n_rows"] * array
-    n_rows = sum(sizes.values())
-    return n_rows, {name: total / n_rows for name, total in totals.items()}
+def _shards_per_task(n_shards: int, cores: int) -> int:
+    """An equal share for each core, or, once that keeps half the cores busy, all the shards of one merge."""
+    share = math.ceil(n_shards / cores)
+    return FAN_IN if 2 * share > FAN_IN else share
+
+
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    matrix = to_matrix(rows.sort_by("_bits")["row"], len(rows["row"][0]))
+    return pa.table({"shard": rows["shard"][:1], "n_rows": [len(rows)], "matrix": [matrix.tobytes()]})
+
+
+def _as_batch(result: _Result) -> pa.RecordBatch:
+    shard = pa.array([result.shard], pa.int32())
+    return pa.record_batch({"shard": shard, "n_rows": [result.n_rows], "arrays": [pickle.dumps(result.arrays)]})
+
+
+def _in_order(results: pa.Table) -> Iterator[_Result]:
+    for row in results.sort_by("shard").to_pylist():
+        yield _Result(row["shard"], row["n_rows"], pickle.loads(row["arrays"]))
+
+
+def _weighted_mean(parent: int, results: Iterable[_Result]) -> _Result:
+    """The mean of some results. They come in shard order, so that they are always added up alike."""
+    n_rows, totals = 0, {}
+    for result in results:
+        n_rows += result.n_rows
+        for name, array in result.arrays.items():
+            totals[name] = totals.get(name, 0) + result.n_rows * array.astype(float)
+    return _Result(parent, n_rows, {name: total / n_rows for name, total in totals.items()})
