@@ -1,9 +1,11 @@
 """The sliced Wasserstein distance: exact one-dimensional distances along many directions.
 
-With 128 directions there are 128 projections per row, too many to shuffle as rows. Tasks instead
-project a block of rows, sort each projection, cut it into ranges and shuffle the pieces as arrays.
-Each (direction, range) is then finished by one task, given how many values of each sample lie
-before it. Values equal to a cut travel only as a count, so heavy ties cannot swell a range.
+With 128 directions there are 128 projections per row, too many to shuffle. Each direction is therefore cut
+into fine *cells*, and a first pass only counts and adds up every sample's projections by cell. Where those
+counts show that no sample's distribution function crosses the real one, a cell's values can stand at their
+mean without changing any area. A second pass shuffles just the values of the other, *open* cells, as packed
+arrays. A *range* of cells is then finished by one task, given how many values of each sample lie before it.
+Values equal to a cut travel only as a count, so heavy ties cannot swell a range. A small table is one open cell.
 
 Among very many ranges a block would leave only a value or two in each piece. It is then cut coarsely
 first, and the pieces of many blocks are brought together before they are cut again.
@@ -12,8 +14,10 @@ first, and the pieces of many blocks are brought together before they are cut ag
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +28,36 @@ from pyspark.sql import functions as F
 from tabweave.functions.arrow import in_blocks, to_matrix
 from tabweave.functions.columns import col
 from tabweave.functions.vectors import is_finite_vector
-from tabweave.workspace import Staged, parallelism, stage, task_rows
+from tabweave.workspace import Staged, stage, task_rows
 
 _DIRECTIONS_AT_ONCE = 1024
 _RANGES_AT_ONCE = 100_000
+_CELLS_AT_ONCE = 1 << 20
 _DIRECT_RANGES = 1024
-_SAMPLES_PER_RANGE = 32
-_PROJECTIONS_PER_BLOCK = 8_000_000
+_SAMPLES_PER_CELL = 32
+_ENTRIES_PER_BLOCK = 1_000_000
+_DIRECTIONS_PER_BATCH = 8
+_TALLIES_HELD = 1 << 23
 _RANGE = ["direction", "range"]
-_PIECE = "direction int, range int, sample string, count bigint, values array<double>"
+_PIECE = "direction int, range int, sample string, count bigint, packed binary"
+_TALLY = np.dtype([("cell", np.int32), ("count", np.int64), ("total", np.float64)])
 
 Directions = Mapping[int, np.ndarray]
 """Unit vectors by direction id."""
 
 
+class _Grid(NamedTuple):
+    """For each direction, its weights and the ``edges`` of its cells. A cell includes its upper edge."""
+
+    weights: np.ndarray
+    edges: np.ndarray
+    per_range: int
+
+    def bounds_in(self, direction: int, line: np.ndarray, side: str = "right") -> np.ndarray:
+        """Where each edge falls in a sorted projection."""
+        return np.concatenate([[0], line.searchsorted(self.edges[direction, 1:-1], side), [len(line)]])
+
+
 def random_directions(width: int, count: int = 128, seed: int = 0) -> Directions:
     """``count`` directions drawn uniformly from the unit sphere."""
     weights = np.random.default_rng(seed).standard_normal((count, width))
@@ -62,44 +82,62 @@ def sliced_distances(
     Ranges grow in number with the rows, and directions are taken in blocks so that no job has too many tasks.
     """
     points, ids = stage(points), list(directions)
-    # Packed doubles are far lighter than rows, so a task takes several times its usual share.
-    n_ranges = max(1, math.ceil(points.n_rows / (8 * task_rows(points.frame.sparkSession))))
-    size = min(_DIRECTIONS_AT_ONCE, max(1, _RANGES_AT_ONCE // n_ranges))
+    n_ranges = _n_tasks(points, points.n_rows)
+    is_large = ids and points.n_rows > task_rows(points.frame.sparkSession)
+    per_range = math.ceil(math.sqrt(points.n_rows) / n_ranges) if is_large else 1
+    size = max(1, min(_DIRECTIONS_AT_ONCE, _RANGES_AT_ONCE // n_ranges, _CELLS_AT_ONCE // (n_ranges * per_range)))
+    along = partial(_distances_along, points, vector, by, n_ranges, per_range)
     if len(ids) <= size:
-        return _distances_along(points, vector, directions, by, n_ranges)
+        return along(directions)
     blocks = ({number: directions[number] for number in ids[at : at + size]} for at in range(0, len(ids), size))
-    return reduce(DataFrame.union, (stage(_distances_along(points, vector, own, by, n_ranges)).frame for own in blocks))
+    return reduce(DataFrame.union, (stage(along(own)).frame for own in blocks))
+
+
+def _n_tasks(points: Staged, n_values: int) -> int:
+    """Packed doubles are far lighter than rows, so a task takes several times its usual share."""
+    return max(1, math.ceil(n_values / (8 * task_rows(points.frame.sparkSession))))
 
 
-def _distances_along(points: Staged, vector: str, directions: Directions, by: str | None, n_ranges: int) -> DataFrame:
-    spark = points.frame.sparkSession
+def _distances_along(
+    points: Staged, vector: str, by: str | None, n_ranges: int, per_range: int, directions: Directions
+) -> DataFrame:
+    context = points.frame.sparkSession.sparkContext
+    cores = context.defaultParallelism
     label = F.when(~F.col("is_real"), col(by).cast("string") if by else F.lit("")).alias("sample")
     samples = points.spread().select(label, col(vector).alias("vector")).where(F.lit(bool(directions)))
+    # Every task tallies all cells, so tasks should be few and long.
+    samples = samples.coalesce(cores * math.ceil(n_ranges / cores))
     weights = np.array(list(directions.values())).reshape(len(directions), -1 if directions else 0)
-    cuts = _choose_cuts(points, vector, weights, n_ranges)
-    shared = spark.sparkContext.broadcast((weights, cuts))
-    n_tasks = max(parallelism(spark), len(directions) * (n_ranges - 1))
+    n_cells = n_ranges * per_range if directions else 1
+    grid = context.broadcast(_Grid(weights, _choose_edges(points, vector, weights, n_cells), per_range))
+
+    is_open, n_open, tallies = np.full((len(weights), n_cells), n_cells == 1), len(weights) * points.n_rows, None
+    if n_cells > 1:
+        by_task = samples.mapInArrow(partial(_tally_projections, grid), _PIECE).groupBy(*_RANGE)
+        tallies = _with_counts_outside(stage(by_task.applyInArrow(_merge_tallies, _PIECE)).frame, n_ranges)
+        crossed = tallies.groupBy(*_RANGE).applyInArrow(_open_cells, "direction int, cell int, count bigint").toArrow()
+        is_open[crossed["direction"].to_numpy(), crossed["cell"].to_numpy()] = True
+        n_open = crossed["count"].to_numpy().sum()
+    opened, n_tasks = context.broadcast(is_open), max(cores, _n_tasks(points, n_open))
     stride = math.isqrt(n_ranges) if n_ranges > _DIRECT_RANGES else 1
 
     def cut_again(key: tuple, parts: pa.Table) -> pa.Table:
-        direction, number, sample, _ = (part.as_py() for part in key)
-        return _cut_finely(direction, shared.value[1][direction], (number + 1) * stride - 1, sample, parts)
+        direction, _, sample, _ = (part.as_py() for part in key)
+        line = np.sort(_unpacked(parts["packed"], np.float64))
+        return pa.Table.from_batches([_as_rows(sample, _cut(grid.value, direction, 1, line))])
 
     def measure(key: tuple, parts: pa.Table) -> pa.Table:
-        direction, number = (part.as_py() for part in key)
-        return _areas_in_range(direction, shared.value[1][direction][max(number - 1, 0) : number + 1], parts)
+        return _areas_in_range(grid.value, opened.value, *(part.as_py() for part in key), parts)
 
-    parts = samples.mapInArrow(partial(_cut_projections, shared, stride, True), _PIECE)
+    parts = samples.mapInArrow(partial(_cut_projections, grid, opened, stride), _PIECE)
     if stride > 1:
         # A coarse range is shared out over as many lanes as it has ranges, so that none is larger than those.
         lane = [*_RANGE, "sample", "lane"]
         lanes = parts.withColumn("lane", F.spark_partition_id() % stride).repartition(n_tasks, *lane)
         parts = lanes.groupBy(*lane).applyInArrow(cut_again, _PIECE)
-    parts = parts.withColumns({"before": F.lit(0), "after": F.lit(0)})
-    if n_ranges > 1:
-        # Projecting a second time for the counts costs less than storing every projection would.
-        outside = _counts_outside(samples.mapInArrow(partial(_cut_projections, shared, 1, False), _PIECE), n_ranges)
-        parts = parts.unionByName(outside.withColumn("count", F.lit(0)), allowMissingColumns=True)
+    parts = parts.selectExpr(*_RANGE, "sample", "packed", "binary(NULL) AS tallies", "0L AS before", "0L AS after")
+    if tallies is not None:
+        parts = parts.unionByName(tallies, allowMissingColumns=True)
     ranges = parts.repartition(n_tasks, *_RANGE).groupBy(*_RANGE)
     totals = ranges.applyInArrow(measure, "direction int, sample string, area double").groupBy("sample", "direction")
     ids = F.from_json(F.lit(str([int(direction_id) for direction_id in directions])), "array<bigint>")
@@ -110,88 +148,165 @@ def _distances_along(points: Staged, vector: str, directions: Directions, by: st
     )
 
 
-def _project(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sorted projections, one row per direction.
+def _project(vectors: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """Sorted projections, one direction after another.
 
     A matrix product may round differently from one block to the next. Summing in a fixed order gives
     equal rows the very same projection everywhere, which is what lets ties fall on a cut.
     """
     features = np.ascontiguousarray(vectors.T)
-    projected = np.zeros((len(weights), len(vectors)))
-    for line, direction in zip(projected, weights, strict=True):
+    for direction in weights:
+        line = np.zeros(len(vectors))
         for feature, weight in zip(features, direction, strict=True):
             line += weight * feature
-    projected.sort(axis=1)
-    return projected
+        line.sort()
+        yield line
+
+
+def _projections(
+    weights: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[str | None, Iterator[tuple[int, np.ndarray]]]]:
+    """For each block of rows and each sample in it, the numbered sorted projections."""
+    for block in in_blocks(batches, math.ceil(_ENTRIES_PER_BLOCK / max(weights.shape[1], 8))):
+        vectors = to_matrix(block["vector"], weights.shape[1])
+        for sample, members in _members_by_sample(block).items():
+            yield sample, enumerate(_project(vectors[members], weights))
+
+
+def _choose_edges(points: Staged, vector: str, weights: np.ndarray, n_cells: int) -> np.ndarray:
+    """For each direction, ascending values that cut the whole line into cells of about equally many projections."""
+    cuts = np.empty((len(weights), 0))
+    if n_cells > 1:
+        share = min(1.0, n_cells * _SAMPLES_PER_CELL / points.n_rows)
+        sample = points.frame.select(col(vector)).sample(share, seed=0).toArrow().column(0)
+        places = np.arange(1, n_cells) * len(sample) // n_cells
+        cuts = np.array([line[places] for line in _project(to_matrix(sample, weights.shape[1]), weights)])
+    return np.column_stack([np.full(len(cuts), -np.inf), cuts, np.full(len(cuts), np.inf)])
+
+
+def _tally_projections(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The count and total of a task's projections in each cell, packed by sample, direction and range."""
+    grid, held = shared.value, {}
+    shape = len(grid.edges), grid.edges.shape[1] - 1
+
+    def pieces(counts: np.ndarray, totals: np.ndarray) -> Iterator[tuple]:
+        for direction, own in enumerate(counts):
+            cells = np.flatnonzero(own)
+            tallies = _tallies(cells, own[cells], totals[direction, cells])
+            for run in np.split(tallies, np.flatnonzero(np.diff(cells // grid.per_range)) + 1):
+                yield direction, run["cell"][0] // grid.per_range, run["count"].sum(), run.tobytes()
+
+    def hand_on(n_kept: int) -> Iterator[pa.RecordBatch]:
+        while len(held) > n_kept:
+            sample, sums = held.popitem()
+            yield _as_rows(sample, pieces(*sums))
+
+    for sample, lines in _projections(grid.weights, batches):
+        if sample not in held:
+            yield from hand_on(_TALLIES_HELD // math.prod(shape))
+            held[sample] = np.zeros(shape, np.int64), np.zeros(shape)
+        counts, totals = held[sample]
+        for direction, line in lines:
+            bounds = grid.bounds_in(direction, line)
+            cells = np.flatnonzero(sizes := np.diff(bounds))
+            counts[direction] += sizes
+            totals[direction, cells] += np.add.reduceat(line, bounds[cells])
+    yield from hand_on(0)
+
+
+def _merge_tallies(key: tuple, parts: pa.Table) -> pa.Table:
+    """One row for each sample of a range."""
+    rows = []
+    for sample, members in _members_by_sample(parts).items():
+        found = _unpacked(parts["packed"].take(members), _TALLY)
+        cells, place = np.unique(found["cell"], return_inverse=True)
+        merged = _tallies(cells, np.bincount(place, found["count"]), np.bincount(place, found["total"]))
+        rows.append(_as_rows(sample, [(key[0].as_py(), key[1].as_py(), merged["count"].sum(), merged.tobytes())]))
+    return pa.Table.from_batches(rows).combine_chunks()
+
+
+def _open_cells(key: tuple, parts: pa.Table) -> pa.Table:
+    """The cells of a range inside which some sample's distribution function may cross the real one."""
+    samples = {sample: parts.take(members) for sample, members in _members_by_sample(parts).items()}
+    found = _unpacked(parts["tallies"], _TALLY)
+    cells, place = np.unique(found["cell"], return_inverse=True)
 
+    def heights(own: pa.Table) -> np.ndarray:
+        tallies = _unpacked(own["tallies"], _TALLY)
+        return _heights(own, np.bincount(cells.searchsorted(tallies["cell"]), tallies["count"], len(cells)))
 
-def _choose_cuts(points: Staged, vector: str, weights: np.ndarray, n_ranges: int) -> np.ndarray:
-    """For each direction, ascending values that cut the projections into ranges of about equal size."""
-    if n_ranges <= 1 or not len(weights):
-        return np.empty((len(weights), 0))
-    share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / points.n_rows)
-    sample = to_matrix(points.frame.select(col(vector)).sample(share, seed=0).toArrow().column(0), weights.shape[1])
-    places = np.arange(1, n_ranges) * len(sample) // n_ranges
-    return np.array([_project(sample, direction[None])[0, places] for direction in weights])
+    is_open = ~np.isfinite(np.bincount(place, found["total"]))
+    if None in samples:
+        real = heights(samples.pop(None))
+        for level in map(heights, samples.values()):
+            is_open |= (real[1:] > level[:-1]) & (level[1:] > real[:-1])
+    counts = np.bincount(place, found["count"]).astype(np.int64)
+    return pa.table({"direction": pa.repeat(key[0], len(cells)), "cell": cells, "count": counts}).filter(is_open)
 
 
 def _cut_projections(
-    shared: Broadcast, stride: int, with_values: bool, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, opened: Broadcast, stride: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block, sample, direction and run of ``stride`` ranges."""
-    weights, cuts = shared.value
-    cuts = cuts[:, stride - 1 :: stride]
-    for block in in_blocks(batches, _PROJECTIONS_PER_BLOCK // max(len(weights), 32)):
-        vectors = to_matrix(block["vector"], weights.shape[1])
-        for sample, members in _members_by_sample(block).items():
-            lines = enumerate(_project(vectors[members], weights))
-            yield _as_rows(sample, [_cut(direction, cuts[direction], line, with_values) for direction, line in lines])
+    """The values strictly inside open cells, in one row per block, sample, direction and run of ``stride`` ranges."""
+    grid = shared.value
 
+    def pieces(direction: int, line: np.ndarray) -> Iterator[tuple]:
+        starts = grid.bounds_in(direction, line)
+        n_inside = (grid.bounds_in(direction, line, "left")[1:] - starts[:-1]).clip(min=0) * opened.value[direction]
+        lengths = np.column_stack([n_inside, np.diff(starts) - n_inside]).ravel()
+        return _cut(grid, direction, stride, line[np.repeat(np.tile([True, False], len(n_inside)), lengths)])
 
-def _cut_finely(direction: int, cuts: np.ndarray, upper_cut: int, sample: str | None, parts: pa.Table) -> pa.Table:
-    """Cut the pieces of the coarse range that ends at cut number ``upper_cut`` into single ranges."""
-    line = np.sort(parts["values"].combine_chunks().flatten().to_numpy())
-    pieces = [_cut(direction, cuts, line, True)]
-    if n_ties := parts["count"].to_numpy().sum() - len(line):
-        pieces.append(([direction], [np.searchsorted(cuts, cuts[upper_cut])], [n_ties], [0], []))
-    return pa.Table.from_batches([_as_rows(sample, pieces)])
+    for sample, lines in _projections(grid.weights, batches):
+        while some := list(islice(lines, _DIRECTIONS_PER_BATCH)):
+            if found := [piece for numbered in some for piece in pieces(*numbered)]:
+                yield _as_rows(sample, found)
 
 
-def _cut(direction: int, cuts: np.ndarray, line: np.ndarray, with_values: bool) -> tuple[np.ndarray, ...]:
-    """The pieces of a sorted projection. A range includes its upper cut, but only in its count."""
-    numbers = np.searchsorted(cuts, line)
-    listed = (line != np.append(cuts, np.inf)[numbers]) & with_values
-    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    counts, lengths = np.diff(firsts, append=len(line)), np.add.reduceat(listed, firsts)
-    return np.full(len(firsts), direction), numbers[firsts], counts, lengths, line[listed]
+def _cut(grid: _Grid, direction: int, stride: int, line: np.ndarray) -> Iterator[tuple]:
+    """The pieces of a sorted projection, one for each run of ``stride`` ranges that it has values in."""
+    step = stride * grid.per_range
+    bounds = np.concatenate([[0], line.searchsorted(grid.edges[direction, step:-1:step], "right"), [len(line)]])
+    for number in np.flatnonzero(np.diff(bounds)):
+        values = line[bounds[number] : bounds[number + 1]]
+        yield direction, number, len(values), values.tobytes()
 
 
-def _as_rows(sample: str | None, pieces: list[tuple]) -> pa.RecordBatch:
-    directions, ranges, counts, lengths, values = map(np.concatenate, zip(*pieces, strict=True))
+def _tallies(cells: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    tallies = np.empty(len(cells), _TALLY)
+    tallies["cell"], tallies["count"], tallies["total"] = cells, counts, totals
+    return tallies
+
+
+def _as_rows(sample: str | None, pieces: Iterable[tuple]) -> pa.RecordBatch:
+    directions, ranges, counts, packed = zip(*pieces, strict=True)
     return pa.record_batch(
         {
             "direction": pa.array(directions, pa.int32()),
             "range": pa.array(ranges, pa.int32()),
             "sample": pa.repeat(pa.scalar(sample, pa.string()), len(counts)),
             "count": pa.array(counts, pa.int64()),
-            "values": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values),
+            "packed": pa.array(packed, pa.binary()),
         }
     )
 
 
-def _counts_outside(pieces: DataFrame, n_ranges: int) -> DataFrame:
-    """For every direction, range and sample: the sample's values ``before`` and ``after`` the range."""
-    counted = stage(pieces.groupBy(*_RANGE, "sample").agg(F.sum("count").alias("count"))).frame
+def _unpacked(packed: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), kind)
+
+
+def _with_counts_outside(tallies: DataFrame, n_ranges: int) -> DataFrame:
+    """For every direction, range and sample: its ``tallies``, if any, and its values ``before`` and ``after`` them."""
     every_range = F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1)))
-    cells = counted.select("direction", "sample").distinct().withColumns({"range": every_range, "count": F.lit(0)})
+    ranges = tallies.select("direction", "sample").distinct().withColumns({"range": every_range, "count": F.lit(0)})
     # A window here has one row per range.
     line = Window.partitionBy("direction", "sample")
     upto = F.sum("count").over(line.orderBy("range"))
     return (
-        cells.unionByName(counted)
+        ranges.unionByName(tallies, allowMissingColumns=True)
         .groupBy(*_RANGE, "sample")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.max("packed").alias("tallies"))
         .withColumns({"before": upto - F.col("count"), "after": F.sum("count").over(line) - upto})
+        .drop("count")
     )
 
 
@@ -201,18 +316,35 @@ def _members_by_sample(rows: pa.Table) -> dict[str | None, np.ndarray]:
     return {s.as_py(): m.values.to_numpy() for s, m in zip(groups["sample"], groups["row_list"], strict=True)}
 
 
-def _areas_in_range(direction: int, limits: np.ndarray, parts: pa.Table) -> pa.Table:
-    """Each synthetic sample's area against the real one between the range's ``limits``."""
+def _heights(own: pa.Table, counts: np.ndarray) -> np.ndarray:
+    """A sample's distribution function at the start of a range and after each of the ``counts`` in it."""
+    before, after = (own[name].to_numpy().sum() for name in ("before", "after"))
+    return (before + np.append(0, np.cumsum(counts))) / (before + counts.sum() + after)
+
+
+def _areas_in_range(grid: _Grid, is_open: np.ndarray, direction: int, number: int, parts: pa.Table) -> pa.Table:
+    """Each synthetic sample's area against the real one inside a range."""
+    edges = grid.edges[direction]
+
+    def steps(own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Ascending values and their counts. What is not listed lies on an open cell's edge, or at another's mean."""
+        listed, tallies = np.sort(_unpacked(own["packed"], np.float64)), _unpacked(own["tallies"], _TALLY)
+        lower, upper = edges[tallies["cell"]], edges[tallies["cell"] + 1]
+        rest = tallies["count"] - listed.searchsorted(upper, "right") + listed.searchsorted(lower, "right")
+        means = (tallies["total"] / tallies["count"]).clip(lower, upper)
+        lumps = np.where(is_open[direction, tallies["cell"]], upper, means)[rest > 0]
+        places = listed.searchsorted(lumps)
+        return np.insert(listed, places, lumps), np.insert(np.ones(len(listed), np.int64), places, rest[rest > 0])
+
     samples = {sample: parts.take(members) for sample, members in _members_by_sample(parts).items()}
-    values = {sample: np.sort(own["values"].combine_chunks().flatten().to_numpy()) for sample, own in samples.items()}
-    ends = np.concatenate([limits, *(line[[0, -1]] for line in values.values() if len(line))])
+    values = {sample: steps(own) for sample, own in samples.items()}
+    limits = edges[[number * grid.per_range, (number + 1) * grid.per_range]]
+    ends = np.concatenate([limits[np.isfinite(limits)], *(line[[0, -1]] for line, _ in values.values() if len(line))])
 
-    def step_function(own: pa.Table, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before, within, after = (own[name].to_numpy().sum() for name in ("before", "count", "after"))
-        heights = (before + np.arange(len(inside) + 1)) / (before + within + after)
-        return np.concatenate([[ends.min()], inside, [ends.max()]]), heights
+    def step_function(own: pa.Table, inside: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate([[ends.min()], inside, [ends.max()]]), _heights(own, counts)
 
-    curves = {sample: step_function(own, values[sample]) for sample, own in samples.items()}
+    curves = {sample: step_function(own, *values.pop(sample)) for sample, own in samples.items()}
     areas = {}
     if None in curves:
         knots, heights = curves.pop(None)
