@@ -156,6 +156,9 @@ class TrainingSet:
         while remaining > FAN_IN:
             parents = results.withColumn("parent", F.expr(f"shard div {FAN_IN}")).groupBy("parent")
             results, remaining = parents.applyInArrow(merge, _RESULT), math.ceil(remaining / FAN_IN)
+        if self.n_shards > FAN_IN:
+            # The last merge is a task's too, so the driver gets one set of weights however large the table is.
+            results = results.withColumn("parent", F.lit(0)).groupBy("parent").applyInArrow(merge, _RESULT)
         means = _weighted_mean(0, _in_order(results.toArrow())).arrays
         return {name: mean.astype(np.float32) for name, mean in means.items()}
 

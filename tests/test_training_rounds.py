@@ -1,5 +1,6 @@
 """The cost of a training round for the driver and the scheduler does not grow with every shard."""
 
+import numpy as np
 import pytest
 
 from tabweave import Field, FieldType, TableSpec
@@ -16,5 +17,15 @@ def data(spark, request):
     return TrainingSet.prepare(source, values, SPEC, ["id"], LatentConfig(shard_rows=1800 // request.param))
 
 
+def test_the_driver_gets_one_result_that_weighs_every_row_alike(data, monkeypatch):
+    frame, received = type(data.holdout), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
+    found = data.run_round(1, lambda batches, _: {"square": np.mean(np.vstack(list(batches)) ** 2, axis=0)}, 8)
+    expected = data.margins.table.frame.selectExpr("sum(n_rows * score * score) / sum(n_rows)").first()[0]
+    assert found["square"] == pytest.approx([expected], rel=1e-6)
+    assert [len(results) for results in received] == [1]
+
+
 def test_a_task_trains_many_shards(data):
     assert data.shards.frame.rdd.getNumPartitions() == 4
