@@ -129,7 +129,7 @@ class Game:
             sums, counts = sums + (distance, loss, 0), counts + (1, 1, 0)
             if step % critic_steps == 0:
                 loss, grad = self.generator_loss(critic, real, fake, round_no)
-                adam_step(state, "generator", generator.backward(trace, grad)[0], config.generator_rate * decay, _BETAS)
+                adam_step(state, "generator", generator.to_weights(trace, grad), config.generator_rate * decay, _BETAS)
                 pace = np.maximum(1 - config.averaging, 5 / (4 + state["generator_steps"]))
                 state["averaged"] += pace * (generator.weights - state["averaged"])
                 sums, counts = sums + (0, 0, loss), counts + (0, 0, 1)
@@ -148,7 +148,7 @@ class Game:
         else:
             losses, grad = config.drift_weight * verdicts**2 - margin, 2 * config.drift_weight * verdicts - side
         penalty, penalty_grad = critic.slope_penalty(fake + blend * (real - fake), self.n_scores)
-        total_grad = critic.backward(trace, grad / n)[0] + config.penalty_weight * penalty_grad
+        total_grad = critic.to_weights(trace, grad / n) + config.penalty_weight * penalty_grad
         return margin.sum() / n, losses.sum() / n + config.penalty_weight * penalty, total_grad
 
     def generator_loss(
@@ -157,7 +157,7 @@ class Game:
         """The generator's loss and its gradient for the generated scores."""
         config, n, d = self.config, len(fake), self.n_scores
         verdicts, trace = critic.forward(fake)
-        loss, grad = -verdicts.mean(), critic.backward(trace, np.full_like(verdicts, -1 / n))[1][:, :d]
+        loss, grad = -verdicts.mean(), critic.to_input(trace, np.full_like(verdicts, -1 / n))[:, :d]
         real, fake = real[:, :d], fake[:, :d]
         if n < 2 or d == 0:
             return loss, grad

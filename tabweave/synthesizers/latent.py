@@ -180,7 +180,7 @@ class Autoencoder:
         to_posterior = pull["kl"] + np.hstack([to_code, to_code * offset / 2])
         to_posterior[:, mean.shape[1] :] *= logvar == raw_logvar
         loss = sum(weights[name] * value for name, (value, _) in terms.items())
-        return loss, [encoder.backward(encoder_trace, to_posterior)[0], level_grad, score_grad]
+        return loss, [encoder.to_weights(encoder_trace, to_posterior), level_grad, score_grad]
 
     def calibrated(self, state: Weights, shares: np.ndarray) -> Weights:
         """The networks of a training state, with the level biases moved until random codes give the real ``shares``.

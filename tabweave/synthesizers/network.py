@@ -37,41 +37,51 @@ class Network:
         """The output, and every layer's input for :meth:`backward`."""
         inputs = [x]
         for matrix, bias in zip(self.matrices[:-1], self.biases):
-            hidden = inputs[-1] @ matrix + bias
-            inputs.append(np.maximum(hidden, LEAK * hidden))
+            hidden = inputs[-1] @ matrix
+            hidden += bias
+            inputs.append(np.maximum(hidden, LEAK * hidden, out=hidden))
         return inputs[-1] @ self.matrices[-1] + self.biases[-1] + x @ self.shortcut, inputs
 
-    def backward(
-        self, inputs: list[np.ndarray], grad: np.ndarray, tangents: list[np.ndarray] | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Gradients for the weights and for the input, given the output's.
-
-        With ``tangents`` they are those of the output's slope along the first tangent.
-        """
-        total, sources = Network(self.sizes, np.zeros_like(self.weights)), tangents or inputs
-        total.shortcut[:] = sources[0].T @ grad
-        direct = grad @ self.shortcut.T
-        for layer in reversed(range(len(inputs))):
-            total.matrices[layer][:] = sources[layer].T @ grad
-            total.biases[layer][:] = 0 if tangents else grad.sum(axis=0)
-            grad = grad @ self.matrices[layer].T
-            if layer:
-                grad *= _slopes(inputs[layer])
-        return total.weights, grad + direct
+    def backward(self, inputs: list[np.ndarray], grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients for the weights and for the input, given the output's."""
+        pulls = self._pulls(inputs, grad)
+        return self._weight_gradient(inputs, pulls), self._input_gradient(pulls)
+
+    def to_weights(self, inputs: list[np.ndarray], grad: np.ndarray) -> np.ndarray:
+        """Only the first result of :meth:`backward`."""
+        return self._weight_gradient(inputs, self._pulls(inputs, grad))
+
+    def to_input(self, inputs: list[np.ndarray], grad: np.ndarray) -> np.ndarray:
+        """Only the second result of :meth:`backward`."""
+        return self._input_gradient(self._pulls(inputs, grad))
 
     def slope_penalty(self, x: np.ndarray, n_free: int) -> tuple[float, np.ndarray]:
         """The mean squared excess over 1 of the slope along the first ``n_free`` inputs, and its gradient."""
         out, inputs = self.forward(x)
-        slope = self.matrices[-1].T
-        for matrix, activated in zip(self.matrices[-2::-1], inputs[:0:-1], strict=True):
-            slope = (slope * _slopes(activated)) @ matrix.T
-        slope += self.shortcut.T
+        pulls = self._pulls(inputs, np.ones_like(out))
+        slope = self._input_gradient(pulls)
         slope[:, n_free:] = 0
         size = np.linalg.norm(slope, axis=1, keepdims=True).clip(min=1)
         tangents = [2 * (size - 1) / len(x) * slope / size]
         for matrix, activated in zip(self.matrices, inputs[1:]):
             tangents.append(tangents[-1] @ matrix * _slopes(activated))
-        return float(np.mean((size - 1) ** 2)), self.backward(inputs, np.ones_like(out), tangents)[0]
+        return float(np.mean((size - 1) ** 2)), self._weight_gradient(tangents, pulls, False)
+
+    def _pulls(self, inputs: list[np.ndarray], grad: np.ndarray) -> list[np.ndarray]:
+        """The gradient for each layer's output before its activation."""
+        pulls = [grad]
+        for matrix, activated in zip(self.matrices[:0:-1], inputs[:0:-1], strict=True):
+            pulls.append(_through(pulls[-1], matrix))
+            pulls[-1] *= _slopes(activated)
+        return pulls[::-1]
+
+    def _weight_gradient(self, sources: list[np.ndarray], pulls: list[np.ndarray], has_bias: bool = True) -> np.ndarray:
+        parts = [source.T @ pull for source, pull in zip([*sources, sources[0]], [*pulls, pulls[-1]], strict=True)]
+        parts += [pull.sum(axis=0) if has_bias else np.zeros(pull.shape[1]) for pull in pulls]
+        return np.concatenate([part.ravel() for part in parts], dtype=self.weights.dtype)
+
+    def _input_gradient(self, pulls: list[np.ndarray]) -> np.ndarray:
+        return _through(pulls[0], self.matrices[0]) + _through(pulls[-1], self.shortcut)
 
 
 def adam_step(
@@ -93,4 +103,10 @@ def adam_step(
 
 
 def _slopes(activated: np.ndarray) -> np.ndarray:
-    return np.maximum(np.sign(activated), LEAK)
+    slopes = (activated > 0).astype(activated.dtype)
+    return slopes.clip(LEAK, 1, out=slopes)
+
+
+def _through(grad: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``grad @ matrix.T``, which NumPy is slow at where there is a single output."""
+    return grad * matrix.T if matrix.shape[1] == 1 else grad @ matrix.T

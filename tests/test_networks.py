@@ -79,3 +79,14 @@ def test_schedules():
     assert [config.beta(round_no) for round_no in (1, 5, 10, 11)] == [0.05, 0.25, 0.5, 0.5]
     assert LatentConfig(beta_warmup=0).beta(1) == 0.5
     assert [cosine_decay(round_no, 10, 0.2) for round_no in (1, 6, 11)] == pytest.approx([1, 0.6, 0.2])
+
+
+def test_no_gradient_is_worked_out_only_to_be_dropped(rng, monkeypatch):
+    game = Game(AdversarialConfig(hidden_width=6), 3, sum(BLOCKS))
+    critic, real, fake = any_network(game.sizes("critic"), rng), any_rows(rng), any_rows(rng)
+    verdicts, trace = critic.forward(fake)
+    both = critic.backward(trace, verdicts)
+    monkeypatch.delattr(Network, "backward")
+    game.critic_loss(critic, real, fake, rng.random((12, 1)))
+    game.generator_loss(critic, real, fake, 1)
+    np.testing.assert_equal((critic.to_weights(trace, verdicts), critic.to_input(trace, verdicts)), both)
