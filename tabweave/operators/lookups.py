@@ -64,11 +64,18 @@ def map_cells(
 
     The cells become rows of ``keep`` and ``_cell``, to which ``attach`` adds ``_result``, and are then
     put together again. The row numbers that tie them are staged, so a lost task cannot change them.
+    A single cell takes its row along instead.
     """
+    if len(cells) == 1:
+        whole = F.struct(*map(col, rows.columns)).alias("_whole")
+        found = attach(stage(rows).frame.select(whole, *map(col, keep), cells[0].alias("_cell")))
+        return found.select("_whole.*", F.array("_result").alias("_results"))
     numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id())).frame
     found = attach(numbered.select("_row", *map(col, keep), F.posexplode(F.array(*cells)).alias("_place", "_cell")))
     in_order = F.sort_array(F.collect_list(F.struct("_place", "_result")))["_result"]
-    return numbered.join(found.groupBy("_row").agg(in_order.alias("_results")).hint("merge"), "_row")
+    # A row's cells lie in different tasks, so gathering them before the shuffle would only sort and spill them.
+    by_row = found.select("_row", "_place", "_result").repartition("_row").groupBy("_row")
+    return numbered.join(by_row.agg(in_order.alias("_results")).hint("merge"), "_row")
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:

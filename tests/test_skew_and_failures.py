@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec
 from tabweave.operators.cleaning import stage_complete
-from tabweave.operators.lookups import look_up, repeat_rows
+from tabweave.operators.lookups import look_up, map_cells, repeat_rows
 from tabweave.operators.ordering import number_rows, scan_ordered
 from tabweave.operators.sampling import holdout_size, is_held_out, with_group_holdouts, with_row_key
 from tabweave.workspace import BROADCAST_BYTES, TASK_ROWS, stage
@@ -80,6 +80,13 @@ def test_nested_text_counts_towards_a_size(spark, value):
     assert 10_000 < stage(rows).n_bytes < 12_000
 
 
+def test_a_single_cell_costs_no_shuffle_of_its_own(spark, capsys):
+    rows = spark.range(5).selectExpr("id", "-id AS `odd.name`")
+    mapped = map_cells(rows, [F.col("id") + 1], [], lambda cells: cells.withColumn("_result", 2 * F.col("_cell")))
+    assert "Exchange" not in plan_of(mapped, capsys)
+    assert sorted(mapped.collect()) == [(i, -i, [2 * i + 2]) for i in range(5)]
+
+
 def test_one_row_is_multiplied_by_many_tasks(spark):
     rows = spark.createDataFrame(
         [("many", 400_000), ("one", 1), ("none", 0), ("odd", -1), ("null", None)], "k string, n int"
