@@ -27,7 +27,8 @@ from tabweave.workspace import parallelism, stage, task_rows
 _SAMPLES_PER_BOX = 32
 _POINTS_PER_LEAF = 32
 _QUERIES_AT_ONCE = 512
-_VISITS_AT_ONCE = 8192
+# Few enough that their differences stay in the processor's cache.
+_VISITS_AT_ONCE = 512
 
 
 def closest_real(real: DataFrame, synthetic: DataFrame, spec: TableSpec, key: str, keep: list[str]) -> DataFrame:
@@ -102,23 +103,39 @@ def _search_tile(tile: pa.Table, n_scores: int, width: int) -> pa.Table:
     leaves = np.full((max(tree.members) + 1, _POINTS_PER_LEAF), -1)
     for leaf, members in tree.members.items():
         leaves[leaf, : len(members)] = members
+    tree.shrink_to(points)
+    by_axis = np.ascontiguousarray(np.vstack([points, np.zeros(width)]).T[:, leaves])
 
     def squares_to(vectors: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        return np.where(leaves[leaf] < 0, np.nan, squared_lengths(points[leaves[leaf]] - vectors[:, None], n_scores))
+        gaps = by_axis.take(leaf, axis=1)
+        gaps -= vectors.T[:, :, None]
+        return np.where(leaves[leaf] < 0, np.nan, squared_lengths(gaps.transpose(1, 2, 0), n_scores))
 
-    kept = [(np.empty(0, int), np.empty(0), np.empty(0, int))]
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        own = queries[first : first + _QUERIES_AT_ONCE]
-        limits = np.nan_to_num(np.sort(squares_to(own, tree.home(own)))[:, 1], nan=np.inf)
-        rows, visited = tree.within(own, limits)
+    def best_in(rows: np.ndarray, visited: np.ndarray, best: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        found = [best]
         for start in range(0, len(rows), _VISITS_AT_ONCE):
             row, leaf = rows[start : start + _VISITS_AT_ONCE], visited[start : start + _VISITS_AT_ONCE]
-            squares = squares_to(own[row], leaf)
+            squares = squares_to(queries[row], leaf)
             visit, slot = np.nonzero(squares <= limits[row, None])
             host = leaves[leaf[visit], slot]
-            met = (np.repeat(column, times[host]) for column in (first + row[visit], squares[visit, slot], host))
-            kept.append(_best_two(*met))
-    query, square, host = _best_two(*map(np.concatenate, zip(*kept, strict=True)))
+            met = (np.repeat(column, times[host]) for column in (row[visit], squares[visit, slot], host))
+            found.append(_best_two(*met))
+        return _best_two(*map(np.concatenate, zip(*found, strict=True)))
+
+    kept, limits = [(np.empty(0, int), np.empty(0), np.empty(0, int))], np.empty(len(queries))
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        own = slice(first, first + _QUERIES_AT_ONCE)
+        limits[own] = np.nan_to_num(np.sort(squares_to(queries[own], tree.home(queries[own])))[:, 1], nan=np.inf)
+        rows, visited = tree.within(queries[own], limits[own])
+        rows += first
+        # The leaves within half the radius come first. What they hold narrows it, which rules out most others.
+        is_near = tree.comes_within(queries[rows], visited, limits[rows] / 4)
+        query, square, _ = best = best_in(rows[is_near], visited[is_near], kept[0])
+        seconds = np.flatnonzero(query[1:] == query[:-1]) + 1
+        limits[query[seconds]] = square[seconds]
+        remains = ~is_near & tree.comes_within(queries[rows], visited, limits[rows])
+        kept.append(best_in(rows[remains], visited[remains], best))
+    query, square, host = map(np.concatenate, zip(*kept, strict=True))
     nearest = pa.StructArray.from_arrays([square, hosts["id"].to_numpy()[host]], ["square", "id"])
     offsets = query.searchsorted(np.arange(len(queries) + 1)).astype(np.int32)
     return pa.table({"point": from_matrix(queries), "nearest": pa.ListArray.from_arrays(offsets, nearest)})

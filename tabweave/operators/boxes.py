@@ -54,12 +54,25 @@ class BoxTree:
             node[inner] = self._first_child[at] + (points[inner, self._axis[at]] >= self._cut[at])
         return node
 
+    def shrink_to(self, points: np.ndarray) -> None:
+        """Have searches look only at the part of each box that the tree's own ``points`` span."""
+        for node in reversed(range(len(self._low))):
+            if child := self._first_child[node]:
+                self._low[node] = np.minimum(self._low[child], self._low[child + 1])
+                self._high[node] = np.maximum(self._high[child], self._high[child + 1])
+            elif len(own := points[self.members[node]]):
+                self._low[node], self._high[node] = own.min(axis=0), own.max(axis=0)
+
+    def comes_within(self, points: np.ndarray, boxes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether each box comes within the squared limit of its point."""
+        gaps = points - points.clip(self._low[boxes], self._high[boxes])
+        return squared_lengths(gaps, self.n_scores) <= limits * _SLACK
+
     def within(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's row, in order, with every box that comes within its squared limit."""
         row, node, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
         while len(row):
-            gaps = points[row] - points[row].clip(self._low[node], self._high[node])
-            near = squared_lengths(gaps, self.n_scores) <= limits[row] * _SLACK
+            near = self.comes_within(points[row], node, limits[row])
             row, node, child = row[near], node[near], self._first_child[node[near]]
             found.append((row[child == 0], node[child == 0]))
             row, node = np.repeat(row[child > 0], 2), (child[child > 0, None] + [0, 1]).ravel()
