@@ -1,5 +1,7 @@
 """Sliced distances stay exact although few projections are shuffled, or held at a time."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,13 @@ def test_only_projections_near_a_crossing_are_shuffled(spark, monkeypatch):
     ]
     assert_same_rows(found, expected)
     assert 0 < n_bytes.value < 8 * len(table) * len(directions) / 5
+
+
+def test_a_task_holds_one_direction_of_projections_at_a_time():
+    vectors, weights = np.ones((20_000, 2)), np.array(list(sliced.random_directions(2).values()))
+    tracemalloc.start()
+    firsts = [line[0] for line in sliced._project(vectors, weights)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(firsts, weights.sum(axis=1))
+    assert peak < 8 * vectors.nbytes
