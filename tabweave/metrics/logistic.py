@@ -3,7 +3,7 @@
 MLlib fits one model at a time, and so would read the shared rows for each. Here Spark sums every model's
 loss, gradient and curvature in one pass. The curvature is exact among the leading features and diagonal
 beyond, and L-BFGS makes up the difference: narrow tables converge in about ten passes, as by Newton's
-method, and no sum is larger than a few times its model.
+method, and no sum is larger than a few times its model. The rows are packed into blocks once, before the first pass.
 """
 
 from __future__ import annotations
@@ -19,11 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabweave.functions.arrow import in_blocks
 from tabweave.workspace import stage
 
 _LEADING = 64
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
+# A block of examples: a matrix of their leading features, and the row, place and value of each further entry.
+_PACKED = {"labels": np.float64, "matrix": np.float64, "owners": np.int32, "places": np.int32, "entries": np.float64}
+_BLOCK_ROWS = 2048
 
 
 class _Slope(NamedTuple):
@@ -43,16 +47,13 @@ def fit_together(rows: DataFrame, label: Column, model: Column, n_models: int) -
     """
     vector = F.unwrap_udt("features")
     width = 1 + rows.select(F.coalesce(vector["size"], F.size(vector["values"]))).first()[0]
-    # A dense vector lists no indices.
-    places = F.transform(vector["values"], lambda _, i: F.coalesce(vector["indices"][i], i) + 1)
-    examples = stage(
-        rows.select(
-            model.cast("int").alias("model"),
-            label.cast("double").alias("label"),
-            F.array_prepend(places, 0).alias("places"),
-            F.array_prepend(vector["values"], 1.0).alias("values"),
-        )
-    ).frame
+    listed = rows.select(
+        model.cast("int").alias("model"),
+        label.cast("double").alias("label"),
+        *(vector[part].alias(part) for part in ("indices", "values")),
+    )
+    schema = "model int, " + ", ".join(f"{name} binary" for name in _PACKED)
+    examples = stage(listed.mapInArrow(partial(_pack, width), schema)).frame
 
     fitted, searches = np.zeros((n_models, width)), [_descend(width) for _ in range(n_models)]
     trials = {number: next(search) for number, search in enumerate(searches)}
@@ -108,12 +109,37 @@ def _measure(examples: DataFrame, trials: Mapping[int, np.ndarray]) -> dict[int,
     return slopes
 
 
+def _pack(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of examples that train the same model."""
+    for batch in batches:
+        for model in pc.unique(batch["model"]):
+            own = batch.filter(pc.equal(batch["model"], model) if model.is_valid else batch["model"].is_null())
+            for block in in_blocks([own], _BLOCK_ROWS):
+                parts = zip(_block_parts(block, min(width, _LEADING)), _PACKED.values(), strict=True)
+                packed = [pa.array([part.astype(kind).tobytes()]) for part, kind in parts]
+                yield pa.record_batch([pa.repeat(model, 1), *packed], ["model", *_PACKED])
+
+
+def _block_parts(examples: pa.Table, n_leading: int) -> list[np.ndarray]:
+    """Place 0 is that of the intercept."""
+    indices, vectors = (examples[name].combine_chunks() for name in ("indices", "values"))
+    lengths, entries = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(examples)), lengths)
+    # A dense vector lists no indices.
+    places = 1 + np.arange(len(entries)) - (np.cumsum(lengths) - lengths)[owners]
+    places[indices.is_valid().to_numpy(zero_copy_only=False)[owners]] = 1 + indices.flatten().to_numpy()
+    leads, matrix = places < n_leading, np.zeros((len(examples), n_leading))
+    matrix[:, 0], matrix[owners[leads], places[leads]] = 1, entries[leads]
+    return [examples["label"].to_numpy(), matrix, owners[~leads], places[~leads], entries[~leads]]
+
+
 def _sum_task(trials: Mapping[int, np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for number, weights in trials.items():
-            if len(own := batch.filter(pc.equal(batch["model"], number).fill_null(True))):
-                totals[number] = totals.get(number, 0) + _sums(own, weights)
+        for row, model in enumerate(batch["model"].to_pylist()):
+            block = [np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _PACKED.items()]
+            for number in trials.keys() if model is None else trials.keys() & {model}:
+                totals[number] = totals.get(number, 0) + _sums(trials[number], *block)
     for number, amounts in totals.items():
         places = np.flatnonzero(amounts)
         yield pa.record_batch(
@@ -121,22 +147,22 @@ def _sum_task(trials: Mapping[int, np.ndarray], batches: Iterable[pa.RecordBatch
         )
 
 
-def _sums(examples: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+def _sums(weights: np.ndarray, *block: np.ndarray) -> np.ndarray:
     """The parts of a :class:`_Slope` without the prior, end to end."""
-    places, values = (examples[name].flatten().to_numpy() for name in ("places", "values"))
-    labels, width = examples["label"].to_numpy(), len(weights)
-    row = np.repeat(np.arange(len(labels)), examples["places"].value_lengths().to_numpy())
-    log_odds = np.bincount(row, weights[places] * values)
+    labels, matrix, owners, places, entries = block
+    matrix = matrix.reshape(len(labels), -1)
+    width, n_leading = len(weights), matrix.shape[1]
+    log_odds = matrix @ weights[:n_leading] + np.bincount(owners, weights[places] * entries, len(labels))
     chance = 0.5 + 0.5 * np.tanh(log_odds / 2)
-    variance = chance * (1 - chance)
-
-    leads, leading = places < _LEADING, np.zeros((len(labels), min(width, _LEADING)))
-    leading[row[leads], places[leads]] = values[leads]
+    error, variance = chance - labels, chance * (1 - chance)
+    curvature = (matrix.T * variance) @ matrix
     return np.concatenate(
         [
             [np.logaddexp(0, (1 - 2 * labels) * log_odds).sum()],
-            np.bincount(places, (chance - labels)[row] * values, width),
-            np.bincount(places, variance[row] * values**2, width),
-            ((leading.T * variance) @ leading).ravel(),
+            error @ matrix,
+            np.bincount(places, error[owners] * entries, width)[n_leading:],
+            curvature.diagonal(),
+            np.bincount(places, variance[owners] * entries**2, width)[n_leading:],
+            curvature.ravel(),
         ]
     )

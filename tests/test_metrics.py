@@ -138,6 +138,14 @@ def test_classifiers_that_share_their_passes_each_reach_their_own_optimum(spark,
         np.testing.assert_allclose(found, best, atol=0.01)
 
 
+def test_passes_read_blocks_of_examples_rather_than_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 2 == 0, Vectors.dense([i % 3])) for i in range(600)], ["even", "features"])
+    sizes, measure = [], logistic._measure
+    monkeypatch.setattr(logistic, "_measure", lambda read, trials: sizes.append(read.count()) or measure(read, trials))
+    np.testing.assert_allclose(logistic.fit_together(rows, F.col("even"), F.lit(0), 1), [[0, 0]], atol=1e-9)
+    assert max(sizes) <= rows.rdd.getNumPartitions()
+
+
 def test_a_classifier_sees_shifts_and_lost_dependence(spark):
     real, made = samples(4000)
     made = {"other half": real[2000:], **{name: made[name] for name in ("shifted", "independent", "sparse")}}
