@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 LEAK = 0.2
 
 
+class Trace(NamedTuple):
+    """Every layer's input, and the slopes of the activations between the layers."""
+
+    inputs: list[np.ndarray]
+    slopes: list[np.ndarray]
+
+
 class Network:
     """Leaky-ReLU layers plus a linear shortcut from input to output, over one flat ``weights`` vector.
 
@@ -33,55 +41,68 @@ class Network:
             matrix[:] = rng.standard_normal(matrix.shape) / np.sqrt(max(len(matrix), 1))
         return network
 
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The output, and every layer's input for :meth:`backward`."""
-        inputs = [x]
-        for matrix, bias in zip(self.matrices[:-1], self.biases):
-            hidden = inputs[-1] @ matrix
-            hidden += bias
-            inputs.append(np.maximum(hidden, LEAK * hidden, out=hidden))
-        return inputs[-1] @ self.matrices[-1] + self.biases[-1] + x @ self.shortcut, inputs
+    def forward(self, x: np.ndarray) -> tuple[np.ndarray, Trace]:
+        """The output, and what :meth:`backward` needs."""
+        trace = self._trace(x)
+        out = trace.inputs[-1] @ self.matrices[-1]
+        out += self.biases[-1]
+        out += x @ self.shortcut
+        return out, trace
 
-    def backward(self, inputs: list[np.ndarray], grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def backward(self, trace: Trace, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients for the weights and for the input, given the output's."""
-        pulls = self._pulls(inputs, grad)
-        return self._weight_gradient(inputs, pulls), self._input_gradient(pulls)
+        pulls = self._pulls(trace, grad)
+        return self._weight_gradient(trace.inputs, pulls), self._input_gradient(pulls)
 
-    def to_weights(self, inputs: list[np.ndarray], grad: np.ndarray) -> np.ndarray:
+    def to_weights(self, trace: Trace, grad: np.ndarray) -> np.ndarray:
         """Only the first result of :meth:`backward`."""
-        return self._weight_gradient(inputs, self._pulls(inputs, grad))
+        return self._weight_gradient(trace.inputs, self._pulls(trace, grad))
 
-    def to_input(self, inputs: list[np.ndarray], grad: np.ndarray) -> np.ndarray:
+    def to_input(self, trace: Trace, grad: np.ndarray) -> np.ndarray:
         """Only the second result of :meth:`backward`."""
-        return self._input_gradient(self._pulls(inputs, grad))
+        return self._input_gradient(self._pulls(trace, grad))
 
     def slope_penalty(self, x: np.ndarray, n_free: int) -> tuple[float, np.ndarray]:
         """The mean squared excess over 1 of the slope along the first ``n_free`` inputs, and its gradient."""
-        out, inputs = self.forward(x)
-        pulls = self._pulls(inputs, np.ones_like(out))
+        trace = self._trace(x)
+        pulls = self._pulls(trace, np.ones((len(x), self.sizes[-1]), np.result_type(x, self.weights)))
         slope = self._input_gradient(pulls)
         slope[:, n_free:] = 0
-        size = np.linalg.norm(slope, axis=1, keepdims=True).clip(min=1)
-        tangents = [2 * (size - 1) / len(x) * slope / size]
-        for matrix, activated in zip(self.matrices, inputs[1:]):
-            tangents.append(tangents[-1] @ matrix * _slopes(activated))
-        return float(np.mean((size - 1) ** 2)), self._weight_gradient(tangents, pulls, False)
+        size = np.maximum(np.sqrt((slope * slope).sum(axis=1, keepdims=True)), 1)
+        excess = size - 1
+        if not (total := (excess * excess).sum()):
+            return 0.0, np.zeros_like(self.weights)
+        tangents = [2 * excess / len(x) * slope / size]
+        for matrix, slopes in zip(self.matrices, trace.slopes):
+            tangents.append(tangents[-1] @ matrix)
+            tangents[-1] *= slopes
+        return float(total / len(x)), self._weight_gradient(tangents, pulls, False)
+
+    def _trace(self, x: np.ndarray) -> Trace:
+        inputs, slopes = [x], []
+        for matrix, bias in zip(self.matrices[:-1], self.biases):
+            hidden = inputs[-1] @ matrix
+            hidden += bias
+            slopes.append(_slopes(hidden))
+            hidden *= slopes[-1]
+            inputs.append(hidden)
+        return Trace(inputs, slopes)
 
-    def _pulls(self, inputs: list[np.ndarray], grad: np.ndarray) -> list[np.ndarray]:
+    def _pulls(self, trace: Trace, grad: np.ndarray) -> list[np.ndarray]:
         """The gradient for each layer's output before its activation."""
         pulls = [grad]
-        for matrix, activated in zip(self.matrices[:0:-1], inputs[:0:-1], strict=True):
-            pulls.append(_through(pulls[-1], matrix))
-            pulls[-1] *= _slopes(activated)
+        for matrix, slopes in zip(self.matrices[:0:-1], trace.slopes[::-1], strict=True):
+            pulls.append(pulls[-1].dot(matrix.T))
+            pulls[-1] *= slopes
         return pulls[::-1]
 
     def _weight_gradient(self, sources: list[np.ndarray], pulls: list[np.ndarray], has_bias: bool = True) -> np.ndarray:
         parts = [source.T @ pull for source, pull in zip([*sources, sources[0]], [*pulls, pulls[-1]], strict=True)]
-        parts += [pull.sum(axis=0) if has_bias else np.zeros(pull.shape[1]) for pull in pulls]
+        parts += [column_sums(pull) if has_bias else np.zeros(pull.shape[1], pull.dtype) for pull in pulls]
         return np.concatenate([part.ravel() for part in parts], dtype=self.weights.dtype)
 
     def _input_gradient(self, pulls: list[np.ndarray]) -> np.ndarray:
-        return _through(pulls[0], self.matrices[0]) + _through(pulls[-1], self.shortcut)
+        return pulls[0].dot(self.matrices[0].T) + pulls[-1].dot(self.shortcut.T)
 
 
 def adam_step(
@@ -93,20 +114,32 @@ def adam_step(
     decay: float = 0.0,
 ) -> None:
     """Move ``state[name]`` in place by one AdamW step; the optimiser's memory is kept beside it."""
-    mean, square = state.setdefault(f"{name}_moments", np.zeros((2, len(grad)), grad.dtype))
-    steps = state.setdefault(f"{name}_steps", np.zeros(1, grad.dtype))
+    if f"{name}_steps" not in state:
+        state |= {f"{name}_moments": np.zeros((2, len(grad)), grad.dtype), f"{name}_steps": np.zeros(1, grad.dtype)}
+    moments, steps = state[f"{name}_moments"], state[f"{name}_steps"]
+    mean, square = moments[0], moments[1]
     steps += 1
-    mean += (1 - betas[0]) * (grad - mean)
-    square += (1 - betas[1]) * (grad * grad - square)
-    move = mean / (1 - betas[0] ** steps) / (np.sqrt(square / (1 - betas[1] ** steps)) + 1e-8)
-    state[name] -= rate * (move + decay * state[name])
-
-
-def _slopes(activated: np.ndarray) -> np.ndarray:
-    slopes = (activated > 0).astype(activated.dtype)
-    return slopes.clip(LEAK, 1, out=slopes)
-
-
-def _through(grad: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``grad @ matrix.T``, which NumPy is slow at where there is a single output."""
-    return grad * matrix.T if matrix.shape[1] == 1 else grad @ matrix.T
+    mean += (1 - betas[0]) * (grad - mean) if betas[0] else grad - mean
+    spread = grad * grad
+    spread -= square
+    spread *= 1 - betas[1]
+    square += spread
+    np.sqrt(np.divide(square, 1 - (betas[1] ** steps)[0], out=spread), out=spread)
+    spread += 1e-8
+    move = np.divide(mean / (1 - (betas[0] ** steps)[0]) if betas[0] else mean, spread, out=spread)
+    if decay:
+        move += decay * state[name]
+    move *= rate
+    state[name] -= move
+
+
+def column_sums(matrix: np.ndarray) -> np.ndarray:
+    """``matrix.sum(axis=0)``, which NumPy is slow at where rows are short."""
+    return np.einsum("ij->j", matrix) if matrix.shape[1] > 1 else matrix.sum(axis=0)
+
+
+def _slopes(hidden: np.ndarray) -> np.ndarray:
+    slopes = (hidden > 0).astype(hidden.dtype)
+    slopes *= 1 - LEAK
+    slopes += LEAK
+    return slopes
