@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from tabweave.synthesizers.base import (
     latest_arrays,
     without_free_text,
 )
-from tabweave.synthesizers.network import Network, adam_step
+from tabweave.synthesizers.network import Network, adam_step, column_sums
 from tabweave.synthesizers.training import LinearFit, TrainingSet, cosine_decay, expand_codes, records_table, row_blocks
 from tabweave.workspace import Staged, concurrently, new_folder, stage
 
@@ -51,6 +52,9 @@ _START_NOISE = 0.05
 _CALIBRATION_CODES, _CALIBRATION_TOLERANCE = 10_000, 1e-3
 _CHECKS = "round_no int, n_train bigint, n_holdout bigint, beta double, swd double, saved boolean, misses int"
 
+_Value = Callable[[], float]
+"""Works out a term of the loss. Training needs only the gradients and never asks."""
+
 
 @dataclass(frozen=True)
 class LatentConfig:
@@ -99,7 +103,7 @@ class Autoencoder:
     n_scores: int
     blocks: Sequence[int]
 
-    @property
+    @cached_property
     def sizes(self) -> dict[str, list[int]]:
         """Each network's layer sizes. A code has one entry per score, then those for the levels."""
         hidden, row = [self.config.hidden_width] * 2, self.n_scores + sum(self.blocks)
@@ -129,9 +133,10 @@ class Autoencoder:
         config, state = self.config, {name: array.copy() for name, array in start.items()}
         networks = [Network(sizes, state[name]) for name, sizes in self.sizes.items()]
         rate = config.rate * cosine_decay(round_no, config.rounds, 0.0)
+        weights = self._term_weights(config.beta(round_no))
         means = {f"mean_{name}": np.zeros_like(state[name]) for name in self.sizes}
         for step, batch in enumerate(batches, 1):
-            grads = self.objective(networks, batch, real, config.beta(round_no), rng)[1]
+            grads = self._gradients(networks, batch, real, weights, rng)[1]
             scale = config.max_gradient / max(config.max_gradient, float(np.linalg.norm(np.concatenate(grads))))
             for name, grad in zip(self.sizes, grads, strict=True):
                 adam_step(state, name, scale * grad, rate, _BETAS, config.weight_decay)
@@ -146,41 +151,9 @@ class Autoencoder:
         The decoders run on the batch's own codes, for ``mse`` and ``log_loss``, and on as many fresh
         ones, for the terms that judge generated rows: ``sliced``, ``corr_gap`` and ``share_kl``.
         """
-        (encoder, level_decoder, score_decoder), n, d = networks, len(rows), self.n_scores
-        scores, levels = rows[:, :d], rows[:, d:]
-        posterior, encoder_trace = encoder.forward(rows)
-        mean, raw_logvar = np.hsplit(posterior, 2)
-        logvar = raw_logvar.clip(-LOGVAR_LIMIT, LOGVAR_LIMIT)
-        offset, fresh = rng.standard_normal((2, *mean.shape), np.float32).astype(rows.dtype)
-        offset *= np.exp(logvar / 2)
-        codes = np.vstack([mean + offset, fresh])
-        logits, level_trace = level_decoder.forward(codes[:, d:])
-        shares = self.probabilities(logits)
-        drawn = expand_codes(self.pick(shares[n:], rng.random((n, len(self.blocks)))), self.blocks)
-        decoded, score_trace = score_decoder.forward(np.hstack([codes[:, :d], np.vstack([levels, drawn])]))
-
-        error, per_level = decoded[:n] - scores, n * max(len(self.blocks), 1)
-        directions, excess = rng.standard_normal((self.config.training_directions, d), np.float32), np.expm1(logvar)
-        terms = {
-            "mse": (np.sum(error**2) / max(error.size, 1), 2 * error / max(error.size, 1)),
-            "log_loss": (-np.sum(levels * np.log(shares[:n] + 1e-12)) / per_level, (shares[:n] - levels) / per_level),
-            "kl": (np.mean(mean**2 + excess - logvar) / 2, np.hstack([mean, excess / 2]) / mean.size),
-            "sliced": _sliced_gap(decoded[n:], scores, directions),
-            "corr_gap": _correlation_gap(decoded[n:], real.correlation),
-            "share_kl": self._share_gap(shares[n:], real.shares.astype(rows.dtype)),
-        }
-        penalties = {**PENALTY_WEIGHTS, "sliced": self.config.sliced_weight}
-        weights = {**RECONSTRUCTION_WEIGHTS, **{name: beta * weight for name, weight in penalties.items()}}
-        pull = {name: (weights[name] * grad).astype(rows.dtype) for name, (_, grad) in terms.items()}
-
-        to_decoded = np.vstack([pull["mse"], pull["sliced"] + pull["corr_gap"]])
-        score_grad, to_scores = score_decoder.backward(score_trace, to_decoded)
-        level_grad, to_levels = level_decoder.backward(level_trace, np.vstack([pull["log_loss"], pull["share_kl"]]))
-        to_code = np.hstack([to_scores[:n, :d], to_levels[:n]])
-        to_posterior = pull["kl"] + np.hstack([to_code, to_code * offset / 2])
-        to_posterior[:, mean.shape[1] :] *= logvar == raw_logvar
-        loss = sum(weights[name] * value for name, (value, _) in terms.items())
-        return loss, [encoder.to_weights(encoder_trace, to_posterior), level_grad, score_grad]
+        weights = self._term_weights(beta)
+        terms, grads = self._gradients(networks, rows, real, weights, rng)
+        return sum(weights[name] * value() for name, value in terms.items()), grads
 
     def calibrated(self, state: Weights, shares: np.ndarray) -> Weights:
         """The networks of a training state, with the level biases moved until random codes give the real ``shares``.
@@ -199,41 +172,122 @@ class Autoencoder:
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         """The softmax within each block."""
-        odds = np.exp(logits - self._per_block(np.maximum, logits))
-        return odds / self._per_block(np.add, odds)
+        return self._softmax(logits).T.copy()
 
     def pick(self, probabilities: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
         """One code per block, drawn with one uniform number each."""
-        codes = np.zeros(uniforms.shape, int)
-        for i, (end, size) in enumerate(zip(np.cumsum(self.blocks), self.blocks, strict=True)):
-            codes[:, i] = np.sum(probabilities[:, end - size : end - 1].cumsum(axis=1) < uniforms[:, [i]], axis=1)
+        codes, reached = np.zeros(uniforms.shape, int), probabilities.T.copy()
+        for i, (start, stop) in enumerate(pairwise(self._bounds)):
+            for before, level in pairwise(reached[start : stop - 1]):
+                level += before
+            codes[:, i] = (reached[start : stop - 1] < uniforms[:, i].copy()).sum(axis=0)
         return codes
 
-    def _per_block(self, reducer: np.ufunc, entries: np.ndarray) -> np.ndarray:
-        return np.repeat(reducer.reduceat(entries, np.cumsum([0, *self.blocks])[:-1], axis=1), self.blocks, axis=1)
-
-    def _share_gap(self, probabilities: np.ndarray, real: np.ndarray) -> tuple[float, np.ndarray]:
-        made, weight = probabilities.mean(axis=0) + 1e-12, real / np.repeat(self.blocks, self.blocks)
-        pull = -probabilities * weight / made / len(probabilities)
-        return np.sum(weight * np.log((real + 1e-12) / made)), pull - probabilities * self._per_block(np.add, pull)
+    @cached_property
+    def _bounds(self) -> list[int]:
+        return list(accumulate(self.blocks, initial=0))
 
-
-def _sliced_gap(made: np.ndarray, real: np.ndarray, directions: np.ndarray) -> tuple[float, np.ndarray]:
-    directions = directions / np.linalg.norm(directions, axis=1, keepdims=True)
-    projected = directions @ made.T
-    partners = np.empty_like(projected)
-    np.put_along_axis(partners, projected.argsort(), np.sort(directions @ real.T), axis=1)
-    return np.mean(np.abs(projected - partners)), np.sign(projected - partners).T @ directions / projected.size
-
-
-def _correlation_gap(made: np.ndarray, real: np.ndarray) -> tuple[float, np.ndarray]:
+    def _term_weights(self, beta: float) -> dict[str, float]:
+        penalties = {**PENALTY_WEIGHTS, "sliced": self.config.sliced_weight}
+        return {**RECONSTRUCTION_WEIGHTS, **{name: beta * weight for name, weight in penalties.items()}}
+
+    def _gradients(
+        self,
+        networks: Sequence[Network],
+        rows: np.ndarray,
+        real: LinearFit,
+        weights: Mapping[str, float],
+        rng: np.random.Generator,
+    ) -> tuple[dict[str, _Value], list[np.ndarray]]:
+        """The terms of :meth:`objective` and its gradients.
+
+        Each decoder is gone through forwards and back before the next begins, while its layers are still in the cache.
+        """
+        (encoder, level_decoder, score_decoder), n, d = networks, len(rows), self.n_scores
+        scores, levels, terms = rows[:, :d], rows[:, d:], {}
+        posterior, encoder_trace = encoder.forward(rows)
+        width = posterior.shape[1] // 2
+        mean, raw_logvar = posterior[:, :width].copy(), posterior[:, width:].copy()
+        logvar = raw_logvar.clip(-LOGVAR_LIMIT, LOGVAR_LIMIT)
+        codes = rng.standard_normal((2 * n, width), np.float32).astype(rows.dtype, copy=False)
+        offset = codes[:n] * np.exp(logvar / 2)
+        codes[:n] = mean + offset
+
+        def pull(name: str, value: _Value, grad: np.ndarray) -> np.ndarray:
+            terms[name] = value
+            return (weights[name] * grad).astype(rows.dtype, order="C", copy=False)
+
+        def through_levels() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            logits, trace = level_decoder.forward(codes[:, d:])
+            shares, per_level = self._softmax(logits), n * max(len(self.blocks), 1)
+            own, fresh = shares[:, :n].T.copy(), shares[:, n:].copy()
+            drawn = expand_codes(self.pick(fresh.T, rng.random((n, len(self.blocks)))), self.blocks)
+            pulls = [
+                pull("log_loss", lambda: -np.sum(levels * np.log(own + 1e-12)) / per_level, (own - levels) / per_level),
+                pull("share_kl", *self._share_gap(fresh, real.shares.astype(rows.dtype))),
+            ]
+            return drawn, *level_decoder.backward(trace, np.concatenate(pulls))
+
+        def through_scores(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            decoded, trace = score_decoder.forward(np.hstack([codes[:, :d], np.concatenate([levels, drawn])]))
+            error, made, size = decoded[:n] - scores, decoded[n:], max(scores.size, 1)
+            directions = rng.standard_normal((self.config.training_directions, d), np.float32)
+            to_own = pull("mse", lambda: np.sum(error**2) / size, 2 * error / size)
+            to_made = pull("sliced", *_sliced_gap(made, scores, directions))
+            to_made += pull("corr_gap", *_correlation_gap(made, real.correlation))
+            return score_decoder.backward(trace, np.concatenate([to_own, to_made]))
+
+        drawn, level_grad, to_levels = through_levels()
+        score_grad, to_scores = through_scores(drawn)
+        to_code, excess = np.hstack([to_scores[:n, :d], to_levels[:n]]), np.expm1(logvar)
+        to_prior = np.hstack([mean, excess / 2]) / mean.size
+        to_posterior = pull("kl", lambda: np.mean(mean**2 + excess - logvar) / 2, to_prior)
+        to_posterior += np.hstack([to_code, to_code * offset / 2])
+        to_posterior[:, width:] *= logvar == raw_logvar
+        return terms, [encoder.to_weights(encoder_trace, to_posterior), level_grad, score_grad]
+
+    def _softmax(self, logits: np.ndarray) -> np.ndarray:
+        """:meth:`probabilities` with a row for each level, since NumPy is slow along short rows."""
+        odds = logits.T.copy()
+        for start, stop in pairwise(self._bounds):
+            odds[start:stop] -= odds[start:stop].max(axis=0)
+        odds /= self._block_sums(np.exp(odds, out=odds))
+        return odds
+
+    def _block_sums(self, by_level: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_level, self._bounds[:-1]).repeat(self.blocks, axis=0)
+
+    def _share_gap(self, by_level: np.ndarray, real: np.ndarray) -> tuple[_Value, np.ndarray]:
+        n = by_level.shape[1]
+        made, weight = column_sums(by_level.T.copy()) / n + 1e-12, real / np.array(self.blocks).repeat(self.blocks)
+        shares = by_level.astype(float)
+        pull = shares * -weight[:, None] / made.astype(float)[:, None] / n
+        pull -= shares * self._block_sums(pull)
+        return lambda: np.sum(weight * np.log((real + 1e-12) / made)), pull.T
+
+
+def _sliced_gap(made: np.ndarray, real: np.ndarray, directions: np.ndarray) -> tuple[_Value, np.ndarray]:
+    directions = directions / np.sqrt((directions * directions).sum(axis=1, keepdims=True))
+    projected, in_order = directions @ made.T, directions @ real.T
+    in_order.sort()
+    places, partners = projected.argsort(), np.empty_like(projected)
+    places += np.arange(0, projected.size, len(made))[:, None]
+    partners.ravel()[places.ravel()] = in_order.ravel()
+    gaps = projected - partners
+    return lambda: np.mean(np.abs(gaps)), np.sign(gaps).T @ directions / gaps.size
+
+
+def _correlation_gap(made: np.ndarray, real: np.ndarray) -> tuple[_Value, np.ndarray]:
     if min(made.shape) < 2:
-        return 0.0, np.zeros_like(made)
-    spread = np.sqrt(made.var(axis=0) + DAMPING)
-    standard = (made - made.mean(axis=0)) / spread
-    gap = (standard.T @ standard / len(made) - real) * (1 - np.eye(len(real)))
-    pull = 2 * standard @ np.sign(gap) / (gap.size * len(made))
-    return np.mean(np.abs(gap)), (pull - standard * np.mean(pull * standard, axis=0)) / spread
+        return lambda: 0.0, np.zeros_like(made)
+    n = len(made)
+    centred = made - column_sums(made) / n
+    spread = np.sqrt(column_sums(centred * centred) / n + DAMPING)
+    standard = centred / spread
+    gap = standard.T @ standard / n - real
+    gap.flat[:: len(gap) + 1] = 0
+    pull = (2 * standard).astype(gap.dtype) @ np.sign(gap) / (gap.size * n)
+    return lambda: np.mean(np.abs(gap)), (pull - standard * (column_sums(pull * standard) / n)) / spread
 
 
 class LatentSynthesizer(Synthesizer):

@@ -3,7 +3,9 @@
 import numpy as np
 
 from tabweave.synthesizers import network
-from tests.test_networks import any_network, any_rows
+from tabweave.synthesizers.latent import Autoencoder, LatentConfig
+from tabweave.synthesizers.training import LinearFit
+from tests.test_networks import BLOCKS, any_network, any_rows
 
 
 def count_calls(monkeypatch, owner, name):
@@ -28,3 +30,13 @@ def test_steps_in_place_are_those_of_adamw():
             move = mean / (1 - first**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             weights = weights - 0.01 * (move + decay * weights)
         np.testing.assert_allclose(state["w"], weights, rtol=1e-12)
+
+
+def test_the_autoencoder_trains_without_working_out_its_loss(monkeypatch):
+    rng, autoencoder = np.random.default_rng(0), Autoencoder(LatentConfig(hidden_width=6), 3, BLOCKS)
+    start = {name: any_network(sizes, rng).weights for name, sizes in autoencoder.sizes.items()}
+    real = LinearFit(None, None, np.eye(3), np.array([0.7, 0.3, 0.2, 0.5, 0.3]))
+    logarithms = count_calls(monkeypatch, np, "log")
+    trained = autoencoder.train(start, real, 1, iter([any_rows(rng)]), rng)
+    assert not logarithms
+    assert all(np.abs(trained[name] - start[name]).max() > 1e-3 for name in start)
