@@ -325,7 +325,7 @@ class LatentSynthesizer(Synthesizer):
 
         @F.arrow_udf("array<double>")
         def posterior(encoded: pa.Array) -> pa.Array:
-            return from_matrix(encoder.forward(to_matrix(encoded, encoder.sizes[0]))[0])
+            return from_matrix(encoder.apply(to_matrix(encoded, encoder.sizes[0])))
 
         coded = RowEncoder(self.margins).encode(rows, keep).withColumn("encoded", posterior("encoded"))
         mean, logvar = F.slice("encoded", 1, width), F.slice("encoded", width + 1, width)
@@ -338,10 +338,10 @@ class LatentSynthesizer(Synthesizer):
 
         def decode_block(seeds: np.ndarray, temperatures: np.ndarray) -> np.ndarray:
             for_scores, for_levels = np.hsplit(normal_matrix(seeds, d + level_width), [d])
-            logits = networks["level_decoder"].forward(for_levels)[0]
+            logits = networks["level_decoder"].apply(for_levels)
             codes = autoencoder.pick(autoencoder.probabilities(logits), uniform_matrix(~seeds, len(sizes)))
             inputs = np.hstack([for_scores * temperatures[:, None], expand_codes(codes, sizes)])
-            return np.hstack([networks["score_decoder"].forward(inputs)[0], codes])
+            return np.hstack([networks["score_decoder"].apply(inputs), codes])
 
         @F.arrow_udf("array<double>")
         def decode(seeds: pa.Array, temperatures: pa.Array) -> pa.Array:

@@ -10,6 +10,8 @@ import numpy as np
 
 LEAK = 0.2
 
+_ROWS_AT_ONCE = 256
+
 
 class Trace(NamedTuple):
     """Every layer's input, and the slopes of the activations between the layers."""
@@ -41,6 +43,18 @@ class Network:
             matrix[:] = rng.standard_normal(matrix.shape) / np.sqrt(max(len(matrix), 1))
         return network
 
+    def apply(self, x: np.ndarray) -> np.ndarray:
+        """Only the output. Rows pass a few at a time, so that the hidden layers stay in the processor's cache."""
+        out = x @ self.shortcut
+        for start in range(0, len(x), _ROWS_AT_ONCE):
+            hidden = x[start : start + _ROWS_AT_ONCE]
+            for matrix, bias in zip(self.matrices[:-1], self.biases):
+                hidden = hidden @ matrix
+                hidden += bias
+                np.maximum(hidden, LEAK * hidden, out=hidden)
+            out[start : start + _ROWS_AT_ONCE] += hidden @ self.matrices[-1] + self.biases[-1]
+        return out
+
     def forward(self, x: np.ndarray) -> tuple[np.ndarray, Trace]:
         """The output, and what :meth:`backward` needs."""
         trace = self._trace(x)

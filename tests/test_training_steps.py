@@ -1,5 +1,7 @@
 """A training step does no work twice, and none that the weights do not depend on."""
 
+import tracemalloc
+
 import numpy as np
 
 from tabweave.synthesizers import network
@@ -40,3 +42,14 @@ def test_the_autoencoder_trains_without_working_out_its_loss(monkeypatch):
     trained = autoencoder.train(start, real, 1, iter([any_rows(rng)]), rng)
     assert not logarithms
     assert all(np.abs(trained[name] - start[name]).max() > 1e-3 for name in start)
+
+
+def test_encoding_never_holds_a_hidden_layer_of_all_rows():
+    rng = np.random.default_rng(0)
+    encoder, rows = any_network([3, 64, 64, 2], rng), rng.standard_normal((10_001, 3))
+    tracemalloc.start()
+    codes = encoder.apply(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(codes, encoder.forward(rows)[0], rtol=0, atol=1e-10)
+    assert peak < 8 * 64 * len(rows) / 4
