@@ -11,7 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
@@ -36,6 +36,7 @@ from tabweave.workspace import Staged, stage
 FAN_IN = 32
 
 _ENTRIES_AT_ONCE = 1 << 22
+_ENTRIES_EXPANDED = 1 << 15
 _LINEAR_BATCH = 512
 _RESULT = "shard int, n_rows bigint, arrays binary"
 
@@ -134,12 +135,7 @@ class TrainingSet:
         def on_shard(shard: int, n_rows: int, matrix: bytes) -> _Result:
             rows = np.frombuffer(matrix, np.float32).reshape(n_rows, n_scores + len(sizes))
             rng = np.random.default_rng([seed % 2**64, round_no, shard])
-            minibatches = (
-                np.hstack([batch[:, :n_scores], expand_codes(batch[:, n_scores:], sizes)])
-                for _ in range(passes)
-                for batch in np.array_split(rng.permutation(rows), math.ceil(len(rows) / batch_size))
-            )
-            return _Result(shard, n_rows, work(minibatches, rng))
+            return _Result(shard, n_rows, work(_minibatches(rows, n_scores, sizes, batch_size, passes, rng), rng))
 
         def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shards = sorted((shard for batch in batches for shard in batch.to_pylist()), key=itemgetter("shard"))
@@ -195,7 +191,7 @@ class TrainingSet:
 def expand_codes(codes: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
     """One-hot blocks from one column of codes per field."""
     blocks = np.zeros((len(codes), sum(sizes)), np.float32)
-    np.put_along_axis(blocks, codes.astype(int) + np.cumsum([0, *sizes])[:-1], 1, axis=1)
+    _mark(blocks, codes, accumulate(sizes, initial=0))
     return blocks
 
 
@@ -215,6 +211,32 @@ def records_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sch
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))
 
 
+def _minibatches(
+    rows: np.ndarray, n_scores: int, sizes: Sequence[int], batch_size: int, passes: int, rng: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Shuffled batches of nearly equal length. Many are expanded together, as far as they stay small."""
+    n_batches, width = math.ceil(len(rows) / batch_size), n_scores + sum(sizes)
+    length, n_longer = divmod(len(rows), n_batches)
+    bounds = [number * length + min(number, n_longer) for number in range(n_batches + 1)]
+    together = max(1, _ENTRIES_EXPANDED // (batch_size * max(width, 1)))
+    for _ in range(passes):
+        order = rng.permutation(len(rows))
+        for first in range(0, n_batches, together):
+            own = bounds[first : first + together + 1]
+            coded = rows.take(order[own[0] : own[-1]], axis=0)
+            expanded = np.zeros((len(coded), width), np.float32)
+            expanded[:, :n_scores] = coded[:, :n_scores]
+            _mark(expanded, coded[:, n_scores:], accumulate(sizes, initial=n_scores))
+            yield from (expanded[start - own[0] : stop - own[0]] for start, stop in pairwise(own))
+
+
+def _mark(matrix: np.ndarray, codes: np.ndarray, starts: Iterable[int]) -> None:
+    """In every row, put a 1 for each code, counted from the column where its block starts."""
+    entries, rows = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+    for own, start in zip(codes.T.astype(int), starts):
+        entries[start:][rows + own] = 1
+
+
 def _with_ones(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([matrix, np.ones(len(matrix))])
 

@@ -3,8 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
-from tabweave.synthesizers import network
+from tabweave.synthesizers import network, training
 from tabweave.synthesizers.latent import Autoencoder, LatentConfig
 from tabweave.synthesizers.training import LinearFit
 from tests.test_networks import BLOCKS, any_network, any_rows
@@ -53,3 +54,14 @@ def test_encoding_never_holds_a_hidden_layer_of_all_rows():
     tracemalloc.stop()
     np.testing.assert_allclose(codes, encoder.forward(rows)[0], rtol=0, atol=1e-10)
     assert peak < 8 * 64 * len(rows) / 4
+
+
+@pytest.mark.parametrize(("sizes", "n_expansions"), [([], 2), ([2, 3], 2), ([2, 600], 32)])
+def test_narrow_minibatches_are_expanded_together_and_wide_ones_singly(monkeypatch, sizes, n_expansions):
+    rng, expansions = np.random.default_rng(0), count_calls(monkeypatch, training, "_mark")
+    scores, codes = rng.standard_normal((1000, 3), np.float32), [rng.integers(size, size=1000) for size in sizes]
+    rows = np.column_stack([scores, *codes]).astype(np.float32)
+    whole = np.hstack([scores, *(np.eye(size)[own] for size, own in zip(sizes, codes, strict=True))])
+    found, rng = list(training._minibatches(rows, 3, sizes, 64, 2, np.random.default_rng(1))), np.random.default_rng(1)
+    np.testing.assert_equal(found, [batch for _ in range(2) for batch in np.array_split(rng.permutation(whole), 16)])
+    assert len(expansions) == n_expansions
