@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tabweave.functions.columns import col, doubles
 from tabweave.functions.vectors import absolute_gaps, mean_squared_gap, vector_mean, vector_of
 from tabweave.metrics.distances import stack_sides
-from tabweave.operators.margins import MEAN_RANK, Margins
+from tabweave.metrics.ranked import RankedSides
+from tabweave.operators.margins import Margins
 from tabweave.operators.moments import correlation, damped_correlation, moments
-from tabweave.spec import Field, FieldType, TableSpec
+from tabweave.spec import TableSpec
 from tabweave.workspace import stage
 
 
@@ -57,15 +58,11 @@ def moment_gaps(scored: DataFrame, width: int, by: Sequence[str] = ()) -> DataFr
     )
 
 
-def spearman_gap(sides: DataFrame, vector: str, width: int) -> float:
-    """The mean absolute difference between the two ``is_real`` sides' Spearman correlations, over all pairs of entries.
+def spearman_gap(sides: RankedSides) -> float:
+    """The mean absolute difference between the two sides' Spearman correlations, over all pairs of entries.
 
     Each side is ranked on its own. An undefined correlation is 0, and so is the gap without a pair or a side.
     """
-    fields = TableSpec(Field(f"entry{i}", FieldType.DECIMAL) for i in range(width))
-    values = sides.select("is_real", *(col(vector)[i].alias(name) for i, name in enumerate(fields.names)))
-    ranks = Margins.fit(values, fields, ["is_real"]).replace(values, fields, F.expr(MEAN_RANK))
-    matrices = moments(ranks, vector_of(fields.names), width, ["is_real"]).select(correlation()).collect()
-    if min(len(matrices), width) < 2:
+    if sides.width < 2 or len(matrices := sides.correlations()) < 2:
         return 0.0
-    return float(np.abs(np.subtract(matrices[0][0], matrices[1][0]))[np.triu_indices(width, 1)].mean())
+    return float(np.abs(np.subtract(*matrices))[np.triu_indices(sides.width, 1)].mean())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,12 +16,12 @@ from tabweave.functions.draws import row_seed, uniform
 from tabweave.functions.vectors import vector_of
 from tabweave.metrics.classifiers import HOLDOUT_SHARE, area_under_curve, encode_sides, fit_log_odds
 from tabweave.metrics.dependence import spearman_gap
-from tabweave.metrics.distances import paired_distances
+from tabweave.metrics.ranked import RankedSides, pack_vectors
 from tabweave.operators.series import Plateau
 from tabweave.sources import files
 from tabweave.sources.commits import CommitLog
 from tabweave.spec import TableSpec
-from tabweave.workspace import concurrently, stage
+from tabweave.workspace import Staged, concurrently, stage
 
 
 @dataclass(frozen=True)
@@ -78,20 +79,25 @@ class Refinement:
     def _after(self, round_no: int) -> DataFrame:
         return self.rows.where("is_real").unionByName(self.kept.read([round_no])) if round_no else self.rows
 
+    def _values(self, rows: DataFrame) -> Staged:
+        return pack_vectors(rows, F.col("_values"), len(self.names))
+
+    @cached_property
+    def _real_values(self) -> Staged:
+        return self._values(self.rows.where("is_real"))
+
     def _play(self, round_no: int) -> dict:
         auc = self._thin(round_no) if round_no else None
-        rows = self._after(round_no)
-        values = rows.select("is_real", F.posexplode("_values").alias("i", "value"))
-        distances, dependence = concurrently(
-            self.spark,
-            lambda: paired_distances(values, ["i"], F.col("value"), F.col("is_real")).collect(),
-            lambda: spearman_gap(rows, "_values", len(self.names)),
-        )
+        remaining = self.kept.read([round_no]) if round_no else self.rows.where("NOT is_real")
+        sides = RankedSides(self._real_values, self._values(remaining), len(self.names))
+        distances, dependence = concurrently(self.spark, sides.distances().collect, lambda: spearman_gap(sides))
         report = {
             "round_no": round_no,
             "n_rows": distances[0].n_right if distances else 0,
             "auc": auc,
-            "columns": {self.names[row.i]: {"wasserstein": row.wasserstein, "ks": row.ks} for row in sorted(distances)},
+            "columns": {
+                self.names[row.entry]: {"wasserstein": row.wasserstein, "ks": row.ks} for row in sorted(distances)
+            },
             "gap": np.mean([row.ks for row in distances]) + dependence if distances else None,
         }
         files.write_json(self.spark, f"{self.folder}/reports/{round_no:04d}.json", report)
