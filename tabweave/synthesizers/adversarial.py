@@ -115,33 +115,34 @@ class Game:
         self, start: Weights, round_no: int, critic_steps: int, batches: Iterator[np.ndarray], rng: np.random.Generator
     ) -> Weights:
         """One shard's round: a critic step per batch and a generator step for every ``critic_steps``."""
-        config, state = self.config, {name: array.copy() for name, array in start.items()}
+        config, d, state = self.config, self.n_scores, {name: array.copy() for name, array in start.items()}
         generator, critic = (Network(self.sizes(name), state[name]) for name in ("generator", "critic"))
         decay = cosine_decay(round_no, config.rounds, config.final_rate_share)
-        sums, counts = np.zeros(3), np.zeros(3)
+        distances, critic_losses, generator_losses = [], [], []
         for step, real in enumerate(batches):
-            levels = real[:, self.n_scores :]
             noise = rng.standard_normal((len(real), self.noise_width), np.float32)
-            scores, trace = generator.forward(np.hstack([noise, levels]))
-            fake = np.hstack([scores, levels])
+            fake = real.copy()
+            fake[:, :d], trace = generator.forward(np.concatenate([noise, real[:, d:]], axis=1))
             distance, loss, grad = self.critic_loss(critic, real, fake, rng.random((len(real), 1), np.float32))
             adam_step(state, "critic", grad, config.critic_rate * decay, _BETAS)
-            sums, counts = sums + (distance, loss, 0), counts + (1, 1, 0)
+            distances.append(distance)
+            critic_losses.append(loss)
             if step % critic_steps == 0:
                 loss, grad = self.generator_loss(critic, real, fake, round_no)
                 adam_step(state, "generator", generator.to_weights(trace, grad), config.generator_rate * decay, _BETAS)
-                pace = np.maximum(1 - config.averaging, 5 / (4 + state["generator_steps"]))
+                pace = max(1 - config.averaging, 5 / (4 + state["generator_steps"][0]))
                 state["averaged"] += pace * (generator.weights - state["averaged"])
-                sums, counts = sums + (0, 0, loss), counts + (0, 0, 1)
-        return {**state, "losses": sums / counts}
+                generator_losses.append(loss)
+        losses = [np.cumsum(own, dtype=float)[-1] / len(own) for own in (distances, critic_losses, generator_losses)]
+        return {**state, "losses": np.array(losses)}
 
     def critic_loss(
         self, critic: Network, real: np.ndarray, fake: np.ndarray, blend: np.ndarray
     ) -> tuple[float, float, np.ndarray]:
         """The distance estimate, the critic's loss and its gradient for the critic's weights."""
         config, n = self.config, len(real)
-        verdicts, trace = critic.forward(np.vstack([real, fake]))
-        side = np.repeat(np.array([[1], [-1]], real.dtype), n, axis=0)
+        verdicts, trace = critic.forward(np.concatenate([real, fake]))
+        side = np.array([1, -1], real.dtype).repeat(n)[:, None]
         margin = side * verdicts
         if config.hinge:
             losses, grad = np.maximum(1 - margin, 0), -side * (margin < 1)
@@ -249,7 +250,7 @@ class AdversarialSynthesizer(Synthesizer):
             noise = normal_matrix(seeds.to_numpy(), noise_width) * temperatures.to_numpy()[:, None]
             codes, parts = to_matrix(codes, len(sizes)), row_blocks(len(noise), sum(sizes))
             inputs = (np.hstack([noise[part], expand_codes(codes[part], sizes)]) for part in parts)
-            return from_matrix(np.vstack([generator.forward(part)[0] for part in inputs]))
+            return from_matrix(np.vstack([generator.apply(part) for part in inputs]))
 
         codes = F.array(*(blocks.code(name, col(name)) for name in blocks.levels)).cast("array<int>")
         scored = rows.withColumn("_scores", generate_scores(bits, F.col("_temperature"), codes))

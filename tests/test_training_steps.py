@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tabweave.synthesizers import network, training
+from tabweave.synthesizers.adversarial import AdversarialConfig, Game
 from tabweave.synthesizers.latent import Autoencoder, LatentConfig
 from tabweave.synthesizers.training import LinearFit
 from tests.test_networks import BLOCKS, any_network, any_rows
@@ -65,3 +66,14 @@ def test_narrow_minibatches_are_expanded_together_and_wide_ones_singly(monkeypat
     found, rng = list(training._minibatches(rows, 3, sizes, 64, 2, np.random.default_rng(1))), np.random.default_rng(1)
     np.testing.assert_equal(found, [batch for _ in range(2) for batch in np.array_split(rng.permutation(whole), 16)])
     assert len(expansions) == n_expansions
+
+
+def test_the_game_reports_mean_losses_without_restacking_its_batches(monkeypatch):
+    rng, game = np.random.default_rng(0), Game(AdversarialConfig(hidden_width=6), 3, sum(BLOCKS))
+    start = {name: any_network(game.sizes(name), rng).weights for name in ("generator", "averaged", "critic")}
+    batches, judged, judge = [any_rows(rng) for _ in range(5)], [], Game.critic_loss
+    monkeypatch.setattr(Game, "critic_loss", lambda *given: judged.append(judge(*given)) or judged[-1])
+    stackings = [count_calls(monkeypatch, np, name) for name in ("hstack", "vstack")]
+    losses = game.play(start, 1, 2, iter(batches), rng)["losses"]
+    assert not any(stackings)
+    assert losses[:2] == pytest.approx(np.mean([own[:2] for own in judged], axis=0))
