@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import col, quote
+from tabweave.functions.columns import col, quote, texts
+from tabweave.functions.vectors import vector_of
+from tabweave.metrics.ranked import RankedSides, pack_vectors
 from tabweave.operators.lookups import at_position, index_runs, look_up
 from tabweave.operators.margins import long_values, value_counts
 from tabweave.operators.ordering import scan_ordered
 from tabweave.operators.sketches import QuantileGrid, cell_edges, cell_number
 from tabweave.spec import TableSpec
-from tabweave.workspace import Staged, concurrently, stage
+from tabweave.workspace import Staged, concurrently, stage, task_rows
 
 _EVEN_CUTS = 512
 _CROSSES = "real_before + real < level AND level < following_real_before"
@@ -69,10 +72,21 @@ def paired_distances(
 
 
 def field_distances(real: DataFrame, synthetic: DataFrame, spec: TableSpec, at_most: float = math.inf) -> DataFrame:
-    """:func:`paired_distances` for every continuous ``field_name`` of two tables, the real one on the left."""
-    fields = spec.continuous
-    values = long_values(stack_sides(real, synthetic, fields), fields, ["is_real"])
-    return paired_distances(values, ["field_name"], col("field_value"), col("is_real"), at_most * len(fields))
+    """:func:`paired_distances` for every continuous ``field_name`` of two tables, the real one on the left.
+
+    Unless the bound ``at_most`` shows the rows to be few, their values are shuffled as packed arrays.
+    """
+    spark, fields = real.sparkSession, spec.continuous
+    if at_most * len(fields) <= task_rows(spark):
+        values = long_values(stack_sides(real, synthetic, fields), fields, ["is_real"])
+        return paired_distances(values, ["field_name"], col("field_value"), col("is_real"), at_most * len(fields))
+
+    def packed(rows: DataFrame) -> Staged:
+        # Generated rows come out of a Python worker, and packing them in the same task would take a second one.
+        return pack_vectors(stage(fields.model_values(rows)).frame, vector_of(fields.names), len(fields))
+
+    sides = RankedSides(*concurrently(spark, partial(packed, real), partial(packed, synthetic)), len(fields))
+    return sides.distances().select(texts(fields.names)[F.col("entry")].alias("field_name"), "*").drop("entry")
 
 
 def column_distances(counts: Staged, by: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
