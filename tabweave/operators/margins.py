@@ -18,7 +18,7 @@ from tabweave.functions.numeric import clip
 from tabweave.operators.lookups import at_position, index_runs, look_up, look_up_once, map_cells, repeat_rows
 from tabweave.operators.ordering import scan_ordered
 from tabweave.spec import Field, TableSpec
-from tabweave.workspace import Staged, concurrently, stage, stage_all
+from tabweave.workspace import Staged, broadcast_bytes, concurrently, stage, stage_all
 
 # Shares below which and above which continuous values are clipped before they are handed out.
 LOWER_TAIL, UPPER_TAIL = 0.0025, 0.9975
@@ -323,8 +323,15 @@ def _ready_for_join(rows: DataFrame, step: int) -> DataFrame:
 
 def _small_tables(table: Staged, columns: Mapping[str, Sequence[Column | str]]) -> dict[str, Staged]:
     """The given columns of each field that may be broadcast. A field with very many values costs the others nothing."""
+    spark = table.frame.sparkSession
     if len(columns) > MANY_FIELDS:
         return {}
+    if not table.is_small:
+        # Fields that are too long even at 8 bytes a column are left out, and the rest is copied out in one pass.
+        lengths, limit = dict(table.frame.groupBy("field_name").count().collect()), broadcast_bytes(spark)
+        columns = {name: own for name, own in columns.items() if 8 * (1 + len(own)) * lengths.get(name, 0) <= limit}
+        if len(columns) > 1 and 2 * sum(lengths.get(name, 0) for name in columns) < table.n_rows:
+            table = stage(table.frame.where(col("field_name").isin(list(columns))))
     parts = [table.frame.where(col("field_name") == name).select(*own) for name, own in columns.items()]
     staged = [Staged(part, table.n_rows, table.n_bytes) for part in parts] if table.is_small else stage_all(*parts)
     return {name: part for name, part in zip(columns, staged, strict=True) if part.is_small}
