@@ -6,6 +6,7 @@ is ever gathered in one place. Both directions are joins with that table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
@@ -35,6 +36,8 @@ Position = Callable[[Column], Column]
 _MEAN_RUN = "(n_total + n_levels - 1) div n_levels"
 _JOINS_PER_METHOD = 8
 _SHARE_ERROR = 1e-14
+_FAR_FEWER = 8
+_RUNS_PER_STRETCH = 256
 
 
 def long_values(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -178,14 +181,18 @@ class Margins:
             new |= {name: F.expr(f"_results[{i}]") for i, name in enumerate(large.names)}
         return found.select(*(new[name].alias(name) if name in new else col(name) for name in rows.columns))
 
-    def values_at(self, rows: DataFrame, positions: Mapping[str, Position]) -> DataFrame:
+    def values_at(self, rows: DataFrame, positions: Mapping[str, Position], at_most: float = math.inf) -> DataFrame:
         """Set each named field to its fitted value at a sorted position.
 
         Continuous values come clipped and in their declared form, all others as text. As in :meth:`replace`,
-        ``rows`` are computed once and all large fields share one join.
+        ``rows`` are computed once and all large fields share one join. If the bound ``at_most`` shows the rows
+        to be far fewer than the fitted values, only the values that they ask for are indexed.
         """
         if not positions:
             return rows
+        if not (self.by or self.table.is_small) and _FAR_FEWER * at_most * len(positions) < self.table.n_rows:
+            rows = stage(rows).frame
+            return self._reached_by(rows, positions).values_at(rows, positions)
         fields = self.spec.select(*positions)
         numbers = {self.spec.names.index(field.name): field for field in fields}
         described, _ = concurrently(rows.sparkSession, lambda: self._with_summary(rows), lambda: self._small_indexes)
@@ -201,6 +208,27 @@ class Margins:
         names = dict.fromkeys([*rows.columns, *fields.names])
         return found.withColumns(clipped).select(*(declared.get(name, col(name)) for name in names))
 
+    def _reached_by(self, rows: DataFrame, positions: Mapping[str, Position]) -> Margins:
+        """An ungrouped model cut down to the values at the ``positions`` of ``rows``, and its most frequent ones.
+
+        A run that is no longer than a stretch begins in the stretch of any position it covers, or in the one before.
+        """
+        width = F.expr(f"{_RUNS_PER_STRETCH} * ({_MEAN_RUN})")
+        cells = []
+        for name, position in positions.items():
+            cells += [F.lit(name), position(col("_n")), F.expr(f"{self._field_summaries[name].width}L")]
+        asked = self._with_summary(rows).select(F.stack(F.lit(len(positions)), *cells).alias("_name", "_at", "_run"))
+        stretch = f"_at div ({_RUNS_PER_STRETCH} * _run)"
+        wanted = stage(asked.selectExpr("_name", "_at", f"explode(array({stretch}, {stretch} - 1)) AS _stretch"))
+        covers = F.expr(
+            f"""field_name = _name AND n_below div ({_RUNS_PER_STRETCH} * ({_MEAN_RUN})) = _stretch
+            AND n_below <= _at AND _at < n_below + n_rows"""
+        )
+        short, long = self.table.frame.where(col("n_rows") <= width), self.table.frame.where(col("n_rows") > width)
+        reached = Margins(stage(short.join(wanted.for_join(), covers, "left_semi").union(long)), self.spec)
+        reached._field_summaries = self._field_summaries
+        return reached
+
     def _find_in_turn(self, found: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
         """For field number i, add the value ``_new<i>`` at position ``_at<i>``, by one broadcast join per field."""
         for step, (i, field) in enumerate(fields.items()):

@@ -105,8 +105,9 @@ class Synthesizer(ABC):
         rows = numbered_rows(self.spark, n_rows, start)
         if np.ndim(temperature):
             factors = checked_temperatures(temperature, len(self.spec.continuous))
-            return self.fill(rows, ["row_no"], seed, factors=factors, with_scores=with_scores)
-        return self.fill(rows, ["row_no"], seed, checked_temperatures([temperature], 1)[0], with_scores=with_scores)
+            return self.fill(rows, ["row_no"], seed, factors=factors, with_scores=with_scores, at_most=n_rows)
+        [temperature] = checked_temperatures([temperature], 1)
+        return self.fill(rows, ["row_no"], seed, temperature, with_scores=with_scores, at_most=n_rows)
 
     def fill(
         self,
@@ -116,8 +117,12 @@ class Synthesizer(ABC):
         temperature: Column | float = 1.0,
         factors: Sequence[Column | float] = (),
         with_scores: bool = False,
+        at_most: float = math.inf,
     ) -> DataFrame:
-        """The ``key`` columns and one synthetic row for each of ``rows``. Temperatures may vary by row."""
+        """The ``key`` columns and one synthetic row for each of ``rows``. Temperatures may vary by row.
+
+        ``at_most`` is a bound on the rows, if one is known. It chooses between plans and never changes the result.
+        """
         seeded = rows.withColumns({"_bits": row_seed(seed, "synthesis", *key), "_temperature": F.lit(temperature)})
         continuous, bits = self.spec.continuous.names, F.col("_bits")
         scores = self.draw(seeded).withColumns({name: col(name) * factor for name, factor in zip(continuous, factors)})
@@ -131,7 +136,7 @@ class Synthesizer(ABC):
                 own_bits = F.xxhash64(bits, F.lit(text.name))
                 finished[text.name] = provided_text(own_bits, text.provider or "word", text.provider_args)
         kept = {"_scores": vector_of(continuous)} if with_scores else {}
-        values = self.margins.values_at(with_normal_cdf(scores.withColumns(kept), continuous), positions)
+        values = self.margins.values_at(with_normal_cdf(scores.withColumns(kept), continuous), positions, at_most)
         return restored_texts(values, self.tables.get("texts"), [n for n in bootstrapped if n in positions]).select(
             *map(col, key),
             *(finished.get(name, col(name)).alias(name) for name in self.spec.names),

@@ -1,6 +1,7 @@
-"""A field with very many values is not copied without need."""
+"""A field with very many values is neither copied nor indexed without need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabweave import Field, FieldType, TableSpec, workspace
 from tabweave.operators.margins import Margins
@@ -31,3 +32,15 @@ def test_a_large_field_is_not_stored_just_to_learn_that_it_is_large(spark, rows,
     with settings(spark, LOW_LIMIT):
         assert_same_rows(margins.transform(some, seen=True).collect(), expected)
     assert max(stored_lengths) == 50
+
+
+def test_a_few_rows_are_drawn_without_indexing_every_value(spark, rows, stored_lengths):
+    margins, positions = Margins.fit(rows, SPEC), dict.fromkeys(SPEC.names, lambda _: F.col("at"))
+    # Both ends, both sides of a stretch's edge, and the edges and the middle of a long run of ties.
+    places = [0, 0, 1, 511, 512, 1499, 1500, 2100, 2499, 2500, 3998, 3999, None]
+    some = spark.createDataFrame([(place,) for place in places], "at bigint")
+    expected = Margins(margins.table, SPEC).values_at(some, positions).collect()
+    stored_lengths.clear()
+    with settings(spark, LOW_LIMIT):
+        assert_same_rows(margins.values_at(some, positions, at_most=len(places)).collect(), expected)
+    assert max(stored_lengths) < margins.table.n_rows / 4
